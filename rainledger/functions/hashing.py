@@ -1,4 +1,4 @@
-"""Repeatable pseudo-random draws."""
+"""Hashes of key columns."""
 
 from __future__ import annotations
 
@@ -8,6 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def key_hash(key: Sequence[str]) -> Column:
+    """A 64-bit hash that is never null, and equal for equal keys whatever their integer widths."""
+    return F.expr(f"xxhash64({', '.join(f'string({column})' for column in key)})")
+
+
 def uniform_draw(key: Sequence[str], salt: str) -> Column:
     """A number in [0, 1) that depends only on the ``key`` columns and the ``salt``.
 

@@ -15,7 +15,7 @@ from rainledger.operators.orders import route_orders, with_stock, with_transacti
 from rainledger.operators.settlement import Settlement, order_outcomes, validate_and_settle
 from rainledger.operators.skew import skew_join
 from rainledger.scratch import materialize
-from rainledger.sources.order_files import check_headers, parse_order_files
+from rainledger.sources.order_files import headers, order_lines, parse_order_files
 from rainledger.sources.store import Transaction, atomic
 from rainledger.tables import (
     CATEGORY_SITES,
@@ -32,8 +32,9 @@ from rainledger.tables import (
 @atomic
 def import_order_files(tx: Transaction, files: DataFrame) -> None:
     """Add the files' lines to the stored backlog, and report the files that cannot be read."""
-    tx.append(ORDER_LINES, parse_order_files(files))
-    tx.append(UNREADABLE_FILES, check_headers(files).where("NOT readable"))
+    records = materialize(parse_order_files(files))
+    tx.append(ORDER_LINES, order_lines(records))
+    tx.append(UNREADABLE_FILES, headers(records).where("NOT readable"))
 
 
 @atomic
@@ -49,9 +50,9 @@ def settle_order_files(tx: Transaction, files: DataFrame, new_ids_only: bool = F
 
     An order that failed in an earlier run may be sent again, unless ``new_ids_only`` is set.
     """
-    headers = materialize(check_headers(files).select("file_name", "readable"))
-    routed = materialize(route_orders(parse_order_files(files), tx.read(CATEGORY_SITES)))
-    ids = with_transaction_id(headers).select("transaction_id").distinct()
+    records = materialize(parse_order_files(files))
+    routed, listed = route_orders(order_lines(records), tx.read(CATEGORY_SITES)), headers(records)
+    ids = with_transaction_id(listed).select("transaction_id").distinct()
 
     def of_these_orders(history: DataFrame) -> DataFrame:
         """A long history is only scanned, not shuffled, when there are few new orders."""
@@ -59,7 +60,7 @@ def settle_order_files(tx: Transaction, files: DataFrame, new_ids_only: bool = F
 
     ledger = of_these_orders(tx.read(LEDGER))
     used_ids = of_these_orders(tx.read(ORDER_OUTCOMES, missing_ok=True)) if new_ids_only else None
-    _record(tx, *validate_and_settle(routed, tx.read(INVENTORY), ledger, headers, used_ids))
+    _record(tx, *validate_and_settle(routed, tx.read(INVENTORY), ledger, listed, used_ids))
 
 
 @atomic

@@ -30,11 +30,12 @@ from rainledger.tables import (
 
 @atomic
 def load_site_tables(tx: Transaction, exports: Mapping[Table, DataFrame]) -> None:
-    """Create the inventory, ledger and log from the sites' exports, enforcing their rules.
+    """Create the four site tables from their exports, enforcing the declared rules.
 
     Exact copies are loaded once. Rows that break a rule go to the quarantine table, and a refused
     product takes its ledger and log rows there too. The load report accounts for every row.
     """
+    tx.overwrite(CATEGORY_SITES, exports[CATEGORY_SITES])
     refusals, counts = [], []
     for rules in SITE_RULES:
         table, name = rules.table, F.lit(rules.table.name)

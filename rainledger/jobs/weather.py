@@ -54,16 +54,14 @@ def upsert_readings(tx: Transaction, messages: DataFrame, stations: DataFrame) -
     that id changes nothing.
     """
     partials = materialize(rollups.station_year_partials(clean_readings(messages)))
-    for table, key, new in (
-        (STATION_TOTALS, rollups.STATION_KEY, rollups.enrich_with_stations(partials, stations)),
-        (COUNTRY_TOTALS, rollups.COUNTRY_KEY, partials),
-    ):
-        tx.overwrite(table, rollups.add_to_totals(tx.read(table), new, key))
+    by_station, by_country = tx.read(STATION_TOTALS), tx.read(COUNTRY_TOTALS)
+    tx.overwrite(STATION_TOTALS, rollups.upsert_station_totals(by_station, partials, stations))
+    tx.overwrite(COUNTRY_TOTALS, rollups.add_to_totals(by_country, partials, rollups.COUNTRY_KEY))
 
 
 def published_totals(store: TableStore) -> DataFrame:
     """Both final tables as of one moment, stacked and told apart by ``rollup_level``."""
-    view = Transaction(store)
+    view = store.view()
     return rollups.both_levels(view.read(STATION_TOTALS), view.read(COUNTRY_TOTALS))
 
 
@@ -74,7 +72,7 @@ def analyse_totals(
     since: int = analysis.COMPARED_SINCE,
 ) -> Analyses:
     """Precipitation by elevation band, by year, and by year for the given countries."""
-    view = Transaction(store)
+    view = store.view()
     country_years = view.read(COUNTRY_TOTALS)
     return Analyses(
         elevation=analysis.elevation_profile(view.read(STATION_TOTALS), band_width),
@@ -97,7 +95,7 @@ def sketch_stations(tx: Transaction, messages: DataFrame) -> None:
 
 @atomic
 def export_batches(tx: Transaction, station_batches: DataFrame) -> None:
-    """Copy station batches to a store as ingest writes them: the first replaces, the rest append."""
+    """Copy station batches to a store as ingest would: the first replaces, the others append."""
     (first,) = station_batches.agg(F.min("batch_id")).first()
     is_first = F.col("batch_id") == first
     tx.overwrite(STATION_BATCHES, station_batches.where(is_first))

@@ -12,6 +12,7 @@ from rainledger.functions.text import is_word
 from rainledger.operators.audit import ACTIONS, RELATIONS
 from rainledger.operators.orders import LEDGER_KEY, MAX_ID_LENGTH, PRODUCT
 from rainledger.operators.skew import skew_join
+from rainledger.scratch import materialize
 from rainledger.tables import INVENTORY, LEDGER, LOG, Table
 
 MAX_RECORD_LENGTH = 2_500
@@ -56,18 +57,12 @@ SITE_RULES = (INVENTORY_RULES, LEDGER_RULES, LOG_RULES)
 def check_rows(rows: DataFrame, rules: Rules, inventory: DataFrame) -> DataFrame:
     """Each distinct row with its number of ``copies`` and an array of its ``broken_rules``.
 
-    Here ``primary_key`` means that a *different* row has the same key. Exact copies are merged
-    before anything is shuffled, so a row exported a billion times costs no more than one.
+    Here ``primary_key`` means that a *different* row has the same key.
     """
-    checked = rows.groupBy(*rules.table.columns).agg(F.count("*").alias("copies"))
-    holds = {name: condition() for name, condition in rules.checks.items()}
-    checked = checked.withColumns({f"_{name}": condition for name, condition in holds.items()})
-
-    key = list(rules.primary_key)
-    clashes = checked.groupBy(*key).count().where("count > 1")
-    checked = skew_join(checked, clashes.selectExpr(*key, "false AS _primary_key"), key, "left")
-    names = ["primary_key", *holds]
-
+    columns = rules.table.columns
+    holds = {f"_{name}": condition() for name, condition in rules.checks.items()}
+    checked = _distinct_rows(rows.select(*columns), rules.primary_key).withColumns(holds)
+    names = ["primary_key", *rules.checks]
     if rules.foreign_key:
         parents = inventory.select(*rules.foreign_key).distinct().withColumn("_found", F.lit(True))
         has_null = " OR ".join(f"{column} IS NULL" for column in rules.foreign_key)
@@ -75,9 +70,8 @@ def check_rows(rows: DataFrame, rules: Rules, inventory: DataFrame) -> DataFrame
             "_foreign_key", F.expr(f"_found IS NOT NULL OR {has_null}")
         )
         names.append("foreign_key")
-
     broken = ", ".join(f"IF(NOT _{name}, array('{name}'), array())" for name in names)
-    return checked.selectExpr(*rules.table.columns, "copies", f"concat({broken}) AS broken_rules")
+    return checked.selectExpr(*columns, "copies", f"concat({broken}) AS broken_rules")
 
 
 def constraint_violations(rows: DataFrame, rules: Rules, inventory: DataFrame) -> DataFrame:
@@ -89,3 +83,23 @@ def constraint_violations(rows: DataFrame, rules: Rules, inventory: DataFrame) -
         *rules.table.columns,
         "copies",
     )
+
+
+def _distinct_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Merge exact ``copies``; ``_primary_key`` is false where different rows share a key.
+
+    Most keys occur once. The others are found from the keys' hashes alone, so that only their rows
+    are compared in full. A collision merely sends two more rows that way.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*key))
+    repeated = materialize(hashed.groupBy("_hash").count().where("count > 1").select("_hash"))
+    single = skew_join(hashed, repeated, ["_hash"], "left_anti")
+    merged = (
+        skew_join(hashed, repeated, ["_hash"], "left_semi")
+        .groupBy(*rows.columns)
+        .agg(F.count("*").alias("copies"))
+    )
+    versions = merged.groupBy(*key).agg(F.expr("count(copies) = 1 AS _primary_key"))
+    return single.selectExpr(*rows.columns, "1L AS copies", "true AS _primary_key").unionByName(
+        skew_join(merged, versions, key, "left")
+    )

@@ -81,7 +81,7 @@ def restock(inventory: DataFrame, targets: DataFrame) -> DataFrame:
     ``targets`` are kept.
     """
     listed = _opening(inventory).withColumn("listed", F.lit(True))
-    change_kind = "CASE WHEN target_stock IS NULL THEN 'none' WHEN listed THEN 'update' ELSE 'insert' END"
+    change_kind = "IF(target_stock IS NULL, 'none', IF(listed, 'update', 'insert'))"
     return (
         listed.join(targets, list(PRODUCT), "full")
         .withColumn("change_kind", F.expr(change_kind))

@@ -124,8 +124,8 @@ def coefficient_table(
     moments = measure(rows, features)
     fits = []
     for model in (moments.fit(chosen, p) for chosen in feature_sets for p in penalties):
-        weights = [model.intercept, *map(model.coefficients.get, features)]
-        fits.append((model.feature_set, model.penalty, *weights, moments.count, moments.rmse(model)))
+        terms = [model.intercept, *map(model.coefficients.get, features)]
+        fits.append((model.feature_set, model.penalty, *terms, moments.count, moments.rmse(model)))
     columns = {
         "feature_set": "string",
         "penalty": "double",

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rainledger.functions.columns import expand_once
 from rainledger.functions.dates import year_of
 
 PRECIPITATION = "PRCP"
@@ -33,10 +34,7 @@ def decode_observations(messages: DataFrame) -> DataFrame:
     A field of the wrong type is null on its own. A payload that is no JSON object gives all nulls.
     """
     parsed = F.from_json(F.col("payload").cast("string"), PAYLOAD_SCHEMA)
-    # Catalyst copies a projected from_json into every filter on its fields, and each copy parses
-    # the payload again. It leaves the output of a generator alone.
-    fields = F.inline(F.array(parsed)).alias(*OBSERVATION_COLUMNS)
-    return messages.select("*", fields).drop("payload")
+    return messages.select("*", expand_once(parsed).alias(*OBSERVATION_COLUMNS)).drop("payload")
 
 
 def filter_observations(observations: DataFrame, variable: str | None = PRECIPITATION) -> DataFrame:

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rainledger.functions.hashing import key_hash
 from rainledger.operators.observations import STATION_YEAR
 from rainledger.operators.skew import skew_join
 
@@ -86,6 +87,21 @@ def add_to_totals(totals: DataFrame, partials: DataFrame, key: Sequence[str]) ->
     return as_totals(combine_partials(new.union(old), key, change_kind.alias("change_kind")))
 
 
+def upsert_station_totals(totals: DataFrame, partials: DataFrame, stations: DataFrame) -> DataFrame:
+    """:func:`add_to_totals` for the large station table and partials that have no coordinates yet.
+
+    Only the station-years that ``partials`` touch are merged again. While those are few enough to
+    broadcast, the others pass from the scan to the result without a shuffle. ``partials`` is read
+    more than once, so it should be a stored table.
+    """
+    touched = partials.select(key_hash(STATION_YEAR).alias("touched"))
+    is_touched = key_hash(STATION_YEAR) == F.col("touched")
+    new = enrich_with_stations(partials, stations)
+    merged = add_to_totals(totals.join(touched, is_touched, "left_semi"), new, STATION_KEY)
+    others = totals.join(touched, is_touched, "left_anti").withColumn("change_kind", F.lit("none"))
+    return merged.union(others.select(*merged.columns))
+
+
 def both_levels(stations: DataFrame, countries: DataFrame) -> DataFrame:
     """Stack station and country totals, told apart by a leading ``rollup_level``."""
     return stations.selectExpr("'station' AS rollup_level", "*").unionByName(

@@ -197,7 +197,7 @@ def _tighter_bounds(queue: DataFrame) -> DataFrame:
 
 
 def _in_doubt(bounds: DataFrame) -> DataFrame:
-    """The next queue: the orders that are not sure to succeed, marked ``refused`` if sure not to."""
+    """The next queue: the orders not sure to succeed, marked ``refused`` if sure to fail."""
     doubtful = bounds.where("short OR slack < 0").groupBy(*_TURN)
     verdicts = doubtful.agg(F.bool_or("short").alias("refused"))
     return materialize(skew_join(bounds.drop("short"), verdicts, _TURN))

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rainledger.functions.hashing import key_hash
 from rainledger.scratch import materialize
 
 SLICE = "slice_no"
@@ -38,7 +39,7 @@ def skew_join(
 
     Only an inner join can also split ``lookup``, so otherwise it should have one row per key.
     """
-    digest = F.expr(f"xxhash64({', '.join(f'CAST({key} AS string)' for key in keys)})")
+    digest = key_hash(keys)
     joined = rows.withColumn(_KEY_HASH, digest).join(
         lookup.withColumn(_KEY_HASH, digest), [_KEY_HASH, *keys], how
     )
@@ -63,31 +64,30 @@ def running_totals(
     group is summed on its own, and the sums of the slices before it are added afterwards.
     """
     part = [*group, SLICE]
-    earlier, whole = _frames(part, order)
-    earlier_slices, all_slices = _frames(group, [SLICE])
-    carried = (
-        sliced.groupBy(*part)
-        .agg(*(F.sum(a).alias(a) for a in amounts))
-        .selectExpr(
-            *part,
-            f"count(*) {all_slices} AS _slices",
-            *(f"sum({a}) {earlier_slices} AS _{a}_before" for a in amounts),
-            *(f"sum({a}) {all_slices} AS _{a}_total" for a in amounts),
-        )
-        .where("_slices > 1")
+    within = sliced.selectExpr("*", *_sums(amounts, part, order))
+    slice_sums = sliced.groupBy(*part).agg(*(F.sum(a).alias(f"_{a}") for a in amounts))
+    across = slice_sums.selectExpr(
+        *part,
+        f"count(*) {_frame(group, [SLICE], 'UNBOUNDED FOLLOWING')} AS _slices",
+        *_sums([f"_{a}" for a in amounts], group, [SLICE]),
     )
     # A bound between slices cuts at most one group, so this has at most two rows per slice.
-    return sliced.join(F.broadcast(carried), part, "left").selectExpr(
+    cut_groups = F.broadcast(across.where("_slices > 1"))
+    return within.join(cut_groups, part, "left").selectExpr(
         *sliced.columns,
-        *(f"nvl(sum({a}) {earlier}, 0) + nvl(_{a}_before, 0) AS {a}_before" for a in amounts),
-        *(f"coalesce(_{a}_total, sum({a}) {whole}) AS {a}_total" for a in amounts),
+        *(f"{a}_before + nvl(_{a}_before, 0) AS {a}_before" for a in amounts),
+        *(f"nvl(_{a}_total, {a}_total) AS {a}_total" for a in amounts),
     )
 
 
-def _frames(group: Sequence[str], order: Sequence[str]) -> tuple[str, str]:
-    """Window clauses for a group's earlier rows and for all of them; one sort serves both."""
-    start = (
+def _sums(amounts: Sequence[str], group: Sequence[str], order: Sequence[str]) -> Iterator[str]:
+    for amount in amounts:
+        yield f"nvl(sum({amount}) {_frame(group, order, '1 PRECEDING')}, 0) AS {amount}_before"
+        yield f"sum({amount}) {_frame(group, order, 'UNBOUNDED FOLLOWING')} AS {amount}_total"
+
+
+def _frame(group: Sequence[str], order: Sequence[str], end: str) -> str:
+    return (
         f"OVER (PARTITION BY {', '.join(group)} ORDER BY {', '.join(order)} "
-        "ROWS BETWEEN UNBOUNDED PRECEDING AND"
+        f"ROWS BETWEEN UNBOUNDED PRECEDING AND {end})"
     )
-    return f"{start} 1 PRECEDING)", f"{start} UNBOUNDED FOLLOWING)"

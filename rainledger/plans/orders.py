@@ -11,7 +11,7 @@ from rainledger.operators import audit, inventory, orders, settlement
 from rainledger.operators.frames import stack
 from rainledger.operators.orders import LEDGER_KEY, PRODUCT
 from rainledger.sources.exports import Exports
-from rainledger.sources.order_files import check_headers, read_order_files
+from rainledger.sources.order_files import headers, parse_order_files, read_order_files
 from rainledger.tables import (
     CATEGORY_SITES,
     INVENTORY,
@@ -38,7 +38,7 @@ def order_files_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 def unreadable_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order files to send back, with their first line and the header names that it lacks."""
     files = read_order_files(spark, Exports(spark, data_dir).path(ORDER_FILES))
-    return check_headers(files).where("NOT readable").drop("readable")
+    return headers(parse_order_files(files)).where("NOT readable").drop("readable")
 
 
 def order_site_routing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,8 +32,8 @@ _ROW_IDS = (*PRODUCT, "transaction_id", "row_id")
 def site_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The set-up job: load the exports under the tables' rules and account for every row."""
     exports = Exports(spark, data_dir)
-    store = exports.new_store(CATEGORY_SITES)
-    stock.load_site_tables(store, {rules.table: exports.read(rules.table) for rules in SITE_RULES})
+    store = exports.new_store()
+    stock.load_site_tables(store, {table: exports.read(table) for table in SITE_TABLES})
     return store.read(LOAD_REPORT)
 
 

@@ -27,6 +27,7 @@ from rainledger.tables import (
     MESSAGES,
     ORDER_FILES,
     SCORED_STATION_YEARS,
+    SEEN_REQUESTS,
     SITE_TABLES,
     STATION_LINES,
     STOCK_REQUESTS,
@@ -121,7 +122,7 @@ def stream_stock_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     store = exports.new_store(INVENTORY)
     sites.apply_stock_requests(_stream(exports, STOCK_REQUESTS), store, _checkpoint(spark))
     levels = store.read(INVENTORY).withColumnRenamed("inventory", "closing_stock")
-    return levels.join(sites.deciding_requests(store), list(PRODUCT), "left")
+    return levels.join(sites.deciding_requests(store.read(SEEN_REQUESTS)), list(PRODUCT), "left")
 
 
 def _replay(exports: Exports, table: Table, max_batch_rows: int | None = None) -> FolderSource:

@@ -29,8 +29,12 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def matches(self) -> list[str]:
+        """Treat the path as a glob and return everything it matches, sorted."""
+        return [match.getPath().toString() for match in self._fs.globStatus(self._path) or ()]
+
     def last_match(self) -> SharedPath | None:
-        """Treat the path as a glob and return the match whose name sorts last, if any."""
+        """The last of :meth:`matches`, if any, without fetching the others."""
         matches = self._fs.globStatus(self._path)
         if not matches:
             return None

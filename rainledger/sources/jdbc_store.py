@@ -84,7 +84,8 @@ class JdbcStore(TableStore):
                 )
             if database.query(f"SELECT 1 FROM {_COMMITS} WHERE version_no >= {current.version}"):
                 raise ConcurrentWriteError(f"version {current.version} exists already")
-            database.execute(f"INSERT INTO {_COMMITS} VALUES ({current.version}, ?, {step})", run_id)
+            record = f"INSERT INTO {_COMMITS} VALUES ({current.version}, ?, {step})"
+            database.execute(record, run_id)
             for table in changed:
                 database.move_in(table, current.parts[table.name])
 

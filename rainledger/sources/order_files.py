@@ -29,7 +29,10 @@ def read_order_files(spark: SparkSession, path: str) -> DataFrame:
     As everywhere in Spark, files whose names begin with ``_`` or ``.`` are hidden.
     """
     if _is_table(path):
-        return spark.read.schema(ORDER_FILES.schema).parquet(path)
+        files = spark.read.schema(ORDER_FILES.schema).parquet(path)
+        # These texts compress so well that a table too small to split can take long to parse.
+        cores = spark.sparkContext.defaultParallelism
+        return files if files.rdd.getNumPartitions() > cores else files.repartition(cores)
     texts = spark.read.text(path, wholetext=True)
     # Spark lists empty files but gives no row for them, and they need an outcome too.
     listed = spark.createDataFrame(pa.table({"uri": pa.array(texts.inputFiles(), pa.string())}))
@@ -47,46 +50,55 @@ def stream_order_files(spark: SparkSession, source: FolderSource) -> DataFrame:
 
 def read_orders(spark: SparkSession, path: str) -> DataFrame:
     """The typed lines of every readable order file at ``path``."""
-    return parse_order_files(read_order_files(spark, path))
+    return order_lines(parse_order_files(read_order_files(spark, path)))
 
 
 def parse_order_files(files: DataFrame) -> DataFrame:
-    """One row per line after the header, numbered from 1; blank lines are skipped.
+    """Split the files into records, in one pass. See :func:`order_lines` and :func:`headers`.
 
-    A field that is missing or is not an integer of its column's size is null. A file whose header
-    lacks one of the names gives no rows; see :func:`check_headers`.
+    Blank lines are skipped. Every file has a record 0 for its header, even an empty file; only one
+    whose header has all three names has any more.
     """
-    positions = {
-        column: F.array_position("names", name).cast("int") for name, column in HEADER_NAMES.items()
-    }
-    located = _with_header(files).withColumns(positions)
-    body = F.when(F.least(*positions) > 0, F.slice("rows", 2, F.size("rows")))
-    lines = located.select("file_name", *positions, F.posexplode(body).alias("position", "line"))
+    text = F.regexp_replace("csv_text", _BYTE_ORDER_MARK, "")
+    positions = {c: F.array_position("names", name).cast("int") for name, c in HEADER_NAMES.items()}
+    missing = F.array_join(F.array_except(F.lit(list(HEADER_NAMES)), "names"), ",")
+    located = (
+        files.withColumn("rows", F.filter(F.split(text, _LINE_BREAK), lambda r: F.trim(r) != ""))
+        .withColumn("header", F.coalesce(F.get("rows", 0), F.lit("")))
+        .withColumn("names", F.transform(_fields(F.col("header")), _unquote))
+        .withColumns({**positions, "missing_columns": missing})
+    )
+    records = located.selectExpr(
+        "file_name",
+        "missing_columns",
+        *positions,
+        "posexplode(IF(missing_columns = '', rows, array(header))) AS (line_no, line)",
+    )
     values = (
-        whole_number(_unquote(F.try_element_at("fields", F.col(c))), ORDER_LINES.types[c]).alias(c)
+        whole_number(_unquote(F.get("fields", F.col(c) - 1)), ORDER_LINES.types[c]).alias(c)
         for c in positions
     )
-    return lines.withColumn("fields", _fields(F.col("line"))).select(
-        "file_name", (F.col("position") + 1).cast("bigint").alias("line_no"), *values
+    return records.withColumn("fields", _fields(F.col("line"))).select(
+        "file_name",
+        F.col("line_no").cast("bigint"),
+        *values,
+        F.expr("IF(line_no = 0, line, NULL) AS header"),
+        "missing_columns",
     )
 
 
-def check_headers(files: DataFrame) -> DataFrame:
-    """Per file: its first line, the header names that this lacks, and whether it is ``readable``."""
-    missing = F.array_except(F.lit(list(HEADER_NAMES)), "names")
-    report = F.struct("header", F.array_join(missing, ",").alias("missing_columns"))
-    # Behind a generator, a filter on the result cannot be pushed down and repeat the splitting.
-    checked = _with_header(files).select("file_name", F.inline(F.array(report)))
-    return checked.withColumn("readable", F.col("missing_columns") == "")
+def order_lines(records: DataFrame) -> DataFrame:
+    """The lines after the headers, numbered from 1 in each file.
 
+    A field that is missing, or is not an integer of its column's size, is null.
+    """
+    return records.where("line_no > 0").select(*ORDER_LINES.columns)
 
-def _with_header(files: DataFrame) -> DataFrame:
-    text = F.regexp_replace("csv_text", _BYTE_ORDER_MARK, "")
-    rows = F.filter(F.split(text, _LINE_BREAK), lambda row: F.trim(row) != "")
-    return (
-        files.select("file_name", rows.alias("rows"))
-        .withColumn("header", F.coalesce(F.get("rows", 0), F.lit("")))
-        .withColumn("names", F.transform(_fields(F.col("header")), _unquote))
+
+def headers(records: DataFrame) -> DataFrame:
+    """Per file: its first line, the names that this lacks, and whether it is ``readable``."""
+    return records.where("line_no = 0").selectExpr(
+        "file_name", "header", "missing_columns", "missing_columns = '' AS readable"
     )
 
 

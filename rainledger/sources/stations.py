@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rainledger.functions.columns import expand_once
 from rainledger.functions.text import decimal_number
 from rainledger.tables import STATION_LINES
 
@@ -44,10 +45,6 @@ def parse_stations(lines: DataFrame, layout: StationLayout = DEFAULT_LAYOUT) ->
 
 def with_coordinates(stations: DataFrame) -> DataFrame:
     """Add ``lat``, ``lon`` and ``ele``: the coordinate texts as numbers, null if unreadable."""
-    return stations.withColumns(
-        {
-            "lat": decimal_number("latitude"),
-            "lon": decimal_number("longitude"),
-            "ele": decimal_number("elevation"),
-        }
-    )
+    texts = {"lat": "latitude", "lon": "longitude", "ele": "elevation"}
+    numbers = F.struct(*(decimal_number(text).alias(name) for name, text in texts.items()))
+    return stations.select("*", expand_once(numbers))

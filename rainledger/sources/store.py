@@ -10,14 +10,19 @@ from __future__ import annotations
 import functools
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import Executor, Future, ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import dataclass, field
 from typing import Literal
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from rainledger.scratch import scratch_scope
 from rainledger.tables import Table
 
+CONCURRENT_WRITES = 4
+
 
 class MissingTableError(LookupError):
     """The store has no table of that name."""
@@ -58,9 +63,13 @@ class TableStore(ABC):
     def publish(self, previous: Snapshot, current: Snapshot) -> None:
         """Make ``current`` the visible state, unless another has already followed ``previous``."""
 
+    def view(self) -> View:
+        """The tables as they are published now."""
+        return View(self, self.snapshot())
+
     def read(self, table: Table, missing_ok: bool = False) -> DataFrame:
-        """Scan a published table with its declared schema."""
-        return Transaction(self).read(table, missing_ok)
+        """Scan a single published table."""
+        return self.view().read(table, missing_ok)
 
     def write(self, table: Table, rows: DataFrame, mode: Literal["overwrite", "append"]) -> None:
         """Replace or extend a single table."""
@@ -77,45 +86,72 @@ class TableStore(ABC):
         Returns False, without running it, if ``step`` of ``run_id`` was published before. The
         steps of a run, such as the batches of a stream, must come in ascending order.
         """
-        tx = Transaction(self)
-        previous = tx.snapshot
+        previous = self.snapshot()
         if run_id is not None and previous.runs.get(run_id, -1) >= step:
             return False
-        with scratch_scope(self.spark):
+        with scratch_scope(self.spark), ThreadPoolExecutor(CONCURRENT_WRITES) as writers:
+            tx = Transaction(self, previous, writers)
             change(tx)
+            parts = tx.finish()
         runs = previous.runs if run_id is None else {**previous.runs, run_id: step}
-        self.publish(previous, Snapshot(previous.version + 1, tx.parts, runs))
+        self.publish(previous, Snapshot(previous.version + 1, parts, runs))
         return True
 
 
-class Transaction:
-    """A consistent view of a store that also sees its own unpublished writes."""
+class View:
+    """The tables of one snapshot, so that several reads agree with each other."""
 
-    def __init__(self, store: TableStore):
-        self._store = store
+    def __init__(self, store: TableStore, snapshot: Snapshot):
         self.spark = store.spark
-        self.snapshot = store.snapshot()
-        self.parts = dict(self.snapshot.parts)
+        self._store = store
+        self._parts = dict(snapshot.parts)
 
     def read(self, table: Table, missing_ok: bool = False) -> DataFrame:
-        if table.name in self.parts:
-            return self._store.scan(table, self.parts[table.name])
+        """Scan a table with its declared schema. With ``missing_ok``, an absent one is empty."""
+        if table.name in self._parts:
+            return self._store.scan(table, self._ready_parts(table.name))
         if missing_ok:
             return table.empty(self.spark)
         raise MissingTableError(f"the store has no table {table.name}")
 
+    def _ready_parts(self, name: str) -> list[str]:
+        return list(self._parts[name])
+
+
+class Transaction(View):
+    """A view that can be written to, and that sees its own unpublished writes.
+
+    Writes run in the background, so independent ones share the cluster. Reading a table waits for
+    the writes to it, and an error in any write fails the whole change.
+    """
+
+    def __init__(self, store: TableStore, snapshot: Snapshot, writers: Executor):
+        super().__init__(store, snapshot)
+        self._writers = writers
+
     def overwrite(self, table: Table, rows: DataFrame) -> None:
-        self.parts[table.name] = [self._store.stage(table, table.conform(rows))]
+        self._parts[table.name] = [self._start_write(table, rows)]
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        part = self._store.stage(table, table.conform(rows))
-        self.parts[table.name] = [*self.parts.get(table.name, ()), part]
+        self._parts[table.name] = [*self._parts.get(table.name, ()), self._start_write(table, rows)]
 
     def create_missing(self, *tables: Table) -> None:
         for table in tables:
-            if table.name not in self.parts:
+            if table.name not in self._parts:
                 self.overwrite(table, table.empty(self.spark))
 
+    def finish(self) -> dict[str, list[str]]:
+        """Wait for all writes and return the parts of every table."""
+        return {name: self._ready_parts(name) for name in self._parts}
+
+    def _start_write(self, table: Table, rows: DataFrame) -> Future[str]:
+        # The thread takes over the caller's job group, scheduler pool and scratch scope.
+        stage = inheritable_thread_target(self.spark)(self._store.stage)
+        return self._writers.submit(copy_context().run, stage, table, table.conform(rows))
+
+    def _ready_parts(self, name: str) -> list[str]:
+        return [part.result() if isinstance(part, Future) else part for part in self._parts[name]]
+
 
 def atomic(job: Callable[..., None]) -> Callable[..., bool]:
     """Turn ``job(tx, ...)`` into ``job(store, ..., run_id=None)``, which publishes its writes.

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from rainledger.sources.store import TableStore, Transaction
 
@@ -30,16 +30,25 @@ class _BatchLimitReached(Exception):
     """Ends a stream before a batch is handled, so that the next run starts with that batch."""
 
 
-def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
-    """Start a batch every ``interval``, or back to back over what is available now if None."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-
+def drain(
+    writer: DataStreamWriter,
+    checkpoint: str,
+    interval: str | None = None,
+    on_start: Callable[[str], object] = lambda stream_id: None,
+) -> None:
+    """Run a stream until it has read its input, then stop it.
 
-def drain(query: StreamingQuery) -> None:
-    """Wait until the query finds no new input, then stop it."""
+    With an ``interval``, a batch starts that often until one finds nothing new. Without, batches
+    run back to back over what was there at the start.
+    """
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     try:
-        query.processAllAvailable()
+        on_start(query.id)
+        if interval:
+            query.processAllAvailable()
+        else:
+            query.awaitTermination()
     finally:
         query.stop()
 
@@ -70,10 +79,8 @@ def handle_batches(
             failure = error
             raise
 
-    query = start(stream.writeStream.foreachBatch(on_batch), checkpoint, interval)
-    stream_id.set_result(query.id)
     try:
-        drain(query)
+        drain(stream.writeStream.foreachBatch(on_batch), checkpoint, interval, stream_id.set_result)
     except StreamingQueryException:
         if failure is None:
             raise

@@ -18,7 +18,7 @@ from rainledger.scratch import materialize, scratch_scope
 from rainledger.sources.messages import DEFAULT_TOPICS, MessageSource, read_observation_stream
 from rainledger.sources.stations import read_stations
 from rainledger.sources.store import TableStore, Transaction
-from rainledger.streaming.batches import Batch, drain, handle_batches, start
+from rainledger.streaming.batches import Batch, drain, handle_batches
 from rainledger.tables import COUNTRY_BATCHES, MESSAGES, STATION_BATCHES, Table
 
 BOUNDED_RUN_BATCHES = 100
@@ -81,7 +81,7 @@ def land_messages(
     """
     messages = read_observation_stream(spark, source, topics)
     writer = messages.writeStream.format("parquet").option("path", path)
-    drain(start(writer, checkpoint, source.interval))
+    drain(writer, checkpoint, source.interval)
     return spark.read.schema(MESSAGES.schema).parquet(path)
 
 

@@ -29,22 +29,22 @@ def replay_table(
     """A source that delivers the table at ``path`` in several batches, in no particular order.
 
     There are at least ``batches`` of them, given that many rows, and none has more than
-    ``max_batch_rows``. A batch is made of whole files. So a table that has enough files is read
-    where it lies, while any other is first copied into smaller files, without a shuffle.
+    ``max_batch_rows``. A batch is made of whole files. So a table whose files are numerous and
+    small enough is read where it lies; any other is first copied, without a shuffle.
     """
     rows = spark.read.schema(table.schema).parquet(path)
-    file_count = len(rows.inputFiles())
-    if file_count >= max(batches, 2) and max_batch_rows is None:
-        return FolderSource(path, _files_per_batch(file_count, batches))
-
-    batch_rows = min(max(rows.count() // batches, 1), max_batch_rows or math.inf)
-    file_rows = batch_rows // spark.sparkContext.defaultParallelism
-    file_rows = min(max(file_rows, _MIN_FILE_ROWS), _MAX_FILE_ROWS, batch_rows)
-    copy = new_path(spark, "replay")
-    rows.write.option("maxRecordsPerFile", file_rows).parquet(copy)
-    file_count = len(spark.read.schema(table.schema).parquet(copy).inputFiles())
-    allowed = max_batch_rows // file_rows if max_batch_rows else file_count
-    return FolderSource(copy, min(_files_per_batch(file_count, batches), allowed))
+    sizes = rows.groupBy("_metadata.file_path").count()
+    files, total, largest = sizes.selectExpr("count(*)", "sum(count)", "max(count)").first()
+    limit = max_batch_rows or math.inf
+    if files < max(batches, 2) or largest > limit:
+        batch_rows = min(max((total or 0) // batches, 1), limit)
+        per_core = batch_rows // spark.sparkContext.defaultParallelism
+        largest = min(max(per_core, _MIN_FILE_ROWS), _MAX_FILE_ROWS, batch_rows)
+        path = new_path(spark, "replay")
+        rows.write.option("maxRecordsPerFile", largest).parquet(path)
+        files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
+    share = _files_per_batch(files, batches)
+    return FolderSource(path, share if share * largest <= limit else limit // largest)
 
 
 def deliver_in_order(

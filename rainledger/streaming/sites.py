@@ -13,7 +13,7 @@ from rainledger.operators.orders import PRODUCT
 from rainledger.scratch import materialize
 from rainledger.sources.store import TableStore, Transaction
 from rainledger.streaming.batches import commit_batches
-from rainledger.tables import APPLIED_REQUESTS, INVENTORY
+from rainledger.tables import INVENTORY, SEEN_REQUESTS
 
 
 def settle_arriving_orders(
@@ -32,27 +32,24 @@ def apply_stock_requests(
 ) -> None:
     """Merge a stream of restock and delete requests into the inventory.
 
-    A product's request with the greatest id decides, whenever it arrives. The ids that were applied
-    are stored too, so a late restock cannot revive a deleted product, and a repeated one cannot
-    undo the orders settled since. Deletes leave the ledger and the log as they are.
+    A product's request with the greatest id decides, whenever it arrives. Each product's ids are
+    stored too, so a late restock cannot revive a deleted product, and a repeated one cannot undo
+    the orders settled since. Deletes leave the ledger and the log as they are.
     """
     commit_batches(requests, _merge_requests, store, checkpoint, interval)
 
 
-def deciding_requests(view: TableStore | Transaction) -> DataFrame:
-    """The ``request_id`` that was last applied to each product, deleted ones included."""
-    applied = view.read(APPLIED_REQUESTS, missing_ok=True)
-    return applied.groupBy(*PRODUCT).agg(F.max("request_id").alias("request_id"))
+def deciding_requests(seen: DataFrame) -> DataFrame:
+    """From the stored request ids, the one that decided each product, deleted ones included."""
+    return seen.groupBy(*PRODUCT).agg(F.max("request_id").alias("request_id"))
 
 
 def _merge_requests(tx: Transaction, requests: DataFrame) -> None:
-    applied = deciding_requests(tx).withColumnRenamed("request_id", "applied_id")
-    newer = materialize(
-        latest_requests(requests, RESTOCK, DELETE)
-        .join(applied, list(PRODUCT), "left")
-        .where("applied_id IS NULL OR request_id > applied_id")
-    )
+    latest = materialize(latest_requests(requests, RESTOCK, DELETE))
+    seen = tx.read(SEEN_REQUESTS, missing_ok=True).join(latest, list(PRODUCT), "left_semi")
+    decided = deciding_requests(seen).withColumnRenamed("request_id", "decided_by")
+    newer = latest.join(decided, list(PRODUCT), "left").where("nvl(request_id > decided_by, true)")
     restocks = newer.where(F.col("request_kind") == RESTOCK)
     levels = restocks.selectExpr(*PRODUCT, "target_stock AS inventory")
     tx.overwrite(INVENTORY, delete_products(tx.read(INVENTORY), newer).unionByName(levels))
-    tx.append(APPLIED_REQUESTS, newer)
+    tx.append(SEEN_REQUESTS, latest)

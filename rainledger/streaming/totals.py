@@ -15,6 +15,7 @@ from rainledger.operators import rollups
 from rainledger.operators.features import numeric_features
 from rainledger.operators.observations import OBSERVATION_COLUMNS, STATION_YEAR, clean_readings
 from rainledger.operators.regression import LinearModel, predict
+from rainledger.scratch import materialize
 from rainledger.sources.store import TableStore, Transaction
 from rainledger.streaming.batches import commit_batches
 from rainledger.tables import (
@@ -64,9 +65,9 @@ def keep_station_scores(
     """Keep each station-year's observed mean next to what a model fitted earlier expects."""
 
     def upsert(tx: Transaction, readings: DataFrame) -> None:
-        partials = rollups.enrich_with_stations(rollups.station_year_partials(readings), stations)
+        partials = materialize(rollups.station_year_partials(readings))
         stored = tx.read(SCORED_STATION_YEARS, missing_ok=True)
-        totals = rollups.add_to_totals(stored, partials, rollups.STATION_KEY)
+        totals = rollups.upsert_station_totals(stored, partials, stations)
         tx.overwrite(SCORED_STATION_YEARS, predict(model, numeric_features(totals)))
 
     readings = clean_readings(messages).select(*STATION_YEAR, "obs_value")

@@ -123,9 +123,7 @@ UNRECOVERABLE_LINES = Table(
     "reason string",
 )
 REFUSED_REQUESTS = Table("refused_stock_requests", f"{STOCK_REQUESTS.schema}, reason string")
-APPLIED_REQUESTS = Table(
-    "applied_stock_requests", "site string, product_id bigint, request_id bigint"
-)
+SEEN_REQUESTS = Table("seen_stock_requests", "site string, product_id bigint, request_id bigint")
 RESTOCK_REPORT = Table(
     "restock_report",
     "site string, product_id bigint, change_kind string, opening_stock bigint, "
