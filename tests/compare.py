@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -23,9 +25,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 def tuples(table: pa.Table | DataFrame) -> list[tuple]:
     """The rows as plain tuples, in a canonical order."""
-    if isinstance(table, DataFrame):
-        table = table.toArrow()
-    return _ordered(zip(*(column.to_pylist() for column in table.columns)))
+    return _ordered(zip(*(column.to_pylist() for column in _fetched(table).columns)))
 
 
 def assert_rows(actual: pa.Table | DataFrame, expected: Iterable[tuple]) -> None:
@@ -36,13 +36,24 @@ def assert_rows(actual: pa.Table | DataFrame, expected: Iterable[tuple]) -> None
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: pa.Table | DataFrame, sql: str, data_dir: str) -> None:
     """The same column names, types and rows as the SQL gives."""
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
+    actual, expected = _fetched(result), run_sql(sql, data_dir)
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert_rows(actual, tuples(expected))
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as Spark prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+def _fetched(table: pa.Table | DataFrame) -> pa.Table:
+    return table.toArrow() if isinstance(table, DataFrame) else table
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("tz=")[0]) for field in table.schema]
 
