@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from rainledger.operators import audit, recovery
 from rainledger.operators.inventory import apply_orders, closing_levels
-from rainledger.operators.orders import route_orders, with_stock, with_transaction_id
+from rainledger.operators.orders import route_orders, with_transaction_id
 from rainledger.operators.settlement import Settlement, order_outcomes, validate_and_settle
 from rainledger.operators.skew import skew_join
 from rainledger.scratch import materialize
@@ -67,7 +67,7 @@ def settle_order_files(tx: Transaction, files: DataFrame, new_ids_only: bool = F
 def recover_orders(tx: Transaction, interrupted: DataFrame) -> None:
     """Apply the interrupted orders' lines that the ledger lacks, and report those that can't be."""
     traced = recovery.trace_lines(interrupted, tx.read(CATEGORY_SITES), tx.read(LEDGER))
-    pending = materialize(with_stock(traced.where("NOT in_ledger"), tx.read(INVENTORY)))
+    pending = materialize(recovery.pending_lines(traced, tx.read(INVENTORY)))
     tx.overwrite(UNRECOVERABLE_LINES, recovery.unrecoverable_lines(pending))
     _take_stock(tx, recovery.replay_orders(pending), "transaction_id")
 

@@ -17,7 +17,8 @@ from rainledger.operators.skew import broadcast_if_small, running_totals, skew_j
 # The words that an entry may use for its relation and its action.
 INVENTORY_RELATION = "ProductsInventory"
 LEDGER_RELATION = "ProductsOrdered"
-RELATIONS = (INVENTORY_RELATION, LEDGER_RELATION, "Locks")
+LOCK_RELATION = "Locks"
+RELATIONS = (INVENTORY_RELATION, LEDGER_RELATION, LOCK_RELATION)
 ACTIONS = ("read", "insert", "update", "delete")
 
 # An order is allowed 20 seconds, of which a fifteenth is kept back for cleaning up.
@@ -155,5 +156,23 @@ def transaction_summary(log: DataFrame, limit_ms: int = ORDER_LIMIT_MS) -> DataF
     )
 
 
+def held_locks(log: DataFrame) -> DataFrame:
+    """The locks that a site's own clients took and, as far as the log shows, never gave back.
+
+    These jobs take no locks, but a leftover one blocks its product for every client that does.
+    ``row_id`` is the entry that last took the lock.
+    """
+    is_write = is_word("relation_name", LOCK_RELATION) & is_word("log_action", "insert", "delete")
+    still_held = F.max_by(is_word("log_action", "insert"), "row_id")
+    return (
+        log.where(is_write)
+        .dropna(subset=LEDGER_KEY)
+        .groupBy(*LEDGER_KEY)
+        .agg(F.max("row_id").alias("row_id"), still_held.alias("held"))
+        .where("held")
+        .drop("held")
+    )
+
+
 def _is_ledger_insert() -> Column:
     return is_word("relation_name", LEDGER_RELATION) & is_word("log_action", "insert")

@@ -88,18 +88,10 @@ def constraint_violations(rows: DataFrame, rules: Rules, inventory: DataFrame) -
 def _distinct_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Merge exact ``copies``; ``_primary_key`` is false where different rows share a key.
 
-    Most keys occur once. The others are found from the keys' hashes alone, so that only their rows
-    are compared in full. A collision merely sends two more rows that way.
+    Such keys are found from 64-bit hashes of the rows, and written down. There are usually none,
+    which Spark then knows, so whole rows are shuffled only to merge their copies.
     """
-    hashed = rows.withColumn("_hash", F.xxhash64(*key))
-    repeated = materialize(hashed.groupBy("_hash").count().where("count > 1").select("_hash"))
-    single = skew_join(hashed, repeated, ["_hash"], "left_anti")
-    merged = (
-        skew_join(hashed, repeated, ["_hash"], "left_semi")
-        .groupBy(*rows.columns)
-        .agg(F.count("*").alias("copies"))
-    )
-    versions = merged.groupBy(*key).agg(F.expr("count(copies) = 1 AS _primary_key"))
-    return single.selectExpr(*rows.columns, "1L AS copies", "true AS _primary_key").unionByName(
-        skew_join(merged, versions, key, "left")
-    )
+    version = F.expr(f"xxhash64({', '.join(f'{c}, isnull({c})' for c in rows.columns)})")
+    keys = rows.groupBy(*key).agg((F.min(version) == F.max(version)).alias("_primary_key"))
+    merged = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    return skew_join(merged, materialize(keys.where("NOT _primary_key")), key, "left")

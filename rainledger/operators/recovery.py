@@ -8,7 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainledger.operators.orders import LEDGER_KEY, PRODUCT, route_orders, with_ledger_flag
+from rainledger.operators.orders import (
+    LEDGER_KEY,
+    PRODUCT,
+    route_orders,
+    with_ledger_flag,
+    with_stock,
+)
 from rainledger.operators.skew import running_totals, slice_by_range
 
 
@@ -37,8 +43,13 @@ def recovery_progress(traced: DataFrame) -> DataFrame:
     )
 
 
+def pending_lines(traced: DataFrame, inventory: DataFrame) -> DataFrame:
+    """The traced lines that the ledger lacks, with their products' stock."""
+    return with_stock(traced.where("NOT in_ledger"), inventory)
+
+
 def replay_orders(pending: DataFrame) -> DataFrame:
-    """What to take for the lines that the ledger lacks, given with their stock.
+    """What to take from stock for the pending lines.
 
     Lines of one order for one product merge. They were accepted before, so the stock is not checked
     again and may go negative. ``stock_before`` has the orders take their turns by id.

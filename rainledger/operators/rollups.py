@@ -38,14 +38,23 @@ def combine_partials(partials: DataFrame, key: Sequence[str], *extras: Column) -
     )
 
 
+def station_locations(stations: DataFrame) -> DataFrame:
+    """Each distinct id and coordinates with its number of ``copies``, unless already so counted.
+
+    A stream stores this once and passes it wherever stations are expected.
+    """
+    if "copies" in stations.columns:
+        return stations
+    return stations.groupBy("station_id", *COORDINATES).agg(F.count("*").alias("copies"))
+
+
 def enrich_with_stations(partials: DataFrame, stations: DataFrame) -> DataFrame:
     """Give station partials their coordinates; those of unlisted stations vanish.
 
     A reading counts once per line of its station. Equal lines are counted first and multiply the
     sums, so that a line repeated many times does not multiply the rows.
     """
-    locations = stations.groupBy("station_id", *COORDINATES).agg(F.count("*").alias("copies"))
-    return skew_join(partials, locations, ["station_id"]).selectExpr(
+    return skew_join(partials, station_locations(stations), ["station_id"]).selectExpr(
         *STATION_KEY, "prcp_sum * copies AS prcp_sum", "prcp_count * copies AS prcp_count"
     )
 

@@ -19,16 +19,17 @@ exactly the sequential one.
 
 from __future__ import annotations
 
-import functools
 import itertools
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rainledger.operators.frames import stack
 from rainledger.operators.orders import (
     LEDGER_KEY,
     PRODUCT,
@@ -60,10 +61,14 @@ class Settlement:
         """The lines of the refused orders, ready to be settled again."""
         return skew_join(self.lines, self.refused, _TURN, "left_semi").drop("stock", SLICE)
 
-    def turns(self) -> DataFrame:
-        """Every line, with whether it was ``accepted`` and the ``stock_before`` its turn."""
+    def decided_lines(self) -> DataFrame:
+        """Every line, with whether its order was ``accepted``."""
         refusals = self.refused.withColumn("accepted", F.lit(False))
-        decided = skew_join(self.lines, refusals, _TURN, "left").fillna({"accepted": True})
+        return skew_join(self.lines, refusals, _TURN, "left").fillna({"accepted": True})
+
+    def turns(self) -> DataFrame:
+        """The decided lines, each with the ``stock_before`` its turn."""
+        decided = self.decided_lines()
         taken = decided.withColumn("taken", F.expr("IF(accepted, amount, 0)"))
         turns = running_totals(taken, PRODUCT, _TURN, ["taken"])
         return with_transaction_id(
@@ -134,6 +139,24 @@ def shortfalls(settlement: Settlement) -> DataFrame:
     )
 
 
+def restock_needs(settlement: Settlement) -> DataFrame:
+    """The lowest levels to which products must be restocked to fill every refused order.
+
+    Products whose remaining stock is enough for that are left out.
+    """
+    return (
+        settlement.decided_lines()
+        .groupBy(*PRODUCT, "stock")
+        .agg(
+            F.expr("count_if(NOT accepted) AS orders_waiting"),
+            F.expr("stock - sum(IF(accepted, amount, 0)) AS stock_left"),
+            F.expr("sum(IF(accepted, 0, amount)) AS target_stock"),
+        )
+        .where("target_stock > greatest(stock_left, 0)")
+        .drop("stock")
+    )
+
+
 def fill_rates(settlement: Settlement, sites: DataFrame) -> DataFrame:
     """Per site, how much demand was filled, and whether it or another site made an order fail."""
     visits = (
@@ -161,13 +184,13 @@ def _refused_orders(lines: DataFrame, replay_lines: int) -> DataFrame:
     size = queue.count()
     refusals = []
     while size > replay_lines:
-        refusals.append(queue.where("refused").select(*_TURN).distinct())
+        refusals.append(queue.where("refused"))
         queue = _in_doubt(_tighter_bounds(queue))
         size_before, size = size, queue.count()
         if size_before - size < replay_lines < size:
             queue = _replay_head(queue, replay_lines)
             size = queue.count()
-    return functools.reduce(DataFrame.union, refusals, _replay(queue))
+    return stack([*refusals, _replay(queue)]).select(*_TURN).distinct()
 
 
 def _opening_bounds(lines: DataFrame) -> DataFrame:
@@ -210,23 +233,33 @@ def _replay_head(queue: DataFrame, replay_lines: int) -> DataFrame:
     (last,) = placed.where(f"size_before + size <= {replay_lines}").agg(F.max(*_TURN)).first()
     if last is None:
         return queue
-    in_head = F.col(*_TURN) <= last
-    head = queue.where(in_head)
-    refused = head.join(_replay(head), list(_TURN), "left_semi").withColumn("refused", F.lit(True))
+    in_head = F.col("file_name") <= last
+    refused = _replay(queue.where(in_head)).withColumn("refused", F.lit(True))
     return materialize(queue.where(~in_head).unionByName(refused))
 
 
 def _replay(head: DataFrame) -> DataFrame:
-    """The refused orders among the first of the queue. The caller bounds their number of lines."""
+    """The refused orders' lines among the first of the queue. The caller bounds their number."""
 
+    # Nested, so that it is sent to the executors whole and they need not have this package.
     def play(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lines = (line for batch in batches for line in batch.to_pylist())
+        batches = list(batches)
+        columns = ("file_name", "site", "product_id", "claim", "slack", "refused")
+        lines = itertools.chain.from_iterable(
+            zip(*(batch[c].to_numpy(zero_copy_only=False).tolist() for c in columns))
+            for batch in batches
+        )
         returned, refusals = Counter(), []
-        for name, order in itertools.groupby(lines, key=lambda line: line["file_name"]):
-            wanted = {(line["site"], line["product_id"]): line for line in order}
-            if any(x["refused"] or x["slack"] + returned[p] < 0 for p, x in wanted.items()):
-                returned.update({product: line["claim"] for product, line in wanted.items()})
+        for name, order in itertools.groupby(lines, key=lambda line: line[0]):
+            claims, fails = {}, False
+            for _, site, product_id, claim, slack, refused in order:
+                claims[site, product_id] = claim
+                fails = fails or refused or slack + returned[site, product_id] < 0
+            if fails:
+                returned.update(claims)
                 refusals.append(name)
-        yield pa.record_batch({"file_name": pa.array(refusals, pa.string())})
+        names = pa.array(refusals, pa.string())
+        for batch in batches:
+            yield batch.filter(pc.is_in(batch["file_name"], names))
 
-    return head.coalesce(1).sortWithinPartitions(*_TURN).mapInArrow(play, "file_name string")
+    return head.repartition(1).sortWithinPartitions(*_TURN).mapInArrow(play, head.schema)

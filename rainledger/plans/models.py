@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from rainledger.jobs import learning
 from rainledger.jobs.weather import publish_station_totals
 from rainledger.operators import model_selection, regression
-from rainledger.operators.features import FEATURES, LABEL, split_train_test, training_rows
+from rainledger.operators.features import (
+    FEATURES,
+    LABEL,
+    assemble_features,
+    split_train_test,
+    training_rows,
+)
 from rainledger.operators.rollups import STATION_KEY
 from rainledger.plans.totals import merged_station_years
 from rainledger.scratch import materialize
@@ -26,6 +33,13 @@ def precip_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return split.select(*STATION_KEY, "side", "fold")
 
 
+def precip_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The split training rows with their features packed in order, to try other estimators on."""
+    packed = assemble_features(split_train_test(precip_training_rows(spark, data_dir)))
+    features = vector_to_array(packed["features"]).alias("features")
+    return packed.select(*STATION_KEY, features, LABEL, "side", "fold")
+
+
 def precip_regression_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients and error of every feature set and penalty, fitted on all training rows."""
     return model_selection.coefficient_table(precip_training_rows(spark, data_dir))

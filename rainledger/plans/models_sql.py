@@ -21,3 +21,8 @@ SELECT {STATION_KEY}, CASE WHEN {_draw("side-0")} < 0.7 THEN 'train' ELSE 'test'
        CASE WHEN side = 'train' THEN floor(10 * {_draw("fold-0")})::INTEGER END AS fold
 FROM ({PRECIP_TRAINING_ROWS})
 """
+
+PRECIP_FEATURE_VECTORS = f"""
+SELECT {STATION_KEY}, [lat, lon, ele, yea] AS features, label, side, fold
+FROM ({PRECIP_TRAINING_ROWS}) JOIN ({PRECIP_TRAIN_TEST_SPLIT}) USING ({STATION_KEY})
+"""

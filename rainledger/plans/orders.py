@@ -131,6 +131,12 @@ def site_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return settlement.fill_rates(settled, exports.read(CATEGORY_SITES))
 
 
+def backlog_restock_needs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to restock after the backlog is settled so that every refused order can be filled."""
+    _, settled = _settled_backlog(Exports(spark, data_dir))
+    return settlement.restock_needs(settled)
+
+
 def restock_and_retry_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settle the backlog, restock, and report the second turn of the orders refused for stock."""
     exports = Exports(spark, data_dir)

@@ -250,6 +250,16 @@ FROM (SELECT DISTINCT site FROM category_sites) LEFT JOIN turns USING (site)
 GROUP BY site
 """
 
+BACKLOG_RESTOCK_NEEDS = f"""
+{_SETTLED_BACKLOG}
+SELECT site, product_id, count(*) AS orders_waiting, closing_stock AS stock_left,
+       sum(amount)::BIGINT AS target_stock
+FROM turns JOIN closing USING (site, product_id)
+WHERE NOT accepted
+GROUP BY site, product_id, closing_stock
+HAVING target_stock > coalesce(closing_stock, 0)
+"""
+
 RESTOCK_AND_RETRY_ORDERS = f"""
 {_SETTLED_BACKLOG},
 {WINNING_RESTOCKS},

@@ -24,6 +24,7 @@ from rainledger.tables import (
     RESTOCK_REPORT,
     SITE_TABLES,
     STOCK_REQUESTS,
+    UNRECOVERABLE_LINES,
 )
 
 _ROW_IDS = (*PRODUCT, "transaction_id", "row_id")
@@ -99,9 +100,14 @@ def product_cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partly_applied_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each interrupted order got, and how much is still to be applied."""
+    return recovery.recovery_progress(_traced_lines(Exports(spark, data_dir)))
+
+
+def unrecoverable_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The interrupted lines that recovery cannot apply, so that someone can follow them up."""
     exports = Exports(spark, data_dir)
-    tables = map(exports.read, (INTERRUPTED_ORDERS, CATEGORY_SITES, LEDGER))
-    return recovery.recovery_progress(recovery.trace_lines(*tables))
+    pending = recovery.pending_lines(_traced_lines(exports), exports.read(INVENTORY))
+    return UNRECOVERABLE_LINES.conform(recovery.unrecoverable_lines(pending))
 
 
 def interrupted_order_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,3 +160,13 @@ def inventory_log_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def transaction_log_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction traced across the sites' logs, and whether it ran over its time."""
     return audit.transaction_summary(Exports(spark, data_dir).read(LOG))
+
+
+def unreleased_locks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product locks that the log shows as taken and never released."""
+    return audit.held_locks(Exports(spark, data_dir).read(LOG))
+
+
+def _traced_lines(exports: Exports) -> DataFrame:
+    interrupted, sites = exports.read(INTERRUPTED_ORDERS), exports.read(CATEGORY_SITES)
+    return recovery.trace_lines(interrupted, sites, exports.read(LEDGER))

@@ -148,6 +148,14 @@ FROM traced
 GROUP BY transaction_id
 """
 
+UNRECOVERABLE_ORDER_LINES = f"""
+WITH {_TRACED}
+SELECT transaction_id, category_id, product_id, amount, site,
+       CASE WHEN site IS NULL THEN 'unknown_category' ELSE 'unknown_product' END AS reason
+FROM traced ANTI JOIN products_inventory USING (site, product_id)
+WHERE pending
+"""
+
 INTERRUPTED_ORDER_RECOVERY = f"WITH {_TRACED} SELECT * FROM recovered"
 
 SITE_FULL_CYCLE = f"""
@@ -214,3 +222,12 @@ FROM (SELECT DISTINCT * FROM site_log)
 WHERE transaction_id IS NOT NULL
 GROUP BY transaction_id
 """
+
+UNRELEASED_LOCKS = f"""
+SELECT transaction_id, site, product_id, max(row_id) AS row_id
+FROM site_log
+WHERE {_RELATION} = 'locks' AND {_ACTION} IN ('insert', 'delete')
+  AND transaction_id IS NOT NULL AND product_id IS NOT NULL
+GROUP BY transaction_id, site, product_id
+HAVING max(site_log.row_id) = max(site_log.row_id) FILTER ({_ACTION} = 'insert')
+"""

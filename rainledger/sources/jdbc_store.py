@@ -60,19 +60,25 @@ class JdbcStore(TableStore):
         return functools.reduce(DataFrame.union, scans)
 
     def stage(self, table: Table, rows: DataFrame) -> str:
+        rows = materialize(rows)
         part = f"stage_{uuid.uuid4().hex[:20]}"
+        self._write(table.empty(self.spark), part, "errorifexists")
         self._staged[part] = table
-        rows = materialize(rows)
-        self._write(rows, part, "errorifexists")
-        # A task that is lost between its database commit and its report is run a second time.
-        with self._connect() as database:
-            [(stored,)] = database.query(f"SELECT SUM(CAST(1 AS DECIMAL(19))) FROM {part}")
-        if int(stored or 0) != rows.count():
-            raise RuntimeError(f"a retried task wrote rows of {table.name} twice; run again")
+        try:
+            self._write(rows, part, "append")
+            # A task that is lost between its database commit and its report is run a second time.
+            with self._connect() as database:
+                [(stored,)] = database.query(f"SELECT COUNT(*) FROM {part}")
+            if int(stored) != rows.count():
+                raise RuntimeError(f"a retried task wrote rows of {table.name} twice; run again")
+        except BaseException:
+            self.release(part)
+            raise
         return part
 
     def publish(self, previous: Snapshot, current: Snapshot) -> None:
-        changed = set(self._staged.values())
+        new_parts = (parts[-1] for parts in current.parts.values())
+        changed = [self._staged[part] for part in new_parts if part in self._staged]
         for table in changed:
             self._write(table.empty(self.spark), table.name, "ignore")
         run_id, step = next(iter(current.runs.items() - previous.runs.items()), (None, 0))
@@ -89,17 +95,10 @@ class JdbcStore(TableStore):
             for table in changed:
                 database.move_in(table, current.parts[table.name])
 
-    def commit(self, change, run_id: str | None = None, step: int = 0) -> bool:
-        try:
-            return super().commit(change, run_id, step)
-        finally:
-            self._drop_staged()
-
-    def _drop_staged(self) -> None:
-        staged, self._staged = self._staged, {}
+    def release(self, part: str) -> None:
+        del self._staged[part]
         with self._connect() as database:
-            for part in database.table_names().intersection(staged):
-                database.execute(f"DROP TABLE {part}")
+            database.execute(f"DROP TABLE {part}")
 
     def _write(self, rows: DataFrame, name: str, mode: str) -> None:
         options = {"numPartitions": str(self._connections), **self._options}

@@ -10,7 +10,8 @@ from __future__ import annotations
 import functools
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import Executor, Future, ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import closing
 from contextvars import copy_context
 from dataclasses import dataclass, field
 from typing import Literal
@@ -63,6 +64,9 @@ class TableStore(ABC):
     def publish(self, previous: Snapshot, current: Snapshot) -> None:
         """Make ``current`` the visible state, unless another has already followed ``previous``."""
 
+    def release(self, part: str) -> None:
+        """Called for each staged part once its change has ended, published or not."""
+
     def view(self) -> View:
         """The tables as they are published now."""
         return View(self, self.snapshot())
@@ -89,17 +93,19 @@ class TableStore(ABC):
         previous = self.snapshot()
         if run_id is not None and previous.runs.get(run_id, -1) >= step:
             return False
-        with scratch_scope(self.spark), ThreadPoolExecutor(CONCURRENT_WRITES) as writers:
-            tx = Transaction(self, previous, writers)
-            change(tx)
-            parts = tx.finish()
         runs = previous.runs if run_id is None else {**previous.runs, run_id: step}
-        self.publish(previous, Snapshot(previous.version + 1, parts, runs))
+        with scratch_scope(self.spark), closing(Transaction(self, previous)) as tx:
+            change(tx)
+            self.publish(previous, Snapshot(previous.version + 1, tx.finish(), runs))
         return True
 
 
 class View:
-    """The tables of one snapshot, so that several reads agree with each other."""
+    """The tables of one snapshot.
+
+    In a folder store they stay as they were, whatever is published later. A database is read as
+    it is when the scan runs.
+    """
 
     def __init__(self, store: TableStore, snapshot: Snapshot):
         self.spark = store.spark
@@ -125,9 +131,10 @@ class Transaction(View):
     the writes to it, and an error in any write fails the whole change.
     """
 
-    def __init__(self, store: TableStore, snapshot: Snapshot, writers: Executor):
+    def __init__(self, store: TableStore, snapshot: Snapshot):
         super().__init__(store, snapshot)
-        self._writers = writers
+        self._writers = ThreadPoolExecutor(CONCURRENT_WRITES)
+        self._writes: list[Future[str]] = []
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         self._parts[table.name] = [self._start_write(table, rows)]
@@ -144,10 +151,18 @@ class Transaction(View):
         """Wait for all writes and return the parts of every table."""
         return {name: self._ready_parts(name) for name in self._parts}
 
+    def close(self) -> None:
+        self._writers.shutdown()
+        for write in self._writes:
+            if write.exception() is None:
+                self._store.release(write.result())
+
     def _start_write(self, table: Table, rows: DataFrame) -> Future[str]:
         # The thread takes over the caller's job group, scheduler pool and scratch scope.
         stage = inheritable_thread_target(self.spark)(self._store.stage)
-        return self._writers.submit(copy_context().run, stage, table, table.conform(rows))
+        write = self._writers.submit(copy_context().run, stage, table, table.conform(rows))
+        self._writes.append(write)
+        return write
 
     def _ready_parts(self, name: str) -> list[str]:
         return [part.result() if isinstance(part, Future) else part for part in self._parts[name]]

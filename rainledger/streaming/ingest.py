@@ -59,13 +59,15 @@ def stream_rollups(
     def handle(batch: Batch) -> None:
         with scratch_scope(store.spark):
             partials = materialize(rollups.station_year_partials(batch.rows))
-            by_station = rollups.enrich_with_stations(partials, stations)
+            by_station = rollups.enrich_with_stations(partials, locations)
             _write_once(store, STATION_BATCHES, by_station, batch)
             by_country = rollups.combine_partials(partials, rollups.COUNTRY_KEY)
             _write_once(store, COUNTRY_BATCHES, by_country, batch)
 
     readings = clean_readings(messages).select(*STATION_YEAR, "obs_value")
-    handle_batches(readings, handle, checkpoint, interval, max_batches)
+    with scratch_scope(store.spark):
+        locations = materialize(rollups.station_locations(stations))
+        handle_batches(readings, handle, checkpoint, interval, max_batches)
 
 
 def land_messages(

@@ -15,7 +15,7 @@ from rainledger.operators import rollups
 from rainledger.operators.features import numeric_features
 from rainledger.operators.observations import OBSERVATION_COLUMNS, STATION_YEAR, clean_readings
 from rainledger.operators.regression import LinearModel, predict
-from rainledger.scratch import materialize
+from rainledger.scratch import materialize, scratch_scope
 from rainledger.sources.store import TableStore, Transaction
 from rainledger.streaming.batches import commit_batches
 from rainledger.tables import (
@@ -67,11 +67,13 @@ def keep_station_scores(
     def upsert(tx: Transaction, readings: DataFrame) -> None:
         partials = materialize(rollups.station_year_partials(readings))
         stored = tx.read(SCORED_STATION_YEARS, missing_ok=True)
-        totals = rollups.upsert_station_totals(stored, partials, stations)
+        totals = rollups.upsert_station_totals(stored, partials, locations)
         tx.overwrite(SCORED_STATION_YEARS, predict(model, numeric_features(totals)))
 
     readings = clean_readings(messages).select(*STATION_YEAR, "obs_value")
-    commit_batches(readings, upsert, store, checkpoint, interval)
+    with scratch_scope(store.spark):
+        locations = materialize(rollups.station_locations(stations))
+        commit_batches(readings, upsert, store, checkpoint, interval)
 
 
 def _keep_totals(

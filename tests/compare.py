@@ -11,6 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -55,7 +56,8 @@ def _fetched(table: pa.Table | DataFrame) -> pa.Table:
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, str(field.type).partition("tz=")[0]) for field in table.schema]
+    schema = from_arrow_schema(table.schema, prefer_timestamp_ntz=True)
+    return [(field.name, field.dataType.simpleString()) for field in schema]
 
 
 def _ordered(rows: Iterable[tuple]) -> list[tuple]:

@@ -45,6 +45,7 @@ STATED_IN_SQL = [
     (totals.rollup_reconciliation, totals_sql.ROLLUP_RECONCILIATION),
     (models.precip_training_rows, models_sql.PRECIP_TRAINING_ROWS),
     (models.precip_train_test_split, models_sql.PRECIP_TRAIN_TEST_SPLIT),
+    (models.precip_feature_vectors, models_sql.PRECIP_FEATURE_VECTORS),
     (orders.order_files_parse, orders_sql.ORDER_FILES_PARSE),
     (orders.unreadable_order_files, orders_sql.UNREADABLE_ORDER_FILES),
     (orders.order_site_routing, orders_sql.ORDER_SITE_ROUTING),
@@ -56,6 +57,7 @@ STATED_IN_SQL = [
     (orders.order_ledger_append, orders_sql.ORDER_LEDGER_APPEND),
     (orders.order_shortfalls, orders_sql.ORDER_SHORTFALLS),
     (orders.site_fill_rates, orders_sql.SITE_FILL_RATES),
+    (orders.backlog_restock_needs, orders_sql.BACKLOG_RESTOCK_NEEDS),
     (orders.restock_and_retry_orders, orders_sql.RESTOCK_AND_RETRY_ORDERS),
     (orders.order_folder_settlement, orders_sql.ORDER_FOLDER_SETTLEMENT),
     (orders.order_settlement_restart, orders_sql.ORDER_SETTLEMENT_RESTART),
@@ -66,11 +68,13 @@ STATED_IN_SQL = [
     (sites.refused_stock_requests, sites_sql.REFUSED_STOCK_REQUESTS),
     (sites.product_cascade_delete, sites_sql.PRODUCT_CASCADE_DELETE),
     (sites.partly_applied_orders, sites_sql.PARTLY_APPLIED_ORDERS),
+    (sites.unrecoverable_order_lines, sites_sql.UNRECOVERABLE_ORDER_LINES),
     (sites.interrupted_order_recovery, sites_sql.INTERRUPTED_ORDER_RECOVERY),
     (sites.site_full_cycle, sites_sql.SITE_FULL_CYCLE),
     (sites.ledger_log_reconciliation, sites_sql.LEDGER_LOG_RECONCILIATION),
     (sites.inventory_log_drift, sites_sql.INVENTORY_LOG_DRIFT),
     (sites.transaction_log_summary, sites_sql.TRANSACTION_LOG_SUMMARY),
+    (sites.unreleased_locks, sites_sql.UNRELEASED_LOCKS),
     (streams.precip_stream_ingest, streams_sql.INGESTED_TOTALS),
     (streams.precip_ingest_restart, streams_sql.INGESTED_TOTALS),
     (streams.precip_ingest_batch_limit, streams_sql.INGESTED_TOTALS),

@@ -6,7 +6,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rainledger.operators.settlement import settle_orders
+from rainledger.operators.inventory import apply_orders, closing_levels, restock
+from rainledger.operators.settlement import restock_needs, settle_orders
 from rainledger.plans import orders as order_plans
 from rainledger.tables import INVENTORY
 from tests.odd_tables import LONG_ID, frame
@@ -121,5 +122,15 @@ def test_orders_larger_than_one_task_may_replay(spark):
     assert_settles_in_turn(spark, orders, dict.fromkeys(range(120), 1), replay_lines=20)
 
 
+def test_restocking_to_the_needed_levels_fills_every_refused_order(spark):
+    orders, stock = random_market(3, 100, 20)
+    first = assert_settles_in_turn(spark, orders, stock)
+    opening = first.lines.selectExpr("site", "product_id", "stock AS inventory").distinct()
+    left = closing_levels(apply_orders(opening, first.accepted_lines()))
+    restocked = closing_levels(restock(left, restock_needs(first)))
+    assert not first.refused.isEmpty()
+    assert settle_orders(first.refused_lines(), restocked).refused.isEmpty()
+
+
 def test_nothing_to_settle(spark):
     assert_settles_in_turn(spark, {}, {0: 1})
