@@ -19,12 +19,16 @@ from rainledger.sources import messages
 from rainledger.sources.exports import Exports
 from rainledger.sources.folder_store import FolderStore
 from rainledger.sources.jdbc_store import JdbcStore
-from rainledger.sources.order_files import read_order_files, stream_order_files
+from rainledger.sources.order_files import read_order_files
 from rainledger.sources.stations import read_stations
 from rainledger.sources.store import TableStore
-from rainledger.streaming import ingest as ingest_stream
-from rainledger.streaming import sites as site_streams
-from rainledger.streaming import totals as total_streams
+from rainledger.streaming.ingest import ingest_and_publish, land_messages
+from rainledger.streaming.sites import apply_stock_requests, settle_arriving_orders
+from rainledger.streaming.totals import (
+    keep_country_totals,
+    keep_deduplicated_totals,
+    keep_station_scores,
+)
 
 _SHOWN_ROWS = 200
 _TABLES = {t.name: t for t in vars(tables).values() if isinstance(t, tables.Table)}
@@ -113,13 +117,6 @@ class Run:
     def topics(self) -> Sequence[str] | None:
         return None if "*" in self.options.topics else self.options.topics
 
-    def feed(self) -> DataFrame:
-        return messages.read_observation_stream(self.spark, self.source(), self.topics())
-
-    def sink(self) -> tuple[TableStore, str, str | None]:
-        """The store, checkpoint and interval with which the streaming jobs' arguments end."""
-        return self.store(), self.options.checkpoint, self.source().interval
-
     def once(self, job: Callable[..., bool], *inputs: object) -> None:
         if not job(self.store(), *inputs, run_id=self.options.run_id):
             print(f"Run {self.options.run_id} had already finished.", file=sys.stderr)
@@ -148,7 +145,7 @@ def _job(*options: str) -> Callable[[Job], Job]:
 @_job(*_STORE, *_FEED, "stations", "max-batches")
 def ingest(run: Run, o: argparse.Namespace) -> None:
     """Stream messages into the batch tables, then publish the yearly totals."""
-    ingest_stream.ingest_and_publish(
+    ingest_and_publish(
         run.source(), o.stations, run.store(), o.checkpoint, run.topics(), o.max_batches
     )
 
@@ -156,16 +153,14 @@ def ingest(run: Run, o: argparse.Namespace) -> None:
 @_job(*_FEED, "landing")
 def land(run: Run, o: argparse.Namespace) -> None:
     """Keep the raw messages in a table from which they can be replayed."""
-    ingest_stream.land_messages(run.spark, run.source(), o.landing, o.checkpoint, run.topics())
+    land_messages(run.spark, run.source(), o.landing, o.checkpoint, run.topics())
 
 
 @_job(*_STORE, *_FEED, "deduplicate")
 def live_totals(run: Run, o: argparse.Namespace) -> None:
     """Keep country-year totals current after every batch."""
-    if o.deduplicate:
-        total_streams.keep_deduplicated_totals(run.feed(), *run.sink())
-    else:
-        total_streams.keep_country_totals(run.feed(), *run.sink())
+    job = keep_deduplicated_totals if o.deduplicate else keep_country_totals
+    job(run.source(), run.store(), o.checkpoint, run.topics())
 
 
 @_job(*_RUN)
@@ -209,7 +204,8 @@ def forecast(run: Run, o: argparse.Namespace) -> None:
 def score(run: Run, o: argparse.Namespace) -> None:
     """Keep observed and expected precipitation per station-year current."""
     model = LinearModel.load(run.spark, o.model)
-    total_streams.keep_station_scores(run.feed(), run.stations(), model, *run.sink())
+    stations = run.stations()
+    keep_station_scores(run.source(), stations, model, run.store(), o.checkpoint, run.topics())
 
 
 @_job(*_RUN, "exports")
@@ -234,7 +230,7 @@ def settle_backlog(run: Run, o: argparse.Namespace) -> None:
 @_job(*_STORE, *_STREAM)
 def settle_stream(run: Run, o: argparse.Namespace) -> None:
     """Settle order files as they arrive."""
-    site_streams.settle_arriving_orders(stream_order_files(run.spark, run.folder()), *run.sink())
+    settle_arriving_orders(run.folder(), run.store(), o.checkpoint)
 
 
 @_job(*_RUN, "interrupted")
@@ -252,8 +248,7 @@ def restock(run: Run, o: argparse.Namespace) -> None:
 @_job(*_STORE, *_STREAM)
 def restock_stream(run: Run, o: argparse.Namespace) -> None:
     """Apply restock and delete requests as they arrive."""
-    requests = run.folder().stream(run.spark, tables.STOCK_REQUESTS)
-    site_streams.apply_stock_requests(requests, *run.sink())
+    apply_stock_requests(run.folder(), run.store(), o.checkpoint)
 
 
 @_job(*_RUN, "transaction-id")

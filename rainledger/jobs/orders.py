@@ -74,13 +74,11 @@ def recover_orders(tx: Transaction, interrupted: DataFrame) -> None:
 
 def _record(tx: Transaction, orders: DataFrame, settlement: Settlement) -> None:
     tx.append(ORDER_OUTCOMES, order_outcomes(orders, settlement))
-    _take_stock(tx, settlement.turns().where("accepted"), "file_name")
+    _take_stock(tx, materialize(settlement.accepted_lines()), "file_name")
 
 
 def _take_stock(tx: Transaction, lines: DataFrame, turn: str) -> None:
     """Book lines that are sliced by product and ``turn`` in the inventory, ledger and log."""
-    changes = materialize(audit.line_changes(lines))
-    tx.overwrite(INVENTORY, closing_levels(apply_orders(tx.read(INVENTORY), changes)))
-    tx.append(LEDGER, changes)
-    order = ["product_id", turn]
-    tx.append(LOG, audit.next_log_entries(tx.read(LOG), changes, order, audit.ORDER_STEPS))
+    tx.overwrite(INVENTORY, closing_levels(apply_orders(tx.read(INVENTORY), lines)))
+    tx.append(LEDGER, lines)
+    tx.append(LOG, audit.order_log_rows(tx.read(LOG), lines, turn))

@@ -11,8 +11,7 @@ from rainledger.jobs.orders import recover_orders, settle_order_files
 from rainledger.operators import audit, inventory
 from rainledger.operators.constraints import SITE_RULES, check_rows
 from rainledger.operators.frames import stack
-from rainledger.operators.orders import MAX_ID_LENGTH, PRODUCT
-from rainledger.operators.skew import slice_by_range
+from rainledger.operators.orders import MAX_ID_LENGTH
 from rainledger.scratch import materialize
 from rainledger.sources.store import Transaction, atomic
 from rainledger.tables import (
@@ -94,9 +93,7 @@ def _set_levels(tx: Transaction, targets: DataFrame) -> None:
     tx.overwrite(RESTOCK_REPORT, inventory.restock(tx.read(INVENTORY), targets))
     report = tx.read(RESTOCK_REPORT)
     tx.overwrite(INVENTORY, inventory.closing_levels(report))
-    changes = slice_by_range(audit.level_changes(report), *PRODUCT)
-    entries = audit.next_log_entries(tx.read(LOG), changes, ["product_id"], audit.RESTOCK_STEPS)
-    tx.append(LOG, entries)
+    tx.append(LOG, audit.restock_log_rows(tx.read(LOG), report))
 
 
 def _load_counts(checked: DataFrame, loaded: DataFrame) -> DataFrame:

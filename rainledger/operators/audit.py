@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from rainledger.functions.dates import milliseconds_between
 from rainledger.functions.text import is_word
 from rainledger.operators.orders import LEDGER_KEY, PRODUCT
-from rainledger.operators.skew import broadcast_if_small, running_totals, skew_join
+from rainledger.operators.skew import broadcast_if_small, running_totals, skew_join, slice_by_range
 
 # The words that an entry may use for its relation and its action.
 INVENTORY_RELATION = "ProductsInventory"
@@ -24,6 +25,7 @@ ACTIONS = ("read", "insert", "update", "delete")
 # An order is allowed 20 seconds, of which a fifteenth is kept back for cleaning up.
 ORDER_LIMIT_MS = 20_000 * 14 // 15
 
+_ROW_ID = "nvl(last_id, 0) + entries_before + step_no AS row_id"
 _LOGGED_LEVEL = r"inventory=(-?[0-9]{1,18})(?![0-9])"
 
 
@@ -35,23 +37,31 @@ class Step(NamedTuple):
     record: str
 
 
-_READ = Step(
-    INVENTORY_RELATION,
-    "'read'",
-    "format_string('product %s has stock %s', product_id, stock_before)",
-)
-_NEW_LEVEL = "format_string('set inventory=%s for product %s', stock_after, product_id)"
+def _wording(template: str) -> str:
+    """SQL that fills in each ``{column}``; ``format_string`` would parse the text for every row."""
+    return "concat('" + re.sub(r"\{(\w+)\}", r"', nvl(string(\1), 'null'), '", template) + "')"
+
+
+_READ = Step(INVENTORY_RELATION, "'read'", _wording("product {product_id} had {stock_before}"))
+_NEW_LEVEL = _wording("set inventory={stock_after} for product {product_id}")
 ORDER_STEPS = (
     _READ,
     Step(INVENTORY_RELATION, "'update'", _NEW_LEVEL),
-    Step(LEDGER_RELATION, "'insert'", "format_string('took %s of product %s', amount, product_id)"),
+    Step(LEDGER_RELATION, "'insert'", _wording("took {amount} of product {product_id}")),
 )
 RESTOCK_STEPS = (_READ, Step(INVENTORY_RELATION, "change_kind", _NEW_LEVEL))
 
 
-def line_changes(lines: DataFrame) -> DataFrame:
-    """Complete applied order lines, which have a ``stock_before``, for ``ORDER_STEPS``."""
-    return lines.withColumn("stock_after", F.expr("stock_before - amount"))
+def line_changes(lines: DataFrame, turn: str) -> DataFrame:
+    """Add the stock before and after each applied line, for ``ORDER_STEPS``.
+
+    The lines carry their product's opening ``stock``, and are sliced by product and ``turn``.
+    """
+    return running_totals(lines, PRODUCT, [turn], ["amount"]).selectExpr(
+        *lines.columns,
+        "stock - amount_before AS stock_before",
+        "stock - amount_before - amount AS stock_after",
+    )
 
 
 def level_changes(restocked: DataFrame) -> DataFrame:
@@ -73,20 +83,17 @@ def audit_log(
     return changes.selectExpr("*", f"inline(array({entries}))", logged_at)
 
 
-def next_log_entries(
-    log: DataFrame, changes: DataFrame, order: Sequence[str], steps: Sequence[Step]
-) -> DataFrame:
-    """The entries of ``changes``, with row ids that carry on each site's ``log`` without gaps.
+def order_log_rows(log: DataFrame, lines: DataFrame, turn: str) -> DataFrame:
+    """The rows to append to ``log`` for applied lines, given as for :func:`line_changes`."""
+    placed = _place_in_log(log, lines, ["product_id", turn], ORDER_STEPS)
+    return audit_log(line_changes(placed, turn), ORDER_STEPS).selectExpr("*", _ROW_ID)
 
-    ``changes`` must be sliced by site and ``order``, and are numbered in that order. A product's
-    last entry thus has its greatest row id, and no site is numbered by a single task.
-    """
-    last_ids = log.groupBy("site").agg(F.max("row_id").alias("last_id"))
-    sized = changes.withColumn("entries", F.lit(len(steps)))
-    placed = running_totals(sized, ["site"], order, ["entries"])
-    continued = skew_join(placed, broadcast_if_small(last_ids), ["site"], "left")
-    row_id = F.expr("nvl(last_id, 0) + entries_before + step_no")
-    return audit_log(continued, steps).withColumn("row_id", row_id)
+
+def restock_log_rows(log: DataFrame, restocked: DataFrame) -> DataFrame:
+    """The rows to append to ``log`` for the result of a restock."""
+    changes = slice_by_range(level_changes(restocked), *PRODUCT)
+    placed = _place_in_log(log, changes, ["product_id"], RESTOCK_STEPS)
+    return audit_log(placed, RESTOCK_STEPS).selectExpr("*", _ROW_ID)
 
 
 def ledger_log_mismatches(ledger: DataFrame, log: DataFrame) -> DataFrame:
@@ -174,5 +181,18 @@ def held_locks(log: DataFrame) -> DataFrame:
     )
 
 
+def _place_in_log(
+    log: DataFrame, changes: DataFrame, order: Sequence[str], steps: Sequence[Step]
+) -> DataFrame:
+    """Prepare row ids that carry on each site's log without gaps, in the given ``order``.
+
+    A product's last entry thus gets its greatest row id, and no site is numbered by a single task.
+    """
+    last_ids = log.groupBy("site").agg(F.max("row_id").alias("last_id"))
+    continued = skew_join(changes, broadcast_if_small(last_ids), ["site"], "left")
+    sized = continued.withColumn("entries", F.lit(len(steps)))
+    return running_totals(sized, ["site"], order, ["entries"])
+
+
 def _is_ledger_insert() -> Column:
     return is_word("relation_name", LEDGER_RELATION) & is_word("log_action", "insert")

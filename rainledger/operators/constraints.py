@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from rainledger.functions.text import is_word
 from rainledger.operators.audit import ACTIONS, RELATIONS
 from rainledger.operators.orders import LEDGER_KEY, MAX_ID_LENGTH, PRODUCT
-from rainledger.operators.skew import skew_join
-from rainledger.scratch import materialize
+from rainledger.operators.skew import broadcast_if_small, skew_join
 from rainledger.tables import INVENTORY, LEDGER, LOG, Table
 
 MAX_RECORD_LENGTH = 2_500
@@ -88,10 +87,10 @@ def constraint_violations(rows: DataFrame, rules: Rules, inventory: DataFrame) -
 def _distinct_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Merge exact ``copies``; ``_primary_key`` is false where different rows share a key.
 
-    Such keys are found from 64-bit hashes of the rows, and written down. There are usually none,
-    which Spark then knows, so whole rows are shuffled only to merge their copies.
+    Such keys are found beforehand from 64-bit hashes of the rows. There are usually none, and then
+    whole rows are shuffled only to merge their copies.
     """
     version = F.expr(f"xxhash64({', '.join(f'{c}, isnull({c})' for c in rows.columns)})")
     keys = rows.groupBy(*key).agg((F.min(version) == F.max(version)).alias("_primary_key"))
     merged = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    return skew_join(merged, materialize(keys.where("NOT _primary_key")), key, "left")
+    return skew_join(merged, broadcast_if_small(keys.where("NOT _primary_key")), key, "left")

@@ -15,7 +15,7 @@ from rainledger.operators.orders import (
     with_ledger_flag,
     with_stock,
 )
-from rainledger.operators.skew import running_totals, slice_by_range
+from rainledger.operators.skew import slice_by_range
 
 
 def trace_lines(interrupted: DataFrame, sites: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -52,13 +52,10 @@ def replay_orders(pending: DataFrame) -> DataFrame:
     """What to take from stock for the pending lines.
 
     Lines of one order for one product merge. They were accepted before, so the stock is not checked
-    again and may go negative. ``stock_before`` has the orders take their turns by id.
+    again and may go negative. The result is sliced by product and transaction, for the log.
     """
     known = pending.where("product_known").groupBy(*LEDGER_KEY, "stock")
-    lines = slice_by_range(known.agg(F.sum("amount").alias("amount")), *PRODUCT, "transaction_id")
-    return running_totals(lines, PRODUCT, ["transaction_id"], ["amount"]).selectExpr(
-        *lines.columns, "stock - amount_before AS stock_before"
-    )
+    return slice_by_range(known.agg(F.sum("amount").alias("amount")), *PRODUCT, "transaction_id")
 
 
 def unrecoverable_lines(pending: DataFrame) -> DataFrame:

@@ -6,12 +6,12 @@ can be decided without knowing the fate of all earlier ones:
 
 * a line's ``slack`` is the stock that would remain after it if every earlier order not yet refused
   succeeded. An order with no negative slack succeeds whatever happens;
-* a line is ``short`` if it would not fit even if every earlier undecided order failed. Its order
+* a line is ``doomed`` if it would not fit even if every earlier undecided order failed. Its order
   is refused whatever happens.
 
 A pass computes both bounds with distributed running totals and keeps only the orders still in
-doubt, the *queue*. Refusals add to the slack of later lines and successes can make them short, so
-the queue shrinks with every pass. When no more than ``replay_lines`` are left, one task plays them
+doubt, the *queue*. Refusals add to the slack of later lines and successes can doom them, so the
+queue shrinks with every pass. When no more than ``replay_lines`` are left, one task plays them
 through in turn. If passes stall on a long chain of orders that each hinge on the one before, that
 many lines from the head of the queue are played through between passes. Either way the outcome is
 exactly the sequential one.
@@ -180,11 +180,14 @@ def fill_rates(settlement: Settlement, sites: DataFrame) -> DataFrame:
 
 
 def _refused_orders(lines: DataFrame, replay_lines: int) -> DataFrame:
-    queue = _in_doubt(_opening_bounds(lines))
+    queue = materialize(_opening_bounds(lines))
     size = queue.count()
+    if size > replay_lines:
+        queue = _in_doubt(queue)
+        size = queue.count()
     refusals = []
     while size > replay_lines:
-        refusals.append(queue.where("refused"))
+        refusals.append(queue.where("doomed"))
         queue = _in_doubt(_tighter_bounds(queue))
         size_before, size = size, queue.count()
         if size_before - size < replay_lines < size:
@@ -197,33 +200,33 @@ def _opening_bounds(lines: DataFrame) -> DataFrame:
     """Bounds for the lines of scarce products; the others cannot make any order fail."""
     # A line that exceeds the whole stock will take nothing, so it need not cast doubt on others.
     claims = lines.fillna({"stock": 0}).selectExpr(
-        *_LINE, "stock", "amount > stock AS short", "IF(amount > stock, 0, amount) AS claim"
+        *_LINE, "stock", "amount > stock AS doomed", "IF(amount > stock, 0, amount) AS claim"
     )
     return (
         running_totals(claims, PRODUCT, _TURN, ["claim"])
-        .where("short OR claim_total > stock")
-        .selectExpr(*_LINE, "claim", "stock - claim_before - claim AS slack", "short")
+        .where("doomed OR claim_total > stock")
+        .selectExpr(*_LINE, "claim", "stock - claim_before - claim AS slack", "doomed")
     )
 
 
 def _tighter_bounds(queue: DataFrame) -> DataFrame:
-    """Drop the refused orders from the queue, returning their claims to the lines after them."""
+    """Drop the doomed orders from the queue, returning their claims to the lines after them."""
     claims = queue.selectExpr(
-        "*", "IF(refused, claim, 0) AS returned", "IF(refused, 0, claim) AS undecided"
+        "*", "IF(doomed, claim, 0) AS returned", "IF(doomed, 0, claim) AS undecided"
     )
     return (
         running_totals(claims, PRODUCT, _TURN, ["returned", "undecided"])
-        .where("NOT refused")
+        .where("NOT doomed")
         .withColumn("slack", F.expr("slack + returned_before"))
-        .selectExpr(*_LINE, "claim", "slack", "slack + undecided_before < 0 AS short")
+        .selectExpr(*_LINE, "claim", "slack", "slack + undecided_before < 0 AS doomed")
     )
 
 
 def _in_doubt(bounds: DataFrame) -> DataFrame:
-    """The next queue: the orders not sure to succeed, marked ``refused`` if sure to fail."""
-    doubtful = bounds.where("short OR slack < 0").groupBy(*_TURN)
-    verdicts = doubtful.agg(F.bool_or("short").alias("refused"))
-    return materialize(skew_join(bounds.drop("short"), verdicts, _TURN))
+    """The next queue: the orders not sure to succeed. One doomed line dooms all of its order."""
+    doubtful = bounds.where("doomed OR slack < 0").groupBy(*_TURN)
+    verdicts = doubtful.agg(F.bool_or("doomed").alias("doomed"))
+    return materialize(skew_join(bounds.drop("doomed"), verdicts, _TURN))
 
 
 def _replay_head(queue: DataFrame, replay_lines: int) -> DataFrame:
@@ -234,7 +237,7 @@ def _replay_head(queue: DataFrame, replay_lines: int) -> DataFrame:
     if last is None:
         return queue
     in_head = F.col("file_name") <= last
-    refused = _replay(queue.where(in_head)).withColumn("refused", F.lit(True))
+    refused = _replay(queue.where(in_head)).withColumn("doomed", F.lit(True))
     return materialize(queue.where(~in_head).unionByName(refused))
 
 
@@ -244,7 +247,7 @@ def _replay(head: DataFrame) -> DataFrame:
     # Nested, so that it is sent to the executors whole and they need not have this package.
     def play(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = list(batches)
-        columns = ("file_name", "site", "product_id", "claim", "slack", "refused")
+        columns = ("file_name", "site", "product_id", "claim", "slack", "doomed")
         lines = itertools.chain.from_iterable(
             zip(*(batch[c].to_numpy(zero_copy_only=False).tolist() for c in columns))
             for batch in batches
@@ -252,9 +255,9 @@ def _replay(head: DataFrame) -> DataFrame:
         returned, refusals = Counter(), []
         for name, order in itertools.groupby(lines, key=lambda line: line[0]):
             claims, fails = {}, False
-            for _, site, product_id, claim, slack, refused in order:
+            for _, site, product_id, claim, slack, doomed in order:
                 claims[site, product_id] = claim
-                fails = fails or refused or slack + returned[site, product_id] < 0
+                fails = fails or doomed or slack + returned[site, product_id] < 0
             if fails:
                 returned.update(claims)
                 refusals.append(name)

@@ -61,9 +61,10 @@ def running_totals(
 
     ``sliced`` is any subset of ``slice_by_range(rows, *group, *order)``, without nulls in
     ``group``. A plain window would send a whole group through one task. Here each slice of a
-    group is summed on its own, and the sums of the slices before it are added afterwards.
+    group is summed on its own, and the sums of the slices before it are added afterwards. A second
+    call that moves leading columns from ``order`` to ``group`` reuses the shuffle and the sort.
     """
-    part = [*group, SLICE]
+    part = [SLICE, *group]
     within = sliced.selectExpr("*", *_sums(amounts, part, order))
     slice_sums = sliced.groupBy(*part).agg(*(F.sum(a).alias(f"_{a}") for a in amounts))
     across = slice_sums.selectExpr(

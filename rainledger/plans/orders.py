@@ -102,7 +102,7 @@ def order_ledger_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def settlement_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three log entries of each accepted backlog line, with the stock before and after it."""
     _, settled = _settled_backlog(Exports(spark, data_dir))
-    changes = audit.line_changes(settled.turns().where("accepted"))
+    changes = audit.line_changes(settled.accepted_lines(), "file_name")
     return audit.audit_log(changes, audit.ORDER_STEPS).select(
         *LEDGER_KEY,
         "step_no",

@@ -13,7 +13,6 @@ from rainledger.plans.models import precip_training_rows
 from rainledger.scratch import new_path
 from rainledger.sources.exports import Exports
 from rainledger.sources.messages import MAX_BATCH_MESSAGES, FolderSource
-from rainledger.sources.order_files import stream_order_files
 from rainledger.sources.store import TableStore
 from rainledger.streaming import sites, totals
 from rainledger.streaming.ingest import BOUNDED_RUN_BATCHES, ingest_and_publish, land_messages
@@ -74,24 +73,27 @@ def stream_live_country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country-year totals of all topics that are brought up to date after every batch."""
     exports = Exports(spark, data_dir)
     store = exports.new_store()
-    totals.keep_country_totals(_stream(exports, MESSAGES), store, _checkpoint(spark))
+    totals.keep_country_totals(_replay(exports, MESSAGES), store, _checkpoint(spark))
     return store.read(LIVE_COUNTRY_TOTALS)
 
 
 def stream_deduplicated_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country-year totals in which an observation counts once, however often it was delivered."""
     exports = Exports(spark, data_dir)
-    store = exports.new_store()
-    totals.keep_deduplicated_totals(_stream(exports, MESSAGES), store, _checkpoint(spark))
+    store, source = exports.new_store(), _replay(exports, MESSAGES)
+    # Every part of the state is opened and saved in every batch, so a small replay gets few.
+    parts = max(source.max_files, spark.sparkContext.defaultParallelism)
+    parts = min(parts, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    totals.keep_deduplicated_totals(source, store, _checkpoint(spark), state_partitions=parts)
     return store.read(DEDUPLICATED_COUNTRY_TOTALS)
 
 
 def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed against expected precipitation per station-year, by a model of earlier history."""
     exports = Exports(spark, data_dir)
-    store, messages = exports.new_store(), _stream(exports, MESSAGES)
+    store, source = exports.new_store(), _replay(exports, MESSAGES)
     model = fit_regression(precip_training_rows(spark, data_dir))
-    totals.keep_station_scores(messages, exports.stations(), model, store, _checkpoint(spark))
+    totals.keep_station_scores(source, exports.stations(), model, store, _checkpoint(spark))
     return store.read(SCORED_STATION_YEARS).drop("total_sum")
 
 
@@ -101,7 +103,7 @@ def stream_order_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     store, checkpoint = exports.new_store(*SITE_TABLES), _checkpoint(spark)
     before = store.snapshot()
     for inbox in deliver_in_order(exports.read(ORDER_FILES), "file_name"):
-        sites.settle_arriving_orders(stream_order_files(spark, inbox), store, checkpoint)
+        sites.settle_arriving_orders(inbox, store, checkpoint)
     taken = (
         store.written_since(LEDGER, before)
         .groupBy(*PRODUCT)
@@ -120,7 +122,7 @@ def stream_stock_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inventory after a stream of stock requests, with the request that decided each level."""
     exports = Exports(spark, data_dir)
     store = exports.new_store(INVENTORY)
-    sites.apply_stock_requests(_stream(exports, STOCK_REQUESTS), store, _checkpoint(spark))
+    sites.apply_stock_requests(_replay(exports, STOCK_REQUESTS), store, _checkpoint(spark))
     levels = store.read(INVENTORY).withColumnRenamed("inventory", "closing_stock")
     return levels.join(sites.deciding_requests(store.read(SEEN_REQUESTS)), list(PRODUCT), "left")
 
@@ -129,9 +131,5 @@ def _replay(exports: Exports, table: Table, max_batch_rows: int | None = None) -
     return replay_table(exports.spark, exports.path(table), table, max_batch_rows=max_batch_rows)
 
 
-def _stream(exports: Exports, table: Table) -> DataFrame:
-    return _replay(exports, table).stream(exports.spark, table)
-
-
 def _checkpoint(spark: SparkSession) -> str:
     return new_path(spark, "checkpoint")

@@ -41,7 +41,9 @@ def replay_table(
         per_core = batch_rows // spark.sparkContext.defaultParallelism
         largest = min(max(per_core, _MIN_FILE_ROWS), _MAX_FILE_ROWS, batch_rows)
         path = new_path(spark, "replay")
-        rows.write.option("maxRecordsPerFile", largest).parquet(path)
+        # The copy is read once, and trying to build dictionaries would take a third of the time.
+        writer = rows.write.option("parquet.enable.dictionary", False)
+        writer.option("maxRecordsPerFile", largest).parquet(path)
         files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
     share = _files_per_batch(files, batches)
     return FolderSource(path, share if share * largest <= limit else limit // largest)

@@ -11,32 +11,32 @@ from rainledger.jobs.orders import settle_order_files
 from rainledger.operators.inventory import DELETE, RESTOCK, delete_products, latest_requests
 from rainledger.operators.orders import PRODUCT
 from rainledger.scratch import materialize
+from rainledger.sources.messages import FolderSource
+from rainledger.sources.order_files import stream_order_files
 from rainledger.sources.store import TableStore, Transaction
 from rainledger.streaming.batches import commit_batches
-from rainledger.tables import INVENTORY, SEEN_REQUESTS
+from rainledger.tables import INVENTORY, SEEN_REQUESTS, STOCK_REQUESTS
 
 
-def settle_arriving_orders(
-    files: DataFrame, store: TableStore, checkpoint: str, interval: str | None = None
-) -> None:
+def settle_arriving_orders(source: FolderSource, store: TableStore, checkpoint: str) -> None:
     """Settle each batch of order files against the stock, ledger and ids that earlier ones left.
 
     Within a batch, orders take their turns by file name; between batches, by arrival.
     """
+    files = stream_order_files(store.spark, source)
     settle = functools.partial(settle_order_files, new_ids_only=True)
-    commit_batches(files, settle, store, checkpoint, interval)
+    commit_batches(files, settle, store, checkpoint, source.interval)
 
 
-def apply_stock_requests(
-    requests: DataFrame, store: TableStore, checkpoint: str, interval: str | None = None
-) -> None:
+def apply_stock_requests(source: FolderSource, store: TableStore, checkpoint: str) -> None:
     """Merge a stream of restock and delete requests into the inventory.
 
     A product's request with the greatest id decides, whenever it arrives. Each product's ids are
     stored too, so a late restock cannot revive a deleted product, and a repeated one cannot undo
     the orders settled since. Deletes leave the ledger and the log as they are.
     """
-    commit_batches(requests, _merge_requests, store, checkpoint, interval)
+    requests = source.stream(store.spark, STOCK_REQUESTS)
+    commit_batches(requests, _merge_requests, store, checkpoint, source.interval)
 
 
 def deciding_requests(seen: DataFrame) -> DataFrame:

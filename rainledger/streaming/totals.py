@@ -1,13 +1,13 @@
 """Streams that keep a table of totals current after every batch.
 
 The stored table is the running total. Each batch is reduced to partials and upserted into it, so
-no reading is ever too late and the totals survive the loss of the whole cluster.
+no reading is ever too late and the totals survive the loss of the whole cluster. Unless ``topics``
+are named, these jobs read all of them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +16,7 @@ from rainledger.operators.features import numeric_features
 from rainledger.operators.observations import OBSERVATION_COLUMNS, STATION_YEAR, clean_readings
 from rainledger.operators.regression import LinearModel, predict
 from rainledger.scratch import materialize, scratch_scope
+from rainledger.sources.messages import MessageSource, read_observation_stream
 from rainledger.sources.store import TableStore, Transaction
 from rainledger.streaming.batches import commit_batches
 from rainledger.tables import (
@@ -34,46 +35,55 @@ _STATE_ON_DISK = {
 
 
 def keep_country_totals(
-    messages: DataFrame, store: TableStore, checkpoint: str, interval: str | None = None
+    source: MessageSource, store: TableStore, checkpoint: str, topics: Sequence[str] | None = None
 ) -> None:
-    """Upsert every batch of a message stream into the live country-year table."""
-    _keep_totals(clean_readings(messages), LIVE_COUNTRY_TOTALS, store, checkpoint, interval)
+    """Upsert every batch of messages into the live country-year table."""
+    readings = clean_readings(read_observation_stream(store.spark, source, topics))
+    _keep_totals(readings, LIVE_COUNTRY_TOTALS, store, checkpoint, source.interval)
 
 
 def keep_deduplicated_totals(
-    messages: DataFrame, store: TableStore, checkpoint: str, interval: str | None = None
+    source: MessageSource,
+    store: TableStore,
+    checkpoint: str,
+    topics: Sequence[str] | None = None,
+    state_partitions: int | None = None,
 ) -> None:
     """Keep country-year totals in which readings that agree in all eight fields count once.
 
     A repeat may come at any time, so there is no watermark and every observation is remembered.
-    That state is spread by the hash of all eight fields and kept on disk, not on the heap.
+    That state is spread by the hash of all eight fields and kept on disk, not on the heap. It has
+    ``state_partitions`` parts, by default the session's shuffle partitions, for the whole life of
+    the checkpoint.
     """
-    readings = clean_readings(messages).select(*OBSERVATION_COLUMNS, *rollups.COUNTRY_KEY)
-    observations = readings.dropDuplicates(list(OBSERVATION_COLUMNS))
-    with _state_on_disk(messages.sparkSession):
-        _keep_totals(observations, DEDUPLICATED_COUNTRY_TOTALS, store, checkpoint, interval)
+    spark = _stateful_session(store.spark, state_partitions)
+    readings = clean_readings(read_observation_stream(spark, source, topics))
+    fields = readings.select(*OBSERVATION_COLUMNS, *rollups.COUNTRY_KEY)
+    observations = fields.dropDuplicates(list(OBSERVATION_COLUMNS))
+    _keep_totals(observations, DEDUPLICATED_COUNTRY_TOTALS, store, checkpoint, source.interval)
 
 
 def keep_station_scores(
-    messages: DataFrame,
+    source: MessageSource,
     stations: DataFrame,
     model: LinearModel,
     store: TableStore,
     checkpoint: str,
-    interval: str | None = None,
+    topics: Sequence[str] | None = None,
 ) -> None:
     """Keep each station-year's observed mean next to what a model fitted earlier expects."""
 
-    def upsert(tx: Transaction, readings: DataFrame) -> None:
-        partials = materialize(rollups.station_year_partials(readings))
+    def upsert(tx: Transaction, batch: DataFrame) -> None:
+        partials = materialize(rollups.station_year_partials(batch))
         stored = tx.read(SCORED_STATION_YEARS, missing_ok=True)
         totals = rollups.upsert_station_totals(stored, partials, locations)
         tx.overwrite(SCORED_STATION_YEARS, predict(model, numeric_features(totals)))
 
-    readings = clean_readings(messages).select(*STATION_YEAR, "obs_value")
+    readings = clean_readings(read_observation_stream(store.spark, source, topics))
+    values = readings.select(*STATION_YEAR, "obs_value")
     with scratch_scope(store.spark):
         locations = materialize(rollups.station_locations(stations))
-        commit_batches(readings, upsert, store, checkpoint, interval)
+        commit_batches(values, upsert, store, checkpoint, source.interval)
 
 
 def _keep_totals(
@@ -87,14 +97,12 @@ def _keep_totals(
     commit_batches(values, upsert, store, checkpoint, interval)
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have streams that start in the block use RocksDB, unless the session has made its choice."""
-    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_ON_DISK[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _stateful_session(spark: SparkSession, partitions: int | None) -> SparkSession:
+    """A copy of the session that keeps state in RocksDB, unless the original chose otherwise."""
+    session = spark.newSession()
+    settings = {**_STATE_ON_DISK, **spark.conf.getAll}
+    if partitions:
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
+    for name, value in settings.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session

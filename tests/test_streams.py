@@ -8,7 +8,6 @@ import pytest
 from rainledger.jobs.drills import PlannedStop, StoppingStore, stop_and_restart
 from rainledger.operators.regression import LinearModel
 from rainledger.sources.messages import FolderSource
-from rainledger.sources.order_files import stream_order_files
 from rainledger.streaming import sites, totals
 from rainledger.streaming.batches import handle_batches
 from rainledger.streaming.ingest import ingest_and_publish, land_messages
@@ -150,19 +149,19 @@ def test_totals_survive_a_restart_with_a_repeated_batch(
 ):
     session_settings = spark.conf.getAll
     inbox.deliver_values(1, 10)
-    job(inbox.source.stream(spark, MESSAGES), store, inbox.checkpoint)
+    job(inbox.source, store, inbox.checkpoint)
     assert (sums(store, table), store.snapshot().version) == ([after_first], 2)
     inbox.forget_last_batch()
     inbox.deliver_values(1, 100)
-    job(inbox.source.stream(spark, MESSAGES), store, inbox.checkpoint)
+    job(inbox.source, store, inbox.checkpoint)
     assert (sums(store, table), store.snapshot().version) == ([after_all], 4)
     assert spark.conf.getAll == session_settings
 
 
-def test_scores_are_current_after_every_run(spark, odd, inbox, store):
+def test_scores_are_current_after_every_run(odd, inbox, store):
     def score():
-        stream, model = inbox.source.stream(spark, MESSAGES), LinearModel(1.0, {"lat": 2.0})
-        totals.keep_station_scores(stream, odd.stations(), model, store, inbox.checkpoint)
+        model = LinearModel(1.0, {"lat": 2.0})
+        totals.keep_station_scores(inbox.source, odd.stations(), model, store, inbox.checkpoint)
         return store.read(SCORED_STATION_YEARS).select("station_id", "avg_prcp", "prediction")
 
     inbox.deliver(MESSAGES, messages([payload(value=2), payload("TZ000000002", value=9)]))
@@ -172,14 +171,13 @@ def test_scores_are_current_after_every_run(spark, odd, inbox, store):
     assert_rows(score(), [("CA000000001", 3.0, 99.5), ("TZ000000002", 9.0, None)])
 
 
-def test_arriving_csv_files_meet_the_stock_and_ids_left_by_earlier_ones(spark, odd, inbox):
+def test_arriving_csv_files_meet_the_stock_and_ids_left_by_earlier_ones(odd, inbox):
     store = odd.new_store(*SITE_TABLES)
     before = store.snapshot()
 
     def settle(files):
         write_order_files(inbox.folder, files)
-        arriving = stream_order_files(spark, FolderSource(str(inbox.folder)))
-        sites.settle_arriving_orders(arriving, store, inbox.checkpoint)
+        sites.settle_arriving_orders(FolderSource(str(inbox.folder)), store, inbox.checkpoint)
 
     settle({"a 1.csv": csv_text([(1, 1, 7)]), "b.CSV": "no header"})
     inbox.forget_last_batch()
@@ -198,13 +196,12 @@ def test_arriving_csv_files_meet_the_stock_and_ids_left_by_earlier_ones(spark, o
     assert ("north", 1, 0) in tuples(store.read(INVENTORY))
 
 
-def test_late_and_repeated_stock_requests_do_not_undo_newer_changes(spark, odd, inbox):
+def test_late_and_repeated_stock_requests_do_not_undo_newer_changes(odd, inbox):
     store = odd.new_store(INVENTORY)
 
     def apply(*requests):
         inbox.deliver(STOCK_REQUESTS, [(n, None, "south", *rest) for n, *rest in requests])
-        stream = inbox.source.stream(spark, STOCK_REQUESTS)
-        sites.apply_stock_requests(stream, store, inbox.checkpoint)
+        sites.apply_stock_requests(inbox.source, store, inbox.checkpoint)
         return dict(store.read(INVENTORY).where("site = 'south'").drop("site").collect())
 
     assert apply((5, 1, "delete", None), (6, 2, "restock", 8)) == {2: 8, 5: 9}
