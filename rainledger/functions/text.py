@@ -5,20 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark's casts also accept 'NaN', 'Infinity', '1d', hexadecimal and any control characters as
-# padding, so the form is matched first.
-_DECIMAL = r"^ *([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]{1,2})?) *\z"
-_INTEGER = r"^ *([+-]?[0-9]+) *\z"
+# The form is matched before casting. Spark's casts also accept 'NaN', '1d', hexadecimal and control
+# characters as padding, and each cast that fails costs an exception.
+_DECIMAL = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]{1,2})? *\z"
+_INTEGER = r"\A *[+-]?[0-9]+ *\z"
 
 
 def decimal_number(text: Column | str) -> Column:
     """The double that ``text`` spells in decimal, ignoring surrounding spaces."""
-    return F.regexp_extract(text, _DECIMAL, 1).try_cast("double")
+    return F.regexp_substr(text, F.lit(_DECIMAL)).try_cast("double")
 
 
 def whole_number(text: Column | str, sql_type: str) -> Column:
     """The integer that ``text`` spells, ignoring surrounding spaces, if it fits ``sql_type``."""
-    return F.regexp_extract(text, _INTEGER, 1).try_cast(sql_type)
+    return F.regexp_substr(text, F.lit(_INTEGER)).try_cast(sql_type)
 
 
 def is_word(column: str, *words: str) -> Column:

@@ -1,24 +1,34 @@
 """Jobs that apply orders to a site store.
 
 A site store holds the category catalog, the inventory, the ledger and the log. Each job publishes
-all its writes together, so no reader ever sees an order applied at only some of its sites. Give a
-job a ``run_id`` to make it safe to start twice.
+its changes to them together, so no reader ever sees an order applied at only some of its sites.
+Give a job a ``run_id`` to make it safe to start twice.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from rainledger.operators import audit, recovery
 from rainledger.operators.inventory import apply_orders, closing_levels
 from rainledger.operators.orders import route_orders, with_transaction_id
-from rainledger.operators.settlement import Settlement, order_outcomes, validate_and_settle
+from rainledger.operators.settlement import order_outcomes, validate_and_settle
 from rainledger.operators.skew import skew_join
 from rainledger.scratch import materialize
 from rainledger.sources.order_files import headers, order_lines, parse_order_files
-from rainledger.sources.store import Transaction, atomic
+from rainledger.sources.store import (
+    ConcurrentWriteError,
+    Snapshot,
+    TableStore,
+    Transaction,
+    atomic,
+)
 from rainledger.tables import (
     CATEGORY_SITES,
+    DECIDED_LINES,
+    DECIDED_ORDERS,
     INVENTORY,
     LEDGER,
     LOG,
@@ -37,11 +47,35 @@ def import_order_files(tx: Transaction, files: DataFrame) -> None:
     tx.append(UNREADABLE_FILES, headers(records).where("NOT readable"))
 
 
-@atomic
-def settle_backlog(tx: Transaction, lines: DataFrame) -> None:
-    """Settle orders that are given line by line, and record every order's outcome."""
-    routed = route_orders(lines, tx.read(CATEGORY_SITES))
-    _record(tx, *validate_and_settle(routed, tx.read(INVENTORY), tx.read(LEDGER)))
+def settle_backlog(store: TableStore, lines: DataFrame, run_id: str | None = None) -> bool:
+    """Settle orders that are given line by line, and record every order's outcome.
+
+    Deciding a large backlog is the long part, so the decisions are stored before they are booked.
+    Started again with the same ``run_id``, the job goes straight to booking them, unless the store
+    has changed in between. Returns False if that run had already finished.
+    """
+    run_id = run_id or uuid.uuid4().hex
+    decisions = f"{run_id}/decisions"
+
+    def decisions_are_current(state: Snapshot) -> bool:
+        return state.runs.get(decisions) == state.version
+
+    def decide(tx: Transaction) -> None:
+        routed = route_orders(lines, tx.read(CATEGORY_SITES))
+        orders, settlement = validate_and_settle(routed, tx.read(INVENTORY), tx.read(LEDGER))
+        tx.overwrite(DECIDED_ORDERS, order_outcomes(orders, settlement))
+        tx.overwrite(DECIDED_LINES, settlement.accepted_lines())
+
+    def book(tx: Transaction) -> None:
+        if not decisions_are_current(tx.snapshot):
+            raise ConcurrentWriteError("the store changed after the orders were decided")
+        tx.append(ORDER_OUTCOMES, tx.read(DECIDED_ORDERS))
+        _take_stock(tx, tx.read(DECIDED_LINES), "file_name")
+
+    state = store.snapshot()
+    if run_id not in state.runs and not decisions_are_current(state):
+        store.commit(decide, decisions, step=state.version + 1)
+    return store.commit(book, run_id)
 
 
 @atomic
@@ -60,7 +94,9 @@ def settle_order_files(tx: Transaction, files: DataFrame, new_ids_only: bool = F
 
     ledger = of_these_orders(tx.read(LEDGER))
     used_ids = of_these_orders(tx.read(ORDER_OUTCOMES, missing_ok=True)) if new_ids_only else None
-    _record(tx, *validate_and_settle(routed, tx.read(INVENTORY), ledger, listed, used_ids))
+    orders, settlement = validate_and_settle(routed, tx.read(INVENTORY), ledger, listed, used_ids)
+    tx.append(ORDER_OUTCOMES, order_outcomes(orders, settlement))
+    _take_stock(tx, materialize(settlement.accepted_lines()), "file_name")
 
 
 @atomic
@@ -72,11 +108,6 @@ def recover_orders(tx: Transaction, interrupted: DataFrame) -> None:
     _take_stock(tx, recovery.replay_orders(pending), "transaction_id")
 
 
-def _record(tx: Transaction, orders: DataFrame, settlement: Settlement) -> None:
-    tx.append(ORDER_OUTCOMES, order_outcomes(orders, settlement))
-    _take_stock(tx, materialize(settlement.accepted_lines()), "file_name")
-
-
 def _take_stock(tx: Transaction, lines: DataFrame, turn: str) -> None:
     """Book lines that are sliced by product and ``turn`` in the inventory, ledger and log."""
     tx.overwrite(INVENTORY, closing_levels(apply_orders(tx.read(INVENTORY), lines)))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
@@ -37,17 +36,13 @@ class Step(NamedTuple):
     record: str
 
 
-def _wording(template: str) -> str:
-    """SQL that fills in each ``{column}``; ``format_string`` would parse the text for every row."""
-    return "concat('" + re.sub(r"\{(\w+)\}", r"', nvl(string(\1), 'null'), '", template) + "')"
-
-
-_READ = Step(INVENTORY_RELATION, "'read'", _wording("product {product_id} had {stock_before}"))
-_NEW_LEVEL = _wording("set inventory={stock_after} for product {product_id}")
+_OLD_LEVEL = "concat('product ', product_id, ' had ', nvl(string(stock_before), 'no stock'))"
+_NEW_LEVEL = "concat('product ', product_id, ' has inventory=', nvl(string(stock_after), 'null'))"
+_READ = Step(INVENTORY_RELATION, "'read'", _OLD_LEVEL)
 ORDER_STEPS = (
     _READ,
     Step(INVENTORY_RELATION, "'update'", _NEW_LEVEL),
-    Step(LEDGER_RELATION, "'insert'", _wording("took {amount} of product {product_id}")),
+    Step(LEDGER_RELATION, "'insert'", "concat('took ', amount, ' of product ', product_id)"),
 )
 RESTOCK_STEPS = (_READ, Step(INVENTORY_RELATION, "change_kind", _NEW_LEVEL))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,17 +24,22 @@ PAYLOAD_FIELDS = (
     ("S_Flag", "string", "s_flag"),
     ("ObsTime", "string", "obs_time"),
 )
-PAYLOAD_SCHEMA = ", ".join(f"{name} {sql_type}" for name, sql_type, _ in PAYLOAD_FIELDS)
 OBSERVATION_COLUMNS = tuple(column for _, _, column in PAYLOAD_FIELDS)
+READING_COLUMNS = ("station_id", "obs_date", "obs_variable", "obs_value", "q_flag")
 
 
-def decode_observations(messages: DataFrame) -> DataFrame:
-    """Replace ``payload`` with the eight observation fields, keeping every message.
+def decode_observations(
+    messages: DataFrame, columns: Collection[str] = OBSERVATION_COLUMNS
+) -> DataFrame:
+    """Replace ``payload`` with its eight fields, or those in ``columns``, keeping every message.
 
     A field of the wrong type is null on its own. A payload that is no JSON object gives all nulls.
+    Fields that are not asked for are skipped by the parser, which makes it markedly faster.
     """
-    parsed = F.from_json(F.col("payload").cast("string"), PAYLOAD_SCHEMA)
-    return messages.select("*", expand_once(parsed).alias(*OBSERVATION_COLUMNS)).drop("payload")
+    fields = [field for field in PAYLOAD_FIELDS if field[-1] in columns]
+    schema = ", ".join(f"{name} {sql_type}" for name, sql_type, _ in fields)
+    parsed = expand_once(F.from_json(F.col("payload").cast("string"), schema))
+    return messages.select("*", parsed.alias(*(column for _, _, column in fields))).drop("payload")
 
 
 def filter_observations(observations: DataFrame, variable: str | None = PRECIPITATION) -> DataFrame:
@@ -57,14 +62,19 @@ def with_country(observations: DataFrame) -> DataFrame:
     return observations.withColumn("country", F.substring("station_id", 1, 2))
 
 
-def clean_readings(messages: DataFrame, variable: str | None = PRECIPITATION) -> DataFrame:
+def clean_readings(
+    messages: DataFrame,
+    variable: str | None = PRECIPITATION,
+    columns: Collection[str] = READING_COLUMNS,
+) -> DataFrame:
     """The unflagged observations of a variable, with their year and country. Repeats are kept."""
     if variable is not None:
         # Parsing is the dominant cost. JSON can only spell the variable literally or with an
         # escape, so a payload with neither is passed over unparsed.
         text = F.col("payload").cast("string")
         messages = messages.where(text.contains(variable) | text.contains("\\"))
-    return with_country(with_year(filter_observations(decode_observations(messages), variable)))
+    observations = decode_observations(messages, {*READING_COLUMNS, *columns})
+    return with_country(with_year(filter_observations(observations, variable)))
 
 
 def cluster_observations(readings: DataFrame, keys: Sequence[str] = STATION_YEAR) -> DataFrame:

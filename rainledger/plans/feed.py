@@ -9,6 +9,7 @@ from rainledger.jobs.weather import archive_readings, sketch_stations
 from rainledger.operators import feed_quality, sketches
 from rainledger.operators.observations import (
     OBSERVATION_COLUMNS,
+    READING_COLUMNS,
     STATION_YEAR,
     clean_readings,
     decode_observations,
@@ -55,7 +56,7 @@ def precip_clustered_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def observation_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every message of every topic: usable, or the first reason why not."""
     exports = Exports(spark, data_dir)
-    observations = decode_observations(exports.read(MESSAGES))
+    observations = decode_observations(exports.read(MESSAGES), READING_COLUMNS)
     return feed_quality.feed_verdicts(observations, exports.stations())
 
 

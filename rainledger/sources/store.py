@@ -109,6 +109,7 @@ class View:
 
     def __init__(self, store: TableStore, snapshot: Snapshot):
         self.spark = store.spark
+        self.snapshot = snapshot
         self._store = store
         self._parts = dict(snapshot.parts)
 

@@ -57,7 +57,8 @@ def keep_deduplicated_totals(
     the checkpoint.
     """
     spark = _stateful_session(store.spark, state_partitions)
-    readings = clean_readings(read_observation_stream(spark, source, topics))
+    messages = read_observation_stream(spark, source, topics)
+    readings = clean_readings(messages, columns=OBSERVATION_COLUMNS)
     fields = readings.select(*OBSERVATION_COLUMNS, *rollups.COUNTRY_KEY)
     observations = fields.dropDuplicates(list(OBSERVATION_COLUMNS))
     _keep_totals(observations, DEDUPLICATED_COUNTRY_TOTALS, store, checkpoint, source.interval)

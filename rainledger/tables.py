@@ -117,6 +117,10 @@ ORDER_OUTCOMES = Table(
     "order_outcomes",
     "file_name string, transaction_id string, outcome string, reason string, units bigint",
 )
+DECIDED_ORDERS = Table("decided_orders", ORDER_OUTCOMES.schema)
+DECIDED_LINES = Table(
+    "decided_lines", f"file_name string, {LEDGER.schema}, stock bigint, slice_no int"
+)
 UNRECOVERABLE_LINES = Table(
     "unrecoverable_lines",
     "transaction_id string, category_id bigint, product_id bigint, amount int, site string, "

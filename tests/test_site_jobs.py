@@ -9,6 +9,7 @@ from rainledger.operators.constraints import INVENTORY_RULES, LOG_RULES, constra
 from rainledger.plans import orders_sql, sites_sql
 from rainledger.sources.exports import Exports
 from rainledger.tables import (
+    DECIDED_LINES,
     INTERRUPTED_ORDERS,
     INVENTORY,
     LEDGER,
@@ -63,13 +64,31 @@ def test_settled_lines_are_in_the_ledger_and_the_log(spark, generated_dir):
     assert_log_explains_the_stock(store, before)
 
 
-@pytest.mark.parametrize("table", [ORDER_OUTCOMES, INVENTORY, LEDGER], ids=lambda table: table.name)
-def test_a_settlement_stopped_at_any_write_shows_nothing(odd, sites, table):
-    before = sites.snapshot()
+def test_a_settlement_stopped_at_each_write_shows_nothing_and_resumes(odd, odd_dir, sites):
+    backlog, before = odd.read(ORDER_LINES), sites.snapshot()
+    for table in (DECIDED_LINES, ORDER_OUTCOMES, INVENTORY, LEDGER, LOG):
+        with pytest.raises(PlannedStop):
+            orders.settle_backlog(StoppingStore(sites, table), backlog, run_id="monday")
+        assert before.parts.items() <= sites.snapshot().parts.items()
+        assert sites.read(ORDER_OUTCOMES, missing_ok=True).isEmpty()
+    assert sites.unused_folders(LEDGER)
+
+    # The orders are not needed again: the stored decisions are booked, and only once.
+    assert orders.settle_backlog(sites, backlog.where("false"), run_id="monday")
+    assert not orders.settle_backlog(sites, backlog, run_id="monday")
+    closing = f"SELECT site, product_id, closing_stock FROM ({orders_sql.CLOSING_INVENTORY})"
+    assert_rows(sites.read(INVENTORY), tuples(run_sql(closing, odd_dir)))
+    assert_log_explains_the_stock(sites, before)
+
+
+def test_stored_decisions_are_made_again_if_the_stock_has_changed(spark, sites):
+    backlog = frame(spark, ORDER_LINES, [("a.csv", 1, 1, 1, 10)])
     with pytest.raises(PlannedStop):
-        orders.settle_backlog(StoppingStore(sites, table), odd.read(ORDER_LINES), run_id="monday")
-    assert sites.unused_folders(LOG)
-    assert sites.snapshot() == before
+        orders.settle_backlog(StoppingStore(sites, LOG), backlog, run_id="monday")
+    sites.write(INVENTORY, frame(spark, INVENTORY, [("north", 1, 9)]), "overwrite")
+    orders.settle_backlog(sites, backlog, run_id="monday")
+    assert_rows(sites.read(ORDER_OUTCOMES), [("a.csv", "a", "failed", "stock", 0)])
+    assert_rows(sites.read(INVENTORY), [("north", 1, 9)])
 
 
 def test_a_stopped_cycle_can_be_run_again_and_a_finished_one_is_not_repeated(odd, odd_dir, sites):
