@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import argparse
+import importlib
 import json
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from pathlib import Path
@@ -38,6 +40,14 @@ def _required(text: str) -> dict:
     return {"required": True, "help": text}
 
 
+def _query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    module, _, function = name.partition(".")
+    try:
+        return getattr(importlib.import_module(f"rainledger.plans.{module}"), function)
+    except (ModuleNotFoundError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(f"rainledger.plans has no query {name}") from error
+
+
 _OPTIONS = {
     "store": _required("a folder, or the JDBC URL of a database"),
     "store-options": {"help": "JSON file of JDBC options, such as user and password"},
@@ -69,7 +79,8 @@ _OPTIONS = {
     "model": _required("JSON file of the model"),
     "year": {"type": int, "help": "by default the year after the training data"},
     "output": {"help": "new folder for the results; without it their first rows are shown"},
-    "exports": _required("folder with the exported catalog, inventory, ledger and log"),
+    "exports": _required("folder with one <table>.parquet per exported table"),
+    "name": {"type": _query, **_required("a query in rainledger.plans, as module.function")},
     "orders": _required("folder of CSV order files, or a .parquet table of them"),
     "backlog": _required("Parquet table of order lines"),
     "interrupted": _required("Parquet table of the interrupted orders' lines"),
@@ -277,6 +288,20 @@ def show(run: Run, o: argparse.Namespace) -> None:
     run.deliver(**{o.table: run.store().read(_TABLES[o.table])})
 
 
+@_job("store", "table")
+def compact(run: Run, o: argparse.Namespace) -> None:
+    """Rewrite a table of a folder store in well-sized files, and list the folders left unused."""
+    store = FolderStore(run.spark, o.store)
+    store.compact(_TABLES[o.table])
+    print(*store.unused_folders(_TABLES[o.table]), sep="\n")
+
+
+@_job("name", "exports", "output")
+def query(run: Run, o: argparse.Namespace) -> None:
+    """Run one of the ready-made queries on a folder of exported tables."""
+    run.deliver(**{o.name.__name__: o.name(run.spark, o.exports)})
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rainledger")
     commands = parser.add_subparsers(required=True, metavar="JOB")
@@ -291,6 +316,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("rainledger").setLevel(logging.INFO)
     options.job(Run(build_session(f"rainledger {options.job.__name__}"), options), options)
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rainledger.operators import audit, recovery
 from rainledger.operators.inventory import apply_orders, closing_levels
@@ -54,7 +55,7 @@ def settle_backlog(store: TableStore, lines: DataFrame, run_id: str | None = Non
     Started again with the same ``run_id``, the job goes straight to booking them, unless the store
     has changed in between. Returns False if that run had already finished.
     """
-    run_id = run_id or uuid.uuid4().hex
+    run_id = f"settle_backlog/{run_id or uuid.uuid4().hex}"
     decisions = f"{run_id}/decisions"
 
     def decisions_are_current(state: Snapshot) -> bool:
@@ -69,7 +70,7 @@ def settle_backlog(store: TableStore, lines: DataFrame, run_id: str | None = Non
     def book(tx: Transaction) -> None:
         if not decisions_are_current(tx.snapshot):
             raise ConcurrentWriteError("the store changed after the orders were decided")
-        tx.append(ORDER_OUTCOMES, tx.read(DECIDED_ORDERS))
+        _record_outcomes(tx, tx.read(DECIDED_ORDERS))
         _take_stock(tx, tx.read(DECIDED_LINES), "file_name")
 
     state = store.snapshot()
@@ -95,7 +96,7 @@ def settle_order_files(tx: Transaction, files: DataFrame, new_ids_only: bool = F
     ledger = of_these_orders(tx.read(LEDGER))
     used_ids = of_these_orders(tx.read(ORDER_OUTCOMES, missing_ok=True)) if new_ids_only else None
     orders, settlement = validate_and_settle(routed, tx.read(INVENTORY), ledger, listed, used_ids)
-    tx.append(ORDER_OUTCOMES, order_outcomes(orders, settlement))
+    _record_outcomes(tx, order_outcomes(orders, settlement))
     _take_stock(tx, materialize(settlement.accepted_lines()), "file_name")
 
 
@@ -108,6 +109,10 @@ def recover_orders(tx: Transaction, interrupted: DataFrame) -> None:
     _take_stock(tx, recovery.replay_orders(pending), "transaction_id")
 
 
+def _record_outcomes(tx: Transaction, outcomes: DataFrame) -> None:
+    tx.append(ORDER_OUTCOMES, outcomes.withColumn("store_version", F.lit(tx.snapshot.version + 1)))
+
+
 def _take_stock(tx: Transaction, lines: DataFrame, turn: str) -> None:
     """Book lines that are sliced by product and ``turn`` in the inventory, ledger and log."""
     tx.overwrite(INVENTORY, closing_levels(apply_orders(tx.read(INVENTORY), lines)))

@@ -22,6 +22,9 @@ from rainledger.tables import (
     STATION_TOTALS,
 )
 
+# Streams number their batches from 0, so this marks rows that came by an upsert.
+LATE_BATCH_ID = -1
+
 
 class Analyses(NamedTuple):
     """The three series of the analysis job, each sorted and numbered by ``sort_no``."""
@@ -50,13 +53,24 @@ def publish_totals(tx: Transaction) -> None:
 def upsert_readings(tx: Transaction, messages: DataFrame, stations: DataFrame) -> None:
     """Add a load of new and late messages to both final tables.
 
-    Readings are never deduplicated, so name the load with a ``run_id``: delivering it again under
-    that id changes nothing.
+    The load also joins the batch tables, so that publishing them again does not lose it. Readings
+    are never deduplicated, so name it with a ``run_id``: delivering it again then changes nothing.
     """
     partials = materialize(rollups.station_year_partials(clean_readings(messages)))
     by_station, by_country = tx.read(STATION_TOTALS), tx.read(COUNTRY_TOTALS)
     tx.overwrite(STATION_TOTALS, rollups.upsert_station_totals(by_station, partials, stations))
     tx.overwrite(COUNTRY_TOTALS, rollups.add_to_totals(by_country, partials, rollups.COUNTRY_KEY))
+    for table, rows in batch_rows(partials, stations, LATE_BATCH_ID).items():
+        tx.append(table, rows)
+
+
+def batch_rows(partials: DataFrame, stations: DataFrame, batch_id: int) -> dict[Table, DataFrame]:
+    """What one batch's station-year partials add to the station and the country batch table."""
+    rows = {
+        STATION_BATCHES: rollups.enrich_with_stations(partials, stations),
+        COUNTRY_BATCHES: rollups.combine_partials(partials, rollups.COUNTRY_KEY),
+    }
+    return {table: part.withColumn("batch_id", F.lit(batch_id)) for table, part in rows.items()}
 
 
 def published_totals(store: TableStore) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rainledger.functions.text import decimal_number
 from rainledger.operators.rollups import COORDINATES, COUNTRY_KEY
 
+# The defaults of the analyses: metres per band, and which countries are compared from which year.
 BAND_WIDTH = 200
 COMPARED_COUNTRIES = ("CA", "TZ")
 COMPARED_SINCE = 1990

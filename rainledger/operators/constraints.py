@@ -14,6 +14,7 @@ from rainledger.operators.orders import LEDGER_KEY, MAX_ID_LENGTH, PRODUCT
 from rainledger.operators.skew import broadcast_if_small, skew_join
 from rainledger.tables import INVENTORY, LEDGER, LOG, Table
 
+# The most characters that the log allows in a record.
 MAX_RECORD_LENGTH = 2_500
 
 

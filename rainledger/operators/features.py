@@ -13,8 +13,11 @@ from rainledger.operators.analysis import MIN_READINGS, MIN_YEAR, well_covered
 from rainledger.operators.rollups import STATION_KEY
 from rainledger.sources.stations import with_coordinates
 
+# Latitude, longitude, elevation and year predict the mean precipitation.
 FEATURES = ("lat", "lon", "ele", "yea")
 LABEL = "label"
+
+# The share of rows that a model learns from, and the folds into which they are dealt.
 TRAIN_SHARE = 0.7
 FOLDS = 10
 

@@ -13,6 +13,8 @@ from rainledger.operators.skew import broadcast_if_small, skew_join
 
 PRODUCT = ("site", "product_id")
 LEDGER_KEY = ("transaction_id", *PRODUCT)
+
+# The most characters that the ledger and the log allow in a transaction id.
 MAX_ID_LENGTH = 30
 
 # Why an order can never be applied. If several reasons hold, the first one is reported.

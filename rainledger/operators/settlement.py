@@ -1,35 +1,13 @@
-"""First come, first served: which orders does the stock allow?
-
-Orders take their turns by file name. One succeeds only if all its lines fit what the earlier
-*successful* orders left, and a failed one takes nothing. That rule is sequential, but most orders
-can be decided without knowing the fate of all earlier ones:
-
-* a line's ``slack`` is the stock that would remain after it if every earlier order not yet refused
-  succeeded. An order with no negative slack succeeds whatever happens;
-* a line is ``doomed`` if it would not fit even if every earlier undecided order failed. Its order
-  is refused whatever happens.
-
-A pass computes both bounds with distributed running totals and keeps only the orders still in
-doubt, the *queue*. Refusals add to the slack of later lines and successes can doom them, so the
-queue shrinks with every pass. When no more than ``replay_lines`` are left, one task plays them
-through in turn. If passes stall on a long chain of orders that each hinge on the one before, that
-many lines from the head of the queue are played through between passes. Either way the outcome is
-exactly the sequential one.
-"""
+"""Settling orders against stock, and what follows from the decisions."""
 
 from __future__ import annotations
 
-import itertools
-from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainledger.operators.frames import stack
+from rainledger.operators.allocation import REPLAY_LINES, TURN, refused_orders
 from rainledger.operators.orders import (
     LEDGER_KEY,
     PRODUCT,
@@ -39,12 +17,7 @@ from rainledger.operators.orders import (
     with_transaction_id,
 )
 from rainledger.operators.skew import SLICE, running_totals, skew_join, slice_by_range
-from rainledger.scratch import materialize, new_path, scratch_scope
-
-REPLAY_LINES = 100_000
-
-_TURN = ("file_name",)
-_LINE = (*_TURN, *PRODUCT, SLICE)
+from rainledger.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -55,22 +28,23 @@ class Settlement:
     refused: DataFrame
 
     def accepted_lines(self) -> DataFrame:
-        return with_transaction_id(skew_join(self.lines, self.refused, _TURN, "left_anti"))
+        """The lines of the successful orders, still sliced by product and turn."""
+        return with_transaction_id(skew_join(self.lines, self.refused, [TURN], "left_anti"))
 
     def refused_lines(self) -> DataFrame:
         """The lines of the refused orders, ready to be settled again."""
-        return skew_join(self.lines, self.refused, _TURN, "left_semi").drop("stock", SLICE)
+        return skew_join(self.lines, self.refused, [TURN], "left_semi").drop("stock", SLICE)
 
     def decided_lines(self) -> DataFrame:
         """Every line, with whether its order was ``accepted``."""
         refusals = self.refused.withColumn("accepted", F.lit(False))
-        return skew_join(self.lines, refusals, _TURN, "left").fillna({"accepted": True})
+        return skew_join(self.lines, refusals, [TURN], "left").fillna({"accepted": True})
 
     def turns(self) -> DataFrame:
         """The decided lines, each with the ``stock_before`` its turn."""
         decided = self.decided_lines()
         taken = decided.withColumn("taken", F.expr("IF(accepted, amount, 0)"))
-        turns = running_totals(taken, PRODUCT, _TURN, ["taken"])
+        turns = running_totals(taken, PRODUCT, [TURN], ["taken"])
         return with_transaction_id(
             turns.selectExpr(*decided.columns, "stock - taken_before AS stock_before")
         )
@@ -79,15 +53,13 @@ class Settlement:
 def settle_orders(
     demand: DataFrame, inventory: DataFrame, replay_lines: int = REPLAY_LINES
 ) -> Settlement:
-    """Decide valid orders: one line per order and product, each with a positive amount.
+    """Decide valid orders in file-name order, each all-or-nothing.
 
-    A product that is missing from the inventory or has a null stock fills nothing.
+    ``demand`` has one line per order and product, with a positive amount. A product that is missing
+    from the inventory or has a null stock fills nothing.
     """
-    spark = demand.sparkSession
-    lines = slice_by_range(with_stock(demand, inventory).drop("product_known"), *PRODUCT, *_TURN)
-    path = new_path(spark, "refused")
-    with scratch_scope(spark):
-        return Settlement(lines, materialize(_refused_orders(lines, replay_lines), path))
+    lines = slice_by_range(with_stock(demand, inventory).drop("product_known"), *PRODUCT, TURN)
+    return Settlement(lines, refused_orders(lines, replay_lines))
 
 
 def validate_and_settle(
@@ -161,7 +133,7 @@ def fill_rates(settlement: Settlement, sites: DataFrame) -> DataFrame:
     """Per site, how much demand was filled, and whether it or another site made an order fail."""
     visits = (
         settlement.turns()
-        .groupBy("site", *_TURN, "accepted")
+        .groupBy("site", TURN, "accepted")
         .agg(
             F.expr("any(amount > nvl(stock_before, 0))").alias("short"),
             F.sum("amount").alias("units"),
@@ -177,92 +149,3 @@ def fill_rates(settlement: Settlement, sites: DataFrame) -> DataFrame:
     )
     every_site = sites.select("site").distinct().join(totals, "site", "left").fillna(0)
     return every_site.withColumn("fill_rate", F.try_divide("units_filled", "units_wanted"))
-
-
-def _refused_orders(lines: DataFrame, replay_lines: int) -> DataFrame:
-    queue = materialize(_opening_bounds(lines))
-    size = queue.count()
-    if size > replay_lines:
-        queue = _in_doubt(queue)
-        size = queue.count()
-    refusals = []
-    while size > replay_lines:
-        refusals.append(queue.where("doomed"))
-        queue = _in_doubt(_tighter_bounds(queue))
-        size_before, size = size, queue.count()
-        if size_before - size < replay_lines < size:
-            queue = _replay_head(queue, replay_lines)
-            size = queue.count()
-    return stack([*refusals, _replay(queue)]).select(*_TURN).distinct()
-
-
-def _opening_bounds(lines: DataFrame) -> DataFrame:
-    """Bounds for the lines of scarce products; the others cannot make any order fail."""
-    # A line that exceeds the whole stock will take nothing, so it need not cast doubt on others.
-    claims = lines.fillna({"stock": 0}).selectExpr(
-        *_LINE, "stock", "amount > stock AS doomed", "IF(amount > stock, 0, amount) AS claim"
-    )
-    return (
-        running_totals(claims, PRODUCT, _TURN, ["claim"])
-        .where("doomed OR claim_total > stock")
-        .selectExpr(*_LINE, "claim", "stock - claim_before - claim AS slack", "doomed")
-    )
-
-
-def _tighter_bounds(queue: DataFrame) -> DataFrame:
-    """Drop the doomed orders from the queue, returning their claims to the lines after them."""
-    claims = queue.selectExpr(
-        "*", "IF(doomed, claim, 0) AS returned", "IF(doomed, 0, claim) AS undecided"
-    )
-    return (
-        running_totals(claims, PRODUCT, _TURN, ["returned", "undecided"])
-        .where("NOT doomed")
-        .withColumn("slack", F.expr("slack + returned_before"))
-        .selectExpr(*_LINE, "claim", "slack", "slack + undecided_before < 0 AS doomed")
-    )
-
-
-def _in_doubt(bounds: DataFrame) -> DataFrame:
-    """The next queue: the orders not sure to succeed. One doomed line dooms all of its order."""
-    doubtful = bounds.where("doomed OR slack < 0").groupBy(*_TURN)
-    verdicts = doubtful.agg(F.bool_or("doomed").alias("doomed"))
-    return materialize(skew_join(bounds.drop("doomed"), verdicts, _TURN))
-
-
-def _replay_head(queue: DataFrame, replay_lines: int) -> DataFrame:
-    """The queue after deciding as many of its first orders as have ``replay_lines`` together."""
-    sizes = queue.groupBy(*_TURN).agg(F.count("*").alias("size"), F.lit(0).alias("everyone"))
-    placed = running_totals(slice_by_range(sizes, *_TURN), ["everyone"], _TURN, ["size"])
-    (last,) = placed.where(f"size_before + size <= {replay_lines}").agg(F.max(*_TURN)).first()
-    if last is None:
-        return queue
-    in_head = F.col("file_name") <= last
-    refused = _replay(queue.where(in_head)).withColumn("doomed", F.lit(True))
-    return materialize(queue.where(~in_head).unionByName(refused))
-
-
-def _replay(head: DataFrame) -> DataFrame:
-    """The refused orders' lines among the first of the queue. The caller bounds their number."""
-
-    # Nested, so that it is sent to the executors whole and they need not have this package.
-    def play(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        columns = ("file_name", "site", "product_id", "claim", "slack", "doomed")
-        lines = itertools.chain.from_iterable(
-            zip(*(batch[c].to_numpy(zero_copy_only=False).tolist() for c in columns))
-            for batch in batches
-        )
-        returned, refusals = Counter(), []
-        for name, order in itertools.groupby(lines, key=lambda line: line[0]):
-            claims, fails = {}, False
-            for _, site, product_id, claim, slack, doomed in order:
-                claims[site, product_id] = claim
-                fails = fails or doomed or slack + returned[site, product_id] < 0
-            if fails:
-                returned.update(claims)
-                refusals.append(name)
-        names = pa.array(refusals, pa.string())
-        for batch in batches:
-            yield batch.filter(pc.is_in(batch["file_name"], names))
-
-    return head.repartition(1).sortWithinPartitions(*_TURN).mapInArrow(play, head.schema)

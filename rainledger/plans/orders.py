@@ -153,7 +153,7 @@ def order_folder_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     exports = Exports(spark, data_dir)
     store = exports.new_store(*SITE_TABLES)
     settle_order_files(store, read_order_files(spark, exports.path(ORDER_FILES)))
-    return store.read(ORDER_OUTCOMES)
+    return store.read(ORDER_OUTCOMES).drop("store_version")
 
 
 def order_settlement_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,7 +173,8 @@ def order_settlement_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("in_ledger").alias("ledger_rows_added"), F.count("in_log").alias("log_rows_added")
     )
     stock = store.read(INVENTORY).withColumnRenamed("inventory", "closing_stock")
-    return stock.join(counts, list(PRODUCT), "left").fillna(0, counts.columns[len(PRODUCT) :])
+    report = stock.join(counts, list(PRODUCT), "left")
+    return report.fillna(0, ["ledger_rows_added", "log_rows_added"])
 
 
 def _routed_backlog(exports: Exports) -> DataFrame:

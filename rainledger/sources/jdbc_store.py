@@ -22,9 +22,9 @@ class JdbcStore(TableStore):
     Executors load new rows into staging tables in parallel. Publishing moves them into the real
     tables in one database transaction, which also adds a row to ``rainledger_commits``.
 
-    ``options`` are Spark's JDBC options and connection properties, such as ``user``.
-    ``split_columns`` names an integer column per table name; scans of those tables are divided
-    into ``connections`` ranges. No write uses more than ``connections`` connections either.
+    ``options`` are Spark's JDBC options and connection properties, such as ``user``. No scan or
+    write uses more than ``connections`` connections. A scan is divided into ranges of the table's
+    first integer column, or of the one that ``split_columns`` gives for the table's name.
     """
 
     def __init__(
@@ -106,7 +106,8 @@ class JdbcStore(TableStore):
 
     def _scan_part(self, table: Table, part: str) -> DataFrame:
         options = {"url": self._url, "dbtable": part, "preferTimestampNTZ": True, **self._options}
-        if column := self._split_columns.get(table.name):
+        integers = (name for name, sql_type in table.types.items() if sql_type.endswith("int"))
+        if column := self._split_columns.get(table.name, next(integers, None)):
             with self._connect() as database:
                 quoted = database.quote(column)
                 [(low, high)] = database.query(f"SELECT MIN({quoted}), MAX({quoted}) FROM {part}")

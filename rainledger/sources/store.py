@@ -8,6 +8,7 @@ step records the job's run id, so starting a finished run again changes nothing
 from __future__ import annotations
 
 import functools
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -24,6 +25,8 @@ from rainledger.tables import Table
 
 CONCURRENT_WRITES = 4
 
+_log = logging.getLogger(__name__)
+
 
 class MissingTableError(LookupError):
     """The store has no table of that name."""
@@ -97,6 +100,7 @@ class TableStore(ABC):
         with scratch_scope(self.spark), closing(Transaction(self, previous)) as tx:
             change(tx)
             self.publish(previous, Snapshot(previous.version + 1, tx.finish(), runs))
+        _log.info("Published version %d of the store", previous.version + 1)
         return True
 
 
@@ -173,7 +177,8 @@ def atomic(job: Callable[..., None]) -> Callable[..., bool]:
     """Turn ``job(tx, ...)`` into ``job(store, ..., run_id=None)``, which publishes its writes.
 
     Given an open transaction instead of a store, the job joins it. That is how several jobs are
-    chained into one change. The result is False if the run had been published already.
+    chained into one change. The result is False if this job had already published that run;
+    different jobs may use the same ids.
     """
 
     @functools.wraps(job)
@@ -181,6 +186,7 @@ def atomic(job: Callable[..., None]) -> Callable[..., bool]:
         if isinstance(store, Transaction):
             job(store, *args, **kwargs)
             return True
-        return store.commit(lambda tx: job(tx, *args, **kwargs), run_id)
+        own_id = None if run_id is None else f"{job.__name__}/{run_id}"
+        return store.commit(lambda tx: job(tx, *args, **kwargs), own_id)
 
     return run

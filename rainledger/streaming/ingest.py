@@ -9,9 +9,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from rainledger.jobs.weather import publish_totals
+from rainledger.jobs.weather import batch_rows, publish_totals
 from rainledger.operators import rollups
 from rainledger.operators.observations import STATION_YEAR, clean_readings
 from rainledger.scratch import materialize, scratch_scope
@@ -21,6 +20,7 @@ from rainledger.sources.store import TableStore, Transaction
 from rainledger.streaming.batches import Batch, drain, handle_batches
 from rainledger.tables import COUNTRY_BATCHES, MESSAGES, STATION_BATCHES, Table
 
+# The usual ``max_batches`` of a run that must end although its source never runs dry.
 BOUNDED_RUN_BATCHES = 100
 
 
@@ -59,10 +59,8 @@ def stream_rollups(
     def handle(batch: Batch) -> None:
         with scratch_scope(store.spark):
             partials = materialize(rollups.station_year_partials(batch.rows))
-            by_station = rollups.enrich_with_stations(partials, locations)
-            _write_once(store, STATION_BATCHES, by_station, batch)
-            by_country = rollups.combine_partials(partials, rollups.COUNTRY_KEY)
-            _write_once(store, COUNTRY_BATCHES, by_country, batch)
+            for table, rows in batch_rows(partials, locations, batch.number).items():
+                _write_once(store, table, rows, batch)
 
     readings = clean_readings(messages).select(*STATION_YEAR, "obs_value")
     with scratch_scope(store.spark):
@@ -87,8 +85,7 @@ def land_messages(
     return spark.read.schema(MESSAGES.schema).parquet(path)
 
 
-def _write_once(store: TableStore, table: Table, partials: DataFrame, batch: Batch) -> None:
-    rows = partials.withColumn("batch_id", F.lit(batch.number))
+def _write_once(store: TableStore, table: Table, rows: DataFrame, batch: Batch) -> None:
     write = Transaction.overwrite if batch.number == 0 else Transaction.append
     store.commit(lambda tx: write(tx, table, rows), f"{batch.stream_id}/{table.name}", batch.number)
 

@@ -33,7 +33,7 @@ def apply_stock_requests(source: FolderSource, store: TableStore, checkpoint: st
 
     A product's request with the greatest id decides, whenever it arrives. Each product's ids are
     stored too, so a late restock cannot revive a deleted product, and a repeated one cannot undo
-    the orders settled since. Deletes leave the ledger and the log as they are.
+    the orders settled since. The ledger and the log are left as they are.
     """
     requests = source.stream(store.spark, STOCK_REQUESTS)
     commit_batches(requests, _merge_requests, store, checkpoint, source.interval)

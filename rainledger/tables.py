@@ -113,11 +113,12 @@ SITE_TABLES = (CATEGORY_SITES, INVENTORY, LEDGER, LOG)
 
 # What the order and stock jobs report
 
-ORDER_OUTCOMES = Table(
-    "order_outcomes",
+DECIDED_ORDERS = Table(
+    "decided_orders",
     "file_name string, transaction_id string, outcome string, reason string, units bigint",
 )
-DECIDED_ORDERS = Table("decided_orders", ORDER_OUTCOMES.schema)
+# An order that is sent again gets another outcome; the latest has the greatest store_version.
+ORDER_OUTCOMES = Table("order_outcomes", f"{DECIDED_ORDERS.schema}, store_version bigint")
 DECIDED_LINES = Table(
     "decided_lines", f"file_name string, {LEDGER.schema}, stock bigint, slice_no int"
 )

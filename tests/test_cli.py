@@ -43,7 +43,7 @@ def test_from_messages_to_a_forecast(spark, odd, store, run, tmp_path, capsys):
 def test_from_exports_to_settled_orders(odd_dir, store, run, tmp_path, capsys):
     write_order_files(tmp_path / "orders", {"1.csv": csv_text([(4, 1, 40)]), "2.csv": ""})
     run("load-sites", exports=odd_dir)
-    run("reset-assortment", transaction_id="opening")
+    run("reset-assortment", transaction_id="opening", run_id="monday")
     for _ in range(2):
         run("settle", orders=tmp_path / "orders", run_id="monday")
     assert ("idle", 1, 8) in tuples(store.read(tables.INVENTORY))
@@ -53,6 +53,20 @@ def test_from_exports_to_settled_orders(odd_dir, store, run, tmp_path, capsys):
     assert "already finished" in printed.err
 
 
+def test_compacting_lists_the_replaced_folder(odd, store, run, capsys):
+    store.write(tables.LOG, odd.read(tables.LOG), "append")
+    (part,) = store.snapshot().parts[tables.LOG.name]
+    run("compact", table="site_log")
+    assert capsys.readouterr().out == f"{store.root}/{part}\n"
+
+
+def test_a_query_is_run_by_name(spark, odd_dir, capsys):
+    main(["query", "--name=sites.inventory_log_drift", f"--exports={odd_dir}"])
+    assert "unlogged" in capsys.readouterr().out
+    with pytest.raises(SystemExit):
+        main(["query", "--name=sites.nothing", f"--exports={odd_dir}"])
+
+
 def test_a_broker_is_named_by_its_address():
     arguments = "land --source kafka://a.invalid:9092 --checkpoint c --landing l --batch-size 5"
     options = build_parser().parse_args(arguments.split())

@@ -87,7 +87,8 @@ def test_stored_decisions_are_made_again_if_the_stock_has_changed(spark, sites):
         orders.settle_backlog(StoppingStore(sites, LOG), backlog, run_id="monday")
     sites.write(INVENTORY, frame(spark, INVENTORY, [("north", 1, 9)]), "overwrite")
     orders.settle_backlog(sites, backlog, run_id="monday")
-    assert_rows(sites.read(ORDER_OUTCOMES), [("a.csv", "a", "failed", "stock", 0)])
+    version = sites.snapshot().version
+    assert_rows(sites.read(ORDER_OUTCOMES), [("a.csv", "a", "failed", "stock", 0, version)])
     assert_rows(sites.read(INVENTORY), [("north", 1, 9)])
 
 

@@ -30,7 +30,7 @@ def database(spark, tmp_path):
     url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
     # Derby keeps strings as large objects, which it cannot compare.
     options = {"pushDownPredicate": "false"}
-    return JdbcStore(spark, url, options, {STATION_BATCHES.name: "obs_year"}, connections=3)
+    return JdbcStore(spark, url, options, {LOG.name: "product_id"}, connections=3)
 
 
 @pytest.fixture(params=["store", "database"])

@@ -109,6 +109,13 @@ def test_late_readings_are_upserted_once_per_load(spark, odd, published):
     assert published.read(COUNTRY_TOTALS).where("obs_year = 2022").first().total_sum == 8
 
 
+def test_publishing_again_keeps_upserted_readings(odd, published):
+    weather.upsert_readings(published, odd.read(MESSAGES), odd.stations())
+    upserted = tuples(weather.published_totals(published).drop("change_kind"))
+    weather.publish_totals(published)
+    assert_rows(weather.published_totals(published).drop("change_kind"), upserted)
+
+
 def test_an_export_replaces_older_rows_and_changes_none(odd, store):
     batches = odd.read(STATION_BATCHES)
     store.write(STATION_BATCHES, batches, "append")
