@@ -24,6 +24,7 @@ PAYLOAD_FIELDS = (
     ("S_Flag", "string", "s_flag"),
     ("ObsTime", "string", "obs_time"),
 )
+PAYLOAD_SCHEMA = ", ".join(f"{name} {sql_type}" for name, sql_type, _ in PAYLOAD_FIELDS)
 OBSERVATION_COLUMNS = tuple(column for _, _, column in PAYLOAD_FIELDS)
 READING_COLUMNS = ("station_id", "obs_date", "obs_variable", "obs_value", "q_flag")
 
@@ -34,12 +35,12 @@ def decode_observations(
     """Replace ``payload`` with its eight fields, or those in ``columns``, keeping every message.
 
     A field of the wrong type is null on its own. A payload that is no JSON object gives all nulls.
-    Fields that are not asked for are skipped by the parser, which makes it markedly faster.
     """
-    fields = [field for field in PAYLOAD_FIELDS if field[-1] in columns]
-    schema = ", ".join(f"{name} {sql_type}" for name, sql_type, _ in fields)
-    parsed = expand_once(F.from_json(F.col("payload").cast("string"), schema))
-    return messages.select("*", parsed.alias(*(column for _, _, column in fields))).drop("payload")
+    parsed = F.from_json(F.col("payload").cast("string"), PAYLOAD_SCHEMA)
+    wanted = {name: column for name, _, column in PAYLOAD_FIELDS if column in columns}
+    # As long as the fields keep their names, Catalyst makes this one parse that skips the others.
+    fields = F.struct(*(parsed[name].alias(name) for name in wanted))
+    return messages.select("*", expand_once(fields).alias(*wanted.values())).drop("payload")
 
 
 def filter_observations(observations: DataFrame, variable: str | None = PRECIPITATION) -> DataFrame:

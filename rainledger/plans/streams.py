@@ -124,7 +124,8 @@ def stream_stock_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     store = exports.new_store(INVENTORY)
     sites.apply_stock_requests(_replay(exports, STOCK_REQUESTS), store, _checkpoint(spark))
     levels = store.read(INVENTORY).withColumnRenamed("inventory", "closing_stock")
-    return levels.join(sites.deciding_requests(store.read(SEEN_REQUESTS)), list(PRODUCT), "left")
+    deciding = sites.deciding_requests(store.read(SEEN_REQUESTS, missing_ok=True))
+    return levels.join(deciding, list(PRODUCT), "left")
 
 
 def _replay(exports: Exports, table: Table, max_batch_rows: int | None = None) -> FolderSource:

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+import threading
+import time
 from collections.abc import Callable
 from concurrent.futures import Future
 from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rainledger.sources.store import TableStore, Transaction
 
 
 @dataclass(frozen=True)
 class Batch:
-    """A micro-batch. After a restart, the same rows come again under the same id and number.
+    """A micro-batch. After a restart, the same rows may come again under the same id and number.
 
     ``stream_id`` is kept in the checkpoint. A new checkpoint numbers its batches from 0 again,
     but has another id, so its batches are not mistaken for repeats.
@@ -26,15 +28,11 @@ class Batch:
     number: int
 
 
-class _BatchLimitReached(Exception):
-    """Ends a stream before a batch is handled, so that the next run starts with that batch."""
-
-
 def drain(
     writer: DataStreamWriter,
     checkpoint: str,
     interval: str | None = None,
-    on_start: Callable[[str], object] = lambda stream_id: None,
+    on_start: Callable[[StreamingQuery], object] = lambda query: None,
 ) -> None:
     """Run a stream until it has read its input, then stop it.
 
@@ -44,7 +42,7 @@ def drain(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     try:
-        on_start(query.id)
+        on_start(query)
         if interval:
             query.processAllAvailable()
         else:
@@ -55,36 +53,40 @@ def drain(
 
 def handle_batches(
     stream: DataFrame,
-    handle: Callable[[Batch], None],
+    handle: Callable[[Batch], bool],
     checkpoint: str,
     interval: str | None = None,
     max_batches: int | None = None,
 ) -> None:
-    """Give each batch to ``handle`` until the input is drained or ``max_batches`` are done.
+    """Give each batch to ``handle`` until the input is drained or ``max_batches`` were new.
 
-    An error in ``handle`` stops the stream and is raised here as it was.
+    ``handle`` returns whether the batch was new to it. An error in it stops the stream and is
+    raised here as it was.
     """
-    stream_id: Future[str] = Future()
-    handled = 0
+    if max_batches is not None and max_batches < 1:
+        raise ValueError("a run reads at least one batch")
+    started: Future[StreamingQuery] = Future()
+    new_batches = 0
     failure = None
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        nonlocal handled, failure
+        nonlocal new_batches, failure
+        query = started.result()
         try:
-            if handled == max_batches:
-                raise _BatchLimitReached(f"stopping as asked after {handled} batches")
-            handle(Batch(rows, stream_id.result(), number))
-            handled += 1
+            if handle(Batch(rows, query.id, number)):
+                new_batches += 1
         except Exception as error:
             failure = error
             raise
+        if new_batches == max_batches:
+            _stop_from_within(query)
 
     try:
-        drain(stream.writeStream.foreachBatch(on_batch), checkpoint, interval, stream_id.set_result)
+        drain(stream.writeStream.foreachBatch(on_batch), checkpoint, interval, started.set_result)
     except StreamingQueryException:
         if failure is None:
             raise
-    if failure is not None and not isinstance(failure, _BatchLimitReached):
+    if failure is not None:
         raise failure
 
 
@@ -97,9 +99,18 @@ def commit_batches(
 ) -> None:
     """Publish one ``change`` to the store per batch. A repeated batch changes nothing."""
 
-    def handle(batch: Batch) -> None:
-        if not store.commit(lambda tx: change(tx, batch.rows), batch.stream_id, batch.number):
+    def handle(batch: Batch) -> bool:
+        is_new = store.commit(lambda tx: change(tx, batch.rows), batch.stream_id, batch.number)
+        if not is_new:
             # A stateful stream saves its state only while its rows are being read.
             batch.rows.write.format("noop").mode("append").save()
+        return is_new
 
     handle_batches(stream, handle, checkpoint, interval)
+
+
+def _stop_from_within(query: StreamingQuery) -> None:
+    """Keep the next batch from starting. ``stop`` waits for this one, so it gets a thread."""
+    threading.Thread(target=query.stop).start()
+    while query.isActive:
+        time.sleep(0.01)

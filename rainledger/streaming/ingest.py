@@ -56,11 +56,12 @@ def stream_rollups(
     each table's last batch, so a run stopped between the two writes repeats only the second.
     """
 
-    def handle(batch: Batch) -> None:
+    def handle(batch: Batch) -> bool:
         with scratch_scope(store.spark):
             partials = materialize(rollups.station_year_partials(batch.rows))
-            for table, rows in batch_rows(partials, locations, batch.number).items():
-                _write_once(store, table, rows, batch)
+            additions = batch_rows(partials, locations, batch.number).items()
+            written = [_write_once(store, table, rows, batch) for table, rows in additions]
+        return any(written)
 
     readings = clean_readings(messages).select(*STATION_YEAR, "obs_value")
     with scratch_scope(store.spark):
@@ -85,9 +86,10 @@ def land_messages(
     return spark.read.schema(MESSAGES.schema).parquet(path)
 
 
-def _write_once(store: TableStore, table: Table, rows: DataFrame, batch: Batch) -> None:
+def _write_once(store: TableStore, table: Table, rows: DataFrame, batch: Batch) -> bool:
     write = Transaction.overwrite if batch.number == 0 else Transaction.append
-    store.commit(lambda tx: write(tx, table, rows), f"{batch.stream_id}/{table.name}", batch.number)
+    run_id = f"{batch.stream_id}/{table.name}"
+    return store.commit(lambda tx: write(tx, table, rows), run_id, batch.number)
 
 
 def _publish(tx: Transaction) -> None:

@@ -12,6 +12,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.streaming import StreamingQuery
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -44,10 +45,10 @@ def assert_matches_sql(result: pa.Table | DataFrame, sql: str, data_dir: str) ->
     assert_rows(actual, tuples(expected))
 
 
-def plan_of(rows: DataFrame) -> str:
+def plan_of(query: DataFrame | StreamingQuery) -> str:
     """The physical plan as Spark prints it."""
     with redirect_stdout(io.StringIO()) as printed:
-        rows.explain()
+        query.explain()
     return printed.getvalue()
 
 

@@ -11,6 +11,8 @@ from rainledger.operators.observations import (
 )
 from rainledger.sources.messages import BrokerSource, broker_messages
 from rainledger.sources.stations import StationLayout, read_stations, with_coordinates
+from rainledger.streaming.batches import drain
+from rainledger.streaming.replay import replay_table
 from rainledger.tables import MESSAGES
 from tests import odd_tables
 from tests.compare import assert_rows, plan_of, tuples
@@ -69,9 +71,17 @@ def test_readings_are_unflagged_precipitation_however_it_is_spelt_in_json(spark)
 def test_each_payload_is_parsed_once_and_nothing_else_is_read(odd):
     plan = plan_of(clean_readings(odd.read(MESSAGES)).select("country", "obs_year", "obs_value"))
     assert plan.count("from_json") == 1
+    assert "ObsTime" not in plan
     assert "ReadSchema: struct<payload:string>" in plan
 
 
+def test_a_stream_parses_each_payload_once_too(spark, odd, tmp_path):
+    stream = replay_table(spark, odd.path(MESSAGES), MESSAGES, batches=1).stream(spark, MESSAGES)
+    queries = []
+    drain(clean_readings(stream).writeStream.format("noop"), str(tmp_path), on_start=queries.append)
+    assert plan_of(queries[0]).count("from_json") == 1
+
+
 def test_broker_records_become_messages(spark):
     schema = (
         "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"

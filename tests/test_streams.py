@@ -100,12 +100,13 @@ def test_a_drill_on_a_replayed_table_really_stops(spark, odd, ingest, store):
     assert stop_and_restart(lambda target: ingest(target, source), store, COUNTRY_BATCHES, 1)
 
 
-def test_a_bounded_run_publishes_what_it_read_and_the_next_carries_on(inbox, ingest, store):
-    inbox.deliver_values(5, 5, 5)
-    ingest(store, max_batches=2)
-    assert sums(store, COUNTRY_TOTALS) == [(10, 2)]
-    ingest(store, max_batches=2)
-    assert sums(store, COUNTRY_TOTALS) == [(15, 3)]
+@pytest.mark.parametrize("interval", [None, "100 milliseconds"])
+def test_a_bounded_run_publishes_what_it_read_and_the_next_goes_on(inbox, ingest, store, interval):
+    inbox.deliver_values(5, 5, 5, 5)
+    source = FolderSource(str(inbox.folder), 1, interval)
+    for max_batches, read_so_far in ((2, 2), (1, 3), (2, 4)):
+        ingest(store, source, max_batches=max_batches)
+        assert sums(store, COUNTRY_TOTALS) == [(5 * read_so_far, read_so_far)]
 
 
 def test_a_new_checkpoint_replaces_older_contents_at_the_given_pace(inbox, ingest, store):
