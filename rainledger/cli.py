@@ -63,6 +63,7 @@ _OPTIONS = {
     "messages": _required("Parquet table of messages"),
     "landing": _required("folder of the landing table"),
     "deduplicate": {"action": "store_true", "help": "count a repeated observation once"},
+    "max-group-rows": {"type": int, "help": "split a station-year with more readings than this"},
     "band-width": {"type": int, "default": analysis.BAND_WIDTH, "help": "in metres"},
     "countries": {"nargs": "+", "default": analysis.COMPARED_COUNTRIES},
     "since": {"type": int, "default": analysis.COMPARED_SINCE, "help": "first year compared"},
@@ -186,6 +187,12 @@ def upsert(run: Run, o: argparse.Namespace) -> None:
     run.once(weather.upsert_readings, run.read(tables.MESSAGES, o.messages), run.stations())
 
 
+@_job(*_RUN, "messages", "max-group-rows")
+def archive(run: Run, o: argparse.Namespace) -> None:
+    """Store the clean readings with each station-year's rows together."""
+    run.once(weather.archive_readings, run.read(tables.MESSAGES, o.messages), o.max_group_rows)
+
+
 @_job(*_STORE, "band-width", "countries", "since", "output")
 def analyse(run: Run, o: argparse.Namespace) -> None:
     """Precipitation by elevation band, by year, and by country and year."""

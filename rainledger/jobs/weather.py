@@ -96,9 +96,15 @@ def analyse_totals(
 
 
 @atomic
-def archive_readings(tx: Transaction, messages: DataFrame) -> None:
-    """Overwrite the table of clean readings, with each station-year in a single file."""
-    tx.overwrite(READINGS, cluster_observations(READINGS.conform(clean_readings(messages))))
+def archive_readings(
+    tx: Transaction, messages: DataFrame, max_group_rows: int | None = None
+) -> None:
+    """Overwrite the table of clean readings, with each station-year in a single file.
+
+    Only a station-year with more than ``max_group_rows``, if that is given, may fill several.
+    """
+    readings = READINGS.conform(clean_readings(messages))
+    tx.overwrite(READINGS, cluster_observations(readings, max_group_rows=max_group_rows))
 
 
 @atomic

@@ -55,20 +55,18 @@ def refused_orders(lines: DataFrame, replay_lines: int = REPLAY_LINES) -> DataFr
 
 
 def _find_refusals(lines: DataFrame, replay_lines: int) -> Iterator[DataFrame]:
-    queue = materialize(_opening_bounds(lines))
-    size = queue.count()
-    if size > replay_lines:
-        queue = _in_doubt(queue)
-        size = queue.count()
-    while size > replay_lines:
-        _log.info("%d order lines are still in doubt", size)
-        yield queue.where("doomed")
-        queue = _in_doubt(_tighter_bounds(queue))
-        size_before, size = size, queue.count()
-        if size_before - size < replay_lines < size:
+    bounds = materialize(_opening_bounds(lines))
+    undecided = bounds.count()
+    while undecided > replay_lines:
+        _log.info("%d order lines are still undecided", undecided)
+        queue = _in_doubt(bounds)
+        before, undecided = undecided, queue.where("NOT doomed").count()
+        if before - undecided < replay_lines < undecided:
             queue = _replay_head(queue, replay_lines)
-            size = queue.count()
-    yield _replay(queue)
+            undecided = queue.where("NOT doomed").count()
+        yield queue.where("doomed")
+        bounds = _tighter_bounds(queue)
+    yield _replay(bounds)
 
 
 def _opening_bounds(lines: DataFrame) -> DataFrame:

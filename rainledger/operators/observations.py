@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from rainledger.functions.columns import expand_once
 from rainledger.functions.dates import year_of
+from rainledger.functions.hashing import key_hash
+from rainledger.operators.skew import broadcast_if_small, skew_join
 
 PRECIPITATION = "PRCP"
 STATION_YEAR = ("country", "station_id", "obs_year")
@@ -78,10 +80,20 @@ def clean_readings(
     return with_country(with_year(filter_observations(observations, variable)))
 
 
-def cluster_observations(readings: DataFrame, keys: Sequence[str] = STATION_YEAR) -> DataFrame:
-    """Bring each group's rows into one partition, sorted, so that they are written to one file.
+def cluster_observations(
+    readings: DataFrame, keys: Sequence[str] = STATION_YEAR, max_group_rows: int | None = None
+) -> DataFrame:
+    """Bring each group's rows together in one partition, so that they are written to one file.
 
     This is for storage only. Rollups are cheaper without it, because they aggregate before they
-    shuffle. A group is sorted with spilling and streamed out, never held in memory.
+    shuffle. A group is streamed through its task and never held in memory, but a huge one keeps
+    that task busy for long. With ``max_group_rows``, such a group is instead dealt into pieces of
+    about that size, at the price of a second pass over the readings to find it.
     """
-    return readings.repartition(*keys).sortWithinPartitions(*keys, "obs_date")
+    if max_group_rows is None:
+        return readings.repartition(*keys).sortWithinPartitions(*keys)
+    hashed = readings.withColumn("_group", key_hash(keys))
+    huge = hashed.groupBy("_group").count().where(F.col("count") > max_group_rows)
+    piece = F.pmod(F.xxhash64(*readings.columns), F.ceil(F.col("count") / max_group_rows))
+    dealt = skew_join(hashed, broadcast_if_small(huge), ["_group"], "left")
+    return dealt.repartition(*keys, piece).select(*readings.columns).sortWithinPartitions(*keys)

@@ -1,6 +1,7 @@
 """Rollups, analyses and the jobs that publish them, on figures worked out by hand."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from rainledger.jobs import weather
 from rainledger.operators import analysis, rollups
@@ -135,3 +136,12 @@ def test_a_station_year_stays_in_one_file_though_the_session_limits_files(spark,
     groups = feed.precip_clustered_store(spark, odd_dir).collect()
     assert max(group.readings for group in groups) > 1
     assert {group.file_count for group in groups} == {1}
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_only_station_years_above_the_given_size_are_split(spark, store):
+    stations = [None] * 300 + ["CA1"] * 50 + ["CA2"] * 3
+    weather.archive_readings(store, frame(spark, MESSAGES, messages(map(payload, stations))), 50)
+    stored = store.read(READINGS).select("station_id", "_metadata.file_path")
+    groups = stored.groupBy("station_id").agg(F.count("*"), F.count_distinct("file_path") > 1)
+    assert_rows(groups, [(None, 300, True), ("CA1", 50, False), ("CA2", 3, False)])
