@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from rainledger.operators import audit, recovery
 from rainledger.operators.inventory import apply_orders, closing_levels
-from rainledger.operators.orders import route_orders, with_transaction_id
+from rainledger.operators.orders import of_transactions, route_orders, with_transaction_id
 from rainledger.operators.settlement import order_outcomes, validate_and_settle
-from rainledger.operators.skew import skew_join
 from rainledger.scratch import materialize
 from rainledger.sources.order_files import headers, order_lines, parse_order_files
 from rainledger.sources.store import (
@@ -86,15 +85,13 @@ def settle_order_files(tx: Transaction, files: DataFrame, new_ids_only: bool = F
     An order that failed in an earlier run may be sent again, unless ``new_ids_only`` is set.
     """
     records = materialize(parse_order_files(files))
-    routed, listed = route_orders(order_lines(records), tx.read(CATEGORY_SITES)), headers(records)
-    ids = with_transaction_id(listed).select("transaction_id").distinct()
-
-    def of_these_orders(history: DataFrame) -> DataFrame:
-        """A long history is only scanned, not shuffled, when there are few new orders."""
-        return skew_join(history, ids, ["transaction_id"], "left_semi")
-
-    ledger = of_these_orders(tx.read(LEDGER))
-    used_ids = of_these_orders(tx.read(ORDER_OUTCOMES, missing_ok=True)) if new_ids_only else None
+    routed = route_orders(order_lines(records), tx.read(CATEGORY_SITES))
+    listed = with_transaction_id(headers(records))
+    ledger = of_transactions(tx.read(LEDGER), listed)
+    used_ids = None
+    if new_ids_only:
+        earlier = tx.read(ORDER_OUTCOMES, missing_ok=True).select("transaction_id")
+        used_ids = of_transactions(earlier, listed)
     orders, settlement = validate_and_settle(routed, tx.read(INVENTORY), ledger, listed, used_ids)
     _record_outcomes(tx, order_outcomes(orders, settlement))
     _take_stock(tx, materialize(settlement.accepted_lines()), "file_name")

@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rainledger.functions.columns import expand_once
 from rainledger.functions.dates import milliseconds_between
 from rainledger.functions.text import is_word
 from rainledger.operators.orders import LEDGER_KEY, PRODUCT
@@ -118,14 +119,11 @@ def stock_drift(inventory: DataFrame, log: DataFrame) -> DataFrame:
 
     Latest means the greatest row id, because the clients' clocks cannot be trusted.
     """
-    is_write = is_word("relation_name", INVENTORY_RELATION) & is_word(
-        "log_action", "insert", "update"
-    )
-    level = F.regexp_extract("log_record", _LOGGED_LEVEL, 1).try_cast("bigint")
+    level = F.nullif(F.regexp_extract("log_record", _LOGGED_LEVEL, 1), F.lit("")).cast("bigint")
     latest = (
-        log.where(is_write)
-        .withColumn("level", level)
-        .withColumn("row_id", F.expr("IF(level IS NULL, NULL, row_id)"))
+        log.where(_is_entry(INVENTORY_RELATION, "insert", "update"))
+        .select(*PRODUCT, "row_id", expand_once(F.struct(level.alias("level"))))
+        .where("level IS NOT NULL")
         .groupBy(*PRODUCT)
         .agg(F.max("row_id").alias("row_id"), F.max_by("level", "row_id").alias("logged_stock"))
     )
@@ -164,10 +162,9 @@ def held_locks(log: DataFrame) -> DataFrame:
     These jobs take no locks, but a leftover one blocks its product for every client that does.
     ``row_id`` is the entry that last took the lock.
     """
-    is_write = is_word("relation_name", LOCK_RELATION) & is_word("log_action", "insert", "delete")
     still_held = F.max_by(is_word("log_action", "insert"), "row_id")
     return (
-        log.where(is_write)
+        log.where(_is_entry(LOCK_RELATION, "insert", "delete"))
         .dropna(subset=LEDGER_KEY)
         .groupBy(*LEDGER_KEY)
         .agg(F.max("row_id").alias("row_id"), still_held.alias("held"))
@@ -189,5 +186,9 @@ def _place_in_log(
     return running_totals(sized, ["site"], order, ["entries"])
 
 
+def _is_entry(relation: str, *actions: str) -> Column:
+    return is_word("relation_name", relation) & is_word("log_action", *actions)
+
+
 def _is_ledger_insert() -> Column:
-    return is_word("relation_name", LEDGER_RELATION) & is_word("log_action", "insert")
+    return _is_entry(LEDGER_RELATION, "insert")

@@ -59,9 +59,7 @@ def unlisted_stations(readings: DataFrame, stations: DataFrame) -> DataFrame:
         F.min("obs_year").alias("first_year"),
         F.max("obs_year").alias("last_year"),
     )
-    # Catalyst may move an anti join below the aggregation, where the keys are still skewed.
-    listed = _listed_ids(stations).withColumn("listed", F.lit(True))
-    return senders.join(listed, "station_id", "left").where("listed IS NULL").drop("listed")
+    return senders.join(_listed_ids(stations), "station_id", "left_anti")
 
 
 def repeated_days(readings: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainledger.operators.orders import PRODUCT
-from rainledger.operators.skew import skew_join
+from rainledger.operators.skew import split_join
 
 RESTOCK = "restock"
 DELETE = "delete"
@@ -98,7 +98,7 @@ def retired_products(inventory: DataFrame, requests: DataFrame) -> DataFrame:
 
 def delete_products(rows: DataFrame, products: DataFrame) -> DataFrame:
     """The rows of the inventory, ledger or log that belong to none of the distinct ``products``."""
-    return skew_join(rows, products.select(*PRODUCT), PRODUCT, "left_anti")
+    return split_join(rows, products.select(*PRODUCT), PRODUCT, "left_anti")
 
 
 def _opening(inventory: DataFrame) -> DataFrame:

@@ -52,6 +52,16 @@ def with_stock(lines: DataFrame, inventory: DataFrame) -> DataFrame:
     return skew_join(lines, levels, PRODUCT, "left").fillna({"product_known": False})
 
 
+def of_transactions(history: DataFrame, orders: DataFrame) -> DataFrame:
+    """The distinct rows of a long table, such as the ledger, that bear one of the orders' ids.
+
+    While the orders are few enough to broadcast, Catalyst filters by them first. The table is then
+    only scanned, and nothing but its matching rows is shuffled.
+    """
+    ids = orders.select("transaction_id").distinct()
+    return skew_join(history.distinct(), ids, ["transaction_id"], "left_semi")
+
+
 def with_ledger_flag(lines: DataFrame, ledger: DataFrame) -> DataFrame:
     """Add ``in_ledger``: whether the line's transaction has already taken that product."""
     applied = ledger.select(*LEDGER_KEY).distinct().withColumn("in_ledger", F.lit(True))

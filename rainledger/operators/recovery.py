@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rainledger.operators.orders import (
     LEDGER_KEY,
     PRODUCT,
+    of_transactions,
     route_orders,
     with_ledger_flag,
     with_stock,
@@ -20,7 +21,8 @@ from rainledger.operators.skew import slice_by_range
 
 def trace_lines(interrupted: DataFrame, sites: DataFrame, ledger: DataFrame) -> DataFrame:
     """Each distinct line of the interrupted orders, with its ``site`` and ``in_ledger``."""
-    return with_ledger_flag(route_orders(interrupted.distinct(), sites), ledger)
+    routed = route_orders(interrupted.distinct(), sites)
+    return with_ledger_flag(routed, of_transactions(ledger, interrupted))
 
 
 def recovery_progress(traced: DataFrame) -> DataFrame:

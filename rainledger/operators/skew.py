@@ -12,6 +12,12 @@ from rainledger.scratch import materialize
 
 SLICE = "slice_no"
 MAX_BROADCAST_ROWS = 10_000
+HOT_KEY_ROWS = 100_000
+
+# A barely hot key shows up this often in the sample. Keys beyond the hottest thousand hold less
+# than a thousandth of the rows each, and are joined like any other.
+_HOT_KEY_SAMPLE = 100
+_MAX_HOT_KEYS = 1_000
 
 _KEY_HASH = "_key_hash"
 
@@ -46,6 +52,32 @@ def skew_join(
     return joined.drop(_KEY_HASH)
 
 
+def split_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot_rows: int = HOT_KEY_ROWS,
+) -> DataFrame:
+    """:func:`skew_join` for a stored table that may hold a great many exact copies of a row.
+
+    Adaptive execution judges partitions by their compressed size, and copies compress to almost
+    nothing. So the keys with about ``hot_rows`` or more are found from a sample. Their few
+    ``lookup`` rows are broadcast, and only the other keys are shuffled. The sample decides only
+    where rows are joined, never whether. Right and full joins are not supported.
+    """
+    digest = key_hash(keys)
+    share = min(_HOT_KEY_SAMPLE / hot_rows, 1.0)
+    counts = rows.select(digest.alias(_KEY_HASH)).sample(share, seed=0).groupBy(_KEY_HASH).count()
+    hottest = counts.where(F.col("count") >= hot_rows * share).sort(F.desc("count"))
+    hot = [row[_KEY_HASH] for row in hottest.take(_MAX_HOT_KEYS)]
+    if not hot:
+        return skew_join(rows, lookup, keys, how)
+    is_hot = digest.isin(hot)
+    in_place = skew_join(rows.where(is_hot), broadcast_if_small(lookup.where(is_hot)), keys, how)
+    return skew_join(rows.where(~is_hot), lookup, keys, how).union(in_place)
+
+
 def slice_by_range(rows: DataFrame, *columns: str) -> DataFrame:
     """Cut rows into consecutive ranges of ``columns``, of about equal size, numbered ``slice_no``.
 

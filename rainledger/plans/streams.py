@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,10 +13,10 @@ from rainledger.jobs.weather import published_totals
 from rainledger.operators.orders import PRODUCT
 from rainledger.operators.regression import fit_regression
 from rainledger.plans.models import precip_training_rows
-from rainledger.scratch import new_path
+from rainledger.scratch import new_path, scratch_scope
 from rainledger.sources.exports import Exports
+from rainledger.sources.folder_store import FolderStore
 from rainledger.sources.messages import MAX_BATCH_MESSAGES, FolderSource
-from rainledger.sources.store import TableStore
 from rainledger.streaming import sites, totals
 from rainledger.streaming.ingest import BOUNDED_RUN_BATCHES, ingest_and_publish, land_messages
 from rainledger.streaming.replay import deliver_in_order, replay_table
@@ -37,73 +40,81 @@ from rainledger.tables import (
 def precip_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ingest job on topics CA and TZ: both published tables once the input is drained."""
     exports = Exports(spark, data_dir)
-    store, source = exports.new_store(), _replay(exports, MESSAGES)
-    ingest_and_publish(source, exports.path(STATION_LINES), store, _checkpoint(spark))
+    store = exports.new_store()
+    with _replay(exports, MESSAGES) as source:
+        ingest_and_publish(source, exports.path(STATION_LINES), store, _checkpoint(store))
     return published_totals(store).drop("change_kind")
 
 
 def precip_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ingest job, stopped between the two writes of its second batch and then restarted."""
     exports = Exports(spark, data_dir)
-    store, source, checkpoint = exports.new_store(), _replay(exports, MESSAGES), _checkpoint(spark)
+    store = exports.new_store()
 
-    def ingest(target: TableStore) -> None:
-        ingest_and_publish(source, exports.path(STATION_LINES), target, checkpoint)
+    def ingest(target: FolderStore) -> None:
+        ingest_and_publish(source, exports.path(STATION_LINES), target, _checkpoint(target))
 
-    stop_and_restart(ingest, store, COUNTRY_BATCHES, writes_allowed=1)
+    with _replay(exports, MESSAGES) as source:
+        stop_and_restart(ingest, store, COUNTRY_BATCHES, writes_allowed=1)
     return published_totals(store).drop("change_kind")
 
 
 def precip_ingest_batch_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A bounded ingest run: the totals of up to 100 batches of at most a million messages each."""
     exports = Exports(spark, data_dir)
-    store, source = exports.new_store(), _replay(exports, MESSAGES, MAX_BATCH_MESSAGES)
-    stations = exports.path(STATION_LINES)
-    ingest_and_publish(source, stations, store, _checkpoint(spark), max_batches=BOUNDED_RUN_BATCHES)
+    store, stations = exports.new_store(), exports.path(STATION_LINES)
+    with _replay(exports, MESSAGES, MAX_BATCH_MESSAGES) as source:
+        ingest_and_publish(
+            source, stations, store, _checkpoint(store), max_batches=BOUNDED_RUN_BATCHES
+        )
     return published_totals(store).drop("change_kind")
 
 
 def stream_topic_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw messages of topics CA and TZ, each landed exactly once."""
-    source = _replay(Exports(spark, data_dir), MESSAGES)
-    return land_messages(spark, source, new_path(spark, "landing"), _checkpoint(spark))
+    home = new_path(spark, "landing")
+    with _replay(Exports(spark, data_dir), MESSAGES) as source:
+        return land_messages(spark, source, f"{home}/messages", f"{home}/checkpoint")
 
 
 def stream_live_country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country-year totals of all topics that are brought up to date after every batch."""
     exports = Exports(spark, data_dir)
     store = exports.new_store()
-    totals.keep_country_totals(_replay(exports, MESSAGES), store, _checkpoint(spark))
+    with _replay(exports, MESSAGES) as source:
+        totals.keep_country_totals(source, store, _checkpoint(store))
     return store.read(LIVE_COUNTRY_TOTALS)
 
 
 def stream_deduplicated_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country-year totals in which an observation counts once, however often it was delivered."""
     exports = Exports(spark, data_dir)
-    store, source = exports.new_store(), _replay(exports, MESSAGES)
-    # Every part of the state is opened and saved in every batch, so a small replay gets few.
-    parts = max(source.max_files, spark.sparkContext.defaultParallelism)
-    parts = min(parts, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    totals.keep_deduplicated_totals(source, store, _checkpoint(spark), state_partitions=parts)
+    store = exports.new_store()
+    with _replay(exports, MESSAGES) as source:
+        # Every part of the state is opened and saved in every batch, so a small replay gets few.
+        parts = max(exports.read(MESSAGES).rdd.getNumPartitions(), source.max_files)
+        parts = min(parts, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        totals.keep_deduplicated_totals(source, store, _checkpoint(store), state_partitions=parts)
     return store.read(DEDUPLICATED_COUNTRY_TOTALS)
 
 
 def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed against expected precipitation per station-year, by a model of earlier history."""
     exports = Exports(spark, data_dir)
-    store, source = exports.new_store(), _replay(exports, MESSAGES)
-    model = fit_regression(precip_training_rows(spark, data_dir))
-    totals.keep_station_scores(source, exports.stations(), model, store, _checkpoint(spark))
+    store, model = exports.new_store(), fit_regression(precip_training_rows(spark, data_dir))
+    with _replay(exports, MESSAGES) as source:
+        totals.keep_station_scores(source, exports.stations(), model, store, _checkpoint(store))
     return store.read(SCORED_STATION_YEARS).drop("total_sum")
 
 
 def stream_order_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settle the order files as they arrive in name order; report what each product gave."""
     exports = Exports(spark, data_dir)
-    store, checkpoint = exports.new_store(*SITE_TABLES), _checkpoint(spark)
+    store = exports.new_store(*SITE_TABLES)
     before = store.snapshot()
-    for inbox in deliver_in_order(exports.read(ORDER_FILES), "file_name"):
-        sites.settle_arriving_orders(inbox, store, checkpoint)
+    with scratch_scope(spark):
+        for inbox in deliver_in_order(exports.read(ORDER_FILES), "file_name"):
+            sites.settle_arriving_orders(inbox, store, _checkpoint(store))
     taken = (
         store.written_since(LEDGER, before)
         .groupBy(*PRODUCT)
@@ -122,15 +133,21 @@ def stream_stock_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inventory after a stream of stock requests, with the request that decided each level."""
     exports = Exports(spark, data_dir)
     store = exports.new_store(INVENTORY)
-    sites.apply_stock_requests(_replay(exports, STOCK_REQUESTS), store, _checkpoint(spark))
+    with _replay(exports, STOCK_REQUESTS) as source:
+        sites.apply_stock_requests(source, store, _checkpoint(store))
     levels = store.read(INVENTORY).withColumnRenamed("inventory", "closing_stock")
     deciding = sites.deciding_requests(store.read(SEEN_REQUESTS, missing_ok=True))
     return levels.join(deciding, list(PRODUCT), "left")
 
 
-def _replay(exports: Exports, table: Table, max_batch_rows: int | None = None) -> FolderSource:
-    return replay_table(exports.spark, exports.path(table), table, max_batch_rows=max_batch_rows)
+@contextmanager
+def _replay(
+    exports: Exports, table: Table, max_batch_rows: int | None = None
+) -> Iterator[FolderSource]:
+    """The export as a source. If it has to be copied for that, the copy is removed afterwards."""
+    with scratch_scope(exports.spark):
+        yield replay_table(exports.spark, exports.path(table), table, max_batch_rows=max_batch_rows)
 
 
-def _checkpoint(spark: SparkSession) -> str:
-    return new_path(spark, "checkpoint")
+def _checkpoint(store: FolderStore) -> str:
+    return f"{store.root}/checkpoint"

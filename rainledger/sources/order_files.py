@@ -34,14 +34,20 @@ def read_order_files(spark: SparkSession, path: str) -> DataFrame:
         cores = spark.sparkContext.defaultParallelism
         return files if files.rdd.getNumPartitions() > cores else files.repartition(cores)
     texts = spark.read.text(path, wholetext=True)
-    # Spark lists empty files but gives no row for them, and they need an outcome too.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(texts.inputFiles(), pa.string())}))
-    names = listed.select(_file_name(F.substring_index("uri", "/", -1)))
-    return names.join(_named(texts), "file_name", "left").fillna({"csv_text": ""})
+    return _listed(texts).join(_named(texts), "file_name", "left").fillna({"csv_text": ""})
+
+
+def empty_order_files(spark: SparkSession, path: str) -> DataFrame:
+    """A folder's files of zero bytes, found without opening any. A table of files has none."""
+    if _is_table(path):
+        return ORDER_FILES.empty(spark)
+    files = spark.read.format("binaryFile").load(path)
+    filled = files.select(_file_name(F.col("_metadata.file_name")))
+    return _listed(files).join(filled, "file_name", "left_anti").withColumn("csv_text", F.lit(""))
 
 
 def stream_order_files(spark: SparkSession, source: FolderSource) -> DataFrame:
-    """The streaming form of :func:`read_order_files`. It does not see files of zero bytes."""
+    """The streaming form of :func:`read_order_files`, less the :func:`empty_order_files`."""
     if _is_table(source.path):
         return source.stream(spark, ORDER_FILES).select(*ORDER_FILES.columns)
     reader = spark.readStream.options(**source.reader_options())
@@ -114,6 +120,13 @@ def _is_table(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
+def _listed(scan: DataFrame) -> DataFrame:
+    """The names of all the scan's files. Spark lists empty files but gives no row for them."""
+    uris = pa.table({"uri": pa.array(scan.inputFiles(), pa.string())})
+    listed = scan.sparkSession.createDataFrame(uris)
+    return listed.select(_file_name(F.substring_index("uri", "/", -1)))
+
+
 def _named(texts: DataFrame) -> DataFrame:
     return texts.select(_file_name(F.col("_metadata.file_name")), F.col("value").alias("csv_text"))
 

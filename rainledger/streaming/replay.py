@@ -60,7 +60,8 @@ def deliver_in_order(
     spark = rows.sparkSession
     waiting = SharedPath(spark, new_path(spark, "deliveries"))
     inbox = SharedPath(spark, new_path(spark, "inbox"))
-    files_each = max(rows.rdd.getNumPartitions() // deliveries, 1)
+    cores = min(spark.sparkContext.defaultParallelism, rows.count() // _MIN_FILE_ROWS)
+    files_each = max(rows.rdd.getNumPartitions() // deliveries, cores, 1)
     ranged = rows.repartitionByRange(deliveries * files_each, column)
     numbered = ranged.withColumn("delivery", F.floor(F.spark_partition_id() / files_each))
     numbered.write.partitionBy("delivery").parquet(str(waiting))

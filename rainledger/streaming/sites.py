@@ -8,24 +8,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainledger.jobs.orders import settle_order_files
-from rainledger.operators.inventory import DELETE, RESTOCK, delete_products, latest_requests
+from rainledger.operators.inventory import DELETE, RESTOCK, latest_requests
 from rainledger.operators.orders import PRODUCT
 from rainledger.scratch import materialize
 from rainledger.sources.messages import FolderSource
-from rainledger.sources.order_files import stream_order_files
+from rainledger.sources.order_files import empty_order_files, stream_order_files
 from rainledger.sources.store import TableStore, Transaction
 from rainledger.streaming.batches import commit_batches
-from rainledger.tables import INVENTORY, SEEN_REQUESTS, STOCK_REQUESTS
+from rainledger.tables import INVENTORY, ORDER_OUTCOMES, SEEN_REQUESTS, STOCK_REQUESTS
 
 
 def settle_arriving_orders(source: FolderSource, store: TableStore, checkpoint: str) -> None:
     """Settle each batch of order files against the stock, ledger and ids that earlier ones left.
 
-    Within a batch, orders take their turns by file name; between batches, by arrival.
+    Within a batch, orders take their turns by file name; between batches, by arrival. A stream does
+    not see files of zero bytes, so they get their outcome once it is drained.
     """
     files = stream_order_files(store.spark, source)
     settle = functools.partial(settle_order_files, new_ids_only=True)
     commit_batches(files, settle, store, checkpoint, source.interval)
+    reported = store.read(ORDER_OUTCOMES, missing_ok=True)
+    unseen = empty_order_files(store.spark, source.path).join(reported, "file_name", "left_anti")
+    if not unseen.isEmpty():
+        settle(store, unseen)
 
 
 def apply_stock_requests(source: FolderSource, store: TableStore, checkpoint: str) -> None:
@@ -51,5 +56,6 @@ def _merge_requests(tx: Transaction, requests: DataFrame) -> None:
     newer = latest.join(decided, list(PRODUCT), "left").where("nvl(request_id > decided_by, true)")
     restocks = newer.where(F.col("request_kind") == RESTOCK)
     levels = restocks.selectExpr(*PRODUCT, "target_stock AS inventory")
-    tx.overwrite(INVENTORY, delete_products(tx.read(INVENTORY), newer).unionByName(levels))
+    untouched = tx.read(INVENTORY).join(newer, list(PRODUCT), "left_anti")
+    tx.overwrite(INVENTORY, untouched.unionByName(levels))
     tx.append(SEEN_REQUESTS, latest)

@@ -7,6 +7,7 @@ import pytest
 from rainledger import tables
 from rainledger.cli import Run, build_parser, main
 from rainledger.sources.messages import BrokerSource
+from rainledger.tables import MESSAGES, STATION_LINES, STOCK_REQUESTS
 from tests.compare import assert_rows, tuples
 from tests.odd_tables import csv_text, write_order_files
 
@@ -20,10 +21,15 @@ def run(store):
     return command
 
 
+def inbox_with(file, home):
+    inbox = home / "inbox"
+    inbox.mkdir()
+    shutil.copy(file, inbox)
+    return inbox
+
+
 def test_from_messages_to_a_forecast(spark, odd, store, run, tmp_path, capsys):
-    feed, stations = tmp_path / "feed", odd.path(tables.STATION_LINES)
-    feed.mkdir()
-    shutil.copy(odd.path(tables.MESSAGES), feed)
+    feed, stations = inbox_with(odd.path(MESSAGES), tmp_path), odd.path(STATION_LINES)
     run("ingest", source=feed, checkpoint=tmp_path / "progress", stations=stations, topics="TZ")
     run("analyse", band_width=1000, output=tmp_path / "charts")
     series = spark.read.parquet(str(tmp_path / "charts" / "country"))
@@ -53,6 +59,40 @@ def test_from_exports_to_settled_orders(odd_dir, store, run, tmp_path, capsys):
     assert "already finished" in printed.err
 
 
+@pytest.mark.parametrize(
+    ("job", "inputs", "written"),
+    [
+        ("upsert", {"messages": MESSAGES, "stations": STATION_LINES}, tables.STATION_TOTALS),
+        ("archive", {"messages": MESSAGES}, tables.READINGS),
+        ("settle-backlog", {"backlog": tables.ORDER_LINES}, tables.ORDER_OUTCOMES),
+        ("recover", {"interrupted": tables.INTERRUPTED_ORDERS}, tables.UNRECOVERABLE_LINES),
+        ("restock", {"requests": STOCK_REQUESTS}, tables.RESTOCK_REPORT),
+        ("retire", {"requests": STOCK_REQUESTS}, tables.LEDGER),
+    ],
+    ids=lambda value: value if isinstance(value, str) else "",
+)
+def test_each_batch_job_gets_its_inputs(odd, store, run, job, inputs, written):
+    store.attach({table: odd.path(table) for table in tables.SITE_TABLES})
+    store.commit(lambda tx: tx.create_missing(tables.STATION_TOTALS, tables.COUNTRY_TOTALS))
+    before = store.snapshot()
+    run(job, **{option: odd.path(table) for option, table in inputs.items()})
+    assert not store.written_since(written, before).isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("job", "arriving", "written"),
+    [
+        ("live-totals", MESSAGES, tables.LIVE_COUNTRY_TOTALS),
+        ("restock-stream", STOCK_REQUESTS, tables.SEEN_REQUESTS),
+    ],
+    ids=["live-totals", "restock-stream"],
+)
+def test_each_stream_gets_its_source(odd, store, run, tmp_path, job, arriving, written):
+    store.attach({tables.INVENTORY: odd.path(tables.INVENTORY)})
+    run(job, source=inbox_with(odd.path(arriving), tmp_path), checkpoint=tmp_path / "progress")
+    assert not store.read(written).isEmpty()
+
+
 def test_compacting_lists_the_replaced_folder(odd, store, run, capsys):
     store.write(tables.LOG, odd.read(tables.LOG), "append")
     (part,) = store.snapshot().parts[tables.LOG.name]

@@ -5,11 +5,11 @@ import re
 import pytest
 
 from rainledger.operators import audit, rollups
-from rainledger.operators.orders import PRODUCT
+from rainledger.operators.orders import PRODUCT, of_transactions
 from rainledger.operators.skew import slice_by_range
 from rainledger.plans import feed, models, orders, sites, totals
 from rainledger.scratch import materialize
-from rainledger.tables import LEDGER, LOG, STATION_BATCHES
+from rainledger.tables import INTERRUPTED_ORDERS, LEDGER, LOG, STATION_BATCHES
 from tests.compare import plan_of
 
 AGGREGATING = [
@@ -60,6 +60,11 @@ def test_top_products_are_cut_down_before_a_site_is_brought_together(spark, gene
     assert all("Aggregate" in operator or "WindowGroupLimit" in operator for operator in inputs)
 
 
+def test_a_few_orders_are_looked_up_in_the_ledger_before_it_is_shuffled(odd):
+    plan = plan_of(of_transactions(odd.read(LEDGER), odd.read(INTERRUPTED_ORDERS)))
+    assert plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
+
+
 def test_a_small_upsert_shuffles_only_the_rows_it_touches(odd):
     batches, locations = odd.read(STATION_BATCHES), rollups.station_locations(odd.stations())
     stored = materialize(rollups.station_year_totals(batches))

@@ -10,6 +10,7 @@ from rainledger.operators.skew import (
     running_totals,
     skew_join,
     slice_by_range,
+    split_join,
 )
 from tests.compare import assert_rows, plan_of, tuples
 
@@ -58,11 +59,19 @@ def test_a_hot_key_is_split_even_when_joined_to_an_aggregate(skewed, settings):
     assert largest_task(used(skew_join(skewed, sizes, ["key"]))) < ROWS / 5
 
 
+def test_exact_copies_too_small_in_bytes_for_spark_to_notice_are_not_brought_together(skewed):
+    copies, sizes = skewed.select("key"), skewed.groupBy("key").count()
+    assert largest_task(skew_join(copies, sizes, ["key"], "left_semi")) > ROWS / 2
+    assert largest_task(split_join(copies, sizes, ["key"], "left_semi", 1_000)) < ROWS / 3
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_skew_join_matches_like_a_plain_one(spark, how):
-    rows = spark.range(20).selectExpr("int(nullif(id % 5, 0)) AS key", "id")
+def test_both_joins_match_like_a_plain_one(spark, how):
+    rows = spark.range(22).selectExpr("int(nullif(id % 5, 0)) AS key", "id")
     lookup = spark.range(3).selectExpr("nullif(id, 0) AS key", "-id AS found")
-    assert_rows(skew_join(rows, lookup, ["key"], how), tuples(rows.join(lookup, "key", how)))
+    expected = tuples(rows.join(lookup, "key", how))
+    assert_rows(skew_join(rows, lookup, ["key"], how), expected)
+    assert_rows(split_join(rows, lookup, ["key"], how, hot_rows=5), expected)
 
 
 @pytest.mark.parametrize(("max_rows", "is_broadcast"), [(10, True), (9, False)])

@@ -12,15 +12,26 @@ from pyspark.errors import PySparkException
 
 from rainledger import scratch
 from rainledger.jobs.orders import settle_backlog
-from rainledger.jobs.weather import export_batches
-from rainledger.plans import orders_sql
+from rainledger.jobs.weather import export_batches, published_totals
+from rainledger.plans import orders_sql, streams_sql
 from rainledger.sources.files import SharedPath
 from rainledger.sources.folder_store import FolderStore
 from rainledger.sources.jdbc_store import JdbcStore
 from rainledger.sources.store import ConcurrentWriteError, MissingTableError
-from rainledger.tables import INVENTORY, LEDGER, LOG, ORDER_LINES, SITE_TABLES, STATION_BATCHES
+from rainledger.streaming.ingest import ingest_and_publish
+from rainledger.streaming.replay import replay_table
+from rainledger.tables import (
+    INVENTORY,
+    LEDGER,
+    LOG,
+    MESSAGES,
+    ORDER_LINES,
+    SITE_TABLES,
+    STATION_BATCHES,
+    STATION_LINES,
+)
 from tests import odd_tables
-from tests.compare import assert_rows, run_sql, tuples
+from tests.compare import assert_matches_sql, assert_rows, run_sql, tuples
 from tests.odd_tables import frame
 
 
@@ -117,6 +128,21 @@ def test_a_database_scan_is_split_and_keeps_null_keys(odd, database):
     assert (scan.rdd.getNumPartitions(), scan.count()) == (3, len(odd_tables.STATION_BATCHES))
 
 
+def test_rows_that_a_retried_task_wrote_twice_are_not_published(spark, database, monkeypatch):
+    write = database._write
+    monkeypatch.setattr(database, "_write", lambda rows, *target: write(rows.union(rows), *target))
+    with pytest.raises(RuntimeError, match="twice"):
+        database.write(INVENTORY, levels(spark, 1), "append")
+    assert not database.snapshot().parts
+
+
+def test_messages_are_ingested_into_a_database(spark, odd, odd_dir, database, tmp_path):
+    source = replay_table(spark, odd.path(MESSAGES), MESSAGES, batches=2)
+    ingest_and_publish(source, odd.path(STATION_LINES), database, str(tmp_path / "checkpoint"))
+    totals = published_totals(database).drop("change_kind")
+    assert_matches_sql(totals, streams_sql.INGESTED_TOTALS, odd_dir)
+
+
 def test_orders_settle_in_a_database_as_in_a_folder(odd, odd_dir, database):
     database.commit(lambda tx: [tx.overwrite(table, odd.read(table)) for table in SITE_TABLES])
     settle_backlog(database, odd.read(ORDER_LINES))

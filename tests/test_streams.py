@@ -180,7 +180,7 @@ def test_arriving_csv_files_meet_the_stock_and_ids_left_by_earlier_ones(odd, inb
         write_order_files(inbox.folder, files)
         sites.settle_arriving_orders(FolderSource(str(inbox.folder)), store, inbox.checkpoint)
 
-    settle({"a 1.csv": csv_text([(1, 1, 7)]), "b.CSV": "no header"})
+    settle({"a 1.csv": csv_text([(1, 1, 7)]), "b.CSV": "no header", "void.csv": ""})
     inbox.forget_last_batch()
     settle({f"{name}.csv": csv_text([(1, 1, n)]) for name, n in (("b", 1), ("c", 4), ("d", 3))})
     assert_rows(
@@ -191,6 +191,7 @@ def test_arriving_csv_files_meet_the_stock_and_ids_left_by_earlier_ones(odd, inb
             ("b.csv", "bad_id"),
             ("c.csv", "stock"),
             ("d.csv", None),
+            ("void.csv", "unreadable"),
         ],
     )
     assert_rows(store.written_since(LEDGER, before), [("a 1", "north", 1, 7), ("d", "north", 1, 3)])
