@@ -82,8 +82,11 @@ def slice_by_range(rows: DataFrame, *columns: str) -> DataFrame:
     """Cut rows into consecutive ranges of ``columns``, of about equal size, numbered ``slice_no``.
 
     The bounds come from a sample, so the result is written down to keep them from ever changing.
+    A small table ends up as one slice, and is marked so that nothing is carried between slices.
     """
-    return materialize(rows.repartitionByRange(*columns).withColumn(SLICE, F.spark_partition_id()))
+    ranges = rows.repartitionByRange(*columns).withColumn(SLICE, F.spark_partition_id())
+    sliced = materialize(ranges)
+    return sliced.withMetadata(SLICE, {"uncut": len(sliced.inputFiles()) == 1})
 
 
 def running_totals(
@@ -98,6 +101,8 @@ def running_totals(
     """
     part = [SLICE, *group]
     within = sliced.selectExpr("*", *_sums(amounts, part, order))
+    if sliced.schema[SLICE].metadata.get("uncut"):
+        return within
     slice_sums = sliced.groupBy(*part).agg(*(F.sum(a).alias(f"_{a}") for a in amounts))
     across = slice_sums.selectExpr(
         *part,

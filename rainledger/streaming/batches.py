@@ -81,8 +81,9 @@ def handle_batches(
         if new_batches == max_batches:
             _stop_from_within(query)
 
+    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
     try:
-        drain(stream.writeStream.foreachBatch(on_batch), checkpoint, interval, started.set_result)
+        drain(writer, checkpoint, interval, started.set_result)
     except StreamingQueryException:
         if failure is None:
             raise

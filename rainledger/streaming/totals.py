@@ -10,10 +10,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rainledger.operators import rollups
 from rainledger.operators.features import numeric_features
-from rainledger.operators.observations import OBSERVATION_COLUMNS, STATION_YEAR, clean_readings
+from rainledger.operators.observations import (
+    OBSERVATION_COLUMNS,
+    STATION_YEAR,
+    clean_readings,
+    with_country,
+    with_year,
+)
 from rainledger.operators.regression import LinearModel, predict
 from rainledger.scratch import materialize, scratch_scope
 from rainledger.sources.messages import MessageSource, read_observation_stream
@@ -58,12 +65,24 @@ def keep_deduplicated_totals(
     """
     spark = _stateful_session(store.spark, state_partitions)
     messages = read_observation_stream(spark, source, topics)
-    readings = clean_readings(messages, columns=OBSERVATION_COLUMNS)
-    fields = readings.select(*OBSERVATION_COLUMNS, *rollups.COUNTRY_KEY)
-    observations = fields.dropDuplicates(list(OBSERVATION_COLUMNS))
+    observations = first_sightings(clean_readings(messages, columns=OBSERVATION_COLUMNS))
     _keep_totals(observations, DEDUPLICATED_COUNTRY_TOTALS, store, checkpoint, source.interval)
 
 
+def first_sightings(readings: DataFrame) -> DataFrame:
+    """Each distinct observation of a stream, in the batch in which it first appears.
+
+    On a stream ``dropDuplicates`` would send all copies of a reading to one task, whereas an
+    aggregation merges them before the shuffle. The current time of a stream is that of its batch,
+    and is the same again if the batch is repeated.
+    """
+    stamped = readings.withColumn("batch_time", F.current_timestamp())
+    seen = stamped.groupBy(*OBSERVATION_COLUMNS).agg(
+        (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    )
+    return with_country(with_year(seen.where("is_new")))
+
+
 def keep_station_scores(
     source: MessageSource,
     stations: DataFrame,

@@ -5,11 +5,15 @@ import re
 import pytest
 
 from rainledger.operators import audit, rollups
+from rainledger.operators.observations import OBSERVATION_COLUMNS, clean_readings
 from rainledger.operators.orders import PRODUCT, of_transactions
 from rainledger.operators.skew import slice_by_range
 from rainledger.plans import feed, models, orders, sites, totals
 from rainledger.scratch import materialize
-from rainledger.tables import INTERRUPTED_ORDERS, LEDGER, LOG, STATION_BATCHES
+from rainledger.streaming.batches import drain
+from rainledger.streaming.replay import replay_table
+from rainledger.streaming.totals import first_sightings
+from rainledger.tables import INTERRUPTED_ORDERS, LEDGER, LOG, MESSAGES, STATION_BATCHES
 from tests.compare import plan_of
 
 AGGREGATING = [
@@ -29,9 +33,9 @@ AGGREGATING = [
 ]
 
 
-def shuffle_inputs(rows):
+def shuffle_inputs(query):
     """For each shuffle, the operator that feeds it."""
-    return re.findall(r"- Exchange .*\n(.*)", plan_of(rows))
+    return re.findall(r"- Exchange .*\n(.*)", plan_of(query))
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -49,6 +53,15 @@ def test_cleaning_and_routing_shuffle_nothing(spark, generated_dir, query):
     assert shuffle_inputs(query(spark, generated_dir)) == []
 
 
+def test_copies_of_a_reading_are_merged_before_the_stream_shuffles_them(spark, odd, tmp_path):
+    stream = replay_table(spark, odd.path(MESSAGES), MESSAGES, batches=1).stream(spark, MESSAGES)
+    new = first_sightings(clean_readings(stream, columns=OBSERVATION_COLUMNS))
+    writer, queries = new.writeStream.outputMode("update").format("noop"), []
+    drain(writer, str(tmp_path), on_start=queries.append)
+    (operator,) = shuffle_inputs(queries[0])
+    assert "Aggregate" in operator
+
+
 def test_training_skips_old_years_in_the_scan_and_reads_coordinates_once(spark, generated_dir):
     plan = plan_of(models.precip_training_rows(spark, generated_dir))
     assert "GreaterThanOrEqual(obs_year,1950)" in plan
