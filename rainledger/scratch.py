@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rainledger.sources.files import NewFolder
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_process_folder_lock = threading.Lock()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -23,8 +26,14 @@ def shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rainledger-"))
-    return context.getCheckpointDir()
+    with _process_folder_lock:
+        return f"file:{_process_folder().name}"
+
+
+@cache
+def _process_folder() -> tempfile.TemporaryDirectory:
+    """A folder for local sessions that name none. It is removed when Python exits."""
+    return tempfile.TemporaryDirectory(prefix="rainledger-", ignore_cleanup_errors=True)
 
 
 def new_path(spark: SparkSession, purpose: str) -> str:
@@ -44,6 +53,17 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_step(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """:func:`materialize` for a large step of a long job, which also frees the step's shuffle files.
+
+    Spark removes those only once their plan is garbage collected, and an application that mostly
+    waits for its executors may not collect for half an hour.
+    """
+    table = materialize(rows, path)
+    rows.sparkSession._jvm.System.gc()
+    return table
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Keep the block's intermediate tables in a folder of their own and remove it afterwards.
