@@ -1,0 +1,49 @@
+"""Connected components of a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rainledger.operators.skew import skew_join
+from rainledger.scratch import materialize
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """For the ids in two columns of ``links``: ``doc_id`` and ``root``, its component's least id.
+
+    Roots themselves get no row. Large-star and small-star steps (Kiveris et al., 2014) alternate
+    until every component is a star, which takes a logarithmic number of steps even on a path.
+    """
+    one, other = links.columns
+    edges = materialize(
+        links.where(F.col(one) != F.col(other)).select(
+            F.greatest(one, other).alias("doc_id"), F.least(one, other).alias("root")
+        )
+    )
+    while not _only_stars(edges):
+        edges = materialize(_small_star(materialize(_large_star(edges))))
+    return edges
+
+
+def _only_stars(edges: DataFrame) -> bool:
+    ends = edges.selectExpr("stack(2, doc_id, 1, root, 0) AS (node, is_child)")
+    roles = ends.groupBy("node").agg(F.expr("max(is_child) = 1 AND count(*) > 1 AS inner_node"))
+    return roles.where("inner_node").isEmpty()
+
+
+def _least_neighbours(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("doc_id").agg(F.min("root").alias("least"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Every node hands its greater neighbours on to its least one."""
+    above = _least_neighbours(edges).withColumnRenamed("doc_id", "root")
+    moved = skew_join(edges, above, ["root"], "left")
+    return moved.select("doc_id", F.coalesce("least", "root").alias("root"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Every node links itself and its smaller neighbours to its least one."""
+    moved = skew_join(edges, _least_neighbours(edges), ["doc_id"])
+    return moved.selectExpr("if(root = least, doc_id, root) AS doc_id", "least AS root").distinct()
