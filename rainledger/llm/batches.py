@@ -34,6 +34,23 @@ def chunks(
             yield batch.slice(first, end - first)
 
 
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], key: str, rows: int
+) -> Iterator[pa.RecordBatch]:
+    """Recut batches that are sorted by ``key`` into about ``rows`` rows, never within a group."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        for first in range(0, len(batch), rows):
+            part = batch.slice(first, rows)
+            last_group = run_starts(part[key].to_numpy())[-1]
+            if last_group:
+                yield pa.concat_batches([*held, part[:last_group]])
+                held = []
+            held.append(part[last_group:])
+    if held:
+        yield pa.concat_batches(held)
+
+
 def bounds_of(sizes: np.ndarray | list[int]) -> np.ndarray:
     """Where each of consecutive parts with these sizes starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

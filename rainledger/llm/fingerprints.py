@@ -11,25 +11,27 @@ All steps work on arrays within a row, in time n log n for n words. Nothing is s
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 KMER_WORDS = 2
 PICKS = 2
 
-_BIN_BITS = 7
+_BIN_BITS = 6
 _DIGITS = 4
 _EMPTY_BIN = "-" * _DIGITS
 # A hash and a place in the text share one long, so that sorting needs no structs.
 _PLACE_BITS = 28
 _PLACE_MASK = (1 << _PLACE_BITS) - 1
 # Thai, Lao, Chinese and Japanese put no spaces between words, so there each character is one.
-_UNSPACED = r"฀-໿⺀-鿿"
+_UNSPACED = r"\x{0E00}-\x{0EFF}\x{2E80}-\x{9FFF}"
 _WORD = rf"[^\s{_UNSPACED}]+|[{_UNSPACED}]"
 
 
 def fingerprint(text: Column | str, kmer_words: int = KMER_WORDS, picks: int = PICKS) -> Column:
-    """512 characters for a whole text: four hex digits for each of 128 bins, dashes if it is empty.
+    """256 characters for a whole text: four hex digits for each of 64 bins, dashes if it is empty.
 
     Equal texts have equal fingerprints. A null or blank text has only empty bins, and a text of
     fewer than ``kmer_words`` words is one k-mer.
@@ -56,13 +58,20 @@ def likeness(one: Column | str, other: Column | str) -> Column:
     return _let(F.array_compact(F.zip_with(bins(one), bins(other), agree)), share)
 
 
-def _let(value: Column, body) -> Column:
-    """``body(value)`` with ``value`` computed once, however often a lambda in ``body`` reads it."""
-    return F.transform(F.array(value), body)[0]
+def count_below(ascending: Column, value: Column) -> Column:
+    """How many elements of a sorted array are less than ``value``, by binary search."""
+    bits = F.sequence(F.log2(F.size(ascending) + 1).cast("int"), F.lit(0))
+
+    def advance(below: Column, bit: Column) -> Column:
+        further = below + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(ascending, further - 1) < value, further).otherwise(below)
 
+    return F.aggregate(bits, F.lit(0), advance)
 
-def _indexes(count: Column) -> Column:
-    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, however often a lambda in ``body`` reads it."""
+    return F.transform(F.array(value), body)[0]
 
 
 def _entry(digest: Column, place: Column) -> Column:
@@ -73,58 +82,45 @@ def _place(entry: Column) -> Column:
     return entry.bitwiseAND(_PLACE_MASK)
 
 
-def _digest(entry: Column) -> Column:
-    return F.shiftright(entry, _PLACE_BITS)
-
-
-def _bin(entry: Column) -> Column:
-    return F.shiftrightunsigned(entry, 64 - _BIN_BITS)
-
-
 def _sorted_kmers(words: Column, width: int) -> Column:
-    count = F.least(F.size(words), F.greatest(F.size(words) - width + 1, F.lit(1)))
-
-    def kmer(place: Column) -> Column:
-        return _entry(F.xxhash64(*(F.get(words, place + step) for step in range(width))), place)
+    """Equal k-mers end up side by side, in the order of the text."""
 
-    return F.sort_array(F.transform(_indexes(count), kmer))
+    def kmer(word: Column, place: Column) -> Column:
+        following = (F.get(words, place + step) for step in range(1, width))
+        return _entry(F.xxhash64(word, *following), place)
 
-
-def _runs(entries: Column, key, body) -> Column:
-    """``body(start, size)`` for every run of ``entries`` with the same ``key``."""
-    starts = F.filter(
-        _indexes(F.size(entries)),
-        lambda n: ~key(entries[n]).eqNullSafe(key(F.get(entries, n - 1))),
-    )
-    return _let(
-        starts,
-        lambda listed: F.transform(
-            listed, lambda at, n: body(at, F.coalesce(F.get(listed, n + 1), F.size(entries)) - at)
-        ),
-    )
+    count = F.greatest(F.size(words) - width + 1, F.lit(1))
+    return F.sort_array(F.slice(F.transform(words, kmer), 1, count))
 
 
 def _numbered(by_kmer: Column) -> Column:
-    """Hash each k-mer anew with the number of its occurrence, and sort by that hash."""
+    """Hash each repeat of a k-mer anew with the number of its occurrence, and sort again."""
 
-    def occurrences(start: Column, size: Column) -> Column:
-        return F.transform(
-            F.slice(by_kmer, start + 1, size),
-            lambda entry, number: _entry(F.xxhash64(_digest(entry), number), _place(entry)),
-        )
+    def number(entry: Column, index: Column) -> Column:
+        kmer = entry.bitwiseAND(~_PLACE_MASK)
+        repeat = _entry(F.xxhash64(kmer, index - count_below(by_kmer, kmer)), _place(entry))
+        return F.when(F.get(by_kmer, index - 1) >= kmer, repeat).otherwise(entry)
 
-    return F.sort_array(F.flatten(_runs(by_kmer, _digest, occurrences)))
+    return F.sort_array(F.transform(by_kmer, number))
 
 
 def _signature(by_priority: Column, picks: int) -> Column:
-    def tuple_hash(start: Column, size: Column) -> Column:
-        lowest = F.slice(by_priority, start + 1, F.least(size, F.lit(picks)))
-        placed = F.transform(lowest, lambda e: F.struct(_place(e), _digest(e).alias("digest")))
-        digits = F.substring(F.hex(F.xxhash64(F.sort_array(placed)["digest"])), -_DIGITS, _DIGITS)
-        return F.struct(_bin(by_priority[start]), F.lower(F.lpad(digits, _DIGITS, "0")))
+    """The leading bits of an entry are its bin, so a bin's lowest entries follow each other."""
+    shift, half = 64 - _BIN_BITS, 1 << (_BIN_BITS - 1)
+
+    def lowest(number: Column) -> Column:
+        first = count_below(by_priority, F.shiftleft(number.cast("bigint"), shift))
+        following = _let(first, lambda at: F.array(*(F.get(by_priority, at + n) for n in range(picks))))
+        return F.filter(following, lambda entry: F.shiftright(entry, shift) == number)
+
+    def place_first(entry: Column) -> Column:
+        digest = F.shiftrightunsigned(entry, _PLACE_BITS + 1)
+        return F.shiftleft(_place(entry), 63 - _PLACE_BITS).bitwiseOR(digest)
 
-    def spelled(by_bin: Column) -> Column:
-        every_bin = F.sequence(F.lit(0).cast("bigint"), F.lit((1 << _BIN_BITS) - 1))
-        return F.array_join(F.transform(every_bin, lambda n: by_bin[n]), "", _EMPTY_BIN)
+    def digits(picked: Column) -> Column:
+        in_text_order = F.sort_array(F.transform(picked, place_first))
+        digest = F.xxhash64(F.transform(in_text_order, lambda e: F.shiftleft(e, _PLACE_BITS + 1)))
+        return F.when(F.size(picked) > 0, F.substring(F.hex(digest), -_DIGITS, _DIGITS))
 
-    return _let(F.map_from_entries(_runs(by_priority, _bin, tuple_hash)), spelled)
+    bins = F.transform(F.sequence(F.lit(-half), F.lit(half - 1)), lowest)
+    return F.lower(F.array_join(F.transform(bins, digits), "", _EMPTY_BIN))

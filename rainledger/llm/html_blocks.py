@@ -77,8 +77,9 @@ def page_blocks(page: str) -> tuple[list[Block], bool]:
     total = elements[0].chars
     for element in elements[1:]:
         # Layout wrappers, such as a form around the whole page, hold the article themselves.
-        if element.has_main or (element.has_title and 2 * element.chars > total):
-            element.role = _HIDDEN if element.role == _HIDDEN else _CONTENT
+        wraps = element.has_main or (element.has_title and 2 * element.chars > total)
+        if wraps and element.role == _AROUND:
+            element.role = _CONTENT
         element.role = max(element.role, element.parent.role)
 
     by_region: dict[int, list[Block]] = {}

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,15 +41,13 @@ def cut_pieces(
     an id take no part, and rows that share an id are one document, with the greatest of their texts.
     """
     spark = docs.sparkSession
-    definition = spark.sparkContext.broadcast(Tokenizer.from_file(tokenizer_path).to_str())
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    by_word = _splits_at_spaces(tokenizer)
+    definition = spark.sparkContext.broadcast(tokenizer.to_str())
     threads = int(spark.conf.get("spark.task.cpus", "1"))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = word_cache.load_tokenizer(definition.value, threads)
-        cache = word_cache.WordCache(
-            lambda words: pa.record_batch({"ids": word_cache.encode_words(tokenizer, words)})
-        )
-        by_word = _splits_at_spaces(tokenizer)
+        cache = _cached_words(definition.value, threads)
         for chunk in chunks(batches, max_bytes=word_cache.CHUNK_BYTES):
             texts = Texts(chunk["text"])
             words, bounds = cache.look_up(texts, _word_starts(texts.data) & by_word)
@@ -173,6 +172,15 @@ def _slots(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[int, .
         sequence += windows
 
 
+@lru_cache(maxsize=1)
+def _cached_words(definition: str, threads: int) -> word_cache.WordCache:
+    """One cache per worker process, which its later tasks find warm."""
+    tokenizer = word_cache.load_tokenizer(definition, threads)
+    return word_cache.WordCache(
+        lambda words: pa.record_batch({"ids": word_cache.encode_words(tokenizer, words)})
+    )
+
+
 def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
     """Whether the byte-level pattern alone decides where tokens may start."""
     splitter = tokenizer.pre_tokenizer

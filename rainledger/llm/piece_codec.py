@@ -7,6 +7,7 @@ shuffles anything.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -40,19 +41,7 @@ def encode_pieces(docs: DataFrame, model_path: str, threads: int = 2) -> DataFra
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         proto, definition, decoder = shared.value
-        tokenizer = word_cache.load_tokenizer(definition, threads)
-        original = SentencePieceProcessor(model_proto=proto)
-
-        def describe(spaced_words: list[str]) -> pa.RecordBatch:
-            words = [word[1:] for word in spaced_words]
-            ids = word_cache.encode_words(tokenizer, words)
-            expected = pa.array(original.encode(words, num_threads=threads), ids.type)
-            differs = np.zeros(len(words), np.int8)
-            if not ids.equals(expected):
-                differs[:] = [a != b for a, b in zip(ids.to_pylist(), expected.to_pylist())]
-            return pa.record_batch({"ids": ids, "differs": differs})
-
-        cache = word_cache.WordCache(describe)
+        cache = _cached_words(proto, definition, threads)
         for chunk in chunks(batches, max_bytes=word_cache.CHUNK_BYTES):
             # With a space in front, the first word of a text looks like all the others.
             spaced = Texts(pc.utf8_replace_slice(chunk["text"], 0, 0, " "))
@@ -83,6 +72,24 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     return encoded.withColumn("text", decode("ids"))
 
 
+@lru_cache(maxsize=1)
+def _cached_words(proto: bytes, definition: str, threads: int) -> word_cache.WordCache:
+    """Each word's ids and whether ``sentencepiece`` differs. A worker's later tasks find it warm."""
+    tokenizer = word_cache.load_tokenizer(definition, threads)
+    original = SentencePieceProcessor(model_proto=proto)
+
+    def describe(spaced_words: list[str]) -> pa.RecordBatch:
+        words = [word[1:] for word in spaced_words]
+        ids = word_cache.encode_words(tokenizer, words)
+        expected = pa.array(original.encode(words, num_threads=threads), ids.type)
+        differs = np.zeros(len(words), np.int8)
+        if not ids.equals(expected):
+            differs[:] = [a != b for a, b in zip(ids.to_pylist(), expected.to_pylist())]
+        return pa.record_batch({"ids": ids, "differs": differs})
+
+    return word_cache.WordCache(describe)
+
+
 class _Decoder:
     """Looks up the bytes of all ids of a batch at once."""
 

@@ -12,8 +12,8 @@ strings have their anchors in the same places, and about one position in ``seed
    belongs to the anchor among its first ``seed`` positions, and can only equal a window whose anchor
    has the same first rank. Where windows stick out of the repeats, they are compared one by one.
 
-The result is that of a full suffix array, unless two 64-bit hashes collide between strings that
-also agree in a neighbouring seed. Ranks are counted before they are shuffled and handed back by
+The result is that of a full suffix array, unless the 64-bit hashes of two seeds or
+windows collide. Ranks are counted before they are shuffled and handed back by
 joins that can split a hot key, so no task needs all the places of a common passage.
 """
 
@@ -27,28 +27,42 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import BinaryType
 
-from rainledger.llm.batches import GOLDEN, Texts, as_lists, chunks, mix
+from rainledger.llm.batches import (
+    GOLDEN,
+    Texts,
+    as_lists,
+    chunks,
+    places_in,
+    run_starts,
+    whole_groups,
+)
 from rainledger.llm.corpus import one_per_id, texts_of, whole_text
 from rainledger.operators.skew import skew_join
 from rainledger.scratch import materialize, materialize_step, new_path, scratch_scope
 
 MIN_BYTES = 200
-SEED_BYTES = 64
+SEED_BYTES = 96
+LOT_ROWS = 10_000
 
 _CHUNK_BYTES = 1 << 17
+_CHUNK_EXCERPTS = 1000
+_COMPARED = pa.schema(
+    {"doc_id": pa.int64(), "start": pa.int32(), "size": pa.int32(), "digest": pa.int64()}
+)
 _ANCHORS = "doc_id bigint, seed bigint, start int, hop int, lead int, windows int"
 
 
 def repeated_spans(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, seed: int = SEED_BYTES
+    docs: DataFrame, min_bytes: int = MIN_BYTES, seed: int = SEED_BYTES, lot_rows: int = LOT_ROWS
 ) -> DataFrame:
     """The bytes covered by a string of ``min_bytes`` that also starts anywhere else in ``docs``.
 
     Returns ``doc_id`` and ``spans``, the maximal runs (start, stop) of such UTF-8 bytes, for the
     documents that have any. All occurrences count, also overlapping ones in one document, but no
-    string crosses documents. ``seed`` trades work against shuffle and does not change the result.
+    string crosses documents. ``seed`` and ``lot_rows`` shape the work and not the result.
 
     A null text is empty. Rows without an id take no part, and rows that share an id are one
     document, with the greatest of their texts.
@@ -64,11 +78,9 @@ def repeated_spans(
         reaches = anchors.where("windows > 0").selectExpr(
             "doc_id", "start - lead AS start", f"windows + {min_bytes - 1} AS size", "rank"
         )
-        coarse = materialize_step(
-            _merge(repeats.unionByName(reaches, allowMissingColumns=True))
-        )
+        coarse = materialize_step(_merge(repeats.unionByName(reaches, allowMissingColumns=True)))
         unsettled = coarse.select(F.explode("unsettled").alias("rank")).distinct()
-        ends = _exact_ends(texts, skew_join(reaches, unsettled, ["rank"], "left_semi"), min_bytes)
+        ends = _exact_ends(texts, reaches, unsettled, min_bytes, lot_rows)
         found = coarse.selectExpr("doc_id", "inline(spans)").selectExpr(
             "doc_id", "start", "stop - start AS size", "bigint(NULL) AS rank"
         )
@@ -114,13 +126,10 @@ def _anchors(
         windows = np.minimum(np.append(firsts[1:], end[-1]), end - min_bytes + 1) - firsts
         fits = at + seed <= end
         firsts, at, owner, windows = firsts[fits], at[fits], owner[fits], windows[fits]
-        digest = np.zeros(len(at), np.uint64)
-        for offset in range(0, seed, 8):
-            digest = mix(digest + _prefixes(texts.octets[at + offset], seed - offset) + GOLDEN)
         hops = at[np.searchsorted(at, at + seed, "right") - 1] - at
         numbers = at - texts.bounds[owner], hops, at - firsts, windows.clip(0)
         yield pa.record_batch(
-            [chunk["doc_id"].take(owner), digest.view(np.int64), *np.array(numbers, np.int32)],
+            [chunk["doc_id"].take(owner), _digests(texts, at, seed), *np.array(numbers, np.int32)],
             ["doc_id", "seed", "start", "hop", "lead", "windows"],
         )
 
@@ -149,14 +158,25 @@ def _minimisers(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(firsts), np.concatenate(lowest)
 
 
+def _digests(texts: Texts, starts: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` bytes from each of ``starts`` on."""
+    digests = np.zeros(len(starts), np.uint64)
+    for offset in range(0, size, 8):
+        digests += _prefixes(texts.octets[offset:][starts], size - offset)
+        digests *= GOLDEN
+        digests ^= digests >> np.uint64(32)
+        digests *= GOLDEN
+    return digests.view(np.int64)
+
+
 def _prefixes(octets: np.ndarray, size: int) -> np.ndarray:
-    return octets & np.uint64((1 << 8 * min(size, 8)) - 1)
+    return octets if size >= 8 else octets & np.uint64((1 << 8 * size) - 1)
 
 
 def _rerank(suffixes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Replace ``key`` by its rank in sorted order, and drop the suffixes whose key is unique."""
+    """Replace ``key`` by a rank from sorting the keys, and drop the suffixes whose key is unique."""
     shared = suffixes.groupBy(*key).count().where("count > 1").drop("count")
-    ranks = shared.orderBy(*key).withColumn("rank", F.monotonically_increasing_id())
+    ranks = shared.sortWithinPartitions(*key).withColumn("rank", F.monotonically_increasing_id())
     # Once written down, the numbering cannot change when a lost task is run again.
     return suffixes.join(materialize_step(ranks), list(key)).drop(*key)
 
@@ -221,42 +241,74 @@ def _merged(start: np.ndarray, size: np.ndarray, rank: np.ndarray) -> tuple[np.n
     return opens, closes, np.unique(rank[stop > covered_until])
 
 
-def _exact_ends(texts: DataFrame, reaches: DataFrame, min_bytes: int) -> DataFrame:
-    """The repeated windows (doc_id, start, size) within the ``reaches`` of the given anchors.
+def _exact_ends(
+    texts: DataFrame, reaches: DataFrame, ranks: DataFrame, min_bytes: int, lot_rows: int
+) -> DataFrame:
+    """The repeated windows (doc_id, start, size) within the ``reaches`` that have one of ``ranks``.
 
-    Reaches with the same bytes are repeats as a whole, and their windows are compared only once.
+    The reaches of a rank are compared in lots of about ``lot_rows``. If a rank needs several lots,
+    each lot passes on its distinct windows, and those are compared across the lots.
     """
-    listed = reaches.groupBy("doc_id").agg(
-        F.collect_list(F.struct("start", "size", "rank")).alias("reaches")
+    counts = reaches.groupBy("rank").count().join(ranks, "rank", "left_semi")
+    lots = materialize(counts.select("rank", F.ceil(F.col("count") / lot_rows).alias("lots")))
+    listed = (
+        reaches.join(lots, "rank")
+        .repartition("doc_id")
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("start", "size", "rank", "lots")).alias("reaches"))
     )
-    excerpts = materialize_step(
+    excerpts = (
         texts.select("doc_id", F.col("text").cast("binary"))
         .join(listed, "doc_id")
         .selectExpr("doc_id", "text", "inline(reaches)")
-        .selectExpr("doc_id", "start", "size", "rank", "substring(text, start + 1, size) AS bytes")
-        .withColumn("digest", F.xxhash64("bytes"))
-    )
-    distinct = materialize_step(
-        excerpts.groupBy("rank", "digest", "bytes").agg(
-            F.count("*").alias("copies"),
-            F.min("doc_id").alias("doc_id"),
-            F.min("start").alias("start"),
+        .selectExpr(
+            "xxhash64(rank, pmod(xxhash64(doc_id, start), lots)) AS lot",
+            "lots > 1 AS partial",
+            "doc_id",
+            "start",
+            "substring(text, start + 1, size) AS bytes",
         )
     )
-    copied = distinct.where("copies > 1").select("rank", "digest")
-    in_doubt = distinct.where("copies = 1").select("rank").distinct()
-    windows = (
-        materialize(skew_join(distinct, in_doubt, ["rank"], "left_semi"))
-        .selectExpr("*", f"explode(sequence(0, length(bytes) - {min_bytes})) AS shift")
-        .withColumn("digest", F.expr(f"xxhash64(substring(bytes, shift + 1, {min_bytes}))"))
-    )
-    totals = windows.groupBy("rank", "digest").agg(F.sum("copies").alias("copies"))
-    repeated = materialize_step(totals.where("copies > 1").select("rank", "digest"))
-    single = windows.where("copies = 1").join(repeated, ["digest", "rank"], "left_semi")
-    whole = excerpts.join(copied, ["digest", "rank"], "left_semi")
-    return whole.select("doc_id", "start", "size").union(
-        single.selectExpr("doc_id", "start + shift", str(min_bytes))
+    compared = materialize_step(
+        excerpts.repartition("lot")
+        .sortWithinPartitions("lot")
+        .mapInArrow(partial(_compare_windows, min_bytes=min_bytes), from_arrow_schema(_COMPARED))
     )
+    passed_on = compared.where("digest IS NOT NULL")
+    in_several = passed_on.groupBy("digest").count().where("count > 1")
+    across = skew_join(passed_on, in_several, ["digest"], "left_semi")
+    return compared.where("digest IS NULL").unionByName(across).drop("digest")
+
+
+def _compare_windows(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Runs of repeated windows, without a digest, and the windows to pass on, with theirs."""
+    for chunk in whole_groups(batches, "lot", _CHUNK_EXCERPTS):
+        coded = pc.dictionary_encode(chunk["bytes"])
+        texts, codes = Texts(coded.dictionary), coded.indices.to_numpy()
+        _, first_rows, copies = np.unique(codes, return_index=True, return_counts=True)
+        sizes = np.diff(texts.bounds)
+        owners = np.repeat(np.arange(len(sizes)), sizes - min_bytes + 1)
+        shifts = places_in(sizes - min_bytes + 1)
+        digests = _digests(texts, texts.bounds[owners] + shifts, min_bytes)
+        order = np.argsort(digests)
+        distinct = run_starts(digests[order])
+        times = np.diff(distinct, append=len(order))
+
+        def located(rows: np.ndarray, shift, size, digest=None) -> pa.RecordBatch:
+            starts = chunk["start"].to_numpy()[rows] + shift
+            digest = pa.nulls(len(rows)) if digest is None else digest
+            columns = [chunk["doc_id"].take(rows), starts, np.full(len(rows), size), digest]
+            return pa.record_batch(columns, _COMPARED)
+
+        copied = np.flatnonzero(copies[codes] > 1)
+        yield located(copied, 0, sizes[codes[copied]])
+        hits = np.sort(order[np.repeat(times > 1, times)])
+        runs = run_starts(texts.bounds[owners[hits]] + shifts[hits] - np.arange(len(hits)))
+        run_sizes = np.diff(runs, append=len(hits)) + min_bytes - 1
+        yield located(first_rows[owners[hits[runs]]], shifts[hits[runs]], run_sizes)
+        shown = order[distinct]
+        shown = shown[chunk["partial"].to_numpy(zero_copy_only=False)[first_rows[owners[shown]]]]
+        yield located(first_rows[owners[shown]], shifts[shown], min_bytes, digests[shown])
 
 
 @F.arrow_udf(BinaryType())
