@@ -26,13 +26,17 @@ def shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return f"file:{process_folder()}"
+
+
+def process_folder() -> str:
+    """A folder on this machine alone, which is removed when Python exits."""
     with _process_folder_lock:
-        return f"file:{_process_folder().name}"
+        return _process_folder().name
 
 
 @cache
 def _process_folder() -> tempfile.TemporaryDirectory:
-    """A folder for local sessions that name none. It is removed when Python exits."""
     return tempfile.TemporaryDirectory(prefix="rainledger-", ignore_cleanup_errors=True)
 
 

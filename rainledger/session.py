@@ -2,22 +2,46 @@
 
 from __future__ import annotations
 
+import shutil
+import threading
 from collections.abc import Mapping
+from functools import cache
+from pathlib import Path
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+from rainledger.scratch import process_folder
+
 SETTINGS = {
     # Settlement passes and stream batches repeat some hundred generated classes. With the default
     # of 100 they evict each other, so each is compiled and warmed up again every time.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Order files are tiny. At the default cost of 4 MB a task would get only 32 of them.
+    # Appended batches are tiny files. At the default cost of 4 MB a task would get only 32.
     "spark.sql.files.openCostInBytes": "256k",
 }
 
+_shipping = threading.Lock()
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or return the running one. ``settings`` add to or replace ``SETTINGS``."""
     chosen = {**SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let the session's Python workers import this package, even if it is not installed there."""
+    with _shipping:
+        _ship_once(spark.sparkContext)
+
+
+@cache
+def _ship_once(context: SparkContext) -> None:
+    package = Path(__file__).parent
+    # A package that runs from an archive came by --py-files, and so is on the executors already.
+    if package.is_dir():
+        name = f"{process_folder()}/{package.name}-{context.applicationId}"
+        context.addPyFile(shutil.make_archive(name, "zip", package.parent, package.name))
