@@ -7,8 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rainledger.session import ship_package
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One of the folder's tables, in a session whose workers can run the operators on it."""
+    ship_package(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

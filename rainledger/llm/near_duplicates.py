@@ -36,8 +36,8 @@ from rainledger.llm.batches import (
     mix,
     shingles,
 )
-from rainledger.llm.components import connected_components
 from rainledger.llm.corpus import one_per_id, texts_of
+from rainledger.operators.components import connected_components
 from rainledger.operators.skew import skew_join
 from rainledger.scratch import materialize, materialize_step, new_path, scratch_scope
 
