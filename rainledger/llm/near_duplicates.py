@@ -169,7 +169,8 @@ def _aligned(pairs: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFr
 
 
 def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    return rows.join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+    joined = rows.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    return joined.withColumn("root", F.coalesce("root", "doc_id"))
 
 
 def _in_mixed_buckets(shared: DataFrame, roots: DataFrame) -> DataFrame:
