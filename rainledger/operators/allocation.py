@@ -6,16 +6,19 @@ can be decided without knowing the fate of all earlier ones:
 
 * a line's ``slack`` is the stock that would remain after it if every earlier order not yet refused
   got what it claims. An order with no negative slack succeeds whatever happens;
-* a line is ``doomed`` if it would not fit even if every earlier undecided order failed. Its order
-  is refused whatever happens.
+* its ``room`` is what would remain if every earlier undecided order failed. An order with negative
+  room is ``doomed``: it is refused whatever happens.
 
-A pass computes both bounds with distributed running totals and keeps only the orders still in
-doubt, the *queue*. Refusals add to the slack of later lines and successes can doom them. The first
-order in the queue depends on no undecided one, so every pass decides at least that.
+Every pass does the same, at any size:
 
-When no more than ``replay_lines`` are left, one task plays them through in turn. If passes stall on
-a long chain of orders that each hinge on the one before, that many lines from the head of the queue
-are played through between passes. Either way the outcome is exactly the sequential one.
+1. Distributed running totals give both bounds. The orders still in doubt are the *queue*, of which
+   only the lines that are short, or come before a short one, still matter.
+2. Orders that are linked by such lines form a group. No group can affect another.
+3. All groups are played through in parallel, a large one in blocks of consecutive turns. A block
+   narrows the bounds by its own decisions, and leaves open what still hinges on an earlier block.
+
+The first block of a group hinges on nothing, so every pass makes progress in every group, and the
+outcome is exactly the sequential one.
 """
 
 from __future__ import annotations
@@ -23,50 +26,65 @@ from __future__ import annotations
 import itertools
 import logging
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rainledger.functions.hashing import key_hash
+from rainledger.operators.components import connected_components
 from rainledger.operators.frames import stack
 from rainledger.operators.orders import PRODUCT
 from rainledger.operators.skew import SLICE, running_totals, skew_join, slice_by_range
 from rainledger.scratch import materialize, new_path, scratch_scope
+from rainledger.session import ship_package
 
 TURN = "file_name"
-REPLAY_LINES = 100_000
+BLOCK_LINES = 100_000
 
 _LINE = (TURN, *PRODUCT, SLICE)
+_QUEUED = (*_LINE, "claim", "slack", "room", "doomed")
+_OUTPUT_ROWS = 10_000
 _log = logging.getLogger(__name__)
 
 
-def refused_orders(lines: DataFrame, replay_lines: int = REPLAY_LINES) -> DataFrame:
+def refused_orders(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """The names of the orders that fail for lack of stock, as a stored table.
 
     ``lines`` have an ``amount`` and their product's opening ``stock``, and are sliced by product
-    and turn. ``replay_lines`` changes only the speed, never the result.
+    and turn. ``block_lines`` bounds what a task holds at once, and never changes the result.
     """
+    ship_package(lines.sparkSession)
     result_path = new_path(lines.sparkSession, "refused")
     with scratch_scope(lines.sparkSession):
-        refused_lines = stack(_find_refusals(lines, replay_lines))
+        refused_lines = stack(_queues(lines, block_lines)).where("doomed")
         return materialize(refused_lines.select(TURN).distinct(), result_path)
 
 
-def _find_refusals(lines: DataFrame, replay_lines: int) -> Iterator[DataFrame]:
-    bounds = materialize(_opening_bounds(lines))
-    undecided = bounds.count()
-    while undecided > replay_lines:
-        _log.info("%d order lines are still undecided", undecided)
-        queue = _in_doubt(bounds)
-        before, undecided = undecided, queue.where("NOT doomed").count()
-        if before - undecided < replay_lines < undecided:
-            queue = _replay_head(queue, replay_lines)
-            undecided = queue.where("NOT doomed").count()
-        yield queue.where("doomed")
+def play_blocks(contested: DataFrame, block_lines: int) -> DataFrame:
+    """The queue after one round of play. An order too large for a block is left to the bounds."""
+    placed = skew_join(contested, _blocks(contested, block_lines), [TURN])
+    fits = F.col("size") <= block_lines
+    blocks = placed.where(fits).select("block", *_QUEUED)
+    played = blocks.repartition("block").sortWithinPartitions("block", TURN)
+    played = played.mapInArrow(_play, blocks.schema)
+    return played.select(*_QUEUED).union(placed.where(~fits).select(*_QUEUED))
+
+
+def _queues(lines: DataFrame, block_lines: int) -> Iterator[DataFrame]:
+    """The queue after each step. Every refused order is ``doomed`` in one of them."""
+    bounds = _opening_bounds(lines)
+    for number in itertools.count(1):
+        _log.info("Settlement pass %d", number)
+        yield (queue := _in_doubt(materialize(bounds)))
+        contested = materialize(_tighter_bounds(queue))
+        if contested.isEmpty():
+            return
+        yield (queue := materialize(play_blocks(contested, block_lines)))
+        if queue.where("NOT doomed").isEmpty():
+            return
         bounds = _tighter_bounds(queue)
-    yield _replay(bounds)
 
 
 def _opening_bounds(lines: DataFrame) -> DataFrame:
@@ -83,15 +101,22 @@ def _opening_bounds(lines: DataFrame) -> DataFrame:
 
 
 def _tighter_bounds(queue: DataFrame) -> DataFrame:
-    """Drop the doomed orders from the queue, returning their claims to the lines after them."""
+    """Return the doomed orders' claims to later lines, and keep only the lines that still matter."""
     claims = queue.selectExpr(
         "*", "IF(doomed, claim, 0) AS returned", "IF(doomed, 0, claim) AS undecided"
     )
+    totals = running_totals(
+        claims.withColumn("short", F.expr("int(NOT doomed AND slack < 0)")),
+        PRODUCT,
+        [TURN],
+        ["returned", "undecided", "short"],
+    )
     return (
-        running_totals(claims, PRODUCT, [TURN], ["returned", "undecided"])
-        .where("NOT doomed")
+        totals.where("NOT doomed AND short_before < short_total")
         .withColumn("slack", F.expr("slack + returned_before"))
-        .selectExpr(*_LINE, "claim", "slack", "slack + undecided_before < 0 AS doomed")
+        .withColumn("room", F.expr("slack + undecided_before"))
+        .withColumn("doomed", F.expr("room < 0"))
+        .select(*_QUEUED)
     )
 
 
@@ -102,40 +127,40 @@ def _in_doubt(bounds: DataFrame) -> DataFrame:
     return materialize(skew_join(bounds.drop("doomed"), verdicts, [TURN]))
 
 
-def _replay_head(queue: DataFrame, replay_lines: int) -> DataFrame:
-    """The queue after deciding as many of its first orders as have ``replay_lines`` together."""
-    sizes = queue.groupBy(TURN).agg(F.count("*").alias("size"), F.lit(0).alias("everyone"))
-    placed = running_totals(slice_by_range(sizes, TURN), ["everyone"], [TURN], ["size"])
-    (last,) = placed.where(f"size_before + size <= {replay_lines}").agg(F.max(TURN)).first()
-    if last is None:
-        return queue
-    in_head = F.col(TURN) <= last
-    refused = _replay(queue.where(in_head)).withColumn("doomed", F.lit(True))
-    return materialize(queue.where(~in_head).unionByName(refused))
-
-
-def _replay(head: DataFrame) -> DataFrame:
-    """The refused orders' lines among the first of the queue. The caller bounds their number."""
-    columns = (TURN, *PRODUCT, "claim", "slack", "doomed")
-
-    # Nested, so that it is sent to the executors whole and they need not have this package.
-    def play(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        lines = itertools.chain.from_iterable(
-            zip(*(batch[column].to_numpy(zero_copy_only=False).tolist() for column in columns))
-            for batch in batches
-        )
-        returned, refusals = Counter(), []
-        for name, order in itertools.groupby(lines, key=lambda line: line[0]):
-            claims, fails = {}, False
-            for _, site, product_id, claim, slack, doomed in order:
-                claims[site, product_id] = claim
-                fails = fails or doomed or slack + returned[site, product_id] < 0
-            if fails:
-                returned.update(claims)
-                refusals.append(name)
-        names = pa.array(refusals, pa.string())
-        for batch in batches:
-            yield batch.filter(pc.is_in(batch[TURN], names))
-
-    return head.repartition(1).sortWithinPartitions(TURN).mapInArrow(play, head.schema)
+def _blocks(contested: DataFrame, block_lines: int) -> DataFrame:
+    """Each order's ``size`` and ``block``: its group, cut after every ``block_lines`` lines.
+
+    Products are known by their hashes here, since a collision would merely join two groups.
+    """
+    lines = contested.select(TURN, key_hash(PRODUCT).alias("product"))
+    orders = lines.groupBy(TURN).agg(F.min("product").alias("node"), F.count("*").alias("size"))
+    roots = connected_components(skew_join(lines, orders, [TURN]).select("node", "product"))
+    grouped = skew_join(orders, roots, ["node"], "left").withColumn("root", F.nvl("root", "node"))
+    placed = running_totals(slice_by_range(grouped, "root", TURN), ["root"], [TURN], ["size"])
+    return placed.selectExpr(TURN, "size", f"xxhash64(root, size_before DIV {block_lines}) AS block")
+
+
+def _play(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    first = next(batches, None)
+    if first is None:
+        return
+    lines = (line for batch in itertools.chain([first], batches) for line in batch.to_pylist())
+    blocks = itertools.groupby(lines, key=lambda line: line["block"])
+    queue = (line for _, block in blocks for line in _play_block(block))
+    while rows := list(itertools.islice(queue, _OUTPUT_ROWS)):
+        yield pa.RecordBatch.from_pylist(rows, first.schema)
+
+
+def _play_block(lines: Iterable[dict]) -> Iterator[dict]:
+    """Give each order its turn, and pass on the lines of those that are refused or still open."""
+    taken, returned = Counter(), Counter()
+    for _, own in itertools.groupby(lines, key=lambda line: line[TURN]):
+        order = {(line["site"], line["product_id"]): line for line in own}
+        claims = {product: line["claim"] for product, line in order.items()}
+        if any(line["room"] < taken[product] for product, line in order.items()):
+            returned.update(claims)
+            yield from ({**line, "doomed": True} for line in order.values())
+        elif any(line["slack"] + returned[product] < 0 for product, line in order.items()):
+            yield from order.values()
+        else:
+            taken.update(claims)

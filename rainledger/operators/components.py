@@ -2,48 +2,67 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainledger.operators.skew import skew_join
 from rainledger.scratch import materialize
+from rainledger.session import ship_package
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For the ids in two columns of ``links``: ``doc_id`` and ``root``, its component's least id.
+    """For the ids in the two columns of ``links``: ``node`` and ``root``, its component's least id.
 
     Roots themselves get no row. Large-star and small-star steps (Kiveris et al., 2014) alternate
-    until every component is a star, which takes a logarithmic number of steps even on a path.
+    until every component is a star, which takes a logarithmic number of steps even on a path. Before
+    each, the tasks shorten the paths within their own batches.
     """
-    one, other = links.columns
-    edges = materialize(
-        links.where(F.col(one) != F.col(other)).select(
-            F.greatest(one, other).alias("doc_id"), F.least(one, other).alias("root")
-        )
-    )
+    ship_package(links.sparkSession)
+    edges = _flattened(links)
     while not _only_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        edges = _flattened(_small_star(materialize(_large_star(edges))))
     return edges
 
 
+def _flattened(links: DataFrame) -> DataFrame:
+    return materialize(links.mapInArrow(_as_stars, "node bigint, root bigint"))
+
+
+def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace a batch's links by one from each node to the least that they connect it with."""
+    for batch in batches:
+        nodes, ends = np.unique(np.concatenate(batch.columns), return_inverse=True)
+        ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
+        while (roots[ends[0]] != roots[ends[1]]).any():
+            np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+            while (roots[roots] != roots).any():
+                roots = roots[roots]
+        children = nodes[roots] != nodes
+        yield pa.record_batch({"node": nodes[children], "root": nodes[roots[children]]})
+
+
 def _only_stars(edges: DataFrame) -> bool:
-    ends = edges.selectExpr("stack(2, doc_id, 1, root, 0) AS (node, is_child)")
+    ends = edges.selectExpr("stack(2, node, 1, root, 0) AS (node, is_child)")
     roles = ends.groupBy("node").agg(F.expr("max(is_child) = 1 AND count(*) > 1 AS inner_node"))
     return roles.where("inner_node").isEmpty()
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("doc_id").agg(F.min("root").alias("least"))
+    return edges.groupBy("node").agg(F.min("root").alias("least"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Every node hands its greater neighbours on to its least one."""
-    above = _least_neighbours(edges).withColumnRenamed("doc_id", "root")
+    above = _least_neighbours(edges).withColumnRenamed("node", "root")
     moved = skew_join(edges, above, ["root"], "left")
-    return moved.select("doc_id", F.coalesce("least", "root").alias("root"))
+    return moved.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Every node links itself and its smaller neighbours to its least one."""
-    moved = skew_join(edges, _least_neighbours(edges), ["doc_id"])
-    return moved.selectExpr("if(root = least, doc_id, root) AS doc_id", "least AS root").distinct()
+    moved = skew_join(edges, _least_neighbours(edges), ["node"])
+    return moved.selectExpr("if(root = least, node, root) AS node", "least AS root").distinct()

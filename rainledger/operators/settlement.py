@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainledger.operators.allocation import REPLAY_LINES, TURN, refused_orders
+from rainledger.operators.allocation import BLOCK_LINES, TURN, refused_orders
 from rainledger.operators.orders import (
     LEDGER_KEY,
     PRODUCT,
@@ -51,7 +51,7 @@ class Settlement:
 
 
 def settle_orders(
-    demand: DataFrame, inventory: DataFrame, replay_lines: int = REPLAY_LINES
+    demand: DataFrame, inventory: DataFrame, block_lines: int = BLOCK_LINES
 ) -> Settlement:
     """Decide valid orders in file-name order, each all-or-nothing.
 
@@ -59,7 +59,7 @@ def settle_orders(
     from the inventory or has a null stock fills nothing.
     """
     lines = slice_by_range(with_stock(demand, inventory).drop("product_known"), *PRODUCT, TURN)
-    return Settlement(lines, refused_orders(lines, replay_lines))
+    return Settlement(lines, refused_orders(lines, block_lines))
 
 
 def validate_and_settle(
@@ -70,7 +70,8 @@ def validate_and_settle(
     used_ids: DataFrame | None = None,
 ) -> tuple[DataFrame, Settlement]:
     """The result of ``validate_orders`` for these arguments, and the valid orders' settlement."""
-    orders = materialize(validate_orders(routed, inventory, ledger, files, used_ids))
+    checked = validate_orders(routed, inventory, ledger, files, used_ids)
+    orders = materialize(checked.drop("line_count", "category_count"))
     return orders, settle_orders(valid_lines(routed, orders).drop("category_id"), inventory)
 
 

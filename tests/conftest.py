@@ -6,12 +6,13 @@ import os
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from rainledger.session import build_session
 from rainledger.sources.exports import Exports
 from rainledger.sources.folder_store import FolderStore
 from tests import odd_tables
+from tests.compare import plan_of
 
 
 @pytest.fixture(scope="session")
@@ -63,6 +64,19 @@ def as_if_large(settings: Callable[[dict[str, str]], None]) -> None:
     )
 
 
+@pytest.fixture
+def plans_run(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The physical plan of every Parquet table that is written during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, path: str) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def generated_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -1,15 +1,19 @@
 """Settlement, against a worked example and against a loop that takes one order at a time."""
 
+import os
 import random
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from rainledger.operators import allocation
 from rainledger.operators.inventory import apply_orders, closing_levels, restock
-from rainledger.operators.settlement import restock_needs, settle_orders
+from rainledger.operators.orders import route_orders
+from rainledger.operators.settlement import restock_needs, settle_orders, validate_and_settle
 from rainledger.plans import orders as order_plans
-from rainledger.tables import INVENTORY
+from rainledger.sources.exports import Exports
+from rainledger.tables import CATEGORY_SITES, INVENTORY, LEDGER, ORDER_LINES
 from tests.odd_tables import LONG_ID, frame
 
 DEMAND = "file_name string, site string, product_id bigint, amount int"
@@ -92,14 +96,14 @@ def test_any_small_market_settles_in_turn(spark, orders, stock):
     assert_settles_in_turn(spark, orders, stock)
 
 
-def test_the_distributed_passes_alone_reach_the_sequential_outcome(spark):
-    assert_settles_in_turn(spark, *random_market(1, 60, 12), replay_lines=0)
+def test_the_bounds_alone_reach_the_sequential_outcome(spark):
+    assert_settles_in_turn(spark, *random_market(1, 60, 12), block_lines=1)
 
 
 @pytest.mark.usefixtures("as_if_large")
 def test_a_hot_product_spread_over_slices_settles_in_turn(spark):
     orders, stock = random_market(2, 2_000, 200)
-    settlement = assert_settles_in_turn(spark, orders, stock, replay_lines=600)
+    settlement = assert_settles_in_turn(spark, orders, stock, block_lines=600)
     hot = settlement.turns().where("site = 'site0' AND product_id = 0").sort("file_name").collect()
     assert len({line.slice_no for line in hot}) > 1
     left = stock[0]
@@ -112,14 +116,14 @@ def test_a_hot_product_spread_over_slices_settles_in_turn(spark):
 def test_a_chain_in_which_each_order_hinges_on_the_one_before(spark):
     orders = {f"{n:04}.csv": {n: 1, n + 1: 1} for n in range(1_000)}
     stock = dict.fromkeys(range(1_001), 1)
-    settlement = assert_settles_in_turn(spark, orders, stock, replay_lines=700)
+    settlement = assert_settles_in_turn(spark, orders, stock, block_lines=700)
     assert settlement.refused.count() == 500
 
 
-def test_orders_larger_than_one_task_may_replay(spark):
+def test_orders_larger_than_a_block(spark):
     orders = {f"{n}.csv": dict.fromkeys(range(29 * n, 29 * n + 30), 1) for n in range(4)}
     orders["z.csv"] = dict.fromkeys(range(120), 1)
-    assert_settles_in_turn(spark, orders, dict.fromkeys(range(120), 1), replay_lines=20)
+    assert_settles_in_turn(spark, orders, dict.fromkeys(range(120), 1), block_lines=20)
 
 
 def test_restocking_to_the_needed_levels_fills_every_refused_order(spark):
@@ -132,5 +136,24 @@ def test_restocking_to_the_needed_levels_fills_every_refused_order(spark):
     assert settle_orders(first.refused_lines(), restocked).refused.isEmpty()
 
 
+def test_a_long_chain_with_the_default_settings(spark):
+    orders = {f"{n:05}.csv": {n: 1, n + 1: 1} for n in range(allocation.BLOCK_LINES * 6 // 10)}
+    assert_settles_in_turn(spark, orders, dict.fromkeys(range(len(orders) + 1), 1))
+
+
+def test_the_largest_generated_backlog_settles_in_turn_without_a_single_partition(spark, plans_run):
+    exports = Exports(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    routed = route_orders(exports.read(ORDER_LINES), exports.read(CATEGORY_SITES))
+    _, settlement = validate_and_settle(routed, exports.read(INVENTORY), exports.read(LEDGER))
+    orders, stock = {}, {}
+    for line in settlement.lines.toArrow().to_pylist():
+        product = line["site"], line["product_id"]
+        orders.setdefault(line["file_name"], {})[product] = line["amount"]
+        stock[product] = line["stock"]
+    assert sorted(name for (name,) in settlement.refused.collect()) == refused_in_turn(orders, stock)
+    assert any("hashpartitioning(block" in plan for plan in plans_run)
+    assert not any("SinglePartition" in plan for plan in plans_run)
+
+
 def test_nothing_to_settle(spark):
     assert_settles_in_turn(spark, {}, {0: 1})
