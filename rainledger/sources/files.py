@@ -1,12 +1,13 @@
 """Small-file operations on any file system that the Spark session can reach.
 
-They serve commit records and saved models. Table data always goes through Spark's own readers
-and writers.
+They serve commit records, saved models and folder listings. Table data always goes through Spark's
+own readers and writers.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -40,6 +41,13 @@ class SharedPath:
             return None
         return SharedPath(self._spark, matches[len(matches) - 1].getPath().toString())
 
+    def files(self) -> Iterator[tuple[str, int]]:
+        """The name and modification time of each file in this folder, fetched as they are needed."""
+        listing = self._fs.listStatusIterator(self._path)
+        while listing.hasNext():
+            if (status := listing.next()).isFile():
+                yield status.getPath().getName(), status.getModificationTime()
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

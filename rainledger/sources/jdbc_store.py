@@ -14,13 +14,21 @@ from rainledger.sources.store import ConcurrentWriteError, Snapshot, TableStore
 from rainledger.tables import Table
 
 _COMMITS = "rainledger_commits"
+# How to rename a table, for the kinds of database that can do so within a transaction.
+_RENAMES = {
+    "derby": "RENAME TABLE {old} TO {new}",
+    "postgresql": "ALTER TABLE {old} RENAME TO {new}",
+    "sqlserver": "EXEC sp_rename '{old}', '{new}'",
+}
 
 
 class JdbcStore(TableStore):
     """Ordinary tables in the database at ``url``.
 
     Executors load new rows into staging tables in parallel. Publishing moves them into the real
-    tables in one database transaction, which also adds a row to ``rainledger_commits``.
+    tables in one database transaction, which also adds a row to ``rainledger_commits``. Where the
+    database allows it, an overwrite just swaps the staging table in. Turn ``swap`` off to have the
+    rows copied instead, which keeps the table's own indexes and grants.
 
     ``options`` are Spark's JDBC options and connection properties, such as ``user``. No scan or
     write uses more than ``connections`` connections. A scan is divided into ranges of the table's
@@ -34,12 +42,14 @@ class JdbcStore(TableStore):
         options: Mapping[str, str] | None = None,
         split_columns: Mapping[str, str] | None = None,
         connections: int = 16,
+        swap: bool = True,
     ):
         super().__init__(spark)
         self._url = url
         self._options = dict(options or {})
         self._split_columns = dict(split_columns or {})
         self._connections = connections
+        self._rename = _RENAMES.get(url.split(":")[1]) if swap else None
         self._staged: dict[str, Table] = {}
 
     def snapshot(self) -> Snapshot:
@@ -48,17 +58,41 @@ class JdbcStore(TableStore):
             parts = {name: [name] for name in names}
             if _COMMITS not in names:
                 return Snapshot(0, parts)
-            commits = database.query(
-                f"SELECT run_id, MAX(step_no), MAX(version_no) FROM {_COMMITS} GROUP BY run_id"
+            latest = database.query(
+                f"SELECT version_no, run_id, step_no FROM {_COMMITS} "
+                f"WHERE version_no = (SELECT MAX(version_no) FROM {_COMMITS})"
             )
-        version = max((int(version) for _, _, version in commits), default=0)
-        runs = {run_id: int(step) for run_id, step, _ in commits if run_id is not None}
-        return Snapshot(version, parts, runs)
+        version, run_id, step = latest[0] if latest else (0, None, 0)
+        return Snapshot(int(version), parts, {run_id: int(step)} if run_id else {})
+
+    def last_step(self, snapshot: Snapshot, run_id: str) -> int:
+        if not snapshot.version:
+            return -1
+        with self._connect() as database:
+            steps = database.query(f"SELECT step_no FROM {_COMMITS} WHERE run_id = ?", run_id)
+        return max((int(step) for (step,) in steps), default=-1)
 
     def scan(self, table: Table, parts: Sequence[str]) -> DataFrame:
-        scans = (table.conform(self._scan_part(table, part)) for part in parts)
+        column = self._split_columns.get(table.name, table.first_integer_column)
+        scans = (table.conform(self.scan_in_ranges(part, column)) for part in parts)
         return functools.reduce(DataFrame.union, scans)
 
+    def scan_in_ranges(self, name: str, column: str | None) -> DataFrame:
+        """Any table of the database, read in parallel ranges of an integer ``column`` if given."""
+        options = {"url": self._url, "dbtable": name, "preferTimestampNTZ": True, **self._options}
+        if column:
+            with self._connect() as database:
+                quoted = database.quote(column)
+                [(low, high)] = database.query(f"SELECT MIN({quoted}), MAX({quoted}) FROM {name}")
+            if low is not None:
+                options.update(
+                    partitionColumn=column,
+                    lowerBound=low,
+                    upperBound=high,
+                    numPartitions=self._connections,
+                )
+        return self.spark.read.format("jdbc").options(**options).load()
+
     def stage(self, table: Table, rows: DataFrame) -> str:
         rows = materialize(rows)
         part = f"stage_{uuid.uuid4().hex[:20]}"
@@ -88,38 +122,25 @@ class JdbcStore(TableStore):
                     f"CREATE TABLE {_COMMITS} (version_no DECIMAL(19) PRIMARY KEY, "
                     "run_id VARCHAR(255), step_no DECIMAL(19))"
                 )
+                database.execute(f"CREATE INDEX {_COMMITS}_runs ON {_COMMITS} (run_id)")
             if database.query(f"SELECT 1 FROM {_COMMITS} WHERE version_no >= {current.version}"):
                 raise ConcurrentWriteError(f"version {current.version} exists already")
+            database.execute(f"DELETE FROM {_COMMITS} WHERE run_id = ?", run_id)
             record = f"INSERT INTO {_COMMITS} VALUES ({current.version}, ?, {step})"
             database.execute(record, run_id)
             for table in changed:
-                database.move_in(table, current.parts[table.name])
+                database.move_in(table, current.parts[table.name], self._rename)
 
     def release(self, part: str) -> None:
         del self._staged[part]
         with self._connect() as database:
-            database.execute(f"DROP TABLE {part}")
+            if part in database.table_names():
+                database.execute(f"DROP TABLE {part}")
 
     def _write(self, rows: DataFrame, name: str, mode: str) -> None:
         options = {"numPartitions": str(self._connections), **self._options}
         rows.write.jdbc(self._url, name, mode, options)
 
-    def _scan_part(self, table: Table, part: str) -> DataFrame:
-        options = {"url": self._url, "dbtable": part, "preferTimestampNTZ": True, **self._options}
-        integers = (name for name, sql_type in table.types.items() if sql_type.endswith("int"))
-        if column := self._split_columns.get(table.name, next(integers, None)):
-            with self._connect() as database:
-                quoted = database.quote(column)
-                [(low, high)] = database.query(f"SELECT MIN({quoted}), MAX({quoted}) FROM {part}")
-            if low is not None:
-                options.update(
-                    partitionColumn=column,
-                    lowerBound=low,
-                    upperBound=high,
-                    numPartitions=self._connections,
-                )
-        return self.spark.read.format("jdbc").options(**options).load()
-
     @contextmanager
     def _connect(self) -> Iterator[_Database]:
         """One database transaction, committed if the block ends without an error."""
@@ -146,13 +167,10 @@ class _Database:
         self._connection = connection
 
     def execute(self, sql: str, *texts: str | None) -> None:
-        statement = self._connection.prepareStatement(sql)
-        for position, text in enumerate(texts, 1):
-            statement.setString(position, text)
-        statement.execute()
+        self._prepared(sql, texts).execute()
 
-    def query(self, sql: str) -> list[tuple[str | None, ...]]:
-        result = self._connection.createStatement().executeQuery(sql)
+    def query(self, sql: str, *texts: str) -> list[tuple[str | None, ...]]:
+        result = self._prepared(sql, texts).executeQuery()
         positions = range(1, result.getMetaData().getColumnCount() + 1)
         rows = []
         while result.next():
@@ -171,11 +189,21 @@ class _Database:
         mark = self._connection.getMetaData().getIdentifierQuoteString().strip()
         return f"{mark}{column}{mark}"
 
-    def move_in(self, table: Table, parts: Sequence[str]) -> None:
+    def move_in(self, table: Table, parts: Sequence[str], rename: str | None) -> None:
         """Make the table hold exactly ``parts``, among which its own name means its old rows."""
-        if table.name not in parts:
+        if table.name not in parts and rename:
+            self.execute(f"DROP TABLE {table.name}")
+            self.execute(rename.format(old=parts[0], new=table.name))
+            parts = parts[1:]
+        elif table.name not in parts:
             self.execute(f"DELETE FROM {table.name}")
         columns = ", ".join(map(self.quote, table.columns))
         for part in parts:
             if part != table.name:
                 self.execute(f"INSERT INTO {table.name} ({columns}) SELECT {columns} FROM {part}")
+
+    def _prepared(self, sql: str, texts: Sequence[str | None]):
+        statement = self._connection.prepareStatement(sql)
+        for position, text in enumerate(texts, 1):
+            statement.setString(position, text)
+        return statement

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,18 +16,35 @@ DEFAULT_TOPICS = ("CA", "TZ")
 MAX_BATCH_MESSAGES = 1_000_000
 
 
+@dataclass(frozen=True)
+class Pace:
+    """When a stream looks for input, and when it ends.
+
+    A batch starts every ``interval``, or as soon as the one before is done if that is None. The
+    stream ends when it has read its input, unless it is to stay up ``until`` an event is set.
+    """
+
+    interval: str | None = None
+    until: Event | None = None
+
+
 @dataclass(frozen=True)
 class BrokerSource:
     """Kafka topics, read from the earliest offset. Needs Spark's Kafka connector.
 
-    A batch of at most ``max_messages`` starts every ``interval``, or as soon as the one before is
-    done if that is None. ``options`` go to the connector, for instance for authentication.
+    A batch has at most ``max_messages``; see :class:`Pace` for ``interval`` and ``until``.
+    ``options`` go to the connector, for instance for authentication.
     """
 
     servers: str
     max_messages: int = MAX_BATCH_MESSAGES
     interval: str | None = "1 second"
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    until: Event | None = None
+
+    @property
+    def pace(self) -> Pace:
+        return Pace(self.interval, self.until)
 
     def reader_options(self, topics: Sequence[str] | None) -> dict[str, str]:
         subscription = (
@@ -48,6 +66,11 @@ class FolderSource:
     path: str
     max_files: int | None = None
     interval: str | None = None
+    until: Event | None = None
+
+    @property
+    def pace(self) -> Pace:
+        return Pace(self.interval, self.until)
 
     def reader_options(self) -> dict[str, str]:
         # Spark skips files that are a week older than the newest, but no input is too late here.

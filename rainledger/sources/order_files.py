@@ -6,17 +6,26 @@ columns differently. So files are read whole and split with expressions that fol
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Iterator
+from urllib.parse import quote
+
 import pyarrow as pa
+import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainledger.functions.text import whole_number
-from rainledger.sources.messages import FolderSource
+from rainledger.scratch import new_path
+from rainledger.sources.files import SharedPath
 from rainledger.tables import ORDER_FILES, ORDER_LINES
 
 # The names that a header must contain, and the column each one fills.
 HEADER_NAMES = {"categoryID": "category_id", "productID": "product_id", "amount": "amount"}
 
+LISTING_PAGE = 100_000
+
+_FILES_PER_TASK = 2_000
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _LINE_BREAK = r"\r?\n"
 _FIELD_AFTER_COMMA = r',((?:"[^"]*+")*+[^,]*+)'
@@ -24,34 +33,61 @@ _ENCLOSING_QUOTES = r'\A"([^"]*+)"'
 
 
 def read_order_files(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name`` and ``csv_text`` of each file in a folder, or of a ``.parquet`` table of them.
+    """``file_name`` and ``csv_text`` of each file in a folder, or of a ``.parquet`` table of them."""
+    if not is_table(path):
+        return open_order_files(list_order_files(spark, path), path)
+    files = spark.read.schema(ORDER_FILES.schema).parquet(path)
+    # These texts compress so well that a table too small to split can take long to parse.
+    cores = spark.sparkContext.defaultParallelism
+    return files if files.rdd.getNumPartitions() > cores else files.repartition(cores)
+
+
+def is_table(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
+
+
+def list_order_files(spark: SparkSession, folder: str, page: int = LISTING_PAGE) -> DataFrame:
+    """``file_name`` and ``modified`` of every file in a folder, stored ``page`` names at a time.
+
+    Spark's own file sources would skip empty files and names that begin with ``_`` or ``.``.
+    """
+    schema, path = "file_name string, modified bigint", new_path(spark, "listing")
+    files = SharedPath(spark, folder).files()
+    while listed := list(itertools.islice(files, page)):
+        table = pa.table(list(zip(*listed)), ["file_name", "modified"])
+        spark.createDataFrame(table, schema).write.mode("append").parquet(path)
+    if not SharedPath(spark, path).exists():
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
 
-    As everywhere in Spark, files whose names begin with ``_`` or ``.`` are hidden.
+def open_order_files(names: DataFrame, folder: str) -> DataFrame:
+    """Read the named files of a folder on the executors, through Arrow's file systems.
+
+    A file that is gone or may not be read has an empty text, and so counts as unreadable. Any other
+    error, or a folder that the executors cannot see, fails the job instead.
     """
-    if _is_table(path):
-        files = spark.read.schema(ORDER_FILES.schema).parquet(path)
-        # These texts compress so well that a table too small to split can take long to parse.
-        cores = spark.sparkContext.defaultParallelism
-        return files if files.rdd.getNumPartitions() > cores else files.repartition(cores)
-    texts = spark.read.text(path, wholetext=True)
-    return _listed(texts).join(_named(texts), "file_name", "left").fillna({"csv_text": ""})
+    spark = names.sparkSession
+    uri = quote(str(SharedPath(spark, folder)), safe="/:@").replace("s3a://", "s3://", 1)
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = pa.fs.FileSystem.from_uri(uri)
+        if system.get_file_info(root).type != pa.fs.FileType.Directory:
+            raise FileNotFoundError(f"the executors cannot see {uri}")
 
-def empty_order_files(spark: SparkSession, path: str) -> DataFrame:
-    """A folder's files of zero bytes, found without opening any. A table of files has none."""
-    if _is_table(path):
-        return ORDER_FILES.empty(spark)
-    files = spark.read.format("binaryFile").load(path)
-    filled = files.select(_file_name(F.col("_metadata.file_name")))
-    return _listed(files).join(filled, "file_name", "left_anti").withColumn("csv_text", F.lit(""))
+        def text_of(name: str) -> str:
+            try:
+                with system.open_input_file(f"{root}/{name}") as file:
+                    return file.read().decode(errors="replace")
+            except (FileNotFoundError, PermissionError):
+                return ""
 
+        for batch in batches:
+            texts = pa.array(map(text_of, batch["file_name"].to_pylist()), pa.string())
+            yield batch.append_column("csv_text", texts)
 
-def stream_order_files(spark: SparkSession, source: FolderSource) -> DataFrame:
-    """The streaming form of :func:`read_order_files`, less the :func:`empty_order_files`."""
-    if _is_table(source.path):
-        return source.stream(spark, ORDER_FILES).select(*ORDER_FILES.columns)
-    reader = spark.readStream.options(**source.reader_options())
-    return _named(reader.text(source.path, wholetext=True))
+    tasks = max(names.count() // _FILES_PER_TASK, spark.sparkContext.defaultParallelism)
+    return names.select("file_name").repartition(tasks, "file_name").mapInArrow(read, ORDER_FILES.schema)
 
 
 def read_orders(spark: SparkSession, path: str) -> DataFrame:
@@ -114,23 +150,3 @@ def _fields(line: Column) -> Column:
 
 def _unquote(field: Column) -> Column:
     return F.regexp_replace(field, _ENCLOSING_QUOTES, "$1")
-
-
-def _is_table(path: str) -> bool:
-    return path.rstrip("/").endswith(".parquet")
-
-
-def _listed(scan: DataFrame) -> DataFrame:
-    """The names of all the scan's files. Spark lists empty files but gives no row for them."""
-    uris = pa.table({"uri": pa.array(scan.inputFiles(), pa.string())})
-    listed = scan.sparkSession.createDataFrame(uris)
-    return listed.select(_file_name(F.substring_index("uri", "/", -1)))
-
-
-def _named(texts: DataFrame) -> DataFrame:
-    return texts.select(_file_name(F.col("_metadata.file_name")), F.col("value").alias("csv_text"))
-
-
-def _file_name(escaped: Column) -> Column:
-    """Spark reports names as parts of a URI, in which a plus sign is not a space."""
-    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B"))).alias("file_name")

@@ -38,7 +38,7 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One published state: where each table's rows are, and the last step of each run."""
+    """One published state: where each table's rows are, and the last step of recent runs."""
 
     version: int = 0
     parts: Mapping[str, Sequence[str]] = field(default_factory=dict)
@@ -70,6 +70,10 @@ class TableStore(ABC):
     def release(self, part: str) -> None:
         """Called for each staged part once its change has ended, published or not."""
 
+    def last_step(self, snapshot: Snapshot, run_id: str) -> int:
+        """The last published step of a run, however long ago; -1 if there is none."""
+        return snapshot.runs.get(run_id, -1)
+
     def view(self) -> View:
         """The tables as they are published now."""
         return View(self, self.snapshot())
@@ -94,7 +98,7 @@ class TableStore(ABC):
         steps of a run, such as the batches of a stream, must come in ascending order.
         """
         previous = self.snapshot()
-        if run_id is not None and previous.runs.get(run_id, -1) >= step:
+        if run_id is not None and self.last_step(previous, run_id) >= step:
             return False
         runs = previous.runs if run_id is None else {**previous.runs, run_id: step}
         with scratch_scope(self.spark), closing(Transaction(self, previous)) as tx:
@@ -125,6 +129,15 @@ class View:
             return table.empty(self.spark)
         raise MissingTableError(f"the store has no table {table.name}")
 
+    def last_part(self, table: Table) -> str:
+        """The name of the table's latest write."""
+        if table.name not in self._parts:
+            raise MissingTableError(f"the store has no table {table.name}")
+        return self._ready_parts(table.name)[-1]
+
+    def read_last_part(self, table: Table) -> DataFrame:
+        return self._store.scan(table, [self.last_part(table)])
+
     def _ready_parts(self, name: str) -> list[str]:
         return list(self._parts[name])
 

@@ -9,10 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and its columns, written as ``name type, name type, ...``."""
+    """A table's name and its columns, written as ``name type, name type, ...``.
+
+    The ``bookkeeping`` columns are those that only this library's own jobs fill.
+    """
 
     name: str
     schema: str
+    bookkeeping: tuple[str, ...] = ()
 
     @property
     def types(self) -> dict[str, str]:
@@ -22,6 +26,13 @@ class Table:
     def columns(self) -> list[str]:
         return list(self.types)
 
+    @property
+    def first_integer_column(self) -> str | None:
+        return next((name for name, kind in self.types.items() if kind.endswith("int")), None)
+
+    def without(self, column: str) -> Table:
+        return Table(self.name, ", ".join(f"{c} {t}" for c, t in self.types.items() if c != column))
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Select exactly the table's columns, in its order and with its types."""
         return rows.selectExpr(*(f"CAST({c} AS {t}) AS {c}" for c, t in self.types.items()))
@@ -53,16 +64,23 @@ COUNTRY_BATCHES = Table(
     "country_year_batches",
     "country string, obs_year int, prcp_sum bigint, prcp_count bigint, batch_id bigint",
 )
+BATCH_TABLES = (STATION_BATCHES, COUNTRY_BATCHES)
+# The batches of a feed that adds to the history in the two tables above, instead of replacing it.
+FEED_STATION_BATCHES = Table("feed_station_year_batches", STATION_BATCHES.schema)
+FEED_COUNTRY_BATCHES = Table("feed_country_year_batches", COUNTRY_BATCHES.schema)
+FEED_BATCH_TABLES = (FEED_STATION_BATCHES, FEED_COUNTRY_BATCHES)
 # In the two final tables, change_kind tells what the latest load did to the row.
 STATION_TOTALS = Table(
     "station_year_final",
     "country string, station_id string, obs_year int, latitude string, longitude string, "
     "elevation string, total_sum bigint, total_count bigint, avg_prcp double, change_kind string",
+    bookkeeping=("change_kind",),
 )
 COUNTRY_TOTALS = Table(
     "country_year_final",
     "country string, obs_year int, total_sum bigint, total_count bigint, avg_prcp double, "
     "change_kind string",
+    bookkeeping=("change_kind",),
 )
 LIVE_COUNTRY_TOTALS = Table(
     "country_year_live",
@@ -110,6 +128,7 @@ LOG = Table(
     "transaction_id string, product_id bigint, log_action string, log_record string",
 )
 SITE_TABLES = (CATEGORY_SITES, INVENTORY, LEDGER, LOG)
+LOG_ENDS = Table("site_log_ends", "site string, row_id bigint, log_part string")
 
 # What the order and stock jobs report
 
@@ -122,6 +141,7 @@ ORDER_OUTCOMES = Table("order_outcomes", f"{DECIDED_ORDERS.schema}, store_versio
 DECIDED_LINES = Table(
     "decided_lines", f"file_name string, {LEDGER.schema}, stock bigint, slice_no int"
 )
+OPEN_BOOKINGS = Table("open_bookings", "booking_id string")
 UNRECOVERABLE_LINES = Table(
     "unrecoverable_lines",
     "transaction_id string, category_id bigint, product_id bigint, amount int, site string, "
@@ -129,6 +149,10 @@ UNRECOVERABLE_LINES = Table(
 )
 REFUSED_REQUESTS = Table("refused_stock_requests", f"{STOCK_REQUESTS.schema}, reason string")
 SEEN_REQUESTS = Table("seen_stock_requests", "site string, product_id bigint, request_id bigint")
+APPLIED_REQUESTS = Table(
+    "applied_stock_requests",
+    f"{SEEN_REQUESTS.schema}, request_kind string, was_listed boolean, row_id bigint",
+)
 RESTOCK_REPORT = Table(
     "restock_report",
     "site string, product_id bigint, change_kind string, opening_stock bigint, "

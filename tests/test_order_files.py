@@ -6,6 +6,8 @@ import re
 
 from rainledger.sources.order_files import (
     headers,
+    list_order_files,
+    open_order_files,
     order_lines,
     parse_order_files,
     read_order_files,
@@ -87,3 +89,12 @@ def test_a_folder_reads_like_the_table_including_empty_files_and_odd_names(spark
 
 def test_an_empty_folder_has_no_orders(spark, tmp_path):
     assert read_order_files(spark, str(tmp_path)).count() == 0
+
+
+def test_a_folder_is_listed_in_pages_and_a_vanished_file_is_empty(spark, tmp_path):
+    folder = tmp_path / "new orders 100%"
+    write_order_files(folder, {f"{n}.csv.gz": str(n) for n in range(5)})
+    listed = list_order_files(spark, str(folder), page=2)
+    (folder / "0.csv.gz").unlink()
+    expected = [("0.csv.gz", ""), *((f"{n}.csv.gz", str(n)) for n in range(1, 5))]
+    assert_rows(open_order_files(listed, str(folder)), expected)

@@ -14,10 +14,12 @@ from rainledger import scratch
 from rainledger.jobs.orders import settle_backlog
 from rainledger.jobs.weather import export_batches, published_totals
 from rainledger.plans import orders_sql, streams_sql
+from rainledger.sources import jdbc_store
+from rainledger.sources.existing import ExistingTable, ExistingTables
 from rainledger.sources.files import SharedPath
 from rainledger.sources.folder_store import FolderStore
 from rainledger.sources.jdbc_store import JdbcStore
-from rainledger.sources.store import ConcurrentWriteError, MissingTableError
+from rainledger.sources.store import ConcurrentWriteError, MissingTableError, Snapshot
 from rainledger.streaming.ingest import ingest_and_publish
 from rainledger.streaming.replay import replay_table
 from rainledger.tables import (
@@ -169,6 +171,53 @@ def test_compacting_keeps_the_rows_and_lists_the_folders_it_replaced(spark, stor
     assert store.unused_folders(INVENTORY) == scattered
 
 
+def test_commits_cost_no_more_after_thousands_of_them(spark, store, tmp_path, monkeypatch):
+    looked_up, exists = [], SharedPath.exists
+    monkeypatch.setattr(SharedPath, "exists", lambda path: looked_up.append(path) or exists(path))
+    costs = []
+    with monkeypatch.context() as without_listing:
+        for method in ("matches", "last_match", "files"):
+            without_listing.delattr(SharedPath, method)
+        for number in range(2_000):
+            looked_up.clear()
+            last = store.snapshot()
+            parts = {LOG.name: [*last.parts.get(LOG.name, ()), f"part-{number:04}"]}
+            store.publish(last, Snapshot(number + 1, parts, {**last.runs, f"run-{number:04}": 7}))
+            costs.append(len(looked_up))
+    sizes = [path.stat().st_size for path in sorted(tmp_path.glob("store/_versions/*.json"))]
+    assert max(costs[200:]) <= max(costs[:200]) and max(sizes[200:]) <= max(sizes[:200]) + 1
+
+    reopened = FolderStore(spark, store.root)
+    looked_up.clear()
+    latest = reopened.snapshot()
+    assert latest.version == 2_000 and len(looked_up) < 25
+    assert list(reopened._parts_of(LOG, latest)) == [f"part-{n:04}" for n in range(2_000)]
+    assert [reopened.commit(lambda tx: None, "run-0003", step) for step in (7, 8)] == [False, True]
+
+
+@pytest.mark.parametrize(("swap", "copies"), [(True, 0), (False, 1)])
+def test_a_database_overwrite_swaps_the_staged_table_in(spark, database, monkeypatch, swap, copies):
+    statements, execute = [], jdbc_store._Database.execute
+    monkeypatch.setattr(
+        jdbc_store._Database, "execute", lambda db, *sql: statements.append(sql[0]) or execute(db, *sql)
+    )
+    database.write(INVENTORY, levels(spark, 1), "append")
+    statements.clear()
+    JdbcStore(spark, database._url, swap=swap).write(INVENTORY, levels(spark, 2), "overwrite")
+    assert stored_levels(database) == [2]
+    assert sum(f"INSERT INTO {INVENTORY.name}" in sql for sql in statements) == copies
+
+
+def test_another_tools_database_table_is_read_through_a_mapping(spark, database):
+    theirs = frame(spark, "extra int, Level int, place string, item int", [(0, 5, "north", 1)])
+    theirs.write.jdbc(database._url, "shelves")
+    names = {"Level": "inventory", "place": "site", "item": "product_id"}
+    tables = ExistingTables(spark, {INVENTORY: ExistingTable(database._url, "shelves", names)})
+    assert_rows(tables.read(INVENTORY), [("north", 1, 5)])
+    with pytest.raises(PermissionError):
+        tables.write(INVENTORY, levels(spark, 1), "append")
+
+
 def test_a_scratch_scope_removes_only_its_own_tables(spark):
     kept = scratch.materialize(spark.range(3))
     with scratch.scratch_scope(spark):
@@ -176,6 +225,7 @@ def test_a_scratch_scope_removes_only_its_own_tables(spark):
         assert str(passing).startswith(str(SharedPath(spark, scratch.shared_root(spark))))
     assert not passing.exists()
     assert kept.count() == 3
+    assert spark.sparkContext.getCheckpointDir() is None
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
