@@ -5,6 +5,7 @@ They show, on the storage that a deployment really uses, that a crash loses and
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -26,7 +27,7 @@ class StoppingStore(FolderStore):
         self._writes_left = writes_allowed
 
     def stage(self, table: Table, rows: DataFrame) -> str:
-        if table == self._table:
+        if table.name == self._table.name:
             if not self._writes_left:
                 raise PlannedStop(f"stopped before writing {table.name}")
             self._writes_left -= 1
@@ -39,12 +40,14 @@ def stop_and_restart(
     """Run ``job`` until it is about to write ``table``, then again to its end.
 
     The two runs share nothing but the folder. Returns whether the first got far enough to be
-    stopped.
+    stopped, and warns if not, because then the drill has shown nothing.
     """
     stopped = False
     try:
         job(StoppingStore(store, table, writes_allowed))
     except PlannedStop:
         stopped = True
+    else:
+        warnings.warn(f"the job ended before the drill could stop it at {table.name}", stacklevel=2)
     job(FolderStore(store.spark, store.root))
     return stopped

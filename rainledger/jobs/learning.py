@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rainledger.jobs.weather import analyse_totals
 from rainledger.operators.features import FEATURES, FOLDS, split_train_test, training_rows
+from rainledger.operators.frames import stack
 from rainledger.operators.model_selection import (
     FEATURE_SETS,
     PENALTIES,
@@ -33,6 +35,20 @@ def compare_models(
     return compare_feature_sets(split, feature_sets, penalties)
 
 
+def full_report(store: TableStore) -> DataFrame:
+    """The three analyses of the published totals, then a ``model`` row for each feature set."""
+    names = F.lit([",".join(features) for features in FEATURE_SETS])
+    models = compare_models(store).select(
+        F.lit("model").alias("analysis"),
+        F.array_position(names, F.col("feature_set")).cast("int").alias("sort_no"),
+        "feature_set",
+        F.expr("train_rows + test_rows AS row_count"),
+        "penalty",
+        "test_rmse",
+    )
+    return stack([analyse_totals(store).stacked(), models])
+
+
 def train_model(
     store: TableStore, model_path: str, features: Sequence[str] = FEATURES, penalty: float = 0.0
 ) -> LinearModel:

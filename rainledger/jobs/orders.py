@@ -12,10 +12,12 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rainledger.jobs.site_log import append_log, log_ends
 from rainledger.operators import audit, recovery
 from rainledger.operators.inventory import apply_orders, closing_levels
-from rainledger.operators.orders import of_transactions, route_orders, with_transaction_id
+from rainledger.operators.orders import PRODUCT, of_transactions, route_orders, with_transaction_id
 from rainledger.operators.settlement import order_outcomes, validate_and_settle
+from rainledger.operators.skew import slice_by_range, split_join
 from rainledger.scratch import materialize
 from rainledger.sources.order_files import headers, order_lines, parse_order_files
 from rainledger.sources.store import (
@@ -38,6 +40,8 @@ from rainledger.tables import (
     UNRECOVERABLE_LINES,
 )
 
+ABORTED = "aborted"
+
 
 @atomic
 def import_order_files(tx: Transaction, files: DataFrame) -> None:
@@ -61,23 +65,29 @@ def settle_backlog(store: TableStore, lines: DataFrame, run_id: str | None = Non
         return state.runs.get(decisions) == state.version
 
     def decide(tx: Transaction) -> None:
-        routed = route_orders(lines, tx.read(CATEGORY_SITES))
-        orders, settlement = validate_and_settle(routed, tx.read(INVENTORY), tx.read(LEDGER))
-        tx.overwrite(DECIDED_ORDERS, order_outcomes(orders, settlement))
-        tx.overwrite(DECIDED_LINES, settlement.accepted_lines())
+        decide_backlog(tx, lines, tx.read(CATEGORY_SITES), tx.read(INVENTORY), tx.read(LEDGER))
 
     def book(tx: Transaction) -> None:
         if not decisions_are_current(tx.snapshot):
             raise ConcurrentWriteError("the store changed after the orders were decided")
-        _record_outcomes(tx, tx.read(DECIDED_ORDERS))
-        _take_stock(tx, tx.read(DECIDED_LINES), "file_name")
+        record_outcomes(tx, tx.read(DECIDED_ORDERS))
+        take_stock(tx, tx.read(DECIDED_LINES), "file_name")
 
     state = store.snapshot()
-    if run_id not in state.runs and not decisions_are_current(state):
+    if store.last_step(state, run_id) < 0 and not decisions_are_current(state):
         store.commit(decide, decisions, step=state.version + 1)
     return store.commit(book, run_id)
 
 
+def decide_backlog(
+    tx: Transaction, lines: DataFrame, sites: DataFrame, inventory: DataFrame, ledger: DataFrame
+) -> None:
+    """Store the outcome of every order and the lines to book, without booking anything."""
+    orders, settlement = validate_and_settle(route_orders(lines, sites), inventory, ledger)
+    tx.overwrite(DECIDED_ORDERS, order_outcomes(orders, settlement))
+    tx.overwrite(DECIDED_LINES, settlement.accepted_lines())
+
+
 @atomic
 def settle_order_files(tx: Transaction, files: DataFrame, new_ids_only: bool = False) -> None:
     """Settle the files from ``read_order_files``, and record every file's outcome.
@@ -93,25 +103,58 @@ def settle_order_files(tx: Transaction, files: DataFrame, new_ids_only: bool = F
         earlier = tx.read(ORDER_OUTCOMES, missing_ok=True).select("transaction_id")
         used_ids = of_transactions(earlier, listed)
     orders, settlement = validate_and_settle(routed, tx.read(INVENTORY), ledger, listed, used_ids)
-    _record_outcomes(tx, order_outcomes(orders, settlement))
-    _take_stock(tx, materialize(settlement.accepted_lines()), "file_name")
+    record_outcomes(tx, order_outcomes(orders, settlement))
+    take_stock(tx, materialize(settlement.accepted_lines()), "file_name")
 
 
 @atomic
 def recover_orders(tx: Transaction, interrupted: DataFrame) -> None:
-    """Apply the interrupted orders' lines that the ledger lacks, and report those that can't be."""
-    traced = recovery.trace_lines(interrupted, tx.read(CATEGORY_SITES), tx.read(LEDGER))
-    pending = materialize(recovery.pending_lines(traced, tx.read(INVENTORY)))
+    """Apply the interrupted orders' lines that the ledger lacks, and report those that can't be.
+
+    Orders that were rolled back are left out.
+    """
+    pending = materialize(_pending_lines(tx, interrupted))
     tx.overwrite(UNRECOVERABLE_LINES, recovery.unrecoverable_lines(pending))
-    _take_stock(tx, recovery.replay_orders(pending), "transaction_id")
+    take_stock(tx, recovery.replay_orders(pending), "transaction_id")
 
 
-def _record_outcomes(tx: Transaction, outcomes: DataFrame) -> None:
+@atomic
+def roll_back_orders(tx: Transaction, interrupted: DataFrame) -> None:
+    """Abort the interrupted orders that can never be finished, and undo them at every site.
+
+    Their ledger rows go and their units return to stock, unless the product is gone. They fail with
+    the reason ``aborted``. Other interrupted orders are left for :func:`recover_orders`.
+    """
+    stuck = recovery.unrecoverable_lines(_pending_lines(tx, interrupted))
+    aborted = materialize(stuck.select("transaction_id").distinct())
+    if aborted.isEmpty():
+        return
+    inventory, ledger = tx.read(INVENTORY), tx.read(LEDGER)
+    turn = "transaction_id"
+    undone = slice_by_range(recovery.lines_to_undo(ledger, aborted, inventory), *PRODUCT, turn)
+    tx.overwrite(INVENTORY, closing_levels(apply_orders(inventory, undone)))
+    tx.overwrite(LEDGER, split_join(ledger, aborted, [turn], "left_anti"))
+    failure = {"file_name": None, "outcome": "failed", "reason": ABORTED, "units": 0}
+    record_outcomes(tx, aborted.withColumns({name: F.lit(v) for name, v in failure.items()}))
+    for known, steps in ((True, audit.UNDO_STEPS), (False, audit.UNDO_STEPS[1:])):
+        ends, lines = log_ends(tx), undone.where(F.col("product_known") == known)
+        append_log(tx, ends, audit.order_log_rows(ends, lines, turn, steps))
+
+
+def record_outcomes(tx: Transaction, outcomes: DataFrame) -> None:
     tx.append(ORDER_OUTCOMES, outcomes.withColumn("store_version", F.lit(tx.snapshot.version + 1)))
 
 
-def _take_stock(tx: Transaction, lines: DataFrame, turn: str) -> None:
+def take_stock(tx: Transaction, lines: DataFrame, turn: str) -> None:
     """Book lines that are sliced by product and ``turn`` in the inventory, ledger and log."""
     tx.overwrite(INVENTORY, closing_levels(apply_orders(tx.read(INVENTORY), lines)))
     tx.append(LEDGER, lines)
-    tx.append(LOG, audit.order_log_rows(tx.read(LOG), lines, turn))
+    ends = log_ends(tx)
+    append_log(tx, ends, audit.order_log_rows(ends, lines, turn))
+
+
+def _pending_lines(tx: Transaction, interrupted: DataFrame) -> DataFrame:
+    aborted = tx.read(ORDER_OUTCOMES, missing_ok=True).where(F.col("reason") == ABORTED)
+    still_open = interrupted.join(aborted, "transaction_id", "left_anti")
+    traced = recovery.trace_lines(still_open, tx.read(CATEGORY_SITES), tx.read(LEDGER))
+    return recovery.pending_lines(traced, tx.read(INVENTORY))

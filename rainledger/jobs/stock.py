@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainledger.jobs.orders import recover_orders, settle_order_files
-from rainledger.operators import audit, inventory
+from rainledger.jobs.site_log import append_log, log_ends
+from rainledger.operators import audit, inventory, maintenance
 from rainledger.operators.constraints import SITE_RULES, check_rows
 from rainledger.operators.frames import stack
-from rainledger.operators.orders import MAX_ID_LENGTH
+from rainledger.operators.orders import MAX_ID_LENGTH, PRODUCT
 from rainledger.scratch import materialize
 from rainledger.sources.store import Transaction, atomic
 from rainledger.tables import (
+    APPLIED_REQUESTS,
     CATEGORY_SITES,
     INVENTORY,
     LEDGER,
@@ -78,6 +80,30 @@ def retire_products(tx: Transaction, requests: DataFrame) -> None:
         tx.overwrite(table, inventory.delete_products(tx.read(table), retired))
 
 
+@atomic
+def maintain_stock(tx: Transaction, requests: DataFrame) -> None:
+    """Apply restock and delete requests in the order of their ids, whenever they arrive.
+
+    Restocks are logged, and deletes take the product's ledger and log rows with them. The requests
+    that took effect are stored, so that a late or repeated one undoes nothing newer.
+    """
+    applied, stock = tx.read(APPLIED_REQUESTS, missing_ok=True), tx.read(INVENTORY)
+    changes = materialize(maintenance.plan_changes(requests, applied, stock))
+    if changes.isEmpty():
+        return
+    # Row ids date the applied restocks, so none of theirs may be used again after a wipe.
+    ends = log_ends(tx).union(applied.select("site", "row_id"))
+    wipes = changes.where("wipes AND wipe_from IS NOT NULL")
+    if not wipes.isEmpty():
+        tx.overwrite(LEDGER, maintenance.surviving_ledger(tx.read(LEDGER), tx.read(LOG), wipes))
+        tx.overwrite(LOG, maintenance.surviving_log(tx.read(LOG), wipes))
+    remaining = stock.join(changes.where("unlists"), list(PRODUCT), "left_anti")
+    report = materialize(inventory.restock(remaining, changes.where("restocks")))
+    tx.overwrite(INVENTORY, inventory.closing_levels(report))
+    append_log(tx, ends, audit.restock_log_rows(ends, report))
+    tx.append(APPLIED_REQUESTS, maintenance.applied_requests(changes, tx.read_last_part(LOG)))
+
+
 @atomic
 def run_site_cycle(
     tx: Transaction, interrupted: DataFrame, requests: DataFrame, files: DataFrame
@@ -93,7 +119,8 @@ def _set_levels(tx: Transaction, targets: DataFrame) -> None:
     tx.overwrite(RESTOCK_REPORT, inventory.restock(tx.read(INVENTORY), targets))
     report = tx.read(RESTOCK_REPORT)
     tx.overwrite(INVENTORY, inventory.closing_levels(report))
-    tx.append(LOG, audit.restock_log_rows(tx.read(LOG), report))
+    ends = log_ends(tx)
+    append_log(tx, ends, audit.restock_log_rows(ends, report))
 
 
 def _load_counts(checked: DataFrame, loaded: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainledger.operators import analysis, rollups
+from rainledger.operators.frames import stack
 from rainledger.operators.observations import clean_readings, cluster_observations
 from rainledger.operators.sketches import station_sketches
 from rainledger.scratch import materialize
@@ -16,6 +17,8 @@ from rainledger.sources.store import TableStore, Transaction, atomic
 from rainledger.tables import (
     COUNTRY_BATCHES,
     COUNTRY_TOTALS,
+    FEED_COUNTRY_BATCHES,
+    FEED_STATION_BATCHES,
     READINGS,
     STATION_BATCHES,
     STATION_SKETCHES,
@@ -33,11 +36,17 @@ class Analyses(NamedTuple):
     year: DataFrame
     country: DataFrame
 
+    def stacked(self) -> DataFrame:
+        """The series one after the other, told apart by ``analysis``."""
+        named = (rows.withColumn("analysis", F.lit(name)) for name, rows in self._asdict().items())
+        return stack(named).select("analysis", "sort_no", "band", "country", "obs_year", "avg_prcp")
+
 
 @atomic
 def publish_station_totals(tx: Transaction) -> None:
     """Merge the stored station batches and overwrite the final station-year table."""
-    totals = rollups.station_year_totals(tx.read(STATION_BATCHES))
+    batches = tx.read(STATION_BATCHES).union(tx.read(FEED_STATION_BATCHES, missing_ok=True))
+    totals = rollups.station_year_totals(batches)
     tx.overwrite(STATION_TOTALS, totals.withColumn("change_kind", F.lit("insert")))
 
 
@@ -45,7 +54,8 @@ def publish_station_totals(tx: Transaction) -> None:
 def publish_totals(tx: Transaction) -> None:
     """Merge both stored batch tables and overwrite both final tables."""
     publish_station_totals(tx)
-    totals = rollups.country_year_totals(tx.read(COUNTRY_BATCHES))
+    batches = tx.read(COUNTRY_BATCHES).union(tx.read(FEED_COUNTRY_BATCHES, missing_ok=True))
+    totals = rollups.country_year_totals(batches)
     tx.overwrite(COUNTRY_TOTALS, totals.withColumn("change_kind", F.lit("insert")))
 
 

@@ -13,7 +13,13 @@ from rainledger.functions.columns import expand_once
 from rainledger.functions.dates import milliseconds_between
 from rainledger.functions.text import is_word
 from rainledger.operators.orders import LEDGER_KEY, PRODUCT
-from rainledger.operators.skew import broadcast_if_small, running_totals, skew_join, slice_by_range
+from rainledger.operators.skew import (
+    broadcast_if_small,
+    running_totals,
+    skew_join,
+    slice_by_range,
+    with_previous,
+)
 
 # The words that an entry may use for its relation and its action.
 INVENTORY_RELATION = "ProductsInventory"
@@ -46,6 +52,10 @@ ORDER_STEPS = (
     Step(LEDGER_RELATION, "'insert'", "concat('took ', amount, ' of product ', product_id)"),
 )
 RESTOCK_STEPS = (_READ, Step(INVENTORY_RELATION, "change_kind", _NEW_LEVEL))
+UNDO_STEPS = (
+    Step(INVENTORY_RELATION, "'update'", _NEW_LEVEL),
+    Step(LEDGER_RELATION, "'delete'", "concat('gave back ', -amount, ' of product ', product_id)"),
+)
 
 
 def line_changes(lines: DataFrame, turn: str) -> DataFrame:
@@ -79,10 +89,17 @@ def audit_log(
     return changes.selectExpr("*", f"inline(array({entries}))", logged_at)
 
 
-def order_log_rows(log: DataFrame, lines: DataFrame, turn: str) -> DataFrame:
+def last_row_ids(log: DataFrame) -> DataFrame:
+    """Each site's greatest ``row_id``. It can stand in for the log when entries are numbered."""
+    return log.groupBy("site").agg(F.max("row_id").alias("row_id"))
+
+
+def order_log_rows(
+    log: DataFrame, lines: DataFrame, turn: str, steps: Sequence[Step] = ORDER_STEPS
+) -> DataFrame:
     """The rows to append to ``log`` for applied lines, given as for :func:`line_changes`."""
-    placed = _place_in_log(log, lines, ["product_id", turn], ORDER_STEPS)
-    return audit_log(line_changes(placed, turn), ORDER_STEPS).selectExpr("*", _ROW_ID)
+    placed = _place_in_log(log, lines, ["product_id", turn], steps)
+    return audit_log(line_changes(placed, turn), steps).selectExpr("*", _ROW_ID)
 
 
 def restock_log_rows(log: DataFrame, restocked: DataFrame) -> DataFrame:
@@ -94,7 +111,7 @@ def restock_log_rows(log: DataFrame, restocked: DataFrame) -> DataFrame:
 
 def ledger_log_mismatches(ledger: DataFrame, log: DataFrame) -> DataFrame:
     """The lines that do not have both a ledger row and exactly one logged insert."""
-    inserts = log.where(_is_ledger_insert()).dropna(subset=LEDGER_KEY).select(*LEDGER_KEY, "row_id")
+    inserts = log.where(is_ledger_insert()).dropna(subset=LEDGER_KEY).select(*LEDGER_KEY, "row_id")
     both = ledger.select(*LEDGER_KEY, "amount").unionByName(inserts, allowMissingColumns=True)
     problem = """
         CASE WHEN NOT in_ledger THEN 'not_in_ledger'
@@ -119,11 +136,8 @@ def stock_drift(inventory: DataFrame, log: DataFrame) -> DataFrame:
 
     Latest means the greatest row id, because the clients' clocks cannot be trusted.
     """
-    level = F.nullif(F.regexp_extract("log_record", _LOGGED_LEVEL, 1), F.lit("")).cast("bigint")
     latest = (
-        log.where(_is_entry(INVENTORY_RELATION, "insert", "update"))
-        .select(*PRODUCT, "row_id", expand_once(F.struct(level.alias("level"))))
-        .where("level IS NOT NULL")
+        _stock_entries(log)
         .groupBy(*PRODUCT)
         .agg(F.max("row_id").alias("row_id"), F.max_by("level", "row_id").alias("logged_stock"))
     )
@@ -136,10 +150,38 @@ def stock_drift(inventory: DataFrame, log: DataFrame) -> DataFrame:
     return inventory.join(latest, list(PRODUCT), "left").withColumn("verdict", F.expr(verdict))
 
 
+def stock_movements(log: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Every logged level with the product's level before it, checked against the ledger.
+
+    The ``verdict`` is ``first`` without an earlier level, ``no_amount`` if the ledger has no amount
+    for the entry's transaction, and else ``match`` or ``mismatch``. A mismatch shows a lost update or
+    a lost entry.
+    """
+    entries = _stock_entries(log.dropna(subset="product_id")).distinct()
+    moves = with_previous(slice_by_range(entries, *PRODUCT, "row_id"), PRODUCT, "row_id", "level")
+    verdict = """
+        CASE WHEN level_before IS NULL THEN 'first'
+             WHEN amount IS NULL THEN 'no_amount'
+             WHEN level = level_before - amount THEN 'match'
+             ELSE 'mismatch'
+        END AS verdict
+    """
+    return skew_join(moves, ledger.distinct(), LEDGER_KEY, "left").selectExpr(
+        "site",
+        "row_id",
+        "product_id",
+        "transaction_id",
+        "level_before AS stock_before",
+        "level AS stock_after",
+        "amount AS ledger_amount",
+        verdict,
+    )
+
+
 def transaction_summary(log: DataFrame, limit_ms: int = ORDER_LIMIT_MS) -> DataFrame:
     """Per transaction: what it logged across the sites, and whether it ran over its time."""
     entries = log.dropna(subset="transaction_id").select(
-        "transaction_id", "site", "row_id", "logged_at", _is_ledger_insert().alias("is_insert")
+        "transaction_id", "site", "row_id", "logged_at", is_ledger_insert().alias("is_insert")
     )
     return (
         entries.distinct()
@@ -159,17 +201,32 @@ def transaction_summary(log: DataFrame, limit_ms: int = ORDER_LIMIT_MS) -> DataF
 def held_locks(log: DataFrame) -> DataFrame:
     """The locks that a site's own clients took and, as far as the log shows, never gave back.
 
-    These jobs take no locks, but a leftover one blocks its product for every client that does.
-    ``row_id`` is the entry that last took the lock.
+    ``row_id`` is the entry that last took the lock. It is ``superseded`` if another transaction has
+    locked the product since, which shows that only the release went unlogged. Any other blocks its
+    product for every client that takes locks; these jobs take none.
     """
-    still_held = F.max_by(is_word("log_action", "insert"), "row_id")
+    taken_at = F.when(is_word("log_action", "insert"), F.col("row_id"))
+    entries = log.where(_is_entry(LOCK_RELATION, "insert", "delete")).dropna(subset=LEDGER_KEY)
+    locks = entries.groupBy(*LEDGER_KEY).agg(
+        F.max(taken_at).alias("row_id"), F.max("row_id").alias("last_entry")
+    )
+    latest = entries.groupBy(*PRODUCT).agg(F.max(taken_at).alias("last_taken"))
+    held = locks.where("row_id = last_entry").join(latest, list(PRODUCT))
+    return held.selectExpr(*LEDGER_KEY, "row_id", "row_id < last_taken AS superseded")
+
+
+def is_ledger_insert() -> Column:
+    """Whether a log entry records a new ledger row."""
+    return _is_entry(LEDGER_RELATION, "insert")
+
+
+def _stock_entries(log: DataFrame) -> DataFrame:
+    """The writes to the inventory that state a ``level``."""
+    level = F.nullif(F.regexp_extract("log_record", _LOGGED_LEVEL, 1), F.lit("")).cast("bigint")
     return (
-        log.where(_is_entry(LOCK_RELATION, "insert", "delete"))
-        .dropna(subset=LEDGER_KEY)
-        .groupBy(*LEDGER_KEY)
-        .agg(F.max("row_id").alias("row_id"), still_held.alias("held"))
-        .where("held")
-        .drop("held")
+        log.where(_is_entry(INVENTORY_RELATION, "insert", "update"))
+        .select(*LEDGER_KEY, "row_id", expand_once(F.struct(level.alias("level"))))
+        .where("level IS NOT NULL")
     )
 
 
@@ -180,7 +237,7 @@ def _place_in_log(
 
     A product's last entry thus gets its greatest row id, and no site is numbered by a single task.
     """
-    last_ids = log.groupBy("site").agg(F.max("row_id").alias("last_id"))
+    last_ids = last_row_ids(log).withColumnRenamed("row_id", "last_id")
     continued = skew_join(changes, broadcast_if_small(last_ids), ["site"], "left")
     sized = continued.withColumn("entries", F.lit(len(steps)))
     return running_totals(sized, ["site"], order, ["entries"])
@@ -188,7 +245,3 @@ def _place_in_log(
 
 def _is_entry(relation: str, *actions: str) -> Column:
     return is_word("relation_name", relation) & is_word("log_action", *actions)
-
-
-def _is_ledger_insert() -> Column:
-    return _is_entry(LEDGER_RELATION, "insert")

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from rainledger.functions.text import is_word
 from rainledger.operators.audit import ACTIONS, RELATIONS
+from rainledger.operators.frames import stack
 from rainledger.operators.orders import LEDGER_KEY, MAX_ID_LENGTH, PRODUCT
-from rainledger.operators.skew import broadcast_if_small, skew_join
+from rainledger.operators.skew import broadcast_if_small, skew_join, split_by_keys
+from rainledger.scratch import materialize
 from rainledger.tables import INVENTORY, LEDGER, LOG, Table
 
 # The most characters that the log allows in a record.
@@ -64,34 +66,64 @@ def check_rows(rows: DataFrame, rules: Rules, inventory: DataFrame) -> DataFrame
     checked = _distinct_rows(rows.select(*columns), rules.primary_key).withColumns(holds)
     names = ["primary_key", *rules.checks]
     if rules.foreign_key:
-        parents = inventory.select(*rules.foreign_key).distinct().withColumn("_found", F.lit(True))
-        has_null = " OR ".join(f"{column} IS NULL" for column in rules.foreign_key)
-        checked = skew_join(checked, parents, rules.foreign_key, "left").withColumn(
-            "_foreign_key", F.expr(f"_found IS NOT NULL OR {has_null}")
-        )
+        orphans = _orphan_keys(rows, rules.foreign_key, inventory)
+        suspects, others = split_by_keys(checked, orphans, rules.foreign_key)
+        marks = orphans.withColumn("_foreign_key", F.lit(False))
+        checked = stack([others, skew_join(suspects, marks, rules.foreign_key, "left")])
         names.append("foreign_key")
     broken = ", ".join(f"IF(NOT _{name}, array('{name}'), array())" for name in names)
     return checked.selectExpr(*columns, "copies", f"concat({broken}) AS broken_rules")
 
 
-def constraint_violations(rows: DataFrame, rules: Rules, inventory: DataFrame) -> DataFrame:
-    """One row per distinct row and ``rule_name`` it breaks. Exact copies break the key too."""
-    broken = "IF(copies > 1, array_union(broken_rules, array('primary_key')), broken_rules)"
-    return check_rows(rows, rules, inventory).selectExpr(
-        f"'{rules.table.name}' AS table_name",
-        f"explode({broken}) AS rule_name",
-        *rules.table.columns,
-        "copies",
+def constraint_violations(
+    rows: DataFrame, rules: Rules, inventory: DataFrame, shown: Sequence[str] | None = None
+) -> DataFrame:
+    """One row per distinct row and ``rule_name`` it breaks. Exact copies break the key too.
+
+    Only the keys and the ``shown`` columns are reported, by default all. The table is read once, down
+    to those columns, a hash of the row and its failed checks. Of the rows that break nothing, only
+    the primary key is ever shuffled.
+    """
+    kept = {*(shown or rules.table.columns), *rules.primary_key, *rules.foreign_key}
+    columns = [column for column in rules.table.columns if column in kept]
+    failed = F.array_compact(F.array(*(F.when(~ok(), name) for name, ok in rules.checks.items())))
+    version = _version(rules.table.columns).alias("_version")
+    narrow = materialize(rows.select(*columns, version, failed.alias("_failed")))
+
+    repeated = narrow.groupBy(*rules.primary_key).count().where("count > 1").drop("count")
+    bad_keys = {"primary_key": materialize(repeated)}
+    if rules.foreign_key:
+        bad_keys["foreign_key"] = _orphan_keys(narrow, rules.foreign_key, inventory)
+    found = [narrow.withColumn("rule_name", F.explode("_failed"))]
+    for name, keys in bad_keys.items():
+        suspects, _ = split_by_keys(narrow, keys, keys.columns)
+        broken = skew_join(suspects, keys, keys.columns, "left_semi")
+        found.append(broken.withColumn("rule_name", F.lit(name)))
+    counted = stack(found).groupBy("rule_name", *columns, "_version").count()
+    return counted.selectExpr(
+        f"'{rules.table.name}' AS table_name", "rule_name", *columns, "count AS copies"
     )
 
 
+def _orphan_keys(rows: DataFrame, key: Sequence[str], inventory: DataFrame) -> DataFrame:
+    """The distinct values of a foreign key that the inventory lacks, as a stored table."""
+    # Catalyst would move an anti join below the aggregation, and so shuffle every row by the key.
+    both = stack([rows.select(*key).dropna(), inventory.selectExpr(*key, "true AS listed")])
+    found = both.groupBy(*key).agg(F.count("listed").alias("listed"))
+    return materialize(found.where("listed = 0").select(*key))
+
+
+def _version(columns: Sequence[str]) -> Column:
+    return F.expr(f"xxhash64({', '.join(f'{c}, isnull({c})' for c in columns)})")
+
+
 def _distinct_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Merge exact ``copies``; ``_primary_key`` is false where different rows share a key.
 
     Such keys are found beforehand from 64-bit hashes of the rows. There are usually none, and then
     whole rows are shuffled only to merge their copies.
     """
-    version = F.expr(f"xxhash64({', '.join(f'{c}, isnull({c})' for c in rows.columns)})")
+    version = _version(rows.columns)
     keys = rows.groupBy(*key).agg((F.min(version) == F.max(version)).alias("_primary_key"))
     merged = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     return skew_join(merged, broadcast_if_small(keys.where("NOT _primary_key")), key, "left")

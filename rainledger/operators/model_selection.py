@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rainledger.operators.features import FEATURES
 from rainledger.operators.regression import (
@@ -30,6 +31,10 @@ FEATURE_SETS = (
 )
 PENALTIES = (0.0, 0.5, 1.0)
 
+# A year is forecast only from at least this many stations and earlier years.
+MIN_HISTORY_STATIONS = 10
+MIN_HISTORY_YEARS = 2
+
 FeatureSets = Sequence[Sequence[str]]
 
 
@@ -137,6 +142,36 @@ def coefficient_table(
     return _report(rows.sparkSession, fits, columns)
 
 
+def backtest(rows: DataFrame, feature_sets: FeatureSets = FEATURE_SETS) -> DataFrame:
+    """Each year's error of unpenalised models of the earlier years, and of those years' mean.
+
+    One row of moments per year is all that leaves the cluster, however many fits follow.
+    """
+    features = _all_of(feature_sets)
+    rows = complete_rows(rows, features)
+    debuts = rows.groupBy("station_id").agg(F.min("obs_year").alias("obs_year"))
+    years = rows.groupBy("obs_year").agg(*moment_aggregates(features))
+    years = years.join(debuts.groupBy("obs_year").count(), "obs_year", "left").fillna(0, "count")
+    history, stations, results = Moments.empty(features), 0, []
+    for earlier_years, row in enumerate(years.sort("obs_year").collect()):
+        year = Moments.from_row(row, features)
+        if earlier_years >= MIN_HISTORY_YEARS and stations >= MIN_HISTORY_STATIONS:
+            baseline = year.rmse(LinearModel(float(history.mean[-1]), {}))
+            for model in map(history.fit, feature_sets):
+                counts = history.count, year.count
+                results.append((model.feature_set, row.obs_year, *counts, year.rmse(model), baseline))
+        history, stations = history + year, stations + row["count"]
+    columns = {
+        "feature_set": "string",
+        "obs_year": "int32",
+        "train_rows": "int64",
+        "test_rows": "int64",
+        "rmse": "double",
+        "baseline_rmse": "double",
+    }
+    return _report(rows.sparkSession, results, columns)
+
+
 def _all_of(feature_sets: FeatureSets) -> list[str]:
     return list(dict.fromkeys(feature for features in feature_sets for feature in features))
 

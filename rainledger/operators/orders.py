@@ -53,19 +53,18 @@ def with_stock(lines: DataFrame, inventory: DataFrame) -> DataFrame:
 
 
 def of_transactions(history: DataFrame, orders: DataFrame) -> DataFrame:
-    """The distinct rows of a long table, such as the ledger, that bear one of the orders' ids.
+    """The rows of a long table, such as the ledger, that bear one of the orders' ids.
 
-    While the orders are few enough to broadcast, Catalyst filters by them first. The table is then
-    only scanned, and nothing but its matching rows is shuffled.
+    The table is shuffled at most once, and not at all while the orders are few enough to broadcast.
     """
     ids = orders.select("transaction_id").distinct()
-    return skew_join(history.distinct(), ids, ["transaction_id"], "left_semi")
+    return skew_join(history, ids, ["transaction_id"], "left_semi")
 
 
 def with_ledger_flag(lines: DataFrame, ledger: DataFrame) -> DataFrame:
     """Add ``in_ledger``: whether the line's transaction has already taken that product."""
     applied = ledger.select(*LEDGER_KEY).distinct().withColumn("in_ledger", F.lit(True))
-    return skew_join(lines, applied, LEDGER_KEY, "left").fillna({"in_ledger": False})
+    return lines.join(applied, list(LEDGER_KEY), "left").fillna({"in_ledger": False})
 
 
 def order_demand(routed: DataFrame) -> DataFrame:
@@ -74,6 +73,7 @@ def order_demand(routed: DataFrame) -> DataFrame:
         F.count("*").alias("line_count"),
         F.sum("amount").alias("amount"),
         F.expr("min(nvl(amount, 0))").alias("least_amount"),
+        F.collect_set("category_id").alias("categories"),
     )
 
 
@@ -82,13 +82,6 @@ def check_stock(demand: DataFrame, inventory: DataFrame) -> DataFrame:
     return with_stock(demand, inventory).withColumn("fits", F.expr("nvl(stock >= amount, false)"))
 
 
-def order_sizes(lines: DataFrame) -> DataFrame:
-    """Each order's number of lines and of distinct categories."""
-    return lines.groupBy("file_name").agg(
-        F.count("*").alias("line_count"), F.count_distinct("category_id").alias("category_count")
-    )
-
-
 def validate_orders(
     routed: DataFrame,
     inventory: DataFrame,
@@ -96,7 +89,7 @@ def validate_orders(
     files: DataFrame | None = None,
     used_ids: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per order: its id, the ``units`` it wants, and one of ``REASONS`` or null.
+    """One row per order: its id, its size, the ``units`` it wants, and one of ``REASONS`` or null.
 
     ``files`` lists every ``file_name`` and whether it is ``readable``; without it, only orders
     that have lines are known. An id belongs to the first file that bears it, valid or not, unless
@@ -105,18 +98,23 @@ def validate_orders(
     demand = with_stock(with_transaction_id(order_demand(routed)), inventory)
     cases = " ".join(f"WHEN {sql} THEN {REASONS.index(r)}" for r, sql in _DEMAND_FAULTS.items())
     findings = with_ledger_flag(demand, ledger).selectExpr(
-        "file_name", f"CASE {cases} END AS fault", "amount"
+        "file_name", f"CASE {cases} END AS fault", "amount", "line_count", "categories"
     )
     if files is not None:
-        unreadable = f"IF(readable, NULL, {REASONS.index('unreadable')}) AS fault"
-        findings = findings.union(files.selectExpr("file_name", unreadable, "0 AS amount"))
-    orders = findings.groupBy("file_name").agg(
-        F.min("fault").alias("fault"), F.sum("amount").alias("units")
+        unreadable = f"IF(readable, NULL, {REASONS.index('unreadable')})"
+        findings = findings.union(files.selectExpr("file_name", unreadable, "0", "0", "NULL"))
+    orders = with_transaction_id(
+        findings.groupBy("file_name").agg(
+            F.min("fault").alias("fault"),
+            F.sum("amount").alias("units"),
+            F.sum("line_count").alias("line_count"),
+            F.expr("bigint(size(array_distinct(flatten(collect_set(categories))))) AS category_count"),
+        )
     )
-    owners = _id_owners(routed if files is None else files, used_ids)
-    fault = F.least("fault", F.when(F.isnull("owns_id"), REASONS.index("bad_id")))
-    return with_transaction_id(orders.join(owners, "file_name", "left")).select(
-        "file_name", "transaction_id", "units", F.get(F.lit(list(REASONS)), fault).alias("reason")
+    fault = F.least("fault", F.when(~F.col("owns_id"), REASONS.index("bad_id")))
+    reason = F.get(F.lit(list(REASONS)), fault).alias("reason")
+    return _with_id_ownership(orders, used_ids).select(
+        "file_name", "transaction_id", "line_count", "category_count", "units", reason
     )
 
 
@@ -139,15 +137,12 @@ def most_ordered_products(routed: DataFrame, top: int = 10) -> DataFrame:
     return best.drop("place").join(site_lines, "site")
 
 
-def _id_owners(names: DataFrame, used_ids: DataFrame | None) -> DataFrame:
-    """The files that are entitled to their transaction id."""
-    owners = (
-        with_transaction_id(names.select("file_name"))
-        .where(F.length("transaction_id") <= MAX_ID_LENGTH)
-        .groupBy("transaction_id")
-        .agg(F.min("file_name").alias("file_name"))
-    )
-    if used_ids is not None:
-        used = used_ids.select("transaction_id").distinct()
-        owners = skew_join(owners, used, ["transaction_id"], "left_anti")
-    return owners.selectExpr("file_name", "true AS owns_id")
+def _with_id_ownership(orders: DataFrame, used_ids: DataFrame | None) -> DataFrame:
+    """Add ``owns_id``. Files that share an id differ only in their extension, so they are few."""
+    first_file = F.min("file_name").over(Window.partitionBy("transaction_id"))
+    owns_id = (F.length("transaction_id") <= MAX_ID_LENGTH) & (F.col("file_name") == first_file)
+    if used_ids is None:
+        return orders.withColumn("owns_id", owns_id)
+    used = used_ids.select("transaction_id").distinct().withColumn("used", F.lit(True))
+    joined = orders.join(used, "transaction_id", "left")
+    return joined.withColumn("owns_id", owns_id & F.isnull("used"))

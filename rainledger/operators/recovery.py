@@ -22,7 +22,7 @@ from rainledger.operators.skew import slice_by_range
 def trace_lines(interrupted: DataFrame, sites: DataFrame, ledger: DataFrame) -> DataFrame:
     """Each distinct line of the interrupted orders, with its ``site`` and ``in_ledger``."""
     routed = route_orders(interrupted.distinct(), sites)
-    return with_ledger_flag(routed, of_transactions(ledger, interrupted))
+    return with_ledger_flag(routed, of_transactions(ledger.select(*LEDGER_KEY), interrupted))
 
 
 def recovery_progress(traced: DataFrame) -> DataFrame:
@@ -64,3 +64,12 @@ def unrecoverable_lines(pending: DataFrame) -> DataFrame:
     """The pending lines whose category or product no longer exists, with a ``reason``."""
     reason = F.expr("IF(site IS NULL, 'unknown_category', 'unknown_product')")
     return pending.where("NOT product_known").withColumn("reason", reason)
+
+
+def lines_to_undo(ledger: DataFrame, aborted: DataFrame, inventory: DataFrame) -> DataFrame:
+    """The distinct ledger rows of the ``aborted`` orders, with their products' stock.
+
+    The ``amount`` is negated, so that taking it gives the units back. A null amount becomes 0.
+    """
+    applied = of_transactions(ledger, aborted).distinct()
+    return with_stock(applied.withColumn("amount", F.expr("-nvl(amount, 0)")), inventory)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainledger.functions.hashing import key_hash
@@ -20,6 +20,7 @@ _HOT_KEY_SAMPLE = 100
 _MAX_HOT_KEYS = 1_000
 
 _KEY_HASH = "_key_hash"
+_KEY_BUCKETS = 1 << 22
 
 
 def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -78,6 +79,20 @@ def split_join(
     return skew_join(rows.where(~is_hot), lookup, keys, how).union(in_place)
 
 
+def split_by_keys(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have the ``keys`` of a ``wanted`` row, and those that surely do not.
+
+    Nothing of ``rows`` is shuffled, so only the first part need go through a join. What is broadcast
+    are the hash buckets in use, of which there are at most four million however many keys are wanted.
+    """
+    bucket = F.pmod(key_hash(keys), F.lit(_KEY_BUCKETS))
+    in_use = F.broadcast(wanted.select(bucket.alias(_KEY_HASH)).distinct())
+    matches = bucket == F.col(_KEY_HASH)
+    return rows.join(in_use, matches, "left_semi"), rows.join(in_use, matches, "left_anti")
+
+
 def slice_by_range(rows: DataFrame, *columns: str) -> DataFrame:
     """Cut rows into consecutive ranges of ``columns``, of about equal size, numbered ``slice_no``.
 
@@ -118,6 +133,21 @@ def running_totals(
     )
 
 
+def with_previous(sliced: DataFrame, group: Sequence[str], order: str, value: str) -> DataFrame:
+    """Add ``<value>_before``, the group's previous value. ``sliced`` is as for :func:`running_totals`.
+
+    Values must not be null. Each slice of a group hands its last value on to the next slice.
+    """
+    part = [SLICE, *group]
+    lasts = sliced.groupBy(*part).agg(F.max_by(value, order).alias("_last"))
+    handed_on = F.lag("_last").over(Window.partitionBy(*group).orderBy(SLICE)).alias("_carried")
+    # A slice takes over at most one group from earlier slices.
+    carried = F.broadcast(lasts.select(*part, handed_on).dropna(subset="_carried"))
+    within = sliced.withColumn("_lag", F.lag(value).over(Window.partitionBy(*part).orderBy(order)))
+    previous = F.coalesce("_lag", "_carried").alias(f"{value}_before")
+    return within.join(carried, part, "left").select(*sliced.columns, previous)
+
+
 def _sums(amounts: Sequence[str], group: Sequence[str], order: Sequence[str]) -> Iterator[str]:
     for amount in amounts:
         yield f"nvl(sum({amount}) {_frame(group, order, '1 PRECEDING')}, 0) AS {amount}_before"

@@ -3,7 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from rainledger.jobs import stock
 from rainledger.operators import audit, rollups
 from rainledger.operators.observations import OBSERVATION_COLUMNS, clean_readings
 from rainledger.operators.orders import PRODUCT, of_transactions
@@ -13,7 +15,14 @@ from rainledger.scratch import materialize
 from rainledger.streaming.batches import drain
 from rainledger.streaming.replay import replay_table
 from rainledger.streaming.totals import first_sightings
-from rainledger.tables import INTERRUPTED_ORDERS, LEDGER, LOG, MESSAGES, STATION_BATCHES
+from rainledger.tables import (
+    INTERRUPTED_ORDERS,
+    LEDGER,
+    LOG,
+    MESSAGES,
+    SITE_TABLES,
+    STATION_BATCHES,
+)
 from tests.compare import plan_of
 
 AGGREGATING = [
@@ -73,9 +82,10 @@ def test_top_products_are_cut_down_before_a_site_is_brought_together(spark, gene
     assert all("Aggregate" in operator or "WindowGroupLimit" in operator for operator in inputs)
 
 
-def test_a_few_orders_are_looked_up_in_the_ledger_before_it_is_shuffled(odd):
-    plan = plan_of(of_transactions(odd.read(LEDGER), odd.read(INTERRUPTED_ORDERS)))
-    assert plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
+def test_a_few_orders_are_looked_up_in_the_ledger_without_shuffling_it(odd):
+    found = of_transactions(odd.read(LEDGER), odd.read(INTERRUPTED_ORDERS))
+    assert "BroadcastHashJoin" in plan_of(found)
+    assert not any("site" in operator for operator in shuffle_inputs(found))
 
 
 def test_a_small_upsert_shuffles_only_the_rows_it_touches(odd):
@@ -92,3 +102,38 @@ def test_numbering_and_running_stock_share_one_shuffle_of_the_lines(odd):
     sliced = slice_by_range(lines, *PRODUCT, "transaction_id")
     inputs = shuffle_inputs(audit.order_log_rows(odd.read(LOG), sliced, "transaction_id"))
     assert sum("Aggregate" not in operator for operator in inputs) == 1
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_validation_scans_the_order_lines_once(spark, generated_dir):
+    validation = orders.order_validation(spark, generated_dir)
+    assert len(re.findall(r"FileScan parquet \[file_name", plan_of(validation))) == 1
+    assert len(shuffle_inputs(validation)) <= 7
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_recovery_filters_the_ledger_after_its_first_shuffle(spark, generated_dir):
+    plan = plan_of(sites.partly_applied_orders(spark, generated_dir))
+    (between,) = re.findall(r"LeftSemi(.*?)FileScan parquet \[transaction_id#\d+,site", plan, re.DOTALL)
+    assert between.count("Exchange") == 1 and "amount" not in between
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_rule_checks_read_the_log_once_and_shuffle_only_keys_and_suspects(spark, odd_dir, plans_run):
+    plans = [plan_of(sites.site_constraint_violations(spark, odd_dir)), *plans_run]
+    (reading_records,) = (plan for plan in plans if "log_record" in plan)
+    assert "Exchange" not in reading_records
+    for feeding in re.findall(r"- Exchange .*\n(?=(.*\n.*))", "".join(plans)):
+        assert "row_id" not in feeding or re.search("Aggregate|BroadcastHashJoin.*LeftSemi", feeding)
+
+
+def test_only_the_first_job_on_a_store_scans_the_log(odd, monkeypatch):
+    store, scanned = odd.new_store(*SITE_TABLES), []
+    (exported,), scan = store.snapshot().parts[LOG.name], store.scan
+    monkeypatch.setattr(store, "scan", lambda t, parts: scanned.extend(parts) or scan(t, parts))
+    for name in ("first", "second"):
+        stock.reset_assortment(store, name)
+    assert scanned.count(exported) == 1
+    store.write(LOG, odd.read(LOG).withColumn("row_id", F.col("row_id") + 1000), "append")
+    stock.reset_assortment(store, "third")
+    assert store.read(LOG).where("transaction_id = 'third' AND site = 'north' AND row_id < 1000").isEmpty()

@@ -2,13 +2,15 @@
 
 import pytest
 
-from rainledger.jobs import orders, stock
+from rainledger.jobs import federation, orders, stock
 from rainledger.jobs.drills import PlannedStop, StoppingStore
 from rainledger.operators import audit
 from rainledger.operators.constraints import INVENTORY_RULES, LOG_RULES, constraint_violations
 from rainledger.plans import orders_sql, sites_sql
 from rainledger.sources.exports import Exports
+from rainledger.sources.site_stores import SiteStores
 from rainledger.tables import (
+    CATEGORY_SITES,
     DECIDED_LINES,
     INTERRUPTED_ORDERS,
     INVENTORY,
@@ -209,3 +211,61 @@ def test_different_rows_with_one_key_break_it(spark):
     rows = frame(spark, INVENTORY, [("a", 1, 5), ("a", 1, None), ("a", 1, 5), ("b", 1, 5)])
     violations = constraint_violations(rows, INVENTORY_RULES, rows).drop("table_name")
     assert_rows(violations, [("primary_key", "a", 1, 5, 2), ("primary_key", "a", 1, None, 1)])
+
+
+def test_a_rollback_returns_stock_once_and_recovery_leaves_the_order_out(spark, odd, sites):
+    gone_lines = [(name, 9, 1, 1) for name in ("old", "half", odd_tables.LONG_ID)]
+    interrupted = frame(spark, INTERRUPTED_ORDERS, [*gone_lines, ("old", 1, 1, 3), ("done", 2, 5, 2)])
+    before = sites.snapshot()
+    for job in (orders.roll_back_orders, orders.roll_back_orders, orders.recover_orders):
+        job(sites, interrupted)
+    assert set(tuples(sites.read(INVENTORY))) - set(odd_tables.INVENTORY) == {("north", 5, 8)}
+    assert_rows(sites.read(LEDGER), [("done", "south", 5, 2), ("refused", "north", 4, 1)])
+    assert_rows(sites.read(ORDER_OUTCOMES).groupBy("outcome", "reason").count(), [("failed", "aborted", 3)])
+    entries = sites.written_since(LOG, before)
+    assert_rows(entries.groupBy("log_action").count(), [("update", 3), ("delete", 4)])
+    assert_rows(entries.where("site = 'north'").select("row_id"), zip(range(11, 16)))
+    assert audit.stock_drift(sites.read(INVENTORY), entries).where("verdict = 'drift'").isEmpty()
+
+
+def test_a_late_delete_wipes_only_what_came_before_the_newer_restock(spark, sites):
+    def request(*rows):
+        requests = [(n, f"r{n}", "north", product, kind, 6) for n, product, kind in rows]
+        stock.maintain_stock(sites, frame(spark, STOCK_REQUESTS, requests))
+
+    def history(table, product):
+        rows = sites.read(table).where(f"site = 'north' AND product_id = {product}")
+        return sorted(row.transaction_id for row in rows.collect())
+
+    request((5, 5, "restock"), (6, 77, "restock"))
+    orders.recover_orders(sites, frame(spark, INTERRUPTED_ORDERS, [("new", 1, 5, 2)]))
+    request((3, 5, "delete"), (5, 5, "restock"), (7, 77, "delete"), (2, 77, "restock"))
+    assert set(tuples(sites.read(INVENTORY))) - set(odd_tables.INVENTORY) == {("north", 5, 4)}
+    assert (history(LEDGER, 5), history(LOG, 5)) == (["new"], ["new"] * 3 + ["r5"] * 2)
+    assert history(LEDGER, 77) == history(LOG, 77) == [odd_tables.LONG_ID]
+    drift = audit.stock_drift(sites.read(INVENTORY), sites.read(LOG))
+    assert drift.where("site = 'north' AND product_id = 5").first().verdict == "match"
+
+
+def test_a_stop_between_two_sites_stores_is_completed_by_the_next_run(spark, odd, store):
+    catalog, tables = odd.read(CATEGORY_SITES), (INVENTORY, LEDGER, LOG)
+    stores = {name: odd.new_store() for name in ("north", "south", "idle")}
+    sites = SiteStores(catalog, stores)
+    sites.at_every_site(lambda s: s.commit(lambda tx: [tx.overwrite(t, odd.read(t)) for t in tables]))
+    order = frame(spark, ORDER_LINES, [("a.csv", 1, 1, 1, 10), ("a.csv", 2, 2, 1, 4)])
+
+    def sold_out():
+        return tuples(sites.gather(INVENTORY)[0].where("inventory = 0").select("site"))
+
+    stopping = SiteStores(catalog, {**stores, "south": StoppingStore(stores["south"], LOG)})
+    with pytest.raises(PlannedStop):
+        federation.settle_across_sites(store, stopping, order, run_id="monday")
+    assert sold_out() == [("north",)] and store.read(ORDER_OUTCOMES, missing_ok=True).isEmpty()
+    assert not federation.settle_across_sites(store, sites, order, run_id="monday")
+    assert sold_out() == [("north",), ("south",)]
+    assert_rows(store.read(ORDER_OUTCOMES).select("outcome"), [("succeeded",)])
+    assert [own.snapshot().version for own in stores.values()] == [2, 2, 1]
+    stored = stores["north"].read(LEDGER.without("site")).inputFiles()
+    assert spark.read.option("mergeSchema", True).parquet(*stored).columns == LEDGER.without("site").columns
+    with pytest.raises(ValueError, match="idle"):
+        SiteStores(catalog, {name: stores[name] for name in ("north", "south")})
