@@ -6,26 +6,36 @@ import argparse
 import importlib
 import json
 import logging
+import signal
 import sys
 from collections.abc import Callable, Sequence
 from pathlib import Path
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rainledger import tables
-from rainledger.jobs import learning, orders, stock, weather
+from rainledger.jobs import federation, learning, orders, stock, weather
 from rainledger.operators import analysis, features, model_selection
 from rainledger.operators.regression import LinearModel
+from rainledger.scratch import scratch_scope
 from rainledger.session import build_session
 from rainledger.sources import messages
+from rainledger.sources.existing import ExistingTable, ExistingTables
 from rainledger.sources.exports import Exports
 from rainledger.sources.folder_store import FolderStore
 from rainledger.sources.jdbc_store import JdbcStore
 from rainledger.sources.order_files import read_order_files
+from rainledger.sources.site_stores import SiteStores
 from rainledger.sources.stations import read_stations
 from rainledger.sources.store import TableStore
+from rainledger.streaming.cycle import run_weather_cycle
 from rainledger.streaming.ingest import ingest_and_publish, land_messages
-from rainledger.streaming.sites import apply_stock_requests, settle_arriving_orders
+from rainledger.streaming.sites import (
+    apply_stock_requests,
+    keep_stock_consistent,
+    settle_arriving_orders,
+)
 from rainledger.streaming.totals import (
     keep_country_totals,
     keep_deduplicated_totals,
@@ -51,11 +61,18 @@ def _query(name: str) -> Callable[[SparkSession, str], DataFrame]:
 _OPTIONS = {
     "store": _required("a folder, or the JDBC URL of a database"),
     "store-options": {"help": "JSON file of JDBC options, such as user and password"},
+    "mapping": {
+        "help": "JSON file that makes --store a place of another tool's tables: "
+        '{"station_year_final": {"name": "theirs", "columns": {"year": "obs_year"}}, ...}'
+    },
+    "site-stores": _required("JSON file with the folder or JDBC URL of each site"),
+    "inventory-only": {"action": "store_true", "help": "leave ledger and log as they are"},
     "run-id": {"help": "name of this run; a run that has finished is not repeated"},
     "source": _required("a folder in which files arrive or, for messages, kafka://HOST:PORT"),
     "source-options": {"help": "JSON file of options for the Kafka connector"},
     "checkpoint": _required("shared folder in which the stream keeps its progress"),
     "interval": {"help": "time between batches, such as '5 seconds'"},
+    "follow": {"action": "store_true", "help": "stay up through pauses, until interrupted"},
     "batch-size": {"type": int, "help": "most messages (broker) or files (folder) in a batch"},
     "max-batches": {"type": int, "help": "publish and stop after this many batches"},
     "topics": {"nargs": "+", "default": messages.DEFAULT_TOPICS, "help": "'*' for all"},
@@ -90,8 +107,9 @@ _OPTIONS = {
     "table": {"required": True, "choices": sorted(_TABLES), "metavar": "TABLE"},
 }
 _STORE = ("store", "store-options")
+_TOTALS = (*_STORE, "mapping")
 _RUN = (*_STORE, "run-id")
-_STREAM = ("source", "checkpoint", "interval", "batch-size")
+_STREAM = ("source", "checkpoint", "interval", "batch-size", "follow")
 _FEED = (*_STREAM, "source-options", "topics")
 
 
@@ -103,9 +121,32 @@ class Run:
         self.options = options
 
     def store(self) -> TableStore:
-        if self.options.store.startswith("jdbc:"):
-            return JdbcStore(self.spark, self.options.store, _json(self.options.store_options))
-        return FolderStore(self.spark, self.options.store)
+        return self.store_at(self.options.store)
+
+    def store_at(self, location: str) -> TableStore:
+        if location.startswith("jdbc:"):
+            return JdbcStore(self.spark, location, _json(self.options.store_options))
+        return FolderStore(self.spark, location)
+
+    def totals(self) -> TableStore:
+        """The store, or the other tool's tables that a mapping names."""
+        o = self.options
+        if not o.mapping:
+            return self.store()
+        mapped = {
+            _TABLES[name]: ExistingTable(o.store, **stored, options=_json(o.store_options))
+            for name, stored in _json(o.mapping).items()
+        }
+        return ExistingTables(self.spark, mapped)
+
+    def until(self) -> Event | None:
+        """With ``--follow``, an event that is set when the process is asked to end."""
+        if not self.options.follow:
+            return None
+        asked = Event()
+        for number in (signal.SIGINT, signal.SIGTERM):
+            signal.signal(number, lambda *_: asked.set())
+        return asked
 
     def read(self, table: tables.Table, path: str) -> DataFrame:
         return self.spark.read.schema(table.schema).parquet(path)
@@ -115,13 +156,13 @@ class Run:
 
     def folder(self) -> messages.FolderSource:
         o = self.options
-        return messages.FolderSource(o.source, o.batch_size, o.interval)
+        return messages.FolderSource(o.source, o.batch_size, o.interval, self.until())
 
     def source(self) -> messages.MessageSource:
         o = self.options
         if not o.source.startswith("kafka://"):
             return self.folder()
-        pace = {"max_messages": o.batch_size, "interval": o.interval}
+        pace = {"max_messages": o.batch_size, "interval": o.interval, "until": self.until()}
         given = {name: value for name, value in pace.items() if value}
         servers = o.source.removeprefix("kafka://")
         return messages.BrokerSource(servers, options=_json(o.source_options), **given)
@@ -193,22 +234,37 @@ def archive(run: Run, o: argparse.Namespace) -> None:
     run.once(weather.archive_readings, run.read(tables.MESSAGES, o.messages), o.max_group_rows)
 
 
-@_job(*_STORE, "band-width", "countries", "since", "output")
+@_job(*_TOTALS, "band-width", "countries", "since", "output")
 def analyse(run: Run, o: argparse.Namespace) -> None:
     """Precipitation by elevation band, by year, and by country and year."""
-    run.deliver(**weather.analyse_totals(run.store(), o.band_width, o.countries, o.since)._asdict())
+    series = weather.analyse_totals(run.totals(), o.band_width, o.countries, o.since)
+    run.deliver(**series._asdict())
 
 
-@_job(*_STORE, "feature-sets", "penalties", "folds", "output")
+@_job(*_TOTALS, "feature-sets", "penalties", "folds", "output")
 def compare_models(run: Run, o: argparse.Namespace) -> None:
     """Cross-validate a model per feature set and report its error on held-out rows."""
-    run.deliver(models=learning.compare_models(run.store(), o.feature_sets, o.penalties, o.folds))
+    run.deliver(models=learning.compare_models(run.totals(), o.feature_sets, o.penalties, o.folds))
+
+
+@_job(*_TOTALS, "feature-sets", "output")
+def backtest(run: Run, o: argparse.Namespace) -> None:
+    """Predict each year from the earlier ones, and compare with their plain mean."""
+    rows = features.training_rows(run.totals().read(tables.STATION_TOTALS))
+    run.deliver(backtest=model_selection.backtest(rows, o.feature_sets))
+
 
+@_job(*_STORE, *_FEED, "stations", "output")
+def weather_cycle(run: Run, o: argparse.Namespace) -> None:
+    """Add the feed to the stored history, then redo the analyses and the model comparison."""
+    report = run_weather_cycle(run.source(), o.stations, run.store(), o.checkpoint, run.topics())
+    run.deliver(report=report)
 
-@_job(*_STORE, "model", "features", "penalty")
+
+@_job(*_TOTALS, "model", "features", "penalty")
 def train(run: Run, o: argparse.Namespace) -> None:
     """Fit a model on the published station-years and save it."""
-    learning.train_model(run.store(), o.model, o.features, o.penalty)
+    learning.train_model(run.totals(), o.model, o.features, o.penalty)
 
 
 @_job(*_STORE, "model", "stations", "year", "output")
@@ -245,6 +301,14 @@ def settle_backlog(run: Run, o: argparse.Namespace) -> None:
     run.once(orders.settle_backlog, run.read(tables.ORDER_LINES, o.backlog))
 
 
+@_job(*_RUN, "site-stores", "backlog")
+def settle_sites(run: Run, o: argparse.Namespace) -> None:
+    """Settle a backlog against one store per site. --store has the catalog and gets the outcomes."""
+    stores = {site: run.store_at(location) for site, location in _json(o.site_stores).items()}
+    sites = SiteStores(run.store().read(tables.CATEGORY_SITES), stores)
+    run.once(federation.settle_across_sites, sites, run.read(tables.ORDER_LINES, o.backlog))
+
+
 @_job(*_STORE, *_STREAM)
 def settle_stream(run: Run, o: argparse.Namespace) -> None:
     """Settle order files as they arrive."""
@@ -257,16 +321,23 @@ def recover(run: Run, o: argparse.Namespace) -> None:
     run.once(orders.recover_orders, run.read(tables.INTERRUPTED_ORDERS, o.interrupted))
 
 
+@_job(*_RUN, "interrupted")
+def roll_back(run: Run, o: argparse.Namespace) -> None:
+    """Undo the interrupted orders that can never be finished."""
+    run.once(orders.roll_back_orders, run.read(tables.INTERRUPTED_ORDERS, o.interrupted))
+
+
 @_job(*_RUN, "requests")
 def restock(run: Run, o: argparse.Namespace) -> None:
     """Set stock levels from restock requests."""
     run.once(stock.restock_inventory, run.read(tables.STOCK_REQUESTS, o.requests))
 
 
-@_job(*_STORE, *_STREAM)
+@_job(*_STORE, *_STREAM, "inventory-only")
 def restock_stream(run: Run, o: argparse.Namespace) -> None:
     """Apply restock and delete requests as they arrive."""
-    apply_stock_requests(run.folder(), run.store(), o.checkpoint)
+    job = apply_stock_requests if o.inventory_only else keep_stock_consistent
+    job(run.folder(), run.store(), o.checkpoint)
 
 
 @_job(*_RUN, "transaction-id")
@@ -325,9 +396,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("rainledger").setLevel(logging.INFO)
-    options.job(Run(build_session(f"rainledger {options.job.__name__}"), options), options)
+    spark = build_session(f"rainledger {options.job.__name__}")
+    with scratch_scope(spark):
+        options.job(Run(spark, options), options)
 
 
-def _json(path: str | None) -> dict[str, str]:
+def _json(path: str | None) -> dict:
     """Settings come from files so that no password shows up in a process list."""
     return json.loads(Path(path).read_text()) if path else {}

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from rainledger.jobs import learning
@@ -34,10 +33,9 @@ def precip_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def precip_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The split training rows with their features packed in order, to try other estimators on."""
+    """The split training rows with a ``features`` vector, for any Spark ML estimator to fit."""
     packed = assemble_features(split_train_test(precip_training_rows(spark, data_dir)))
-    features = vector_to_array(packed["features"]).alias("features")
-    return packed.select(*STATION_KEY, features, LABEL, "side", "fold")
+    return packed.select(*STATION_KEY, "features", LABEL, "side", "fold")
 
 
 def precip_regression_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +75,11 @@ def precip_country_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return regression.country_models(precip_training_rows(spark, data_dir))
 
 
+def precip_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether models of earlier years predict each year better than those years' plain mean."""
+    return model_selection.backtest(precip_training_rows(spark, data_dir))
+
+
 def precip_station_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next year's mean precipitation at every listed location, from a saved and reloaded model."""
     exports = Exports(spark, data_dir)

@@ -61,9 +61,7 @@ def order_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     exports = Exports(spark, data_dir)
     routed = _routed_backlog(exports)
     checked = orders.validate_orders(routed, exports.read(INVENTORY), exports.read(LEDGER))
-    return checked.join(orders.order_sizes(exports.read(ORDER_LINES)), "file_name").select(
-        "file_name", "transaction_id", "line_count", "category_count", "reason"
-    )
+    return checked.drop("units")
 
 
 def approx_most_ordered_products(spark: SparkSession, data_dir: str) -> DataFrame:

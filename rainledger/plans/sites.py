@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainledger.jobs import stock
-from rainledger.jobs.orders import recover_orders
+from rainledger.jobs.orders import recover_orders, roll_back_orders
 from rainledger.operators import audit, inventory, recovery
 from rainledger.operators.constraints import SITE_RULES, constraint_violations
 from rainledger.operators.frames import stack
-from rainledger.operators.orders import PRODUCT
+from rainledger.operators.orders import PRODUCT, of_transactions
 from rainledger.sources.exports import Exports
 from rainledger.sources.order_files import read_order_files
 from rainledger.tables import (
@@ -21,6 +21,7 @@ from rainledger.tables import (
     LOAD_REPORT,
     LOG,
     ORDER_FILES,
+    ORDER_OUTCOMES,
     RESTOCK_REPORT,
     SITE_TABLES,
     STOCK_REQUESTS,
@@ -42,7 +43,7 @@ def site_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported rows that break a key, range, allowed-value or length rule, rule by rule."""
     exports = Exports(spark, data_dir)
     violations = stack(
-        constraint_violations(exports.read(rules.table), rules, exports.read(INVENTORY))
+        constraint_violations(exports.read(rules.table), rules, exports.read(INVENTORY), _ROW_IDS)
         for rules in SITE_RULES
     )
     return violations.select("table_name", "rule_name", *_ROW_IDS, "copies")
@@ -126,6 +127,31 @@ def interrupted_order_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def interrupted_order_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Undo the interrupted orders that can never be finished; report what each product got back."""
+    exports = Exports(spark, data_dir)
+    store = exports.new_store(*SITE_TABLES)
+    roll_back_orders(store, exports.read(INTERRUPTED_ORDERS))
+    undone = of_transactions(exports.read(LEDGER), store.read(ORDER_OUTCOMES, missing_ok=True))
+    rows = stack(
+        [
+            exports.read(INVENTORY).selectExpr(*PRODUCT, "inventory AS opening"),
+            store.read(INVENTORY).selectExpr(*PRODUCT, "inventory AS closing", "true AS stocked"),
+            undone.distinct().selectExpr(*PRODUCT, "nvl(amount, 0) AS returned"),
+            store.read(LEDGER).distinct().selectExpr(*PRODUCT, "true AS remains"),
+        ]
+    )
+    report = rows.groupBy(*PRODUCT).agg(
+        F.expr("max(opening) AS opening_stock"),
+        F.expr("count(returned) AS lines_undone"),
+        F.expr("nvl(sum(returned), 0) AS units_returned"),
+        F.expr("max(closing) AS closing_stock"),
+        F.expr("count(remains) AS ledger_rows"),
+        F.expr("any(stocked) AS stocked"),
+    )
+    return report.where("stocked").drop("stocked")
+
+
 def site_full_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover, delete, restock and settle as one job; report each product's stock and ledger."""
     exports = Exports(spark, data_dir)
@@ -157,6 +183,13 @@ def inventory_log_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.withColumn("inventory", F.col("inventory").cast("int"))
 
 
+def stock_movement_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product's logged levels in order, each step checked against the ledger."""
+    exports = Exports(spark, data_dir)
+    movements = audit.stock_movements(exports.read(LOG), exports.read(LEDGER))
+    return movements.withColumn("ledger_amount", F.col("ledger_amount").cast("int"))
+
+
 def transaction_log_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction traced across the sites' logs, and whether it ran over its time."""
     return audit.transaction_summary(Exports(spark, data_dir).read(LOG))

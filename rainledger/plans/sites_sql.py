@@ -224,10 +224,50 @@ GROUP BY transaction_id
 """
 
 UNRELEASED_LOCKS = f"""
-SELECT transaction_id, site, product_id, max(row_id) AS row_id
-FROM site_log
-WHERE {_RELATION} = 'locks' AND {_ACTION} IN ('insert', 'delete')
-  AND transaction_id IS NOT NULL AND product_id IS NOT NULL
-GROUP BY transaction_id, site, product_id
-HAVING max(site_log.row_id) = max(site_log.row_id) FILTER ({_ACTION} = 'insert')
+SELECT transaction_id, site, product_id, taken AS row_id,
+       taken < max(taken) OVER (PARTITION BY site, product_id) AS superseded
+FROM (
+    SELECT transaction_id, site, product_id, max(row_id) AS last_entry,
+           max(row_id) FILTER ({_ACTION} = 'insert') AS taken
+    FROM site_log
+    WHERE {_RELATION} = 'locks' AND {_ACTION} IN ('insert', 'delete')
+      AND transaction_id IS NOT NULL AND product_id IS NOT NULL
+    GROUP BY transaction_id, site, product_id
+)
+QUALIFY taken = last_entry
+"""
+
+STOCK_MOVEMENT_HISTORY = f"""
+WITH entries AS (
+    SELECT DISTINCT site, row_id, product_id, transaction_id, TRY_CAST(
+        regexp_extract(log_record, 'inventory=(-?[0-9]{{1,18}})([^0-9]|$)', 1) AS BIGINT
+    ) AS stock_after
+    FROM site_log
+    WHERE {_RELATION} = 'productsinventory' AND {_ACTION} IN ('insert', 'update')
+      AND product_id IS NOT NULL AND stock_after IS NOT NULL
+)
+SELECT site, row_id, product_id, transaction_id,
+       lag(stock_after) OVER (PARTITION BY site, product_id ORDER BY row_id) AS stock_before,
+       stock_after, amount AS ledger_amount,
+       CASE WHEN stock_before IS NULL THEN 'first'
+            WHEN amount IS NULL THEN 'no_amount'
+            WHEN stock_after = stock_before - amount THEN 'match'
+            ELSE 'mismatch'
+       END AS verdict
+FROM entries
+LEFT JOIN (SELECT DISTINCT * FROM products_ordered) USING (transaction_id, site, product_id)
+"""
+
+INTERRUPTED_ORDER_ROLLBACK = f"""
+SELECT site, product_id, inventory::BIGINT AS opening_stock,
+       count(*) FILTER (undone) AS lines_undone,
+       coalesce(sum(amount) FILTER (undone), 0)::BIGINT AS units_returned,
+       inventory + units_returned AS closing_stock, count(*) FILTER (NOT undone) AS ledger_rows
+FROM products_inventory
+LEFT JOIN (
+    SELECT DISTINCT *,
+           transaction_id IN (SELECT transaction_id FROM ({UNRECOVERABLE_ORDER_LINES})) AS undone
+    FROM products_ordered
+) USING (site, product_id)
+GROUP BY site, product_id, inventory
 """

@@ -10,22 +10,28 @@ from pyspark.sql import functions as F
 
 from rainledger.jobs.drills import stop_and_restart
 from rainledger.jobs.weather import published_totals
+from rainledger.operators.audit import last_row_ids, stock_drift
+from rainledger.operators.frames import stack
 from rainledger.operators.orders import PRODUCT
 from rainledger.operators.regression import fit_regression
+from rainledger.operators.skew import broadcast_if_small
 from rainledger.plans.models import precip_training_rows
 from rainledger.scratch import new_path, scratch_scope
 from rainledger.sources.exports import Exports
 from rainledger.sources.folder_store import FolderStore
-from rainledger.sources.messages import MAX_BATCH_MESSAGES, FolderSource
+from rainledger.sources.messages import FolderSource
 from rainledger.streaming import sites, totals
-from rainledger.streaming.ingest import BOUNDED_RUN_BATCHES, ingest_and_publish, land_messages
+from rainledger.streaming.cycle import run_weather_cycle
+from rainledger.streaming.ingest import ingest_and_publish, ingest_earliest, land_messages
 from rainledger.streaming.replay import deliver_in_order, replay_table
 from rainledger.tables import (
+    BATCH_TABLES,
     COUNTRY_BATCHES,
     DEDUPLICATED_COUNTRY_TOTALS,
     INVENTORY,
     LEDGER,
     LIVE_COUNTRY_TOTALS,
+    LOG,
     MESSAGES,
     ORDER_FILES,
     SCORED_STATION_YEARS,
@@ -62,14 +68,19 @@ def precip_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def precip_ingest_batch_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A bounded ingest run: the totals of up to 100 batches of at most a million messages each."""
     exports = Exports(spark, data_dir)
-    store, stations = exports.new_store(), exports.path(STATION_LINES)
-    with _replay(exports, MESSAGES, MAX_BATCH_MESSAGES) as source:
-        ingest_and_publish(
-            source, stations, store, _checkpoint(store), max_batches=BOUNDED_RUN_BATCHES
-        )
+    store = exports.new_store()
+    ingest_earliest(exports.read(MESSAGES), exports.path(STATION_LINES), store)
     return published_totals(store).drop("change_kind")
 
 
+def precip_full_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the feed to the stored history, then redo the analyses and the model comparison."""
+    exports = Exports(spark, data_dir)
+    store = exports.new_store(*BATCH_TABLES)
+    with _replay(exports, MESSAGES) as source:
+        return run_weather_cycle(source, exports.path(STATION_LINES), store, _checkpoint(store))
+
+
 def stream_topic_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw messages of topics CA and TZ, each landed exactly once."""
     home = new_path(spark, "landing")
@@ -140,13 +151,37 @@ def stream_stock_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return levels.join(deciding, list(PRODUCT), "left")
 
 
+def stream_stock_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product, what inventory, ledger and log hold after a stream of stock requests."""
+    exports = Exports(spark, data_dir)
+    store = exports.new_store(INVENTORY, LEDGER, LOG)
+    with _replay(exports, STOCK_REQUESTS) as source:
+        sites.keep_stock_consistent(source, store, _checkpoint(store))
+    final = store.view()
+    old_ends = last_row_ids(exports.read(LOG)).withColumnRenamed("row_id", "old_end")
+    entries = final.read(LOG).join(broadcast_if_small(old_ends), "site", "left")
+    rows = stack(
+        [
+            stock_drift(final.read(INVENTORY), final.read(LOG)),
+            final.read(LEDGER).selectExpr(*PRODUCT, "true AS in_ledger"),
+            entries.selectExpr(*PRODUCT, "nvl(row_id > old_end, true) AS is_new"),
+        ]
+    )
+    return rows.groupBy(*PRODUCT).agg(
+        F.expr("count(verdict) > 0 AS stocked"),
+        F.expr("max(inventory) AS closing_stock"),
+        F.expr("max(logged_stock) AS logged_stock"),
+        F.expr("count(in_ledger) AS ledger_rows"),
+        F.expr("count_if(NOT is_new) AS old_log_rows"),
+        F.expr("count_if(is_new) > 0 AS newly_logged"),
+    )
+
+
 @contextmanager
-def _replay(
-    exports: Exports, table: Table, max_batch_rows: int | None = None
-) -> Iterator[FolderSource]:
+def _replay(exports: Exports, table: Table) -> Iterator[FolderSource]:
     """The export as a source. If it has to be copied for that, the copy is removed afterwards."""
     with scratch_scope(exports.spark):
-        yield replay_table(exports.spark, exports.path(table), table, max_batch_rows=max_batch_rows)
+        yield replay_table(exports.spark, exports.path(table), table)
 
 
 def _checkpoint(store: FolderStore) -> str:

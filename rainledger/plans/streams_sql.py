@@ -2,6 +2,7 @@
 
 from rainledger.plans.feed_sql import DATED_OBSERVATIONS, PRECIP_CLEAN_READINGS
 from rainledger.plans.orders_sql import SETTLED_FOLDER
+from rainledger.plans.sites_sql import INVENTORY_LOG_DRIFT, PRODUCT_CASCADE_DELETE
 from rainledger.plans.totals_sql import both_levels, country_totals, station_totals
 
 _SUBSCRIBED = f"SELECT * FROM ({PRECIP_CLEAN_READINGS}) WHERE topic IN ('CA', 'TZ')"
@@ -38,3 +39,19 @@ FULL JOIN (
 ) USING (site, product_id)
 WHERE request_kind IS DISTINCT FROM 'delete'
 """
+
+TABLES_AFTER_REQUESTS = f"""
+SELECT site, product_id, count(restocked) > 0 AS stocked, max(closing_stock) AS closing_stock,
+       max(logged_stock) AS logged_stock,
+       count(*) FILTER (table_name = 'products_ordered') AS ledger_rows,
+       count(*) FILTER (table_name = 'site_log') AS old_log_rows,
+       coalesce(bool_or(restocked), false) AS newly_logged
+FROM (
+    SELECT site, product_id, closing_stock, request_id IS NOT NULL AS restocked,
+           CASE WHEN restocked THEN closing_stock ELSE logged_stock END AS logged_stock
+    FROM ({STOCK_AFTER_REQUESTS}) LEFT JOIN ({INVENTORY_LOG_DRIFT}) USING (site, product_id)
+    UNION ALL BY NAME
+    SELECT site, product_id, table_name FROM ({PRODUCT_CASCADE_DELETE})
+)
+GROUP BY site, product_id
+"""

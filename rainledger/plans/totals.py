@@ -12,7 +12,6 @@ from rainledger.jobs.weather import (
     upsert_readings,
 )
 from rainledger.operators import analysis, rollups
-from rainledger.operators.frames import stack
 from rainledger.operators.observations import clean_readings
 from rainledger.sources.exports import Exports
 from rainledger.sources.folder_store import FolderStore
@@ -70,9 +69,7 @@ def precip_late_data_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def precip_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three series of the analysis job on the published totals, one after the other."""
-    series = analyse_totals(_published_store(Exports(spark, data_dir)))._asdict()
-    report = stack(rows.withColumn("analysis", F.lit(name)) for name, rows in series.items())
-    return report.select("analysis", "sort_no", "band", "country", "obs_year", "avg_prcp")
+    return analyse_totals(_published_store(Exports(spark, data_dir))).stacked()
 
 
 def elevation_band_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,10 @@
-"""Running a stream until its input is drained, one exactly-once batch at a time."""
+"""Running a stream until it is drained or stopped, one exactly-once batch at a time."""
 
 from __future__ import annotations
 
 import threading
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import Future
 from dataclasses import dataclass
 
@@ -12,7 +12,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from rainledger.sources.messages import Pace
 from rainledger.sources.store import TableStore, Transaction
+from rainledger.tables import Table
+
+# How often a stream that stays up looks for input, unless it is told otherwise.
+STANDING_INTERVAL = "1 second"
 
 
 @dataclass(frozen=True)
@@ -31,19 +36,22 @@ class Batch:
 def drain(
     writer: DataStreamWriter,
     checkpoint: str,
-    interval: str | None = None,
+    pace: Pace = Pace(),
     on_start: Callable[[StreamingQuery], object] = lambda query: None,
+    on_idle: Callable[[], object] = lambda: None,
 ) -> None:
-    """Run a stream until it has read its input, then stop it.
+    """Run a stream for as long as its ``pace`` says, then stop it.
 
-    With an ``interval``, a batch starts that often until one finds nothing new. Without, batches
-    run back to back over what was there at the start.
+    A stream that stays up calls ``on_idle`` whenever a look for input has found nothing new.
     """
+    interval = pace.interval or (pace.until and STANDING_INTERVAL)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     try:
         on_start(query)
-        if interval:
+        if pace.until:
+            _stay_up(query, pace.until, on_idle)
+        elif interval:
             query.processAllAvailable()
         else:
             query.awaitTermination()
@@ -55,39 +63,47 @@ def handle_batches(
     stream: DataFrame,
     handle: Callable[[Batch], bool],
     checkpoint: str,
-    interval: str | None = None,
+    pace: Pace = Pace(),
     max_batches: int | None = None,
+    on_idle: Callable[[], object] = lambda: None,
 ) -> None:
-    """Give each batch to ``handle`` until the input is drained or ``max_batches`` were new.
+    """Give each batch to ``handle`` until the stream ends or ``max_batches`` were new.
 
     ``handle`` returns whether the batch was new to it. An error in it stops the stream and is
-    raised here as it was.
+    raised here as it was. ``on_idle`` is as for :func:`drain`, and never runs during a batch.
     """
     if max_batches is not None and max_batches < 1:
         raise ValueError("a run reads at least one batch")
     started: Future[StreamingQuery] = Future()
     new_batches = 0
     failure = None
+    busy = threading.Lock()
+
+    def between_batches() -> None:
+        with busy:
+            if failure is None:
+                on_idle()
 
     def on_batch(rows: DataFrame, number: int) -> None:
         nonlocal new_batches, failure
         query = started.result()
-        try:
-            if handle(Batch(rows, query.id, number)):
-                new_batches += 1
-        except Exception as error:
-            failure = error
-            raise
+        with busy:
+            try:
+                new_batches += bool(handle(Batch(rows, query.id, number)))
+            except Exception as error:
+                failure = error
+                raise
         if new_batches == max_batches:
             _stop_from_within(query)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
     try:
-        drain(writer, checkpoint, interval, started.set_result)
+        drain(writer, checkpoint, pace, started.set_result, between_batches)
     except StreamingQueryException:
         if failure is None:
             raise
-    if failure is not None:
+    # Stopping a stream cancels the batch that it is in, which the next run repeats.
+    if failure is not None and not (pace.until and pace.until.is_set()):
         raise failure
 
 
@@ -96,18 +112,44 @@ def commit_batches(
     change: Callable[[Transaction, DataFrame], object],
     store: TableStore,
     checkpoint: str,
-    interval: str | None = None,
+    pace: Pace = Pace(),
+    replaces: Sequence[Table] = (),
 ) -> None:
-    """Publish one ``change`` to the store per batch. A repeated batch changes nothing."""
+    """Publish one ``change`` to the store per batch. A repeated batch changes nothing.
+
+    A new checkpoint reads its source from the start, so its first batch empties the tables that the
+    stream ``replaces`` before it changes them.
+    """
 
     def handle(batch: Batch) -> bool:
-        is_new = store.commit(lambda tx: change(tx, batch.rows), batch.stream_id, batch.number)
+        def apply(tx: Transaction) -> None:
+            for table in replaces if batch.number == 0 else ():
+                tx.overwrite(table, table.empty(tx.spark))
+            change(tx, batch.rows)
+
+        is_new = store.commit(apply, batch.stream_id, batch.number)
         if not is_new:
             # A stateful stream saves its state only while its rows are being read.
             batch.rows.write.format("noop").mode("append").save()
         return is_new
 
-    handle_batches(stream, handle, checkpoint, interval)
+    handle_batches(stream, handle, checkpoint, pace)
+
+
+def _stay_up(query: StreamingQuery, until: threading.Event, on_idle: Callable[[], object]) -> None:
+    """A feed may never pause, so the event is watched by a thread of its own."""
+
+    def watch() -> None:
+        while query.isActive:
+            if until.wait(0.1):
+                query.stop()
+
+    threading.Thread(target=watch, daemon=True).start()
+    while query.isActive:
+        query.processAllAvailable()
+        if query.isActive and not until.is_set():
+            on_idle()
+    query.awaitTermination()
 
 
 def _stop_from_within(query: StreamingQuery) -> None:

@@ -6,19 +6,27 @@ so a late reading is just one more partial row and nothing is ever dropped for l
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rainledger.jobs.weather import batch_rows, publish_totals
 from rainledger.operators import rollups
 from rainledger.operators.observations import STATION_YEAR, clean_readings
-from rainledger.scratch import materialize, scratch_scope
-from rainledger.sources.messages import DEFAULT_TOPICS, MessageSource, read_observation_stream
+from rainledger.scratch import materialize, new_path, scratch_scope
+from rainledger.sources.messages import (
+    DEFAULT_TOPICS,
+    MAX_BATCH_MESSAGES,
+    MessageSource,
+    Pace,
+    read_observation_stream,
+)
 from rainledger.sources.stations import read_stations
 from rainledger.sources.store import TableStore, Transaction
 from rainledger.streaming.batches import Batch, drain, handle_batches
-from rainledger.tables import COUNTRY_BATCHES, MESSAGES, STATION_BATCHES, Table
+from rainledger.streaming.replay import replay_earliest
+from rainledger.tables import BATCH_TABLES, MESSAGES, Table
 
 # The usual ``max_batches`` of a run that must end although its source never runs dry.
 BOUNDED_RUN_BATCHES = 100
@@ -31,15 +39,55 @@ def ingest_and_publish(
     checkpoint: str,
     topics: Sequence[str] | None = DEFAULT_TOPICS,
     max_batches: int | None = None,
+    on_idle: Callable[[], object] = lambda: None,
+    tables: Sequence[Table] = BATCH_TABLES,
 ) -> None:
-    """Ingest until the source is drained or ``max_batches`` are read, then publish the totals.
+    """Ingest until the stream ends or ``max_batches`` are read, then publish the totals.
+
+    A source that stays up ``until`` an event makes this a standing service: it waits through pauses
+    in the feed, publishes whenever it has caught up, and then calls ``on_idle``.
 
     With the same checkpoint, a later run carries on from there. With a new one it starts over.
     """
+    published_version = None
+
+    def publish() -> None:
+        nonlocal published_version
+        if store.snapshot().version != published_version:
+            store.commit(_publish)
+            published_version = store.snapshot().version
+
+    def caught_up() -> None:
+        publish()
+        on_idle()
+
     messages = read_observation_stream(store.spark, source, topics)
     stations = read_stations(store.spark, station_file)
-    stream_rollups(messages, stations, store, checkpoint, source.interval, max_batches)
-    store.commit(_publish)
+    stream_rollups(messages, stations, store, checkpoint, source.pace, max_batches, caught_up, tables)
+    # A stop may fall between the two writes of a batch, so it leaves the last publication standing.
+    if not (source.until and source.until.is_set()):
+        publish()
+
+
+def ingest_earliest(
+    messages: DataFrame,
+    station_file: str,
+    store: TableStore,
+    topics: Sequence[str] | None = DEFAULT_TOPICS,
+    max_batches: int = BOUNDED_RUN_BATCHES,
+    batch_messages: int = MAX_BATCH_MESSAGES,
+) -> None:
+    """A bounded run over stored messages, which reads them as a new subscriber to a broker would.
+
+    Only messages of the ``topics`` count towards the budget of ``max_batches`` full batches, and it
+    is spent on the earliest offsets. The run replaces the store's batches and totals.
+    """
+    subscribed = messages if topics is None else messages.where(F.col("topic").isin(list(topics)))
+    order = ("msg_offset", "topic", "partition_id")
+    with scratch_scope(store.spark):
+        source = replay_earliest(subscribed, order, max_batches, batch_messages)
+        checkpoint = new_path(store.spark, "checkpoint")
+        ingest_and_publish(source, station_file, store, checkpoint, topics, max_batches)
 
 
 def stream_rollups(
@@ -47,10 +95,12 @@ def stream_rollups(
     stations: DataFrame,
     store: TableStore,
     checkpoint: str,
-    interval: str | None = None,
+    pace: Pace = Pace(),
     max_batches: int | None = None,
+    on_idle: Callable[[], object] = lambda: None,
+    tables: Sequence[Table] = BATCH_TABLES,
 ) -> None:
-    """Write each batch's sums and counts to the station-year and country-year batch tables.
+    """Write each batch's sums and counts to the station-year and country-year batch ``tables``.
 
     The first batch of a checkpoint replaces older contents and later ones append. The store keeps
     each table's last batch, so a run stopped between the two writes repeats only the second.
@@ -59,14 +109,14 @@ def stream_rollups(
     def handle(batch: Batch) -> bool:
         with scratch_scope(store.spark):
             partials = materialize(rollups.station_year_partials(batch.rows))
-            additions = batch_rows(partials, locations, batch.number).items()
+            additions = zip(tables, batch_rows(partials, locations, batch.number).values())
             written = [_write_once(store, table, rows, batch) for table, rows in additions]
         return any(written)
 
     readings = clean_readings(messages).select(*STATION_YEAR, "obs_value")
     with scratch_scope(store.spark):
         locations = materialize(rollups.station_locations(stations))
-        handle_batches(readings, handle, checkpoint, interval, max_batches)
+        handle_batches(readings, handle, checkpoint, pace, max_batches, on_idle)
 
 
 def land_messages(
@@ -82,7 +132,7 @@ def land_messages(
     """
     messages = read_observation_stream(spark, source, topics)
     writer = messages.writeStream.format("parquet").option("path", path)
-    drain(writer, checkpoint, source.interval)
+    drain(writer, checkpoint, source.pace)
     return spark.read.schema(MESSAGES.schema).parquet(path)
 
 
@@ -94,5 +144,5 @@ def _write_once(store: TableStore, table: Table, rows: DataFrame, batch: Batch)
 
 def _publish(tx: Transaction) -> None:
     """Publish, even if a source that has never had a message left no batch tables."""
-    tx.create_missing(STATION_BATCHES, COUNTRY_BATCHES)
+    tx.create_missing(*BATCH_TABLES)
     publish_totals(tx)

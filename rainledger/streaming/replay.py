@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rainledger.operators.skew import running_totals, slice_by_range
 from rainledger.scratch import new_path
 from rainledger.sources.files import SharedPath
 from rainledger.sources.messages import FolderSource
 from rainledger.tables import Table
 
+# A replay has at least this many batches, and more if they would exceed that many rows.
 REPLAY_BATCHES = 3
+REPLAY_BATCH_ROWS = 50_000_000
 
 _MAX_FILE_ROWS = 5_000_000
 _MIN_FILE_ROWS = 10_000
@@ -24,7 +27,7 @@ def replay_table(
     path: str,
     table: Table,
     batches: int = REPLAY_BATCHES,
-    max_batch_rows: int | None = None,
+    max_batch_rows: int | None = REPLAY_BATCH_ROWS,
 ) -> FolderSource:
     """A source that delivers the table at ``path`` in several batches, in no particular order.
 
@@ -49,8 +52,29 @@ def replay_table(
     return FolderSource(path, share if share * largest <= limit else limit // largest)
 
 
+def replay_earliest(
+    rows: DataFrame, order: Sequence[str], max_batches: int, batch_rows: int
+) -> FolderSource:
+    """A source of the first rows by a unique ``order``, as many as fit ``max_batches`` batches.
+
+    They are copied to files of one size, so that batches are full however the table is laid out.
+    To find the last row that fits, only the ``order`` columns are shuffled.
+    """
+    spark, budget, total = rows.sparkSession, max_batches * batch_rows, rows.count()
+    if total > budget:
+        last = _numbered(rows.select(*order), order).where(F.col("place") == budget - 1).first()
+        rows = rows.where(F.struct(*order) <= F.struct(*(F.lit(last[c]).alias(c) for c in order)))
+    batch_rows = min(batch_rows, math.ceil(total / min(REPLAY_BATCHES, max_batches)) or 1)
+    most_files = min(spark.sparkContext.defaultParallelism, batch_rows // _MIN_FILE_ROWS + 1)
+    files = max(count for count in range(1, most_files + 1) if batch_rows % count == 0)
+    filed = _numbered(rows, order).selectExpr(*rows.columns, f"place DIV {batch_rows // files} AS file")
+    path = new_path(spark, "replay")
+    filed.repartition("file").write.option("maxRecordsPerFile", 0).partitionBy("file").parquet(path)
+    return FolderSource(f"{path}/*/*.parquet", files)
+
+
 def deliver_in_order(
-    rows: DataFrame, column: str, deliveries: int = REPLAY_BATCHES
+    rows: DataFrame, column: str, max_batch_rows: int = REPLAY_BATCH_ROWS
 ) -> Iterator[FolderSource]:
     """Fill a new inbox with ascending ranges of ``column``, yielding it after each delivery.
 
@@ -60,7 +84,9 @@ def deliver_in_order(
     spark = rows.sparkSession
     waiting = SharedPath(spark, new_path(spark, "deliveries"))
     inbox = SharedPath(spark, new_path(spark, "inbox"))
-    cores = min(spark.sparkContext.defaultParallelism, rows.count() // _MIN_FILE_ROWS)
+    total = rows.count()
+    deliveries = max(REPLAY_BATCHES, math.ceil(total / max_batch_rows))
+    cores = min(spark.sparkContext.defaultParallelism, total // _MIN_FILE_ROWS)
     files_each = max(rows.rdd.getNumPartitions() // deliveries, cores, 1)
     ranged = rows.repartitionByRange(deliveries * files_each, column)
     numbered = ranged.withColumn("delivery", F.floor(F.spark_partition_id() / files_each))
@@ -72,6 +98,12 @@ def deliver_in_order(
             yield FolderSource(f"{inbox}/*/*.parquet")
 
 
+def _numbered(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add each row's ``place`` in ``order``, counted from 0."""
+    sliced = slice_by_range(rows.withColumn("one", F.lit(1)), *order)
+    return running_totals(sliced, ["one"], order, ["one"]).withColumnRenamed("one_before", "place")
+
+
 def _files_per_batch(files: int, batches: int) -> int:
     """Even shares of the files, made smaller if the last batch would get none."""
     share = math.ceil(files / batches)

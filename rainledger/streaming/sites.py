@@ -2,35 +2,45 @@
 
 from __future__ import annotations
 
-import functools
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainledger.jobs.orders import settle_order_files
+from rainledger.jobs.stock import maintain_stock
 from rainledger.operators.inventory import DELETE, RESTOCK, latest_requests
 from rainledger.operators.orders import PRODUCT
-from rainledger.scratch import materialize
+from rainledger.scratch import materialize, scratch_scope
 from rainledger.sources.messages import FolderSource
-from rainledger.sources.order_files import empty_order_files, stream_order_files
+from rainledger.sources.order_files import is_table, list_order_files, open_order_files
 from rainledger.sources.store import TableStore, Transaction
-from rainledger.streaming.batches import commit_batches
-from rainledger.tables import INVENTORY, ORDER_OUTCOMES, SEEN_REQUESTS, STOCK_REQUESTS
+from rainledger.streaming.batches import STANDING_INTERVAL, commit_batches
+from rainledger.tables import INVENTORY, ORDER_FILES, ORDER_OUTCOMES, SEEN_REQUESTS, STOCK_REQUESTS
 
 
 def settle_arriving_orders(source: FolderSource, store: TableStore, checkpoint: str) -> None:
     """Settle each batch of order files against the stock, ledger and ids that earlier ones left.
 
-    Within a batch, orders take their turns by file name; between batches, by arrival. A stream does
-    not see files of zero bytes, so they get their outcome once it is drained.
+    Within a batch, orders take their turns by file name; between batches, by arrival. Spark's file
+    stream would miss some CSV files, so a folder of them is compared with the stored outcomes
+    instead: a file is new while it has none, and the ``checkpoint`` is not needed.
     """
-    files = stream_order_files(store.spark, source)
-    settle = functools.partial(settle_order_files, new_ids_only=True)
-    commit_batches(files, settle, store, checkpoint, source.interval)
-    reported = store.read(ORDER_OUTCOMES, missing_ok=True)
-    unseen = empty_order_files(store.spark, source.path).join(reported, "file_name", "left_anti")
-    if not unseen.isEmpty():
-        settle(store, unseen)
+    if is_table(source.path):
+        files = source.stream(store.spark, ORDER_FILES).select(*ORDER_FILES.columns)
+        commit_batches(files, _settle, store, checkpoint, source.pace)
+        return
+    (pause,) = store.spark.sql(f"SELECT INTERVAL '{source.interval or STANDING_INTERVAL}'").first()
+    while not (source.until and source.until.is_set()):
+        if _settle_new_files(source, store):
+            continue
+        if source.until is None:
+            return
+        source.until.wait(pause.total_seconds())
+
+
+def keep_stock_consistent(source: FolderSource, store: TableStore, checkpoint: str) -> None:
+    """Apply a stream of stock requests to the inventory, the ledger and the log together."""
+    requests = source.stream(store.spark, STOCK_REQUESTS)
+    commit_batches(requests, maintain_stock, store, checkpoint, source.pace)
 
 
 def apply_stock_requests(source: FolderSource, store: TableStore, checkpoint: str) -> None:
@@ -38,10 +48,11 @@ def apply_stock_requests(source: FolderSource, store: TableStore, checkpoint: st
 
     A product's request with the greatest id decides, whenever it arrives. Each product's ids are
     stored too, so a late restock cannot revive a deleted product, and a repeated one cannot undo
-    the orders settled since. The ledger and the log are left as they are.
+    the orders settled since. This is for a store without a ledger and a log; for one with them,
+    see :func:`keep_stock_consistent`.
     """
     requests = source.stream(store.spark, STOCK_REQUESTS)
-    commit_batches(requests, _merge_requests, store, checkpoint, source.interval)
+    commit_batches(requests, _merge_requests, store, checkpoint, source.pace)
 
 
 def deciding_requests(seen: DataFrame) -> DataFrame:
@@ -49,6 +60,24 @@ def deciding_requests(seen: DataFrame) -> DataFrame:
     return seen.groupBy(*PRODUCT).agg(F.max("request_id").alias("request_id"))
 
 
+def _settle(store: TableStore | Transaction, files: DataFrame) -> None:
+    settle_order_files(store, files, new_ids_only=True)
+
+
+def _settle_new_files(source: FolderSource, store: TableStore) -> bool:
+    """Settle one batch of the oldest files that have no outcome. Returns whether there were any."""
+    with scratch_scope(store.spark):
+        reported = store.read(ORDER_OUTCOMES, missing_ok=True)
+        new = list_order_files(store.spark, source.path).join(reported, "file_name", "left_anti")
+        if source.max_files:
+            new = new.sort("modified", "file_name").limit(source.max_files)
+        batch = materialize(new)
+        if batch.isEmpty():
+            return False
+        _settle(store, open_order_files(batch, source.path))
+        return True
+
+
 def _merge_requests(tx: Transaction, requests: DataFrame) -> None:
     latest = materialize(latest_requests(requests, RESTOCK, DELETE))
     seen = tx.read(SEEN_REQUESTS, missing_ok=True).join(latest, list(PRODUCT), "left_semi")

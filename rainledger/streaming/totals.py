@@ -1,8 +1,8 @@
 """Streams that keep a table of totals current after every batch.
 
 The stored table is the running total. Each batch is reduced to partials and upserted into it, so
-no reading is ever too late and the totals survive the loss of the whole cluster. Unless ``topics``
-are named, these jobs read all of them.
+no reading is ever too late and the totals survive the loss of the whole cluster. A new checkpoint
+starts the table over. Unless ``topics`` are named, these jobs read all of them.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from rainledger.operators.observations import (
 )
 from rainledger.operators.regression import LinearModel, predict
 from rainledger.scratch import materialize, scratch_scope
-from rainledger.sources.messages import MessageSource, read_observation_stream
+from rainledger.sources.messages import MessageSource, Pace, read_observation_stream
 from rainledger.sources.store import TableStore, Transaction
 from rainledger.streaming.batches import commit_batches
 from rainledger.tables import (
@@ -46,7 +46,7 @@ def keep_country_totals(
 ) -> None:
     """Upsert every batch of messages into the live country-year table."""
     readings = clean_readings(read_observation_stream(store.spark, source, topics))
-    _keep_totals(readings, LIVE_COUNTRY_TOTALS, store, checkpoint, source.interval)
+    _keep_totals(readings, LIVE_COUNTRY_TOTALS, store, checkpoint, source.pace)
 
 
 def keep_deduplicated_totals(
@@ -66,7 +66,7 @@ def keep_deduplicated_totals(
     spark = _stateful_session(store.spark, state_partitions)
     messages = read_observation_stream(spark, source, topics)
     observations = first_sightings(clean_readings(messages, columns=OBSERVATION_COLUMNS))
-    _keep_totals(observations, DEDUPLICATED_COUNTRY_TOTALS, store, checkpoint, source.interval)
+    _keep_totals(observations, DEDUPLICATED_COUNTRY_TOTALS, store, checkpoint, source.pace)
 
 
 def first_sightings(readings: DataFrame) -> DataFrame:
@@ -103,18 +103,18 @@ def keep_station_scores(
     values = readings.select(*STATION_YEAR, "obs_value")
     with scratch_scope(store.spark):
         locations = materialize(rollups.station_locations(stations))
-        commit_batches(values, upsert, store, checkpoint, source.interval)
+        commit_batches(values, upsert, store, checkpoint, source.pace, [SCORED_STATION_YEARS])
 
 
 def _keep_totals(
-    readings: DataFrame, table: Table, store: TableStore, checkpoint: str, interval: str | None
+    readings: DataFrame, table: Table, store: TableStore, checkpoint: str, pace: Pace
 ) -> None:
     def upsert(tx: Transaction, batch: DataFrame) -> None:
         stored, partials = tx.read(table, missing_ok=True), rollups.country_year_partials(batch)
         tx.overwrite(table, rollups.add_to_totals(stored, partials, rollups.COUNTRY_KEY))
 
     values = readings.select(*rollups.COUNTRY_KEY, "obs_value")
-    commit_batches(values, upsert, store, checkpoint, interval)
+    commit_batches(values, upsert, store, checkpoint, pace, replaces=[table])
 
 
 def _stateful_session(spark: SparkSession, partitions: int | None) -> SparkSession:

@@ -1,5 +1,6 @@
 """The command line drives the jobs from end to end."""
 
+import json
 import shutil
 
 import pytest
@@ -83,16 +84,29 @@ def test_each_batch_job_gets_its_inputs(odd, store, run, job, inputs, written):
     ("job", "arriving", "written"),
     [
         ("live-totals", MESSAGES, tables.LIVE_COUNTRY_TOTALS),
-        ("restock-stream", STOCK_REQUESTS, tables.SEEN_REQUESTS),
+        ("restock-stream", STOCK_REQUESTS, tables.APPLIED_REQUESTS),
     ],
     ids=["live-totals", "restock-stream"],
 )
 def test_each_stream_gets_its_source(odd, store, run, tmp_path, job, arriving, written):
-    store.attach({tables.INVENTORY: odd.path(tables.INVENTORY)})
+    store.attach({table: odd.path(table) for table in tables.SITE_TABLES})
     run(job, source=inbox_with(odd.path(arriving), tmp_path), checkpoint=tmp_path / "progress")
     assert not store.read(written).isEmpty()
 
 
+def test_another_tools_tables_are_analysed_through_a_mapping(spark, store, run, tmp_path):
+    row = """SELECT 'CA' AS country, 's' AS id, 1995 AS `the year`, '1' AS latitude, '2' AS longitude,
+             '250' AS elevation, 6 AS total_sum, 2 AS total_count, 3.0D AS mean, 'x' AS extra"""
+    spark.sql(row).write.parquet(f"{store.root}/theirs")
+    stored = {"name": "theirs", "columns": {"id": "station_id", "the year": "obs_year", "mean": "avg_prcp"}}
+    mapping = dict.fromkeys(("station_year_final", "country_year_final"), stored)
+    (tmp_path / "mapping.json").write_text(json.dumps(mapping))
+    run("analyse", mapping=tmp_path / "mapping.json", output=tmp_path / "charts")
+    assert_rows(spark.read.parquet(f"{tmp_path}/charts/country"), [("CA", 1995, 6, 2, 3.0, 1)])
+    assert spark.read.parquet(f"{tmp_path}/charts/elevation").first().band == "200-400"
+    assert [path.name for path in (tmp_path / "store").iterdir()] == ["theirs"]
+
+
 def test_compacting_lists_the_replaced_folder(odd, store, run, capsys):
     store.write(tables.LOG, odd.read(tables.LOG), "append")
     (part,) = store.snapshot().parts[tables.LOG.name]

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from rainledger.operators.regression import LinearModel
 from rainledger.operators.rollups import STATION_KEY
 from rainledger.plans import feed_sql, models, models_sql, streams, totals_sql
 from rainledger.scratch import materialize
-from tests.compare import assert_rows, run_sql, tuples
+from tests.compare import assert_matches_sql, assert_rows, run_sql, tuples
 from tests.odd_tables import frame
 
 XY = "lat double, lon double, label double"
@@ -217,3 +218,23 @@ def test_without_rows_there_is_no_error_and_the_smallest_penalty_wins(spark):
     nothing = frame(spark, f"{XY}, fold int", [])
     comparison = model_selection.compare_feature_sets(nothing, [["lat"]], [1.0, 0.5])
     assert_rows(comparison, [("lat", 0.5, 0, 0, None)])
+
+
+def test_spark_ml_fits_the_feature_vectors_as_they_are(spark, generated_dir):
+    vectors = models.precip_feature_vectors(spark, generated_dir)
+    _, weights = fit(run_sql(models_sql.PRECIP_TRAINING_ROWS, generated_dir).to_pandas(), FEATURES)
+    assert list(GeneralizedLinearRegression().fit(vectors).coefficients) == approx([*weights.values()])
+    as_lists = vectors.withColumn("features", vector_to_array("features"))
+    assert_matches_sql(as_lists, models_sql.PRECIP_FEATURE_VECTORS, generated_dir)
+
+
+def test_the_backtest_equals_a_fit_per_year(spark, data_dir):
+    rows, expected = run_sql(models_sql.PRECIP_TRAINING_ROWS, data_dir).to_pandas(), []
+    for year, tested in rows.groupby("obs_year"):
+        earlier = rows[rows["obs_year"] < year]
+        if earlier["station_id"].nunique() >= 10 and earlier["obs_year"].nunique() >= 2:
+            baseline = error((earlier["label"].mean(), {}), tested)
+            for features in FEATURE_SETS:
+                errors = error(fit(earlier, features), tested), baseline
+                expected.append((",".join(features), year, len(earlier), len(tested), *errors))
+    assert_rows(models.precip_forecast_backtest(spark, data_dir), expected)

@@ -45,7 +45,6 @@ STATED_IN_SQL = [
     (totals.rollup_reconciliation, totals_sql.ROLLUP_RECONCILIATION),
     (models.precip_training_rows, models_sql.PRECIP_TRAINING_ROWS),
     (models.precip_train_test_split, models_sql.PRECIP_TRAIN_TEST_SPLIT),
-    (models.precip_feature_vectors, models_sql.PRECIP_FEATURE_VECTORS),
     (orders.order_files_parse, orders_sql.ORDER_FILES_PARSE),
     (orders.unreadable_order_files, orders_sql.UNREADABLE_ORDER_FILES),
     (orders.order_site_routing, orders_sql.ORDER_SITE_ROUTING),
@@ -75,6 +74,8 @@ STATED_IN_SQL = [
     (sites.inventory_log_drift, sites_sql.INVENTORY_LOG_DRIFT),
     (sites.transaction_log_summary, sites_sql.TRANSACTION_LOG_SUMMARY),
     (sites.unreleased_locks, sites_sql.UNRELEASED_LOCKS),
+    (sites.stock_movement_history, sites_sql.STOCK_MOVEMENT_HISTORY),
+    (sites.interrupted_order_rollback, sites_sql.INTERRUPTED_ORDER_ROLLBACK),
     (streams.precip_stream_ingest, streams_sql.INGESTED_TOTALS),
     (streams.precip_ingest_restart, streams_sql.INGESTED_TOTALS),
     (streams.precip_ingest_batch_limit, streams_sql.INGESTED_TOTALS),
@@ -83,6 +84,7 @@ STATED_IN_SQL = [
     (streams.stream_deduplicated_totals, streams_sql.DEDUPLICATED_TOTALS),
     (streams.stream_order_settlement, streams_sql.STOCK_AFTER_ORDER_FILES),
     (streams.stream_stock_requests, streams_sql.STOCK_AFTER_REQUESTS),
+    (streams.stream_stock_maintenance, streams_sql.TABLES_AFTER_REQUESTS),
 ]
 AUDIT_LOGS = [
     (orders.settlement_audit_log, orders_sql.SETTLEMENT_AUDIT_STEPS),

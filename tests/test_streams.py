@@ -1,16 +1,23 @@
 """The streaming jobs across batches, crashes, restarts and repeated batches."""
 
 import itertools
+import time
+from concurrent.futures import ThreadPoolExecutor
+from threading import Event
 
 import pyarrow.parquet as pq
 import pytest
 
 from rainledger.jobs.drills import PlannedStop, StoppingStore, stop_and_restart
+from rainledger.jobs.orders import settle_order_files
 from rainledger.operators.regression import LinearModel
+from rainledger.plans import orders, streams
 from rainledger.sources.messages import FolderSource
+from rainledger.sources.order_files import read_order_files
 from rainledger.streaming import sites, totals
 from rainledger.streaming.batches import handle_batches
-from rainledger.streaming.ingest import ingest_and_publish, land_messages
+from rainledger.streaming.cycle import run_weather_cycle
+from rainledger.streaming.ingest import ingest_and_publish, ingest_earliest, land_messages
 from rainledger.streaming.replay import deliver_in_order, replay_table
 from rainledger.tables import (
     COUNTRY_BATCHES,
@@ -46,7 +53,9 @@ class Inbox:
         self._numbers = itertools.count()
 
     def deliver(self, table, rows):
-        pq.write_table(arrow(table, rows), self.folder / f"{next(self._numbers)}.parquet")
+        draft = self.folder.with_name("draft.parquet")
+        pq.write_table(arrow(table, rows), draft)
+        draft.rename(self.folder / f"{next(self._numbers)}.parquet")
 
     def deliver_values(self, *values):
         """One file per value, each with a single reading of the same station and day."""
@@ -214,6 +223,113 @@ def test_late_and_repeated_stock_requests_do_not_undo_newer_changes(odd, inbox):
     assert apply((7, 1, "restock", 0)) == {1: 0, 2: 3, 5: 9}
 
 
+@pytest.mark.filterwarnings("error:the job ended before the drill")
+@pytest.mark.parametrize("query", [streams.precip_ingest_restart, orders.order_settlement_restart])
+def test_the_restart_queries_really_stop(spark, odd_dir, query):
+    query(spark, odd_dir)
+
+
+def test_a_drill_that_stops_nothing_says_so(store):
+    with pytest.warns(UserWarning, match="the job ended before the drill"):
+        assert not stop_and_restart(lambda target: None, store, COUNTRY_BATCHES)
+
+
+@pytest.mark.parametrize("file_sizes", [(10, 10, 10), (21, *[1] * 9)], ids=["even", "uneven"])
+@pytest.mark.parametrize(("batch_messages", "read"), [(8, 30), (5, 20)])
+def test_a_bounded_run_spends_its_whole_budget_on_the_earliest_subscribed_messages(
+    spark, odd, inbox, store, file_sizes, batch_messages, read
+):
+    values = [payload(value=2**offset) for offset in range(30)]
+    latest_first = reversed(list(zip(messages(values), messages(values, "XA"))))
+    for size in file_sizes:
+        inbox.deliver(MESSAGES, itertools.chain(*itertools.islice(latest_first, size)))
+    stored, stations = spark.read.parquet(str(inbox.folder)), odd.path(STATION_LINES)
+    ingest_earliest(stored, stations, store, max_batches=4, batch_messages=batch_messages)
+    assert sums(store, COUNTRY_TOTALS) == [(2**read - 1, read)]
+    assert max(row.prcp_count for row in store.read(COUNTRY_BATCHES).collect()) == batch_messages
+
+
+def test_the_weather_cycle_adds_the_feed_to_the_history_once(odd, inbox):
+    store = odd.new_store(STATION_BATCHES, COUNTRY_BATCHES)
+    inbox.deliver(MESSAGES, messages([payload(value=110), payload(date=19510101, value=0)]))
+    for checkpoint in (inbox.checkpoint, inbox.checkpoint, f"{inbox.checkpoint}-2"):
+        report = run_weather_cycle(inbox.source, odd.path(STATION_LINES), store, checkpoint).collect()
+        assert [r.avg_prcp for r in report if (r.country, r.obs_year) == ("CA", 2020)] == [200 / 4]
+        # The late reading is the 150th of its year, which thus becomes a fourth training row.
+        models = sorted((r.sort_no, r.row_count) for r in report if r.analysis == "model")
+        assert models == [(number, 4) for number in range(1, 7)]
+
+
+def wait_until(condition, running):
+    deadline = time.monotonic() + 120
+    while not condition():
+        assert not running.done() or running.result()
+        assert time.monotonic() < deadline
+        time.sleep(0.2)
+
+
+def test_a_standing_ingest_publishes_what_arrives_after_a_pause(inbox, ingest, store):
+    stop, published = Event(), []
+    source = FolderSource(str(inbox.folder), interval="200 milliseconds", until=stop)
+    inbox.deliver_values(1)
+    with ThreadPoolExecutor() as pool:
+        options = {"on_idle": lambda: published.append(sums(store, COUNTRY_TOTALS))}
+        running = pool.submit(ingest, store, source, **options)
+        try:
+            wait_until(lambda: published.count([(1, 1)]) >= 3, running)
+            assert store.snapshot().version == 3
+            inbox.deliver_values(10)
+            wait_until(lambda: [(11, 2)] in published, running)
+        finally:
+            stop.set()
+    running.result()
+
+
+def test_a_standing_settlement_takes_up_a_file_that_arrives_later(odd, inbox):
+    stop, store = Event(), odd.new_store(*SITE_TABLES)
+    source = FolderSource(str(inbox.folder), 5, "200 milliseconds", stop)
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(sites.settle_arriving_orders, source, store, inbox.checkpoint)
+        try:
+            time.sleep(2)
+            write_order_files(inbox.folder, {"late.csv": ""})
+            wait_until(lambda: ORDER_OUTCOMES.name in store.snapshot().parts, running)
+        finally:
+            stop.set()
+    running.result()
+
+
+def test_folder_table_and_stream_give_every_file_the_same_outcome(spark, odd, inbox):
+    names = ("_a.csv", ".b.csv", "2025-03-01T10:00.csv", "x.csv")
+    files = {**dict.fromkeys(names, csv_text([(1, 1, 4)])), "x.CSV": ""}
+    write_order_files(inbox.folder, files)
+    stores = [odd.new_store(*SITE_TABLES) for _ in range(3)]
+    settle_order_files(stores[0], read_order_files(spark, str(inbox.folder)))
+    settle_order_files(stores[1], spark.createDataFrame(arrow(ORDER_FILES, files.items())))
+    sites.settle_arriving_orders(FolderSource(str(inbox.folder)), stores[2], inbox.checkpoint)
+    for store in stores:
+        reasons = store.read(ORDER_OUTCOMES).select("file_name", "reason")
+        assert_rows(reasons, zip(files, ("stock", None, None, "bad_id", "unreadable")))
+
+
+@pytest.mark.parametrize(
+    "table", [LIVE_COUNTRY_TOTALS, DEDUPLICATED_COUNTRY_TOTALS, SCORED_STATION_YEARS], ids=lambda t: t.name
+)
+def test_a_new_checkpoint_does_not_count_the_feed_again(odd, inbox, store, table):
+    def keep_scores(source, *target):
+        totals.keep_station_scores(source, odd.stations(), LinearModel(1.0, {}), *target)
+
+    jobs = {
+        LIVE_COUNTRY_TOTALS: totals.keep_country_totals,
+        DEDUPLICATED_COUNTRY_TOTALS: totals.keep_deduplicated_totals,
+        SCORED_STATION_YEARS: keep_scores,
+    }
+    inbox.deliver_values(1, 10)
+    for checkpoint in (inbox.checkpoint, f"{inbox.checkpoint}-2"):
+        jobs[table](FolderSource(str(inbox.folder)), store, checkpoint)
+        assert sums(store, table) == [(11, 2)]
+
+
 def replayed_batches(spark, source, checkpoint):
     batches = []
     stream = source.stream(spark, MESSAGES)
