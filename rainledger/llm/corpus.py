@@ -55,5 +55,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     that hold a null are ignored. The limit is also what bounds the broadcast.
     """
     known = one_per_id(labels.dropna().withColumn("doc_id", F.col("doc_id").cast("bigint")))
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    # Without this, every partition would send its own best ``max_rows`` to the task that picks.
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    likely = known.where(draw * known.count() <= 2 * max_rows + 100)
+    chosen = likely.orderBy(draw, "doc_id").limit(max_rows)
     return texts_of(docs).join(F.broadcast(chosen), "doc_id")

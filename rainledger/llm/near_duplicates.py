@@ -1,8 +1,9 @@
 """Classes of near copies, found by Order MinHash and verified by banded alignment.
 
 A text is read as the sequence of its shingles of five lower-cased words. Two texts are linked if
-the edit similarity of those sequences, one less their distance over the greater length, reaches the
-threshold. A class is a connected component of the links.
+they are alike both in content and in order: the Jaccard similarity of their shingles reaches the
+threshold, and so does the edit similarity of the sequences, one less their distance over the greater
+length. A class is a connected component of the links.
 
 1. Exact copies are set aside in favour of the one with the least id.
 2. Order MinHash (Marçais et al., 2019) numbers the occurrences of each shingle, takes the few that
@@ -51,8 +52,8 @@ _ROUNDING = 1e-9
 class OrderMinHash:
     """``sketches`` hashes per text, each of ``picks`` shingles of ``words`` words.
 
-    With the defaults, a pair at the threshold shares a bucket 999 times in 1,000, and a pair whose
-    shingles have a Jaccard similarity of 0.8 is missed less than once in a million.
+    With the defaults, a pair that has 0.8 of its shingles in common and in order shares no bucket
+    less than once in a million.
     """
 
     words: int = 5
@@ -88,7 +89,10 @@ class OrderMinHash:
     def _similar(self, one: np.ndarray, other: np.ndarray) -> bool:
         longest = max(len(one), len(other))
         allowed = longest - math.ceil(self.threshold * longest - _ROUNDING)
-        return edit_distance(one, other, allowed) is not None
+        if edit_distance(one, other, allowed) is None:
+            return False
+        own, others = set(one.tolist()), set(other.tolist())
+        return len(own & others) >= self.threshold * len(own | others) - _ROUNDING
 
     def _buckets(self, sequence: np.ndarray, seeds: np.ndarray) -> np.ndarray:
         if not len(sequence):

@@ -26,7 +26,7 @@ def classes_by_brute_force(texts):
     shingles = [[tuple(own[n : n + 5]) for n in range(max(len(own) - 4, 1))] for own in words]
     classes = list(range(len(texts)))
     for (a, one), (b, other) in itertools.combinations(enumerate(shingles), 2):
-        if classes[a] != classes[b] and set(one) & set(other):
+        if classes[a] != classes[b] and 5 * len({*one} & {*other}) >= 4 * len({*one, *other}):
             if 5 * plain_distance(one, other) <= max(len(one), len(other)):
                 low, high = sorted((classes[a], classes[b]))
                 classes = [low if own == high else own for own in classes]
@@ -57,7 +57,7 @@ def test_classes_equal_those_of_all_pairs(spark):
         for edits in range(8):
             texts.append(with_words_replaced(text, draw.sample(range(104), edits), f"e{edits}-"))
     drifting = prose(10, 104)
-    texts += [with_words_replaced(drifting, range(4, 15 * n, 5)) for n in range(7)]
+    texts += [with_words_replaced(drifting, range(4, 10 * n, 5)) for n in range(7)]
     texts += [f"{prose(11, 80)} {prose(20 + n, 3 * n)}" for n in range(20)]
     texts += [f"{prose(12, 60)} {prose(13, 60)}", f"{prose(13, 60)} {prose(12, 60)}"]
     texts += [texts[0], texts[0].upper(), "two words", "Two  words", "two other words"]
