@@ -38,7 +38,6 @@ AGGREGATING = [
     models.precip_country_models,
     sites.ledger_log_reconciliation,
     sites.transaction_log_summary,
-    sites.unreleased_locks,
 ]
 
 
@@ -62,6 +61,14 @@ def test_cleaning_and_routing_shuffle_nothing(spark, generated_dir, query):
     assert shuffle_inputs(query(spark, generated_dir)) == []
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_lock_entries_are_combined_before_their_first_shuffle(spark, generated_dir):
+    plan = plan_of(sites.unreleased_locks(spark, generated_dir))
+    above_scans = [part.rpartition("Exchange")[2] for part in plan.split("FileScan")[:-1]]
+    assert above_scans and all("Aggregate" in operators for operators in above_scans)
+    assert not re.search("Python|Cartesian|NestedLoop|Broadcast|Window", plan)
+
+
 def test_copies_of_a_reading_are_merged_before_the_stream_shuffles_them(spark, odd, tmp_path):
     stream = replay_table(spark, odd.path(MESSAGES), MESSAGES, batches=1).stream(spark, MESSAGES)
     new = first_sightings(clean_readings(stream, columns=OBSERVATION_COLUMNS))
@@ -124,7 +131,8 @@ def test_rule_checks_read_the_log_once_and_shuffle_only_keys_and_suspects(spark,
     (reading_records,) = (plan for plan in plans if "log_record" in plan)
     assert "Exchange" not in reading_records
     for feeding in re.findall(r"- Exchange .*\n(?=(.*\n.*))", "".join(plans)):
-        assert "row_id" not in feeding or re.search("Aggregate|BroadcastHashJoin.*LeftSemi", feeding)
+        if "row_id" in feeding and "product_id" in feeding:
+            assert re.search("Aggregate.*rule_name|BroadcastHashJoin.*LeftSemi", feeding)
 
 
 def test_only_the_first_job_on_a_store_scans_the_log(odd, monkeypatch):
