@@ -3,7 +3,10 @@
 The database is Derby, embedded in the test's own Spark process and kept in memory.
 """
 
+import subprocess
+import sys
 import uuid
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -225,7 +228,6 @@ def test_a_scratch_scope_removes_only_its_own_tables(spark):
         assert str(passing).startswith(str(SharedPath(spark, scratch.shared_root(spark))))
     assert not passing.exists()
     assert kept.count() == 3
-    assert spark.sparkContext.getCheckpointDir() is None
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
@@ -234,3 +236,14 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch.shared_root(SimpleNamespace(conf={}, sparkContext=context))
     named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///work/"}, sparkContext=context)
     assert scratch.shared_root(named) == "hdfs:///work"
+
+
+def test_a_local_session_gets_a_folder_that_goes_with_the_process_and_is_not_changed():
+    script = """
+from types import SimpleNamespace as Stub
+from rainledger.scratch import shared_root
+print(shared_root(Stub(conf={}, sparkContext=Stub(master="local", getCheckpointDir=lambda: None))))
+"""
+    home = Path(scratch.__file__).parents[1]
+    root = subprocess.check_output([sys.executable, "-c", script], cwd=home, text=True).strip()
+    assert root.startswith("file:/") and not Path(root.removeprefix("file:")).exists()

@@ -190,7 +190,9 @@ def test_arriving_csv_files_meet_the_stock_and_ids_left_by_earlier_ones(odd, inb
         sites.settle_arriving_orders(FolderSource(str(inbox.folder)), store, inbox.checkpoint)
 
     settle({"a 1.csv": csv_text([(1, 1, 7)]), "b.CSV": "no header", "void.csv": ""})
-    inbox.forget_last_batch()
+    settled = store.snapshot()
+    settle({})
+    assert store.snapshot() == settled
     settle({f"{name}.csv": csv_text([(1, 1, n)]) for name, n in (("b", 1), ("c", 4), ("d", 3))})
     assert_rows(
         store.read(ORDER_OUTCOMES).select("file_name", "reason"),
