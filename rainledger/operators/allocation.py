@@ -63,8 +63,10 @@ def refused_orders(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFram
 
 
 def play_blocks(contested: DataFrame, block_lines: int) -> DataFrame:
-    """The queue after one round of play. An order too large for a block is left to the bounds."""
-    placed = skew_join(contested, _blocks(contested, block_lines), [TURN])
+    """The queue once every block is played. An order too large for a block is left to the bounds."""
+    # In a queue, ``doomed`` speaks for the whole order. So far only single lines are known to be.
+    undecided = contested.withColumn("doomed", F.lit(False))
+    placed = skew_join(undecided, _blocks(contested, block_lines), [TURN])
     fits = F.col("size") <= block_lines
     blocks = placed.where(fits).select("block", *_QUEUED)
     played = blocks.repartition("block").sortWithinPartitions("block", TURN)

@@ -7,7 +7,6 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rainledger.operators import allocation
 from rainledger.operators.inventory import apply_orders, closing_levels, restock
 from rainledger.operators.orders import route_orders
 from rainledger.operators.settlement import restock_needs, settle_orders, validate_and_settle
@@ -137,7 +136,7 @@ def test_restocking_to_the_needed_levels_fills_every_refused_order(spark):
 
 
 def test_a_long_chain_with_the_default_settings(spark):
-    orders = {f"{n:05}.csv": {n: 1, n + 1: 1} for n in range(allocation.BLOCK_LINES * 6 // 10)}
+    orders = {f"{n:05}.csv": {n: 1, n + 1: 1} for n in range(5_000)}
     assert_settles_in_turn(spark, orders, dict.fromkeys(range(len(orders) + 1), 1))
 
 
