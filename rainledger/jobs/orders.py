@@ -33,7 +33,6 @@ from rainledger.tables import (
     DECIDED_ORDERS,
     INVENTORY,
     LEDGER,
-    LOG,
     ORDER_LINES,
     ORDER_OUTCOMES,
     UNREADABLE_FILES,

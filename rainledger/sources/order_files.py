@@ -11,7 +11,7 @@ from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,8 +71,8 @@ def open_order_files(names: DataFrame, folder: str) -> DataFrame:
     uri = quote(str(SharedPath(spark, folder)), safe="/:@").replace("s3a://", "s3://", 1)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = pa.fs.FileSystem.from_uri(uri)
-        if system.get_file_info(root).type != pa.fs.FileType.Directory:
+        system, root = FileSystem.from_uri(uri)
+        if system.get_file_info(root).type != FileType.Directory:
             raise FileNotFoundError(f"the executors cannot see {uri}")
 
         def text_of(name: str) -> str:
