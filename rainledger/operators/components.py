@@ -24,7 +24,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     ship_package(links.sparkSession)
     edges = _flattened(links)
     while not _only_stars(edges):
-        edges = _flattened(_small_star(materialize(_large_star(edges))))
+        # No step adds edges, so none needs more tasks, or files, than reading them takes.
+        tasks = edges.rdd.getNumPartitions()
+        edges = materialize(_large_star(edges).coalesce(tasks))
+        edges = _flattened(_small_star(edges).coalesce(tasks))
     return edges
 
 
