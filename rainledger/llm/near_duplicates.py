@@ -35,6 +35,7 @@ from rainledger.llm.batches import (
     chunks,
     hashed_tokens,
     mix,
+    run_starts,
     shingles,
 )
 from rainledger.llm.corpus import one_per_id, texts_of
@@ -74,9 +75,10 @@ class OrderMinHash:
             yield chunk.drop_columns("text").append_column("buckets", as_lists(buckets))
 
     def spell_out(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Replace ``text`` by its numbered ``shingles``."""
+        """Replace ``text`` by its distinct ``shingles``."""
         for chunk in chunks(batches):
-            listed = as_lists([numbered(own) for own in self.sequences(chunk["text"])])
+            ascending = map(np.sort, self.sequences(chunk["text"]))
+            listed = as_lists([own[run_starts(own)] for own in ascending])
             yield chunk.drop_columns("text").append_column("shingles", listed)
 
     def verify(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,12 +89,12 @@ class OrderMinHash:
             yield chunk.select(["doc_id", "other_id"]).filter(pa.array(similar))
 
     def _similar(self, one: np.ndarray, other: np.ndarray) -> bool:
+        own, others = set(one.tolist()), set(other.tolist())
+        if len(own & others) < self.threshold * len(own | others) - _ROUNDING:
+            return False
         longest = max(len(one), len(other))
         allowed = longest - math.ceil(self.threshold * longest - _ROUNDING)
-        if edit_distance(one, other, allowed) is None:
-            return False
-        own, others = set(one.tolist()), set(other.tolist())
-        return len(own & others) >= self.threshold * len(own | others) - _ROUNDING
+        return edit_distance(one, other, allowed) is not None
 
     def _buckets(self, sequence: np.ndarray, seeds: np.ndarray) -> np.ndarray:
         if not len(sequence):
@@ -125,31 +127,115 @@ def near_duplicate_classes(docs: DataFrame, method: OrderMinHash = OrderMinHash(
     their texts.
     """
     texts = one_per_id(texts_of(docs))
-    result = new_path(docs.sparkSession, "classes")
-    with scratch_scope(docs.sparkSession):
-        sketches = materialize(
-            texts.withColumn("digest", F.unhex(F.sha2("text", 256))).mapInArrow(
-                method.sketch, "doc_id bigint, digest binary, buckets array<bigint>"
+    spark = docs.sparkSession
+    tasks = max(texts.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    result = new_path(spark, "classes")
+    with scratch_scope(spark):
+        return materialize_step(_Search(method, tasks).classes(texts).coalesce(tasks), result)
+
+
+@dataclass(frozen=True)
+class _Search:
+    """The steps. Their tables are smaller than the corpus, so they need no more ``tasks`` than it."""
+
+    method: OrderMinHash
+    tasks: int
+
+    def classes(self, texts: DataFrame) -> DataFrame:
+        digested = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
+        schema = "doc_id bigint, digest binary, buckets array<bigint>"
+        sketches = self._stored(digested.mapInArrow(self.method.sketch, schema))
+        firsts = self._stored(
+            sketches.groupBy("digest").agg(
+                F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets")
             )
         )
-        firsts = materialize(sketches.groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
-        shared = _shared_buckets(sketches.join(firsts, "doc_id", "left_semi"))
-        weights = materialize(shared.groupBy("doc_id").agg(F.sum("members").alias("weight")))
+        shared = self._stored(_shared_buckets(firsts))
+        weights = self._stored(shared.groupBy("doc_id").agg(F.sum("members").alias("weight")))
         candidates = materialize_step(texts.join(weights, "doc_id", "left_semi"))
-        roots = connected_components(_aligned(_to_centres(shared, weights), candidates, method))
-        doubtful = materialize(_in_mixed_buckets(shared, roots))
+        roots = connected_components(self._links(_to_centres(shared, weights), candidates))
+        doubtful = self._stored(candidates.join(_in_mixed_buckets(shared, roots), "doc_id"))
         if not doubtful.isEmpty():
-            roots = _link_the_rest(candidates.join(doubtful, "doc_id"), roots, method)
+            roots = self._link_the_rest(doubtful, roots)
         classes = _with_roots(firsts, roots).select("digest", F.col("root").alias("class_id"))
-        members = sketches.join(classes, "digest").select("doc_id", "class_id")
-        return materialize_step(members, result)
+        return sketches.join(classes, "digest").select("doc_id", "class_id")
+
+    def _stored(self, rows: DataFrame) -> DataFrame:
+        return materialize(rows.coalesce(self.tasks))
+
+    def _links(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
+        """Those of the ``pairs`` (doc_id, other_id) that are links. Each is aligned once."""
+        distinct = pairs.selectExpr(
+            "least(doc_id, other_id) AS doc_id", "greatest(doc_id, other_id) AS other_id"
+        ).distinct()
+        others = texts.selectExpr("doc_id AS other_id", "text AS other_text")
+        both = distinct.join(texts.select("doc_id", "text"), "doc_id").join(others, "other_id")
+        schema = "doc_id bigint, other_id bigint"
+        return both.coalesce(self.tasks).mapInArrow(self.method.verify, schema)
+
+    def _link_the_rest(self, texts: DataFrame, roots: DataFrame) -> DataFrame:
+        """Extend ``roots`` by every link between ``texts`` (doc_id, text, root) of different classes.
+
+        Linked texts of m and n shingles share ``overlap * (m + n)`` of them, and no more than the
+        place in either text of the rarest that they share (Xiao et al., 2008). So the shorter text
+        asks first which lengths and places would do, then which other classes have them, and only
+        then for their members. Where many classes ask for one shingle, a few texts go first, since
+        classes that they merge need no pairs later. In the last wave every text has had its turn.
+        """
+        overlap = self.method.threshold / (1 + self.method.threshold) - _ROUNDING
+        asks = F.col("place") >= overlap * 2 * F.col("length")
+        would_do = (F.col("length") <= F.col("other_length")) & (
+            F.least("place", "other_place") >= overlap * (F.col("length") + F.col("other_length"))
+        )
+        keys = self._stored(self._rarest_shingles(texts))
+        crowds = keys.where(asks).groupBy("shingle").agg(F.count_distinct("root").alias("classes"))
+        most = crowds.agg(F.max("classes")).first()[0] or 0
+        waiting, shape = F.lit(True), ["shingle", "other_length", "other_place"]
+        for wave in reversed(range(math.ceil(math.log(most + 1, _WAVE_GROWTH)))):
+            partners = keys.toDF(*shape, "other_root", "other_id")
+            due = F.pmod(F.xxhash64("doc_id"), F.lit(_WAVE_GROWTH**wave)) == 0
+            pairs = (
+                keys.where(asks & due & waiting)
+                .join(partners.select(*shape).distinct(), "shingle")
+                .where(would_do)
+                .join(partners.drop("other_id").distinct(), shape)
+                .where("root != other_root")
+                .join(partners, [*shape, "other_root"])
+            )
+            links = materialize(self._links(pairs, texts))
+            if not links.isEmpty():
+                roots = connected_components(roots.union(links))
+                keys = _with_roots(keys.drop("root"), roots).select(*keys.columns)
+            waiting = ~due
+        return roots
+
+    def _rarest_shingles(self, texts: DataFrame) -> DataFrame:
+        """Keys of which two linked texts of different classes share one.
+
+        A text of ``length`` shingles shares at least the threshold's share of them with a partner.
+        So with all shingles ranked from common to rare, the rarest one that they share has at least
+        that ``place``. Shingles that only one class has are the rarest, and are of no use.
+        """
+        schema = "doc_id bigint, root bigint, shingles array<bigint>"
+        listed = texts.select("doc_id", "root", "text").mapInArrow(self.method.spell_out, schema)
+        entries = listed.selectExpr(
+            "doc_id", "root", "size(shingles) AS length", "explode(shingles) AS shingle"
+        )
+        spread = entries.groupBy("shingle").agg(F.count_distinct("root").alias("classes"))
+        common_first = Window.partitionBy("doc_id").orderBy(F.desc("classes"), "shingle")
+        return (
+            entries.join(self._stored(spread.where("classes > 1")), "shingle")
+            .withColumn("place", F.row_number().over(common_first))
+            .where(F.col("place") >= F.col("length") * self.method.threshold - _ROUNDING)
+            .select("shingle", "length", "place", "root", "doc_id")
+        )
 
 
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
     """(bucket, doc_id, members) for the buckets that hold more than one text."""
     entries = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    return materialize_step(entries.join(materialize(sizes), "bucket"))
+    return skew_join(entries, sizes, ["bucket"])
 
 
 def _to_centres(shared: DataFrame, weights: DataFrame) -> DataFrame:
@@ -162,16 +248,6 @@ def _to_centres(shared: DataFrame, weights: DataFrame) -> DataFrame:
     return skew_join(shared, centres, ["bucket"]).where("doc_id != other_id")
 
 
-def _aligned(pairs: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Those of the ``pairs`` (doc_id, other_id) that are links. Each is aligned once."""
-    distinct = pairs.selectExpr(
-        "least(doc_id, other_id) AS doc_id", "greatest(doc_id, other_id) AS other_id"
-    ).distinct()
-    others = texts.selectExpr("doc_id AS other_id", "text AS other_text")
-    both = distinct.join(texts.select("doc_id", "text"), "doc_id").join(others, "other_id")
-    return both.mapInArrow(method.verify, "doc_id bigint, other_id bigint")
-
-
 def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
     joined = rows.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     return joined.withColumn("root", F.coalesce("root", "doc_id"))
@@ -182,49 +258,3 @@ def _in_mixed_buckets(shared: DataFrame, roots: DataFrame) -> DataFrame:
     entries = _with_roots(shared, roots)
     mixed = entries.groupBy("bucket").agg(F.expr("min(root) < max(root) AS mixed")).where("mixed")
     return skew_join(entries, mixed, ["bucket"], "left_semi").select("doc_id", "root").distinct()
-
-
-def _link_the_rest(texts: DataFrame, roots: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Extend ``roots`` by every link between ``texts`` (doc_id, text, root) of different classes.
-
-    Where many classes share a key, a few texts look for partners first. Classes that they merge
-    need no pairs in the later waves, and in the last wave every remaining text has its turn.
-    """
-    keys = materialize_step(_rarest_shingles(texts, method))
-    crowds = keys.groupBy("shingle").agg(F.count_distinct("root").alias("classes"))
-    most = crowds.agg(F.max("classes")).first()[0] or 1
-    waiting = F.lit(True)
-    for wave in reversed(range(math.ceil(math.log(most, _WAVE_GROWTH)))):
-        entries = materialize(_with_roots(keys.drop("root"), roots))
-        partners = entries.selectExpr("shingle", "root AS other_root", "doc_id AS other_id")
-        classes = partners.select("shingle", "other_root").distinct()
-        due = F.pmod(F.xxhash64("doc_id"), F.lit(_WAVE_GROWTH**wave)) == 0
-        asked = entries.where(due & waiting).join(classes, "shingle").where("root != other_root")
-        pairs = asked.join(partners, ["shingle", "other_root"])
-        links = materialize(_aligned(pairs, texts, method))
-        if not links.isEmpty():
-            roots = connected_components(roots.union(links))
-        waiting = ~due
-    return roots
-
-
-def _rarest_shingles(texts: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Keys (shingle, doc_id, root) of which two linked texts of different classes share one.
-
-    A text of n shingles shares at least ``threshold * n`` with a partner. So with all shingles
-    ranked from common to rare, the rarest one that they share comes at that place or later.
-    """
-    entries = texts.select("doc_id", "root", "text").mapInArrow(
-        method.spell_out, "doc_id bigint, root bigint, shingles array<bigint>"
-    )
-    entries = entries.selectExpr(
-        "doc_id", "root", "size(shingles) AS length", "explode(shingles) AS shingle"
-    )
-    spread = entries.groupBy("shingle").agg(F.count_distinct("root").alias("classes"))
-    common_first = Window.partitionBy("doc_id").orderBy(F.desc("classes"), "shingle")
-    return (
-        entries.join(materialize_step(spread.where("classes > 1")), "shingle")
-        .withColumn("place", F.row_number().over(common_first))
-        .where(F.col("place") >= F.col("length") * method.threshold - _ROUNDING)
-        .select("shingle", "doc_id", "root")
-    )

@@ -75,6 +75,19 @@ def test_a_bucket_full_of_strangers_hides_no_link(spark):
     assert found == [*range(24), *range(24)]
 
 
+def test_texts_that_are_mostly_one_passage_are_not_all_paired(spark):
+    aligned = spark.sparkContext.accumulator(0)
+
+    class Counting(OrderMinHash):
+        def _similar(self, one, other):
+            aligned.add(1)
+            return super()._similar(one, other)
+
+    texts = [f"{prose(0, 89)} {n} {prose(n, 14)}" for n in range(1, 301)]
+    assert classes_of(documents(spark, texts), Counting()) == list(range(300))
+    assert 0 < aligned.value < 10 * len(texts)
+
+
 def test_a_large_group_and_a_very_long_text(spark, as_if_large):
     text, long = prose(1, 200), prose(2, 60_000)
     group = [with_words_replaced(text, [n % 200], f"v{n}-") for n in range(600)]
