@@ -9,10 +9,23 @@ from pyspark.sql import functions as F
 
 from rainledger.session import ship_package
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of the folder's tables, in a session whose workers can run the operators on it."""
+
+def prepare_session(spark: SparkSession) -> None:
+    """Let the workers import the operators, and send them texts in small batches.
+
+    By default a batch of long texts takes tens of megabytes, several times over and outside the heap.
+    A session that has chosen a size of its own keeps it. No result depends on it.
+    """
     ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 8 << 20)
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One of the folder's tables, in a session that is prepared for the operators."""
+    prepare_session(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

@@ -52,6 +52,7 @@ class WordCache:
         sizes = pc.binary_length(coded.dictionary).to_numpy()
         kept = np.searchsorted(np.cumsum(sizes), _CACHED_BYTES)
         self._words, self._rows = coded.dictionary[:kept], rows[:kept]
+        pa.default_memory_pool().release_unused()
         return rows.take(coded.indices[known:]), np.searchsorted(edges, texts.bounds)
 
 
