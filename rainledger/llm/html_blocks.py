@@ -25,11 +25,12 @@ _FURNITURE = frozenset(
 )
 # Words in a class, id or role that name furniture.
 _FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert advertisement advertising adverts alert alertdialog banner breadcrumb "
-    "breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog "
-    "disqus footer gdpr header masthead menu menubar modal nav navbar navigation newsletter notice "
-    "pager pagination popup promo related replies reply share sharing sidebar signup social sponsor "
-    "sponsored subscribe toolbar topbar widget".split()
+    "ad ads adsense advert advertisement advertising adverts alert alertdialog announcement banner "
+    "breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
+    "copyright dialog disclaimer disqus footer gdpr header masthead menu menubar modal nav navbar "
+    "navigation newsletter notice pager pagination popup promo recommended related replies reply "
+    "share sharing sidebar signup social sponsor sponsored subscribe teaser toolbar topbar "
+    "widget".split()
 )
 
 _MARKUP = re.compile(
@@ -54,7 +55,7 @@ class Block(NamedTuple):
     prose: bool
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class _Element:
     name: str
     parent: _Element | None
@@ -62,6 +63,7 @@ class _Element:
     role: int = _CONTENT
     block: str = ""
     linked: bool = False
+    attributes: str = ""
     chars: int = 0
     has_title: bool = False
     has_main: bool = False
@@ -78,11 +80,11 @@ def page_blocks(page: str) -> tuple[list[Block], bool]:
     for element in elements[1:]:
         # Layout wrappers, such as a form around the whole page, hold the article themselves.
         wraps = element.has_main or (element.has_title and 2 * element.chars > total)
-        if wraps and element.role == _AROUND:
+        if wraps and element.role == _AROUND and element.name not in ("aside", "footer", "nav"):
             element.role = _CONTENT
         element.role = max(element.role, element.parent.role)
 
-    by_region: dict[int, list[Block]] = {}
+    by_region: dict[int, list[tuple[str, _Element]]] = {}
     for run in runs:
         shown = [(text, owner) for text, owner in run if _is_content(owner)]
         if text := " ".join("".join(html.unescape(text) for text, _ in shown).split()):
@@ -90,9 +92,39 @@ def page_blocks(page: str) -> tuple[list[Block], bool]:
             unlinked = sum(len(text.strip()) for text, owner in shown if not owner.linked)
             in_text = owner.block == "h1" or (owner.region and owner.block in _PROSE)
             if in_text or 4 * unlinked > len(text):
-                by_region.setdefault(owner.region, []).append(Block(text, owner.block in _PROSE))
+                by_region.setdefault(owner.region, []).append((text, owner))
     region = max(by_region, default=UNMARKED)
-    return by_region.get(region, []), region != UNMARKED
+    found = by_region.get(region, [])
+    if region == UNMARKED:
+        found = _under_the_title(found, elements)
+    return [Block(text, owner.block in _PROSE) for text, owner in found], region != UNMARKED
+
+
+def _under_the_title(
+    blocks: list[tuple[str, _Element]], elements: list[_Element]
+) -> list[tuple[str, _Element]]:
+    """The blocks in the smallest box that holds a title, several paragraphs and most of the text.
+
+    That leaves out comments which neither declare themselves nor repeat. A box that has a twin beside
+    it is only a section of the article.
+    """
+    chars, paragraphs = Counter(), Counter()
+    for text, owner in blocks:
+        chars[owner] += len(text)
+        paragraphs[owner] += owner.block == "p"
+    for element in reversed(elements):
+        chars[element.parent] += chars[element]
+        paragraphs[element.parent] += paragraphs[element]
+    alike = Counter((box.parent, box.name, box.attributes) for box in elements if chars[box])
+    for box in reversed(elements):
+        is_section = box.name == "section" or alike[box.parent, box.name, box.attributes] > 1
+        if box.has_title and paragraphs[box] > 1 and 2 * chars[box] > chars[None] and not is_section:
+            inside = {box}
+            for element in elements:
+                if element.parent in inside:
+                    inside.add(element)
+            return [(text, owner) for text, owner in blocks if owner in inside]
+    return blocks
 
 
 def _is_content(element: _Element) -> bool:
@@ -114,7 +146,8 @@ def _parse(page: str) -> tuple[list[_Element], list[list[tuple[str, _Element]]]]
             unclosed[closed.name] -= 1
             current.chars += closed.chars
             current.has_title |= closed.has_title or closed.name == "h1"
-            current.has_main |= closed.has_main or closed.name == "main"
+            closed.has_main |= closed.name == "main" or (closed.name == "article" and closed.has_title)
+            current.has_main |= closed.has_main
             if closed.name == name:
                 return
 
@@ -158,7 +191,7 @@ def _child(parent: _Element, name: str, attributes: str) -> _Element:
     region, role = _declared(name, attributes)
     block = parent.block if name in _INLINE else name
     linked = parent.linked or name == "a"
-    return _Element(name, parent, max(region, parent.region), role, block, linked)
+    return _Element(name, parent, max(region, parent.region), role, block, linked, attributes)
 
 
 @lru_cache(maxsize=1024)

@@ -27,6 +27,9 @@ PAGES = "page_id bigint, url string, html string"
         ("<div>x</div><article><header><h1>T</h1>by me</header><p>a</article>y", ["T", "a"]),
         ("<main><p>a<div class='ad-box'>x</div><p>b<div id=userComments><p>c</div></main>", ["a", "b"]),
         ("<div class='has-sidebar'><main><p>a</main><div class=sidebar>s</div></div>", ["a"]),
+        ("<div class=x><h1>T</h1><p>aaa<p>bbb</div><div class=y><p>nice</div>", ["T", "aaa", "bbb"]),
+        ("<div class=x><h1>T</h1><p>aaa<p>bbb</div><div class=x><p>c</div>", ["T", "aaa", "bbb", "c"]),
+        ("<article class='tag-social'><h1>T</h1></article><footer>a long footer", ["T"]),
         ("<form><h1>Title</h1><p>all of it</p></form>", ["Title", "all of it"]),
         ("<ul><li><a href=/>Home<li><a href=/a>About</ul><p>see <a>this</a> page", ["see this page"]),
         ("<p title='a>b'>a<span hidden>x</span></p><p style='display: none'>y</p></div>", ["a"]),
