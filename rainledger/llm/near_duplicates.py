@@ -171,7 +171,7 @@ class _Search:
         others = texts.selectExpr("doc_id AS other_id", "text AS other_text")
         both = distinct.join(texts.select("doc_id", "text"), "doc_id").join(others, "other_id")
         schema = "doc_id bigint, other_id bigint"
-        return both.coalesce(self.tasks).mapInArrow(self.method.verify, schema)
+        return materialize(both.coalesce(self.tasks).mapInArrow(self.method.verify, schema))
 
     def _link_the_rest(self, texts: DataFrame, roots: DataFrame) -> DataFrame:
         """Extend ``roots`` by every link between ``texts`` (doc_id, text, root) of different classes.
@@ -202,7 +202,7 @@ class _Search:
                 .where("root != other_root")
                 .join(partners, [*shape, "other_root"])
             )
-            links = materialize(self._links(pairs, texts))
+            links = self._links(pairs, texts)
             if not links.isEmpty():
                 roots = connected_components(roots.union(links))
                 keys = _with_roots(keys.drop("root"), roots).select(*keys.columns)

@@ -28,7 +28,7 @@ CAPACITY = 1024
 # Pieces of one length, such as all full windows, are numbered in this many independent lots.
 _LOTS = 1024
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
-_PLAN = "length bigint, first bigint, last bigint, copies bigint, sequence bigint, indent bigint"
+_PLAN = ["length", "first", "last", "copies", "sequence", "indent"]
 
 
 def cut_pieces(
@@ -48,7 +48,7 @@ def cut_pieces(
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = _cached_words(definition.value, threads)
-        for chunk in chunks(batches, max_bytes=word_cache.CHUNK_BYTES):
+        for chunk in chunks(batches):
             texts = Texts(chunk["text"])
             words, bounds = cache.look_up(texts, _word_starts(texts.data) & by_word)
             encoded = word_cache.joined_ids(words["ids"], bounds)
@@ -65,7 +65,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """
     pieces = materialize(pieces.drop("sequence_id", "offset"))
     histogram = dict(pieces.groupBy("length").count().collect())
-    plan = pieces.sparkSession.createDataFrame(list(_slots(histogram, capacity)), _PLAN)
+    slots = np.array(list(_slots(histogram, capacity)), np.int64).reshape(-1, len(_PLAN))
+    plan = pieces.sparkSession.createDataFrame(pa.table(list(slots.T), _PLAN))
 
     lot = F.pmod(F.xxhash64("doc_id", "start"), F.lit(_LOTS)).alias("lot")
     dealt = pieces.select(F.struct("*").alias("piece"), "length", lot)

@@ -13,10 +13,9 @@ from tokenizers import Tokenizer
 
 from rainledger.llm.batches import Texts, bounds_of
 
-CHUNK_BYTES = 1 << 22
-
-_CACHED_BYTES = 1 << 22
-_WORDS_PER_CALL = 1 << 14
+_CACHED_BYTES = 10 << 20
+_SLOTS = 1 << 21
+_WORDS_PER_CALL = 1 << 12
 _WORDS_PER_SEQUENCE = 512
 
 
@@ -28,8 +27,10 @@ class WordCache:
 
     def __init__(self, describe: Callable[[list[str]], pa.RecordBatch]):
         self._describe = describe
-        self._words = pa.array([], pa.large_string())
-        self._rows = describe([])
+        # A slot holds the place of the one kept word with that hash. Place 0 marks it as free.
+        self._slots = np.zeros(_SLOTS, np.int32)
+        self._words = pa.array([" "], pa.large_string())
+        self._rows = describe([" "])
 
     def look_up(self, texts: Texts, is_start: np.ndarray) -> tuple[pa.RecordBatch, np.ndarray]:
         """A row for every word, and where each text's rows begin.
@@ -42,18 +43,31 @@ class WordCache:
         words = pa.LargeStringArray.from_buffers(
             len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(texts.data)
         )
-        known = len(self._words)
-        coded = pc.dictionary_encode(pa.concat_arrays([self._words, words]))
-        fresh = [
-            self._describe(coded.dictionary.slice(first, _WORDS_PER_CALL).to_pylist())
-            for first in range(known, len(coded.dictionary), _WORDS_PER_CALL)
-        ]
-        rows = pa.concat_batches([self._rows, *fresh])
-        sizes = pc.binary_length(coded.dictionary).to_numpy()
-        kept = np.searchsorted(np.cumsum(sizes), _CACHED_BYTES)
-        self._words, self._rows = coded.dictionary[:kept], rows[:kept]
-        pa.default_memory_pool().release_unused()
-        return rows.take(coded.indices[known:]), np.searchsorted(edges, texts.bounds)
+        coded = pc.dictionary_encode(words)
+        rows = self._rows_of(coded.dictionary).take(coded.indices)
+        return rows, np.searchsorted(edges, texts.bounds)
+
+    def _rows_of(self, distinct: pa.Array) -> pa.RecordBatch:
+        spelled = Texts(distinct)
+        slots = spelled.hashes(spelled.bounds[:-1], spelled.bounds[1:]) & np.uint64(_SLOTS - 1)
+        places = self._slots[slots]
+        is_known = pc.equal(self._words.take(places), distinct).to_numpy(zero_copy_only=False)
+        known, new = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+        fresh = (
+            self._describe(distinct.take(new[first : first + _WORDS_PER_CALL]).to_pylist())
+            for first in range(0, len(new), _WORDS_PER_CALL)
+        )
+        rows = pa.concat_batches([self._rows.take(places[known]), *fresh])
+        rows = rows.take(np.argsort(np.append(known, new)))
+        kept = new[places[new] == 0]
+        kept = np.sort(kept[np.unique(slots[kept], return_index=True)[1]])
+        kept = kept[np.cumsum(np.diff(spelled.bounds)[kept]) < _CACHED_BYTES - self._words.nbytes]
+        if len(kept):
+            self._slots[slots[kept]] = len(self._words) + np.arange(len(kept))
+            self._words = pa.concat_arrays([self._words, distinct.take(kept)])
+            self._rows = pa.concat_batches([self._rows, rows.take(kept)])
+            pa.default_memory_pool().release_unused()
+        return rows
 
 
 def load_tokenizer(definition: str, threads: int) -> Tokenizer:
