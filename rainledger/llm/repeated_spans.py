@@ -79,7 +79,7 @@ def repeated_spans(
             "doc_id", "start - lead AS start", f"windows + {min_bytes - 1} AS size", "rank"
         )
         coarse = materialize_step(_merge(repeats.unionByName(reaches, allowMissingColumns=True)))
-        unsettled = coarse.select(F.explode("unsettled").alias("rank")).distinct()
+        unsettled = coarse.select("doc_id", F.inline("unsettled"))
         ends = _exact_ends(texts, reaches, unsettled, min_bytes, lot_rows)
         found = coarse.selectExpr("doc_id", "inline(spans)").selectExpr(
             "doc_id", "start", "stop - start AS size", "bigint(NULL) AS rank"
@@ -207,7 +207,7 @@ def _double(anchors: DataFrame, min_bytes: int, seed: int) -> DataFrame:
 def _merge(ranges: DataFrame) -> DataFrame:
     """Per document, merge the ranges without a ``rank`` into ``spans``.
 
-    ``unsettled`` lists the ranks of the other ranges that do not lie within one of those spans.
+    ``unsettled`` lists start and rank of the other ranges that do not lie within one of those spans.
     """
 
     def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,9 +215,8 @@ def _merge(ranges: DataFrame) -> DataFrame:
             flat = [column.to_numpy() for column in batch["ranges"].flatten().flatten()]
             bounds = batch["ranges"].offsets.to_numpy()
             merged = [_merged(*(c[a:b] for c in flat)) for a, b in zip(bounds, bounds[1:])]
-            starts, stops, unsettled = (as_lists(list(parts)) for parts in zip(*merged))
-            pairs = pa.StructArray.from_arrays([starts.values, stops.values], ["start", "stop"])
-            spans = pa.ListArray.from_arrays(starts.offsets, pairs)
+            opens, closes, starts, ranks = (as_lists(list(parts)) for parts in zip(*merged))
+            spans, unsettled = _zipped(start=opens, stop=closes), _zipped(start=starts, rank=ranks)
             yield pa.record_batch({"doc_id": batch["doc_id"], "spans": spans, "unsettled": unsettled})
 
     listed = F.collect_list(F.struct("start", "size", F.coalesce("rank", F.lit(-1))))
@@ -227,7 +226,8 @@ def _merge(ranges: DataFrame) -> DataFrame:
         .agg(listed.alias("ranges"))
         .mapInArrow(
             merge,
-            "doc_id bigint, spans array<struct<start bigint, stop bigint>>, unsettled array<bigint>",
+            "doc_id bigint, spans array<struct<start bigint, stop bigint>>, "
+            "unsettled array<struct<start bigint, rank bigint>>",
         )
     )
 
@@ -238,24 +238,33 @@ def _merged(start: np.ndarray, size: np.ndarray, rank: np.ndarray) -> tuple[np.n
     gaps = np.flatnonzero(opens[1:] > closes[:-1])
     opens, closes = np.append(opens[:1], opens[gaps + 1]), np.append(closes[gaps], closes[-1:])
     covered_until = np.append(0, closes)[np.searchsorted(opens, start, "right")]
-    return opens, closes, np.unique(rank[stop > covered_until])
+    return opens, closes, start[stop > covered_until], rank[stop > covered_until]
+
+
+def _zipped(**lists: pa.ListArray) -> pa.ListArray:
+    structs = pa.StructArray.from_arrays([own.values for own in lists.values()], list(lists))
+    return pa.ListArray.from_arrays(lists["start"].offsets, structs)
 
 
 def _exact_ends(
-    texts: DataFrame, reaches: DataFrame, ranks: DataFrame, min_bytes: int, lot_rows: int
+    texts: DataFrame, reaches: DataFrame, unsettled: DataFrame, min_bytes: int, lot_rows: int
 ) -> DataFrame:
-    """The repeated windows (doc_id, start, size) within the ``reaches`` that have one of ``ranks``.
+    """The repeated windows (doc_id, start, size) within those ``reaches`` that are ``unsettled``.
 
-    The reaches of a rank are compared in lots of about ``lot_rows``. If a rank needs several lots,
-    each lot passes on its distinct windows, and those are compared across the lots.
+    They are compared with all reaches of their rank, in lots of about ``lot_rows``. If a rank needs
+    several lots, each lot passes on its distinct windows, and those are compared across the lots.
     """
-    counts = reaches.groupBy("rank").count().join(ranks, "rank", "left_semi")
+    counts = reaches.groupBy("rank").count().join(unsettled.select("rank").distinct(), "rank")
     lots = materialize(counts.select("rank", F.ceil(F.col("count") / lot_rows).alias("lots")))
+    asking = unsettled.selectExpr("doc_id", "int(start) AS start", "true AS asks")
     listed = (
         reaches.join(lots, "rank")
+        .unionByName(asking, allowMissingColumns=True)
         .repartition("doc_id")
+        .groupBy("doc_id", "start")
+        .agg(*(F.max(column).alias(column) for column in ("size", "rank", "lots", "asks")))
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("start", "size", "rank", "lots")).alias("reaches"))
+        .agg(F.collect_list(F.struct("start", "size", "rank", "lots", "asks")).alias("reaches"))
     )
     excerpts = (
         texts.select("doc_id", F.col("text").cast("binary"))
@@ -264,6 +273,7 @@ def _exact_ends(
         .selectExpr(
             "xxhash64(rank, pmod(xxhash64(doc_id, start), lots)) AS lot",
             "lots > 1 AS partial",
+            "asks IS NOT NULL AS asks",
             "doc_id",
             "start",
             "substring(text, start + 1, size) AS bytes",
@@ -300,7 +310,7 @@ def _compare_windows(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Itera
             columns = [chunk["doc_id"].take(rows), starts, np.full(len(rows), size), digest]
             return pa.record_batch(columns, _COMPARED)
 
-        copied = np.flatnonzero(copies[codes] > 1)
+        copied = np.flatnonzero((copies[codes] > 1) & chunk["asks"].to_numpy(zero_copy_only=False))
         yield located(copied, 0, sizes[codes[copied]])
         hits = np.sort(order[np.repeat(times > 1, times)])
         runs = run_starts(texts.bounds[owners[hits]] + shifts[hits] - np.arange(len(hits)))
