@@ -40,7 +40,7 @@ from rainledger.llm.batches import (
 )
 from rainledger.llm.corpus import one_per_id, texts_of
 from rainledger.operators.components import connected_components
-from rainledger.operators.skew import skew_join
+from rainledger.operators.skew import skew_join, split_by_keys
 from rainledger.scratch import materialize, materialize_step, new_path, scratch_scope
 
 # Each wave of the exact search lets this many times more texts look for partners.
@@ -152,7 +152,8 @@ class _Search:
         )
         shared = self._stored(_shared_buckets(firsts))
         weights = self._stored(shared.groupBy("doc_id").agg(F.sum("members").alias("weight")))
-        candidates = materialize_step(texts.join(weights, "doc_id", "left_semi"))
+        concerned, _ = split_by_keys(texts, weights, ["doc_id"])
+        candidates = materialize_step(concerned.join(weights, "doc_id", "left_semi"))
         roots = connected_components(self._links(_to_centres(shared, weights), candidates))
         doubtful = self._stored(candidates.join(_in_mixed_buckets(shared, roots), "doc_id"))
         if not doubtful.isEmpty():

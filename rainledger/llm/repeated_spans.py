@@ -40,7 +40,7 @@ from rainledger.llm.batches import (
     whole_groups,
 )
 from rainledger.llm.corpus import one_per_id, texts_of, whole_text
-from rainledger.operators.skew import skew_join
+from rainledger.operators.skew import skew_join, split_by_keys
 from rainledger.scratch import materialize, materialize_step, new_path, scratch_scope
 
 MIN_BYTES = 200
@@ -266,8 +266,10 @@ def _exact_ends(
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("start", "size", "rank", "lots", "asks")).alias("reaches"))
     )
+    listed = materialize_step(listed)
+    concerned, _ = split_by_keys(texts, listed, ["doc_id"])
     excerpts = (
-        texts.select("doc_id", F.col("text").cast("binary"))
+        concerned.select("doc_id", F.col("text").cast("binary"))
         .join(listed, "doc_id")
         .selectExpr("doc_id", "text", "inline(reaches)")
         .selectExpr(

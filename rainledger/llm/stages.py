@@ -20,6 +20,7 @@ from rainledger.llm.near_duplicates import near_duplicate_classes
 from rainledger.llm.personal_data import masked
 from rainledger.llm.queries import BYTE_PAIR_TOKENIZER, training_labels
 from rainledger.llm.repeated_spans import repeated_spans, without_spans
+from rainledger.operators.skew import split_by_keys
 from rainledger.scratch import materialize_step, new_path, scratch_scope
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -36,7 +37,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """Keep the document with the least id of each class of near copies, once. Null ids go."""
     docs = one_per_id(docs)
     copies = near_duplicate_classes(docs).where("doc_id != class_id")
-    return docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")
+    suspects, others = split_by_keys(_wrapped(docs), copies, ["doc_id"])
+    return _unwrapped(others.union(suspects.join(copies, "doc_id", "left_anti")), docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -45,11 +47,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
     A character goes if any of its bytes does. Repeated rows count once, and null ids go.
     """
     docs = one_per_id(docs)
-    marked = _wrapped(docs).join(repeated_spans(docs), "doc_id", "left")
+    spans = repeated_spans(docs)
+    suspects, others = split_by_keys(_wrapped(docs), spans, ["doc_id"])
+    marked = suspects.join(spans, "doc_id", "left")
     whole = F.array(F.struct(F.lit(0).alias("start"), F.octet_length("text").alias("stop")))
     remaining = marked.where(~F.col("spans").eqNullSafe(whole))
     cut = remaining.withColumn("text", _without(F.make_valid_utf8("text"), "spans"))
-    return _recounted(_unwrapped(cut, docs))
+    return _recounted(_unwrapped(others.union(cut.drop("spans")), docs))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
