@@ -28,10 +28,11 @@ _ENCODED = "doc_id bigint, ids array<int>, parity boolean, round_trip boolean"
 def encode_pieces(docs: DataFrame, model_path: str, threads: int = 2) -> DataFrame:
     """Encode each whole text, in batches that each task spreads over ``threads`` threads.
 
-    Returns ``doc_id``, ``ids``, ``parity`` (the ``sentencepiece`` library gives the same ids for
+    Returns ``doc_id``, ``ids``, ``parity`` (the backend and the ``sentencepiece`` library agree on
     every word of the text) and ``round_trip`` (the ids decode to the text, which they cannot if it
-    holds the marker U+2581 or the model normalises it). A null or empty text has no ids. Every row
-    is encoded on its own, so null and repeated ids pass through.
+    holds the marker U+2581 or the model normalises it). A word on which they disagree gets the
+    library's ids. A null or empty text has no ids. Every row is encoded on its own, so null and
+    repeated ids pass through.
     """
     content = Path(model_path).read_bytes()
     model = PieceModel.parse(content)
@@ -85,6 +86,7 @@ def _cached_words(proto: bytes, definition: str, threads: int) -> word_cache.Wor
         differs = np.zeros(len(words), np.int8)
         if not ids.equals(expected):
             differs[:] = [a != b for a, b in zip(ids.to_pylist(), expected.to_pylist())]
+            ids = pc.if_else(differs > 0, expected, ids)
         return pa.record_batch({"ids": ids, "differs": differs})
 
     return word_cache.WordCache(describe)

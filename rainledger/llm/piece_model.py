@@ -65,7 +65,11 @@ class PieceModel:
         )
 
     def tokenizer(self) -> Tokenizer:
-        """A tokenizer that gives the model's ids, and can be saved for use elsewhere."""
+        """A tokenizer that gives the model's ids, and can be saved for use elsewhere.
+
+        ``tokenizers`` applies a character map to whole graphemes. With such a map it can lose the
+        rest of a grapheme whose first character is mapped, such as an accent on a ligature.
+        """
         tokenizer = Tokenizer(self._unigram() if self.algorithm == UNIGRAM else self._bpe())
         steps = [normalizers.Precompiled(self.character_map)] if self.character_map else []
         if self.squeeze_spaces:

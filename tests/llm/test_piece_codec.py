@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from rainledger.llm import piece_model, queries
 from rainledger.llm.corpus import tokenizer_file
@@ -79,6 +79,23 @@ def test_unigram_models_match_the_library(spark, tmp_path, extra, options):
     encode_like_the_library(spark, random_texts("aabbcc  é"), str(path))
 
 
+@pytest.mark.parametrize(
+    "alphabet, backend_agrees",
+    [("abcé  \t\r\n\x01\u00a0\u3000ﬁａ①", True), ("aeａﬁｶ \u0301\u0308\uff9e", False)],
+    ids=["single_characters", "combining_marks"],
+)
+def test_a_character_map_gives_the_ids_of_the_library(spark, tmp_path, alphabet, backend_agrees):
+    normaliser = SentencePieceNormalizer(
+        rule_name="nmt_nfkc", add_dummy_prefix=True, escape_whitespaces=True, remove_extra_whitespaces=True
+    )
+    path = tmp_path / "normalising.model"
+    path.write_bytes(unigram_model([*"▁abcé", "▁a", "ab", "fi"]) + normaliser.serialized_model_proto())
+    texts = random_texts(alphabet)
+    rows = encode_pieces(documents(spark, texts), str(path)).sort("doc_id").collect()
+    assert [row.ids for row in rows] == SentencePieceProcessor(model_file=str(path)).encode(texts)
+    assert all(row.parity for row in rows) == backend_agrees
+
+
 def test_odd_ids_decode_to_defined_texts(spark):
     lists = [(None,), ([],), ([1, 2],), ([None, 99_999],), ([3 + 0xC3],)]
     decoded = decode_pieces(spark.createDataFrame(lists, "ids array<int>"), MODEL)
