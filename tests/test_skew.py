@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from rainledger.operators.orders import with_stock
 from rainledger.operators.skew import (
     SLICE,
     broadcast_if_small,
@@ -59,6 +60,23 @@ def test_a_hot_key_is_split_even_when_joined_to_an_aggregate(skewed, settings):
     assert largest_task(used(skew_join(skewed, sizes, ["key"]))) < ROWS / 5
 
 
+@pytest.mark.parametrize("partitions", [32, 64])
+def test_a_product_with_a_third_of_the_lines_meets_its_stock_in_many_tasks(spark, settings, partitions):
+    settings(
+        {
+            "spark.sql.shuffle.partitions": str(partitions),
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )
+    lines = spark.range(ROWS, numPartitions=12).selectExpr(
+        "concat(id, '.csv') AS file_name", "'north' AS site", "IF(id % 3 = 0, 1, id % 1000) AS product_id"
+    )
+    inventory = spark.range(1000).selectExpr("'north' AS site", "id AS product_id", "int(id) AS inventory")
+    stocked = with_stock(lines, inventory).where("length(file_name) + nvl(stock, 0) > 0")
+    assert largest_task(stocked) < ROWS / 10
+
+
 def test_exact_copies_too_small_in_bytes_for_spark_to_notice_are_not_brought_together(skewed):
     copies, sizes = skewed.select("key"), skewed.groupBy("key").count()
     assert largest_task(skew_join(copies, sizes, ["key"], "left_semi")) > ROWS / 2
