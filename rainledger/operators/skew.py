@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainledger.functions.hashing import key_hash
@@ -18,7 +19,11 @@ HOT_KEY_ROWS = 100_000
 # than a thousandth of the rows each, and are joined like any other.
 _HOT_KEY_SAMPLE = 100
 _MAX_HOT_KEYS = 1_000
+# Lots are hashed to partitions, and more of them than this would not even those out any further.
+_LOTS_PER_PARTITION = 8
 
+_LOTS = "_lots"
+_SALT = "_salt"
 _KEY_HASH = "_key_hash"
 _KEY_BUCKETS = 1 << 22
 
@@ -53,6 +58,52 @@ def skew_join(
     return joined.drop(_KEY_HASH)
 
 
+@dataclass(frozen=True)
+class Salting:
+    """The ``hot`` keys, if any, and into how many lots the rows of each are dealt for a join.
+
+    Adaptive execution splits a partition by the bytes that go *into* a join. It misses a key whose
+    rows are narrow or compress well, even if each of them comes out with a whole document attached.
+    """
+
+    hot: DataFrame | None
+
+    @classmethod
+    def of(cls, counts: DataFrame, keys: Sequence[str], lot_rows: int = HOT_KEY_ROWS) -> Salting:
+        """From each key's ``count`` of rows. At most a thousand keys are fetched and broadcast."""
+        spark = counts.sparkSession
+        most = _LOTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        lots = F.least(F.ceil(F.col("count") / lot_rows), F.lit(most)).cast("int").alias(_LOTS)
+        hottest = counts.where(F.col("count") > lot_rows).sort(F.desc("count")).limit(_MAX_HOT_KEYS)
+        hot = hottest.select(*keys, lots).toArrow()
+        return cls(spark.createDataFrame(hot) if hot.num_rows else None)
+
+    def join(
+        self,
+        rows: DataFrame,
+        lookup: DataFrame,
+        keys: Sequence[str],
+        dealt_by: Sequence[str],
+        how: str = "inner",
+    ) -> DataFrame:
+        """An equi-join in which every lot of a hot key meets its own copy of the ``lookup`` rows.
+
+        A row's lot follows from its ``dealt_by`` columns, which should differ within a key, so a task
+        that is run again deals alike. Right and full joins are not supported.
+        """
+        if self.hot is None:
+            return rows.join(lookup, list(keys), how)
+        hot = F.broadcast(self.hot.toDF(*keys, _LOTS))
+
+        def salted(side: DataFrame, salt: Column) -> DataFrame:
+            return side.join(hot, list(keys), "left").withColumn(_SALT, salt).drop(_LOTS)
+
+        lots = F.coalesce(_LOTS, F.lit(1))
+        dealt = salted(rows, F.pmod(F.xxhash64(*dealt_by), lots).cast("int"))
+        copies = salted(lookup, F.explode(F.sequence(F.lit(0), lots - 1)))
+        return dealt.join(copies, [*keys, _SALT], how).drop(_SALT)
+
+
 def split_join(
     rows: DataFrame,
     lookup: DataFrame,

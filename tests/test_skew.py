@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from rainledger.operators.orders import with_stock
 from rainledger.operators.skew import (
     SLICE,
+    Salting,
     broadcast_if_small,
     running_totals,
     skew_join,
@@ -83,13 +84,28 @@ def test_exact_copies_too_small_in_bytes_for_spark_to_notice_are_not_brought_tog
     assert largest_task(split_join(copies, sizes, ["key"], "left_semi", 1_000)) < ROWS / 3
 
 
+def test_salting_spreads_a_hot_key_without_adaptive_execution(skewed, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    sizes = skewed.groupBy("key").count()
+    salting = Salting.of(sizes, ["key"], lot_rows=200)
+    assert salting.hot.count() == 1
+    assert largest_task(salting.join(skewed, sizes, ["key"], ["turn"])) < ROWS / 4
+
+
+def test_a_join_without_hot_keys_is_not_salted(skewed):
+    sizes = skewed.groupBy("key").count()
+    assert "_salt" not in plan_of(Salting.of(sizes, ["key"]).join(skewed, sizes, ["key"], ["turn"]))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_both_joins_match_like_a_plain_one(spark, how):
+def test_all_joins_match_like_a_plain_one(spark, how):
     rows = spark.range(22).selectExpr("int(nullif(id % 5, 0)) AS key", "id")
     lookup = spark.range(3).selectExpr("nullif(id, 0) AS key", "-id AS found")
     expected = tuples(rows.join(lookup, "key", how))
     assert_rows(skew_join(rows, lookup, ["key"], how), expected)
     assert_rows(split_join(rows, lookup, ["key"], how, hot_rows=5), expected)
+    salting = Salting.of(rows.groupBy("key").count(), ["key"], lot_rows=4)
+    assert_rows(salting.join(rows, lookup, ["key"], ["id"], how), expected)
 
 
 @pytest.mark.parametrize(("max_rows", "is_broadcast"), [(10, True), (9, False)])
