@@ -13,6 +13,8 @@ length. A class is a connected component of the links.
 4. A bucket that still spans several classes may hide more links. Its members go through an exact
    search: similar texts must share one of their rarest shingles, which texts that merely have a
    passage in common do not. No bucket is capped, and no pair within a class is formed.
+
+Copies, buckets, centres and shingles are counted first, and the joins on the hot ones are salted.
 """
 
 from __future__ import annotations
@@ -40,9 +42,11 @@ from rainledger.llm.batches import (
 )
 from rainledger.llm.corpus import one_per_id, texts_of
 from rainledger.operators.components import connected_components
-from rainledger.operators.skew import skew_join, split_by_keys
+from rainledger.operators.skew import Salting, split_by_keys
 from rainledger.scratch import materialize, materialize_step, new_path, scratch_scope
 
+LOT_ROWS = 1_000
+
 # Each wave of the exact search lets this many times more texts look for partners.
 _WAVE_GROWTH = 32
 # Keeps a product such as 0.8 * 35 from being rounded up past the whole number that it equals.
@@ -119,19 +123,22 @@ def numbered(sequence: np.ndarray) -> np.ndarray:
     return mix(sequence + earlier * GOLDEN)
 
 
-def near_duplicate_classes(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
+def near_duplicate_classes(
+    docs: DataFrame, method: OrderMinHash = OrderMinHash(), lot_rows: int = LOT_ROWS
+) -> DataFrame:
     """One row per document: ``doc_id`` and ``class_id``, the least id among its near copies.
 
     A null text is empty, and a text without words is a copy only of the very same text. Rows
     without an id take no part, and rows that share an id are one document, with the greatest of
-    their texts.
+    their texts. Large groups are joined in lots of ``lot_rows``, which does not change the result.
     """
     texts = one_per_id(texts_of(docs))
     spark = docs.sparkSession
     tasks = max(texts.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
     result = new_path(spark, "classes")
     with scratch_scope(spark):
-        return materialize_step(_Search(method, tasks).classes(texts).coalesce(tasks), result)
+        classes = _Search(method, tasks, lot_rows).classes(texts)
+        return materialize_step(classes.coalesce(tasks), result)
 
 
 @dataclass(frozen=True)
@@ -140,6 +147,7 @@ class _Search:
 
     method: OrderMinHash
     tasks: int
+    lot_rows: int
 
     def classes(self, texts: DataFrame) -> DataFrame:
         digested = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
@@ -147,30 +155,43 @@ class _Search:
         sketches = self._stored(digested.mapInArrow(self.method.sketch, schema))
         firsts = self._stored(
             sketches.groupBy("digest").agg(
-                F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets")
+                F.min("doc_id").alias("doc_id"),
+                F.first("buckets").alias("buckets"),
+                F.count("*").alias("count"),
             )
         )
-        shared = self._stored(_shared_buckets(firsts))
-        weights = self._stored(shared.groupBy("doc_id").agg(F.sum("members").alias("weight")))
+        buckets = self._shared_buckets(firsts)
+        weights = self._stored(buckets.members.groupBy("doc_id").agg(F.sum("count").alias("weight")))
         concerned, _ = split_by_keys(texts, weights, ["doc_id"])
         candidates = materialize_step(concerned.join(weights, "doc_id", "left_semi"))
-        roots = connected_components(self._links(_to_centres(shared, weights), candidates))
-        doubtful = self._stored(candidates.join(_in_mixed_buckets(shared, roots), "doc_id"))
+        roots = connected_components(self._links(buckets.to_centres(weights), candidates))
+        doubtful = self._stored(candidates.join(buckets.with_other_classes(roots), "doc_id"))
         if not doubtful.isEmpty():
             roots = self._link_the_rest(doubtful, roots)
         classes = _with_roots(firsts, roots).select("digest", F.col("root").alias("class_id"))
-        return sketches.join(classes, "digest").select("doc_id", "class_id")
+        copies = Salting.of(firsts, ["digest"], self.lot_rows)
+        return copies.join(sketches, classes, ["digest"], ["doc_id"]).select("doc_id", "class_id")
 
     def _stored(self, rows: DataFrame) -> DataFrame:
         return materialize(rows.coalesce(self.tasks))
 
+    def _shared_buckets(self, sketches: DataFrame) -> _Buckets:
+        entries = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
+        sizes = self._stored(entries.groupBy("bucket").count().where("count > 1"))
+        salting = Salting.of(sizes, ["bucket"], self.lot_rows)
+        return _Buckets(self._stored(salting.join(entries, sizes, ["bucket"], ["doc_id"])), salting)
+
     def _links(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
         """Those of the ``pairs`` (doc_id, other_id) that are links. Each is aligned once."""
-        distinct = pairs.selectExpr(
+        ordered = pairs.selectExpr(
             "least(doc_id, other_id) AS doc_id", "greatest(doc_id, other_id) AS other_id"
-        ).distinct()
+        )
+        distinct = self._stored(ordered.distinct())
+        ends = distinct.selectExpr("explode(array(doc_id, other_id)) AS doc_id")
+        centres = Salting.of(ends.groupBy("doc_id").count(), ["doc_id"], self.lot_rows)
         others = texts.selectExpr("doc_id AS other_id", "text AS other_text")
-        both = distinct.join(texts.select("doc_id", "text"), "doc_id").join(others, "other_id")
+        one = centres.join(distinct, texts.select("doc_id", "text"), ["doc_id"], ["other_id"])
+        both = centres.join(one, others, ["other_id"], ["doc_id"])
         schema = "doc_id bigint, other_id bigint"
         return materialize(both.coalesce(self.tasks).mapInArrow(self.method.verify, schema))
 
@@ -222,40 +243,43 @@ class _Search:
         entries = listed.selectExpr(
             "doc_id", "root", "size(shingles) AS length", "explode(shingles) AS shingle"
         )
-        spread = entries.groupBy("shingle").agg(F.count_distinct("root").alias("classes"))
+        counts = F.count_distinct("root").alias("classes"), F.count("*").alias("count")
+        spread = self._stored(entries.groupBy("shingle").agg(*counts).where("classes > 1"))
         common_first = Window.partitionBy("doc_id").orderBy(F.desc("classes"), "shingle")
         return (
-            entries.join(self._stored(spread.where("classes > 1")), "shingle")
+            Salting.of(spread, ["shingle"], self.lot_rows)
+            .join(entries, spread.drop("count"), ["shingle"], ["doc_id"])
             .withColumn("place", F.row_number().over(common_first))
             .where(F.col("place") >= F.col("length") * self.method.threshold - _ROUNDING)
             .select("shingle", "length", "place", "root", "doc_id")
         )
 
 
-def _shared_buckets(sketches: DataFrame) -> DataFrame:
-    """(bucket, doc_id, members) for the buckets that hold more than one text."""
-    entries = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
-    sizes = entries.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    return skew_join(entries, sizes, ["bucket"])
-
+@dataclass(frozen=True)
+class _Buckets:
+    """The ``members`` (bucket, doc_id, count) of the buckets that hold more than one text."""
+
+    members: DataFrame
+    salting: Salting
+
+    def to_centres(self, weights: DataFrame) -> DataFrame:
+        """Pair each text with the member of each of its buckets that has the most bucket mates."""
+        centres = (
+            self.members.join(weights, "doc_id")
+            .groupBy("bucket")
+            .agg(F.max(F.struct("weight", "doc_id"))["doc_id"].alias("other_id"))
+        )
+        pairs = self.salting.join(self.members, centres, ["bucket"], ["doc_id"])
+        return pairs.where("doc_id != other_id")
 
-def _to_centres(shared: DataFrame, weights: DataFrame) -> DataFrame:
-    """Pair each text with the member of each of its buckets that has the most bucket mates."""
-    centres = (
-        shared.join(weights, "doc_id")
-        .groupBy("bucket")
-        .agg(F.max(F.struct("weight", "doc_id"))["doc_id"].alias("other_id"))
-    )
-    return skew_join(shared, centres, ["bucket"]).where("doc_id != other_id")
+    def with_other_classes(self, roots: DataFrame) -> DataFrame:
+        """(doc_id, root) of the texts that share a bucket with a text of another class."""
+        entries = _with_roots(self.members, roots)
+        mixed = entries.groupBy("bucket").agg(F.expr("min(root) < max(root) AS mixed")).where("mixed")
+        in_mixed = self.salting.join(entries, mixed, ["bucket"], ["doc_id"], "left_semi")
+        return in_mixed.select("doc_id", "root").distinct()
 
 
 def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
     joined = rows.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     return joined.withColumn("root", F.coalesce("root", "doc_id"))
-
-
-def _in_mixed_buckets(shared: DataFrame, roots: DataFrame) -> DataFrame:
-    """(doc_id, root) of the texts that share a bucket with a text of another class."""
-    entries = _with_roots(shared, roots)
-    mixed = entries.groupBy("bucket").agg(F.expr("min(root) < max(root) AS mixed")).where("mixed")
-    return skew_join(entries, mixed, ["bucket"], "left_semi").select("doc_id", "root").distinct()

@@ -4,11 +4,12 @@ import itertools
 import random
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rainledger.llm.alignment import edit_distance
-from rainledger.llm.near_duplicates import OrderMinHash, near_duplicate_classes
+from rainledger.llm.near_duplicates import LOT_ROWS, OrderMinHash, near_duplicate_classes
 from tests.llm.samples import documents, prose, with_clashing_columns, with_words_replaced
 
 
@@ -33,8 +34,9 @@ def classes_by_brute_force(texts):
     return classes
 
 
-def classes_of(docs, method=OrderMinHash()):
-    return [row.class_id for row in near_duplicate_classes(docs, method).sort("doc_id").collect()]
+def classes_of(docs, method=OrderMinHash(), **options):
+    classes = near_duplicate_classes(docs, method, **options)
+    return [row.class_id for row in classes.sort("doc_id").collect()]
 
 
 @settings(max_examples=400, deadline=None)
@@ -50,7 +52,8 @@ def test_the_band_widens_for_a_large_distance():
     assert edit_distance(one, other, 600) == plain_distance(one.tolist(), other.tolist()) > 240
 
 
-def test_classes_equal_those_of_all_pairs(spark):
+@pytest.mark.parametrize("lot_rows", [1, LOT_ROWS])
+def test_classes_equal_those_of_all_pairs(spark, lot_rows):
     draw, texts = random.Random(0), []
     for family in range(6):
         text = prose(family, 104)
@@ -64,7 +67,7 @@ def test_classes_equal_those_of_all_pairs(spark):
     draw.shuffle(texts)
     expected = classes_by_brute_force(texts)
     assert 20 < len(set(expected)) < len(texts) - 20
-    assert classes_of(with_clashing_columns(documents(spark, texts))) == expected
+    assert classes_of(with_clashing_columns(documents(spark, texts)), lot_rows=lot_rows) == expected
 
 
 def test_a_bucket_full_of_strangers_hides_no_link(spark):
