@@ -13,8 +13,8 @@ strings have their anchors in the same places, and about one position in ``seed
    has the same first rank. Where windows stick out of the repeats, they are compared one by one.
 
 The result is that of a full suffix array, unless the 64-bit hashes of two seeds or
-windows collide. Ranks are counted before they are shuffled and handed back by
-joins that can split a hot key, so no task needs all the places of a common passage.
+windows collide. Ranks are counted before they are shuffled, and those counts salt the
+joins that hand them back, so no task needs all the places of a common passage.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ from rainledger.llm.batches import (
     whole_groups,
 )
 from rainledger.llm.corpus import one_per_id, texts_of, whole_text
-from rainledger.operators.skew import skew_join, split_by_keys
+from rainledger.operators.skew import Salting, skew_join, split_by_keys
 from rainledger.scratch import materialize, materialize_step, new_path, scratch_scope
 
 MIN_BYTES = 200
@@ -52,6 +52,7 @@ _CHUNK_EXCERPTS = 1000
 _COMPARED = pa.schema(
     {"doc_id": pa.int64(), "start": pa.int32(), "size": pa.int32(), "digest": pa.int64()}
 )
+_PLACE = ("doc_id", "start")
 _ANCHORS = "doc_id bigint, seed bigint, start int, hop int, lead int, windows int"
 
 
@@ -73,8 +74,8 @@ def repeated_spans(
     result = new_path(docs.sparkSession, "spans")
     with scratch_scope(docs.sparkSession):
         seeded = texts.mapInArrow(partial(_anchors, min_bytes=min_bytes, seed=seed), _ANCHORS)
-        anchors = materialize_step(_rerank(seeded, ["seed"]))
-        repeats = _double(anchors, min_bytes, seed)
+        anchors = materialize_step(_rerank(seeded, ["seed"], lot_rows))
+        repeats = _double(anchors, min_bytes, seed, lot_rows)
         reaches = anchors.where("windows > 0").selectExpr(
             "doc_id", "start - lead AS start", f"windows + {min_bytes - 1} AS size", "rank"
         )
@@ -173,15 +174,16 @@ def _prefixes(octets: np.ndarray, size: int) -> np.ndarray:
     return octets if size >= 8 else octets & np.uint64((1 << 8 * size) - 1)
 
 
-def _rerank(suffixes: DataFrame, key: Sequence[str]) -> DataFrame:
+def _rerank(suffixes: DataFrame, key: Sequence[str], lot_rows: int) -> DataFrame:
     """Replace ``key`` by a rank from sorting the keys, and drop the suffixes whose key is unique."""
-    shared = suffixes.groupBy(*key).count().where("count > 1").drop("count")
-    ranks = shared.sortWithinPartitions(*key).withColumn("rank", F.monotonically_increasing_id())
+    shared = suffixes.groupBy(*key).count().where("count > 1")
+    numbered = shared.sortWithinPartitions(*key).withColumn("rank", F.monotonically_increasing_id())
     # Once written down, the numbering cannot change when a lost task is run again.
-    return suffixes.join(materialize_step(ranks), list(key)).drop(*key)
+    ranks = materialize_step(numbered)
+    return Salting.of(ranks, key, lot_rows).join(suffixes, ranks.drop("count"), key, _PLACE).drop(*key)
 
 
-def _double(anchors: DataFrame, min_bytes: int, seed: int) -> DataFrame:
+def _double(anchors: DataFrame, min_bytes: int, seed: int, lot_rows: int) -> DataFrame:
     """The prefixes (doc_id, start, size) that pass ``min_bytes`` and still share their rank."""
     suffixes = anchors.select("doc_id", "start", "hop", F.lit(seed).alias("size"), "rank")
     passed = [suffixes.where(F.col("size") >= min_bytes)]
@@ -198,7 +200,7 @@ def _double(anchors: DataFrame, min_bytes: int, seed: int) -> DataFrame:
         )
         path = new_path(anchors.sparkSession, "ranks")
         with scratch_scope(anchors.sparkSession):
-            ranked = _rerank(materialize_step(pairs), ["head", "gap", "tail"])
+            ranked = _rerank(materialize_step(pairs), ["head", "gap", "tail"], lot_rows)
             suffixes = materialize_step(ranked, path)
         passed.append(suffixes.where(F.col("size") >= min_bytes))
     return reduce(DataFrame.unionByName, passed).select("doc_id", "start", "size")
@@ -254,11 +256,13 @@ def _exact_ends(
     They are compared with all reaches of their rank, in lots of about ``lot_rows``. If a rank needs
     several lots, each lot passes on its distinct windows, and those are compared across the lots.
     """
-    counts = reaches.groupBy("rank").count().join(unsettled.select("rank").distinct(), "rank")
-    lots = materialize(counts.select("rank", F.ceil(F.col("count") / lot_rows).alias("lots")))
+    in_doubt = unsettled.select("rank").distinct()
+    counts = materialize(reaches.groupBy("rank").count().join(in_doubt, "rank"))
+    lots = counts.select("rank", F.ceil(F.col("count") / lot_rows).alias("lots"))
     asking = unsettled.selectExpr("doc_id", "int(start) AS start", "true AS asks")
     listed = (
-        reaches.join(lots, "rank")
+        Salting.of(counts, ["rank"], lot_rows)
+        .join(reaches, lots, ["rank"], _PLACE)
         .unionByName(asking, allowMissingColumns=True)
         .repartition("doc_id")
         .groupBy("doc_id", "start")
