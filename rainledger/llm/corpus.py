@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from rainledger.session import ship_package
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_UNORDERED = re.compile(r"\bmap<|\bvariant\b(?!:)")
 
 
 def prepare_session(spark: SparkSession) -> None:
@@ -47,12 +49,20 @@ def texts_of(docs: DataFrame) -> DataFrame:
 def one_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     """Leave out rows without a ``key``, and of rows that share one keep the greatest.
 
+    Rows are compared by their ``text`` first, and never by maps or variants, which have no order.
     Whole rows are shuffled only if a look at the key column finds a repeat.
     """
     rows = rows.where(F.col(key).isNotNull())
     if rows.groupBy(key).count().where("count > 1").isEmpty():
         return rows
-    return rows.groupBy(key).agg(F.max(F.struct("*")).alias("row")).select("row.*")
+    comparable = [name for name, kind in rows.dtypes if not _UNORDERED.search(kind)]
+    order = F.struct(*map(named, sorted(comparable, key=lambda name: name != "text")))
+    return rows.groupBy(key).agg(F.max_by(F.struct("*"), order).alias("row")).select("row.*")
+
+
+def named(name: str) -> Column:
+    """The column of exactly that name, even if it holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
 
 
 def held_out() -> Column:

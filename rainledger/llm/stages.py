@@ -10,12 +10,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from rainledger.llm import packing, quality
-from rainledger.llm.corpus import one_per_id, read_table, tokenizer_file
+from rainledger.llm.corpus import named, one_per_id, read_table, tokenizer_file
 from rainledger.llm.near_duplicates import near_duplicate_classes
 from rainledger.llm.personal_data import masked
 from rainledger.llm.queries import BYTE_PAIR_TOKENIZER, training_labels
@@ -79,16 +79,12 @@ def run_stages(spark: SparkSession, folder: str, stages: Sequence[tuple[str, Sta
 
 def _wrapped(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text``, with the other columns out of the way in one struct."""
-    others = [_column(name) for name in docs.columns if name != "text"]
+    others = [named(name) for name in docs.columns if name != "text"]
     return docs.select("doc_id", "text", F.struct(*others).alias("others"))
 
 
 def _unwrapped(wrapped: DataFrame, like: DataFrame) -> DataFrame:
-    return wrapped.select("text", "others.*").select(*map(_column, like.columns))
-
-
-def _column(name: str) -> Column:
-    return F.col("`" + name.replace("`", "``") + "`")
+    return wrapped.select("text", "others.*").select(*map(named, like.columns))
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
