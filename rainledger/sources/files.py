@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -16,8 +17,7 @@ class SharedPath:
     """A path on HDFS, an object store or a mounted disk, resolved with the session's settings."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._fs = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(hadoop_path)
 
@@ -25,7 +25,7 @@ class SharedPath:
         return self._path.toString()
 
     def __truediv__(self, child: str) -> SharedPath:
-        return SharedPath(self._spark, f"{self}/{child}")
+        return self._beside(self._path.suffix(f"/{child}"))
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -39,7 +39,7 @@ class SharedPath:
         matches = self._fs.globStatus(self._path)
         if not matches:
             return None
-        return SharedPath(self._spark, matches[len(matches) - 1].getPath().toString())
+        return self._beside(matches[len(matches) - 1].getPath())
 
     def files(self) -> Iterator[tuple[str, int]]:
         """The name and modification time of each file in this folder, fetched as they are needed."""
@@ -57,8 +57,7 @@ class SharedPath:
 
     def create_text(self, text: str) -> None:
         """Create the file so that readers see all of it or none. It must not exist yet."""
-        parent = SharedPath(self._spark, self._path.getParent().toString())
-        draft = parent / f"_draft-{uuid.uuid4().hex}"
+        draft = self._beside(self._path.getParent()) / f"_draft-{uuid.uuid4().hex}"
         stream = self._fs.create(draft._path, False)
         try:
             stream.write(text.encode())
@@ -72,6 +71,12 @@ class SharedPath:
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise FileExistsError(f"cannot create {target}: it exists already")
 
+    def _beside(self, hadoop_path: JavaObject) -> SharedPath:
+        """Another path on this file system, which takes many calls into the JVM to look up."""
+        other = SharedPath.__new__(SharedPath)
+        other._fs, other._path = self._fs, hadoop_path
+        return other
+
 
 class NewFolder(SharedPath):
     """A uniquely named folder that this object creates, and so the only kind it may remove."""
