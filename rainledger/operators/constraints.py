@@ -13,7 +13,7 @@ from rainledger.operators.audit import ACTIONS, RELATIONS
 from rainledger.operators.frames import stack
 from rainledger.operators.orders import LEDGER_KEY, MAX_ID_LENGTH, PRODUCT
 from rainledger.operators.skew import broadcast_if_small, skew_join, split_by_keys
-from rainledger.scratch import materialize
+from rainledger.scratch import materialize, side_by_side
 from rainledger.tables import INVENTORY, LEDGER, LOG, Table
 
 # The most characters that the log allows in a record.
@@ -91,11 +91,11 @@ def constraint_violations(
     narrow = materialize(rows.select(*columns, version, failed.alias("_failed")))
 
     repeated = narrow.groupBy(*rules.primary_key).count().where("count > 1").drop("count")
-    bad_keys = {"primary_key": materialize(repeated)}
+    searches = {"primary_key": lambda: materialize(repeated)}
     if rules.foreign_key:
-        bad_keys["foreign_key"] = _orphan_keys(narrow, rules.foreign_key, inventory)
+        searches["foreign_key"] = lambda: _orphan_keys(narrow, rules.foreign_key, inventory)
     found = [narrow.withColumn("rule_name", F.explode("_failed"))]
-    for name, keys in bad_keys.items():
+    for name, keys in zip(searches, side_by_side(rows.sparkSession, *searches.values())):
         suspects, _ = split_by_keys(narrow, keys, keys.columns)
         broken = skew_join(suspects, keys, keys.columns, "left_semi")
         found.append(broken.withColumn("rule_name", F.lit(name)))

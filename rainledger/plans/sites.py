@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from rainledger.operators import audit, inventory, recovery
 from rainledger.operators.constraints import SITE_RULES, constraint_violations
 from rainledger.operators.frames import stack
 from rainledger.operators.orders import PRODUCT, of_transactions
+from rainledger.scratch import side_by_side
 from rainledger.sources.exports import Exports
 from rainledger.sources.order_files import read_order_files
 from rainledger.tables import (
@@ -42,11 +45,11 @@ def site_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported rows that break a key, range, allowed-value or length rule, rule by rule."""
     exports = Exports(spark, data_dir)
-    violations = stack(
-        constraint_violations(exports.read(rules.table), rules, exports.read(INVENTORY), _ROW_IDS)
+    checks = (
+        partial(constraint_violations, exports.read(rules.table), rules, exports.read(INVENTORY), _ROW_IDS)
         for rules in SITE_RULES
     )
-    return violations.select("table_name", "rule_name", *_ROW_IDS, "copies")
+    return stack(side_by_side(spark, *checks)).select("table_name", "rule_name", *_ROW_IDS, "copies")
 
 
 def inventory_restock(spark: SparkSession, data_dir: str) -> DataFrame:

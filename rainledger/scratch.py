@@ -5,11 +5,13 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from functools import cache
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from rainledger.sources.files import NewFolder
@@ -68,6 +70,17 @@ def materialize_step(rows: DataFrame, path: str | None = None) -> DataFrame:
     return table
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], DataFrame]) -> list[DataFrame]:
+    """Run independent steps at once, so that the last tasks of one do not leave the cluster idle.
+
+    Each takes over the caller's job group and scratch scope. All have ended when an error is raised.
+    """
+    inherit = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(steps) or 1) as threads:
+        running = [threads.submit(copy_context().run, inherit(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Keep the block's intermediate tables in a folder of their own and remove it afterwards.

@@ -5,6 +5,7 @@ The database is Derby, embedded in the test's own Spark process and kept in memo
 
 import subprocess
 import sys
+import threading
 import uuid
 from pathlib import Path
 from types import SimpleNamespace
@@ -247,3 +248,19 @@ print(shared_root(Stub(conf={}, sparkContext=Stub(master="local", getCheckpointD
     home = Path(scratch.__file__).parents[1]
     root = subprocess.check_output([sys.executable, "-c", script], cwd=home, text=True).strip()
     assert root.startswith("file:/") and not Path(root.removeprefix("file:")).exists()
+
+
+def test_steps_side_by_side_overlap_and_share_the_scratch_scope(spark):
+    both_started = threading.Barrier(2, timeout=30)
+
+    def step(rows):
+        both_started.wait()
+        return scratch.materialize(spark.range(rows))
+
+    with scratch.scratch_scope(spark):
+        tables = scratch.side_by_side(spark, lambda: step(1), lambda: step(2))
+        assert [table.count() for table in tables] == [1, 2]
+        files = [SharedPath(spark, table.inputFiles()[0]) for table in tables]
+    assert not any(file.exists() for file in files)
+    with pytest.raises(ZeroDivisionError):
+        scratch.side_by_side(spark, lambda: spark.range(1), lambda: spark.range(1 // 0))
