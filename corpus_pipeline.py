@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
-Run it as ``spark-submit corpus_pipeline.py TABLES OUTPUT``, where TABLES is a folder with
-``documents.parquet`` and ``labels.parquet``.
+Run it as ``spark-submit corpus_pipeline.py TABLES OUTPUT [RUN_FOLDER]``, where TABLES is a folder
+with ``documents.parquet`` and ``labels.parquet``. RUN_FOLDER keeps each stage's result and row counts,
+and the same command then resumes a run that has stopped.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rainledger.llm import stages
+from rainledger.llm import runs, stages
 from rainledger.scratch import scratch_scope
 from rainledger.session import build_session
 
@@ -28,10 +29,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stages.run_stages(spark, sf_dir, STAGES)
 
 
-def main(tables: str, output: str) -> None:
+def main(tables: str, output: str, run_folder: str | None = None) -> None:
     spark = build_session("rainledger-corpus")
     with scratch_scope(spark):
-        run(spark, tables).write.parquet(output)
+        if run_folder:
+            pieces, _ = runs.resume_stages(spark, tables, STAGES, run_folder)
+        else:
+            pieces = run(spark, tables)
+        pieces.write.parquet(output)
 
 
 if __name__ == "__main__":
