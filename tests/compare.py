@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -43,9 +45,14 @@ def assert_matches_sql(result: pa.Table | DataFrame, sql: str, data_dir: str) ->
     assert_rows(actual, tuples(expected))
 
 
-def plan_of(rows: DataFrame) -> str:
-    """What ``explain`` prints. Capturing its output would mix up the plans of concurrent steps."""
-    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "simple") + "\n"
+def plan_of(query: DataFrame | StreamingQuery) -> str:
+    """The physical plan as Spark prints it."""
+    if isinstance(query, DataFrame):
+        # Captured output would mix up the plans of steps that run side by side.
+        return query.sparkSession._jvm.PythonSQLUtils.explainString(query._jdf.queryExecution(), "simple")
+    with redirect_stdout(io.StringIO()) as printed:
+        query.explain()
+    return printed.getvalue()
 
 
 def _fetched(table: pa.Table | DataFrame) -> pa.Table:
