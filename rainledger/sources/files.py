@@ -17,7 +17,8 @@ class SharedPath:
     """A path on HDFS, an object store or a mounted disk, resolved with the session's settings."""
 
     def __init__(self, spark: SparkSession, path: str):
-        hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+        self._parse = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        hadoop_path = self._parse(str(path))
         self._fs = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(hadoop_path)
 
@@ -25,7 +26,7 @@ class SharedPath:
         return self._path.toString()
 
     def __truediv__(self, child: str) -> SharedPath:
-        return self._beside(self._path.suffix(f"/{child}"))
+        return self._beside(self._parse(f"{self}/{child}"))
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -74,7 +75,7 @@ class SharedPath:
     def _beside(self, hadoop_path: JavaObject) -> SharedPath:
         """Another path on this file system, which takes many calls into the JVM to look up."""
         other = SharedPath.__new__(SharedPath)
-        other._fs, other._path = self._fs, hadoop_path
+        other._parse, other._fs, other._path = self._parse, self._fs, hadoop_path
         return other
 
 

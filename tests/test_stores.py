@@ -264,3 +264,9 @@ def test_steps_side_by_side_overlap_and_share_the_scratch_scope(spark):
     assert not any(file.exists() for file in files)
     with pytest.raises(ZeroDivisionError):
         scratch.side_by_side(spark, lambda: spark.range(1), lambda: spark.range(1 // 0))
+
+
+def test_a_small_file_in_a_folder_named_by_a_time(spark, tmp_path):
+    note = SharedPath(spark, f"{tmp_path}/2025-03-01T10:00") / "note.json"
+    note.create_text("{}")
+    assert note.read_text() == (tmp_path / "2025-03-01T10:00" / "note.json").read_text() == "{}"
