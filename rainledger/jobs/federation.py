@@ -10,8 +10,12 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rainledger.jobs.orders import decide_backlog, record_outcomes, take_stock
+from rainledger.operators.audit import sequence_lines
+from rainledger.operators.skew import SLICE
+from rainledger.scratch import materialize, scratch_scope
 from rainledger.sources.site_stores import SiteStore, SiteStores
 from rainledger.sources.store import TableStore, Transaction
 from rainledger.tables import DECIDED_LINES, DECIDED_ORDERS, INVENTORY, LEDGER, OPEN_BOOKINGS
@@ -43,14 +47,25 @@ def finish_bookings(hub: TableStore, sites: SiteStores) -> None:
     if booking is None:
         return
 
-    def book(store: SiteStore) -> None:
-        own = store.own(decided.read(DECIDED_LINES))
-        if not own.isEmpty():
-            store.commit(lambda tx: take_stock(tx, own, "file_name"), booking.booking_id)
-
     def close(tx: Transaction) -> None:
         record_outcomes(tx, decided.read(DECIDED_ORDERS))
         tx.overwrite(OPEN_BOOKINGS, OPEN_BOOKINGS.empty(tx.spark))
 
-    sites.at_every_site(book)
+    with scratch_scope(hub.spark):
+        _book_lines(sites, decided.read(DECIDED_LINES), booking.booking_id)
     hub.commit(close, booking.booking_id)
+
+
+def _book_lines(sites: SiteStores, decided: DataFrame, booking_id: str) -> None:
+    """Sequence the lines of all sites together, and book each site's share."""
+    # The running totals leave the lines in this order anyway. It lets a site skip the others' pages.
+    lines = materialize(sequence_lines(decided, "file_name").sortWithinPartitions(SLICE, "site"))
+    last_products = dict(lines.groupBy("site").max("product_id").collect())
+
+    def book(store: SiteStore) -> None:
+        if store.site in last_products:
+            # Entries are numbered by product, so the greatest product has the site's last entry.
+            tail = F.col("product_id") == last_products[store.site]
+            store.commit(lambda tx: take_stock(tx, store.own(lines), "file_name", tail), booking_id)
+
+    sites.at_every_site(book)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainledger.jobs.site_log import append_log, log_ends
@@ -144,12 +144,15 @@ def record_outcomes(tx: Transaction, outcomes: DataFrame) -> None:
     tx.append(ORDER_OUTCOMES, outcomes.withColumn("store_version", F.lit(tx.snapshot.version + 1)))
 
 
-def take_stock(tx: Transaction, lines: DataFrame, turn: str) -> None:
-    """Book lines that are sliced by product and ``turn`` in the inventory, ledger and log."""
+def take_stock(tx: Transaction, lines: DataFrame, turn: str, tail: Column | None = None) -> None:
+    """Book lines that are sliced by product and ``turn`` in the inventory, ledger and log.
+
+    ``tail`` is as for :func:`append_log`.
+    """
     tx.overwrite(INVENTORY, closing_levels(apply_orders(tx.read(INVENTORY), lines)))
     tx.append(LEDGER, lines)
     ends = log_ends(tx)
-    append_log(tx, ends, audit.order_log_rows(ends, lines, turn))
+    append_log(tx, ends, audit.order_log_rows(ends, lines, turn), tail)
 
 
 def _pending_lines(tx: Transaction, interrupted: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainledger.operators.audit import last_row_ids
@@ -21,9 +21,14 @@ def log_ends(tx: Transaction) -> DataFrame:
     return materialize(last_row_ids(tx.read(LOG))) if stored.isEmpty() else stored.drop("log_part")
 
 
-def append_log(tx: Transaction, ends: DataFrame, entries: DataFrame) -> None:
-    """Append ``entries`` that were numbered on from ``ends``, and store where the log ends now."""
+def append_log(tx: Transaction, ends: DataFrame, entries: DataFrame, tail: Column | None = None) -> None:
+    """Append ``entries`` that were numbered on from ``ends``, and store where the log ends now.
+
+    ``tail`` is a condition that each site's last entry meets. Only such entries are then read back.
+    """
     tx.append(LOG, entries)
-    added = tx.read_last_part(LOG).select(*ends.columns)
-    current = last_row_ids(ends.union(added))
+    added = tx.read_last_part(LOG)
+    if tail is not None:
+        added = added.where(tail)
+    current = last_row_ids(ends.union(added.select(*ends.columns)))
     tx.overwrite(LOG_ENDS, current.withColumn("log_part", F.lit(tx.last_part(LOG))))

@@ -70,6 +70,16 @@ def line_changes(lines: DataFrame, turn: str) -> DataFrame:
     )
 
 
+def sequence_lines(lines: DataFrame, turn: str, steps: Sequence[Step] = ORDER_STEPS) -> DataFrame:
+    """Add the :func:`line_changes` and the site's new ``entries_before``, unless the lines have them.
+
+    Neither depends on the log, so a job that books in several stores can work them out once for all.
+    """
+    if "entries_before" in lines.columns:
+        return lines
+    return line_changes(_count_entries(lines, ["product_id", turn], steps), turn)
+
+
 def level_changes(restocked: DataFrame) -> DataFrame:
     """The products that a restock touched, named as ``RESTOCK_STEPS`` needs them."""
     names = {"opening_stock": "stock_before", "closing_stock": "stock_after"}
@@ -97,15 +107,18 @@ def last_row_ids(log: DataFrame) -> DataFrame:
 def order_log_rows(
     log: DataFrame, lines: DataFrame, turn: str, steps: Sequence[Step] = ORDER_STEPS
 ) -> DataFrame:
-    """The rows to append to ``log`` for applied lines, given as for :func:`line_changes`."""
-    placed = _place_in_log(log, lines, ["product_id", turn], steps)
-    return audit_log(line_changes(placed, turn), steps).selectExpr("*", _ROW_ID)
+    """The rows to append to ``log`` for applied lines.
+
+    They are given as for :func:`line_changes`, or come from :func:`sequence_lines` with these ``steps``.
+    """
+    placed = _place_in_log(log, sequence_lines(lines, turn, steps))
+    return audit_log(placed, steps).selectExpr("*", _ROW_ID)
 
 
 def restock_log_rows(log: DataFrame, restocked: DataFrame) -> DataFrame:
     """The rows to append to ``log`` for the result of a restock."""
     changes = slice_by_range(level_changes(restocked), *PRODUCT)
-    placed = _place_in_log(log, changes, ["product_id"], RESTOCK_STEPS)
+    placed = _place_in_log(log, _count_entries(changes, ["product_id"], RESTOCK_STEPS))
     return audit_log(placed, RESTOCK_STEPS).selectExpr("*", _ROW_ID)
 
 
@@ -230,17 +243,19 @@ def _stock_entries(log: DataFrame) -> DataFrame:
     )
 
 
-def _place_in_log(
-    log: DataFrame, changes: DataFrame, order: Sequence[str], steps: Sequence[Step]
-) -> DataFrame:
-    """Prepare row ids that carry on each site's log without gaps, in the given ``order``.
+def _count_entries(changes: DataFrame, order: Sequence[str], steps: Sequence[Step]) -> DataFrame:
+    """Add ``entries_before``: how many entries the site's earlier changes get, in the given ``order``.
 
     A product's last entry thus gets its greatest row id, and no site is numbered by a single task.
     """
+    sized = changes.withColumn("entries", F.lit(len(steps)))
+    return running_totals(sized, ["site"], order, ["entries"]).drop("entries", "entries_total")
+
+
+def _place_in_log(log: DataFrame, counted: DataFrame) -> DataFrame:
+    """Prepare row ids that carry on each site's log without gaps."""
     last_ids = last_row_ids(log).withColumnRenamed("row_id", "last_id")
-    continued = skew_join(changes, broadcast_if_small(last_ids), ["site"], "left")
-    sized = continued.withColumn("entries", F.lit(len(steps)))
-    return running_totals(sized, ["site"], order, ["entries"])
+    return skew_join(counted, broadcast_if_small(last_ids), ["site"], "left")
 
 
 def _is_entry(relation: str, *actions: str) -> Column:

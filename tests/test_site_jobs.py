@@ -1,5 +1,7 @@
 """What the order and stock jobs leave in a site store."""
 
+import re
+
 import pytest
 
 from rainledger.jobs import federation, orders, stock
@@ -17,6 +19,7 @@ from rainledger.tables import (
     LEDGER,
     LOAD_REPORT,
     LOG,
+    LOG_ENDS,
     ORDER_FILES,
     ORDER_LINES,
     ORDER_OUTCOMES,
@@ -247,6 +250,46 @@ def test_a_late_delete_wipes_only_what_came_before_the_newer_restock(spark, site
     assert drift.where("site = 'north' AND product_id = 5").first().verdict == "match"
 
 
+def separate_stores(exports):
+    catalog, tables = exports.read(CATEGORY_SITES), (INVENTORY, LEDGER, LOG)
+    stores = SiteStores(catalog, {row.site: exports.new_store() for row in catalog.collect()})
+    stores.at_every_site(lambda s: s.commit(lambda tx: [tx.overwrite(t, exports.read(t)) for t in tables]))
+    return stores
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_decided_lines_are_sorted_and_summed_once_for_all_sites(spark, odd, store, plans_run):
+    order = frame(spark, ORDER_LINES, [("a.csv", 1, 1, 1, 10), ("a.csv", 2, 2, 1, 4)])
+    federation.settle_across_sites(store, separate_stores(odd), order)
+    (numbering,) = (plan for plan in plans_run if "Window" in plan and "entries_before" in plan)
+    assert len(re.findall(r"Sort \[slice_no", numbering)) == 1
+    log_writes = [plan for plan in plans_run if "step_no" in plan]
+    assert len(log_writes) == 2 and not any(re.search("- (Exchange|Sort)", plan) for plan in log_writes)
+    end_writes = [plan for plan in plans_run if "max(row_id" in plan and "Union" in plan]
+    assert len(end_writes) == 2 and all("EqualTo(product_id,1)" in plan for plan in end_writes)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_separate_stores_end_up_like_a_single_one_after_odd_and_empty_backlogs(spark, odd, store, sites):
+    stores, before = separate_stores(odd), sites.snapshot()
+    (old_log,) = stores.gather(LOG)
+    lines = [("a.csv", 1, 1, 1, 1), ("a.csv", 2, 1, 2, 1), ("b.csv", 1, 1, 1, 2), ("b.csv", 2, 2, 1, 1)]
+    unusable = [("c.csv", 1, None, 1, 1), ("d.csv", 1, 1, None, 1), *[("e.csv", 1, 1, 1, 1)] * 2]
+    first = frame(spark, ORDER_LINES, lines + unusable)
+    for backlog in (first, ORDER_LINES.empty(spark), odd.read(ORDER_LINES)):
+        federation.settle_across_sites(store, stores, backlog)
+        orders.settle_backlog(sites, backlog)
+    inventory, ledger, log = stores.gather(INVENTORY, LEDGER, LOG)
+    for gathered, table in ((inventory, INVENTORY), (ledger, LEDGER)):
+        assert_rows(gathered, tuples(table.conform(sites.read(table).join(stores.catalog, "site", "semi"))))
+    added = sites.written_since(LOG, before)
+    assert_rows(log.exceptAll(old_log).drop("logged_at"), tuples(added.drop("logged_at")))
+    assert_log_explains_the_stock(sites, before)
+    ends = []
+    stores.at_every_site(lambda s: ends.extend(tuples(s.read(LOG_ENDS, missing_ok=True).drop("log_part"))))
+    assert_rows(audit.last_row_ids(added), ends)
+
+
 def test_a_stop_between_two_sites_stores_is_completed_by_the_next_run(spark, odd, store):
     catalog, tables = odd.read(CATEGORY_SITES), (INVENTORY, LEDGER, LOG)
     stores = {name: odd.new_store() for name in ("north", "south", "idle")}
