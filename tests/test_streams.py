@@ -7,6 +7,7 @@ from threading import Event
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.streaming import DataStreamWriter
 
 from rainledger.jobs.drills import PlannedStop, StoppingStore, stop_and_restart
 from rainledger.jobs.orders import settle_order_files
@@ -168,6 +169,19 @@ def test_totals_survive_a_restart_with_a_repeated_batch(
     assert spark.conf.getAll == session_settings
 
 
+def test_an_observation_is_looked_up_in_the_state_once_per_batch(inbox, store, monkeypatch):
+    queries, start = [], DataStreamWriter.start
+    monkeypatch.setattr(DataStreamWriter, "start", lambda w: queries.append(start(w)) or queries[-1])
+    readings = [payload(), payload(value=None), payload(station=None, date=None)]
+    for payloads in ([*readings, *readings, None, ""], [], [*readings, payload(M_Flag="")]):
+        inbox.deliver(MESSAGES, messages(payloads))
+    totals.keep_deduplicated_totals(inbox.source, store, inbox.checkpoint, state_partitions=2)
+    stored = store.read(DEDUPLICATED_COUNTRY_TOTALS)
+    assert_rows(stored, [("CA", 2020, 20, 2, 10.0), (None, None, 10, 1, 10.0)])
+    states = [batch.stateOperators[0] for batch in queries[0].recentProgress]
+    assert sum(state.customMetrics["rocksdbGetCount"] for state in states) == 3 + 4
+
+
 def test_scores_are_current_after_every_run(odd, inbox, store):
     def score():
         model = LinearModel(1.0, {"lat": 2.0})
