Add entries up before the shuffle in transaction_log_summary

Symptom: The summary shuffled 54 MB for a log of less than half that size.
Evidence: Dropping copies first scattered each transaction's entries over all tasks, so the next shuffle still carried 764,374 rows and 22 MB for 74,500 transactions.
Fix: Add entries up where they are read and subtract the surplus copies, which a second scan finds; nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 221 -> 205 s, shuffle 0.70 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.23 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 268 -> 202 MB; at 6 GB of input CPU 646 -> 563 s, shuffle 4.48 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 1.35 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 671 -> 503 MB; with hot keys, at 1 GB of input CPU 215 -> 199 s, shuffle 0.66 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.24 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 235 -> 202 MB.

@@ -192,17 +192,25 @@ def stock_movements(log: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def transaction_summary(log: DataFrame, limit_ms: int = ORDER_LIMIT_MS) -> DataFrame:
-    """Per transaction: what it logged across the sites, and whether it ran over its time."""
+    """Per transaction: what it logged across the sites, and whether it ran over its time.
+
+    Copies of an entry count once. Dropping them first would scatter a transaction's entries over all
+    tasks, to be shuffled again almost one by one. So entries are added up where they are read, and
+    the surplus copies, which a second scan finds, are subtracted.
+    """
     entries = log.dropna(subset="transaction_id").select(
         "transaction_id", "site", "row_id", "logged_at", is_ledger_insert().alias("is_insert")
     )
+    repeated = entries.groupBy(*entries.columns).count().where("count > 1")
+    surplus = repeated.selectExpr(*entries.columns, "1 - count AS weight")
     return (
-        entries.distinct()
+        entries.withColumn("weight", F.lit(1))
+        .unionByName(surplus)
         .groupBy("transaction_id")
         .agg(
-            F.count("*").alias("entries"),
+            F.sum("weight").alias("entries"),
             F.count_distinct("site").alias("site_count"),
-            F.count_if("is_insert").alias("ledger_inserts"),
+            F.expr("sum(IF(is_insert, weight, 0))").alias("ledger_inserts"),
             F.min("logged_at").alias("started_at"),
             F.max("logged_at").alias("ended_at"),
         )

@@ -69,6 +69,12 @@ def test_lock_entries_are_combined_before_their_first_shuffle(spark, generated_d
     assert not re.search("Python|Cartesian|NestedLoop|Broadcast|Window", plan)
 
 
+def test_only_repeated_log_entries_are_passed_on_from_the_search_for_copies(odd):
+    plan = plan_of(audit.transaction_summary(odd.read(LOG)))
+    above, _ = re.split(r"Exchange hashpartitioning.*row_id", plan)
+    assert re.search(r"Filter \(count#\d+L > 1\)", above.rpartition("Exchange")[2])
+
+
 def test_copies_of_a_reading_are_merged_before_the_stream_shuffles_them(spark, odd, tmp_path):
     stream = replay_table(spark, odd.path(MESSAGES), MESSAGES, batches=1).stream(spark, MESSAGES)
     new = first_sightings(clean_readings(stream, columns=OBSERVATION_COLUMNS))

@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 
 from rainledger import tables
+from rainledger.operators.audit import transaction_summary
 from rainledger.operators.rollups import batch_control_totals
 from rainledger.plans import feed, orders, sites, totals
 from rainledger.sources.exports import Exports
@@ -147,6 +148,30 @@ def test_the_rows_are_those_worked_out_by_hand(spark, worked_dir, query):
     assert_rows(query(spark, worked_dir), EXPECTED[query])
 
 
+def test_a_summary_counts_copies_once_also_among_nulls_and_reused_ids(spark):
+    def entry(transaction, site, row_id, time, relation="ProductsOrdered"):
+        return (site, row_id, time, relation, transaction, 1, "insert", None)
+
+    log = [
+        *[entry("copied", "north", 1, at(0))] * 3,
+        *[entry("copied", "south", 1, at(19), "Locks")] * 2,
+        entry("reused", "north", 2, at(1)),
+        entry("reused", "north", 2, at(2)),
+        entry("reused", "north", 2, at(2), "Locks"),
+        *[entry("", None, None, None, None)] * 2,
+        *[entry(None, "north", 3, at(3))] * 2,
+    ]
+    assert_rows(
+        transaction_summary(spark.createDataFrame(log, tables.LOG.schema)),
+        [
+            ("copied", 2, 2, 1, at(0), at(19), 19_000, True),
+            ("reused", 3, 1, 2, at(1), at(2), 1_000, False),
+            ("", 1, 0, 0, None, None, None, None),
+        ],
+    )
+    assert_rows(transaction_summary(tables.LOG.empty(spark)), [])
+
+
 def test_control_totals(spark, worked_dir):
     batches = Exports(spark, worked_dir).read(tables.STATION_BATCHES)
     assert_rows(batch_control_totals(batches), [(0, 1, 0, 100, 100, 18), (1, 3, 1, 1130, 303, 54)])
